@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from roadledger.functions import ColumnOrName
-from roadledger.functions.text import strip
+from roadledger.functions.text import is_blank
 
 # How keys print a null id, and the id that stands for "no vehicle".
 NULL_ID = "nan"
@@ -23,17 +23,17 @@ def record_key(crash_id: ColumnOrName, record_id: ColumnOrName) -> Column:
     return F.concat_ws("_", id_text(crash_id), id_text(record_id))
 
 
-def link_id(vehicle_id: ColumnOrName) -> Column:
+def link_id(vehicle_id: str) -> Column:
     """The id by which a vehicle and its people meet: ``NULL`` if it is missing or blank."""
-    return F.nvl2(F.nullif(strip(vehicle_id), F.lit("")), vehicle_id, F.lit(NO_VEHICLE))
+    return F.when(~is_blank(vehicle_id), F.col(vehicle_id)).otherwise(NO_VEHICLE)
 
 
-def merge_key(crash_id: ColumnOrName, vehicle_id: ColumnOrName) -> Column:
+def merge_key(crash_id: ColumnOrName, vehicle_id: str) -> Column:
     """``{crash}_{link id}``: the key on which persons join the crash-vehicle table."""
     return record_key(crash_id, link_id(vehicle_id))
 
 
-def names_a_vehicle(vehicle_id: ColumnOrName) -> Column:
+def names_a_vehicle(vehicle_id: str) -> Column:
     """Whether an id can point at a vehicle: it is not null, blank or the word ``NULL``."""
     return link_id(vehicle_id) != NO_VEHICLE
 

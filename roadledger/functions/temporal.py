@@ -1,4 +1,4 @@
-"""Dates and times of day. All values are local and have no zone; a time of day is seconds since midnight."""
+"""Dates and times of day. All values are local and have no zone; a time of day is a timestamp on one fixed day."""
 
 from collections.abc import Mapping
 
@@ -19,13 +19,12 @@ DAY_PARTS: DayParts = {
     "Evening": (19, 22),
 }
 
-HOUR = 3600
-DAY = 24 * HOUR
-
+# Formatting passes through the session's time zone, so this is a day on which no zone moved its clocks.
+_CLOCK_DAY = "2001-01-10"
 _ISO_DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}(?:T[0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{3})?)?"
 _MINUTES_SECONDS = r":[0-5][0-9](?::[0-5][0-9])?"
 _CLOCK_24 = rf"(?:[01]?[0-9]|2[0-3]){_MINUTES_SECONDS}"
-_CLOCK_12 = rf"(?:0?[1-9]|1[0-2]){_MINUTES_SECONDS}"
+_CLOCK_12 = rf"(?:0?[1-9]|1[0-2]){_MINUTES_SECONDS} [AaPp][Mm]"
 
 
 def parse_timestamp(text: ColumnOrName) -> Column:
@@ -40,23 +39,24 @@ def parse_day(text: ColumnOrName) -> Column:
 
 def parse_time(text: ColumnOrName) -> Column:
     """Parse ``H:mm[:ss]``, or ``h:mm[:ss] AM/PM`` in any case. Anything else, ``24:00`` included, gives null."""
-    fields = F.concat(F.substring_index(F.trim(text), " ", 1), F.lit(":0"))
-    hours, minutes, seconds = (F.split_part(fields, F.lit(":"), F.lit(n)).try_cast("int") for n in (1, 2, 3))
-    on_the_dial = hours * HOUR + minutes * 60 + seconds
-    half_day = DAY // 2
-    return (
-        F.when(matches(text, _CLOCK_24), on_the_dial)
-        .when(matches(text, f"{_CLOCK_12} [Aa][Mm]"), on_the_dial % half_day)
-        .when(matches(text, f"{_CLOCK_12} [Pp][Mm]"), on_the_dial % half_day + half_day)
+    stamp = F.concat(F.lit(f"{_CLOCK_DAY} "), F.trim(text))
+    return F.when(matches(text, _CLOCK_24), stamp.try_cast("timestamp_ntz")).when(
+        matches(text, _CLOCK_12), F.to_timestamp_ntz(stamp, F.lit("yyyy-MM-dd h:mm[:ss] a"))
     )
 
 
-def format_time(seconds: ColumnOrName, pattern: str = "HH:mm:ss") -> Column:
+def format_time(time: ColumnOrName, pattern: str = "HH:mm:ss") -> Column:
     """Print a time of day with a Spark datetime pattern."""
-    return F.date_format(F.timestamp_add("SECOND", seconds, F.expr("TIMESTAMP_NTZ '2000-01-05'")), pattern)
+    return F.date_format(time, pattern)
+
+
+def epoch_seconds(day: ColumnOrName, time: ColumnOrName) -> Column:
+    """A day and a time of day as seconds since the start of 1970."""
+    since_midnight = F.timestamp_diff("SECOND", F.lit(_CLOCK_DAY).cast("timestamp_ntz"), time)
+    return F.unix_date(day).cast("bigint") * (24 * 3600) + since_midnight
 
 
-def day_part(seconds: Column, parts: DayParts = DAY_PARTS) -> Column:
+def day_part(time: ColumnOrName, parts: DayParts = DAY_PARTS) -> Column:
     """The name of the part of the day that holds a time; null for an hour that no part covers."""
     names: list[str | None] = [None] * 24
     for name, (first, last) in parts.items():
@@ -66,7 +66,7 @@ def day_part(seconds: Column, parts: DayParts = DAY_PARTS) -> Column:
             if names[hour % 24]:
                 raise ValueError(f"Hour {hour % 24} belongs to both {names[hour % 24]} and {name}.")
             names[hour % 24] = name
-    return F.get(F.lit(names), (seconds / HOUR).cast("int"))
+    return F.get(F.lit(names), F.hour(time))
 
 
 def year_month(day: ColumnOrName) -> Column:

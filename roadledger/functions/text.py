@@ -30,8 +30,8 @@ def matches(text: ColumnOrName, pattern: str) -> Column:
 
 
 def is_blank(text: ColumnOrName) -> Column:
-    """Whether the text is empty or only white space. False for null."""
-    return F.equal_null(strip(text), F.lit(""))
+    """Whether the text is empty or only white space. Null for null."""
+    return F.rlike(text, F.lit(r"\A\p{IsWhite_Space}*+\z"))
 
 
 def label(text: ColumnOrName) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadledger.datasets import CRASH_ID
-from roadledger.functions.temporal import DAY, parse_day, parse_time
+from roadledger.functions.temporal import epoch_seconds, parse_day, parse_time
 from roadledger.functions.text import label_or_unknown
 from roadledger.operators.columns import with_computed
 from roadledger.operators.components import connected_components
@@ -61,6 +61,6 @@ def hotspot_regions(spark: SparkSession, data_dir: str, *, cells_per_degree: int
 
 def double_reported_crashes(spark: SparkSession, data_dir: str, *, radius_m: float = 50, window_s: int = 600) -> DataFrame:
     """Group crashes with different ids that are so close in time and place that they are probably one event."""
-    moment = F.unix_date(parse_day("crash_date")).cast("bigint") * DAY + parse_time("crash_time")
+    moment = epoch_seconds(parse_day("crash_date"), parse_time("crash_time"))
     events = with_computed(located(current_crashes(spark, data_dir)), {"moment": moment}).where("moment IS NOT NULL")
     return proximity_groups(events, CRASH_ID, radius_m, window_s)

@@ -35,7 +35,7 @@ def with_time_fields(crashes: DataFrame, day_parts: DayParts = DAY_PARTS) -> Dat
         "crash_date_YM": year_month(day),
         "crash_date_Month": month_name(day),
         "crash_time_fmat_12hr": format_time("crash_time", "hh:mm a"),
-        "hour_classification": day_part(F.col("crash_time"), day_parts),
+        "hour_classification": day_part("crash_time", day_parts),
     }
     return move_after(parsed.withColumns({**derived, "crash_time": format_time("crash_time")}), "crash_date", list(derived))
 

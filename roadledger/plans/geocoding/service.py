@@ -116,6 +116,7 @@ def hosted_model_geocoding(
     model: str = "",
     key_variable: str | None = None,
     calls_per_minute: float = LiveResolver.calls_per_minute,
+    wait_seconds: float = RetryPolicy.wait_seconds,
     quota: int | None = None,
     save_every: int = 1000,
 ) -> DataFrame:
@@ -128,11 +129,12 @@ def hosted_model_geocoding(
     store = ReplyStore(spark, f"{output_folder(spark, output_dir)}/model_replies")
     flagged = checkpoint(flag_crashes(read_dataset(spark, data_dir, CRASHES)).where(MISSING_FLAG))
     pending = store.pending(distinct_requests(flagged, MODEL_INSTRUCTION), retry_failed=True)
+    policy = RetryPolicy(wait_seconds=wait_seconds)
     if endpoint:
         resolver = LiveResolver(HostedModel(endpoint, model, key_variable), calls_per_minute=calls_per_minute)
-        ask_in_instalments(store, pending, resolver, RetryPolicy(), size=save_every, quota=quota)
+        ask_in_instalments(store, pending, resolver, policy, size=save_every, quota=quota)
     else:
-        store.ask(pending, RecordedResolver(read_geocoder_calls(spark, data_dir)), RetryPolicy())
+        store.ask(pending, RecordedResolver(read_geocoder_calls(spark, data_dir)), policy)
     return store.attach(flagged).drop(MISSING_FLAG)
 
 

@@ -53,13 +53,13 @@ def fit_centres(points: DataFrame, n_zones: int, lon_scale: float) -> list[Centr
 
 
 def _seed_centres(points: DataFrame, n_zones: int, lon_scale: float) -> list[Centre]:
-    if n_zones == 1:
-        return [tuple(points.select("lat", "lon").first())]
     position = array_to_vector(F.array(F.avg("lat"), F.avg("lon") * lon_scale))
     grid = points.groupBy(*(F.floor(F.col(axis) * _SEED_CELLS_PER_DEGREE) for axis in ("lat", "lon")))
     cells = checkpoint(grid.agg(position.alias("features"), F.count("*").alias("weight")).select("features", "weight"))
-    model = KMeans(k=n_zones, weightCol="weight", seed=0).fit(cells)
-    return sorted({(float(lat), float(lon) / lon_scale) for lat, lon in model.clusterCenters()})
+    seeds = [cell.features for cell in cells.take(n_zones + 1)]
+    if 1 < n_zones < len(seeds):
+        seeds = KMeans(k=n_zones, weightCol="weight", seed=0).fit(cells).clusterCenters()
+    return sorted({(float(lat), float(lon) / lon_scale) for lat, lon in seeds[:n_zones]})
 
 
 def assign_zones(points: DataFrame, centres: list[Centre], lon_scale: float) -> DataFrame:
@@ -84,6 +84,5 @@ def crash_zone_centres(spark: SparkSession, data_dir: str, *, n_zones: int = 20)
         offset = F.greatest(F.abs(F.col("lat") - middle.lat), F.abs(F.col("lon") - middle.lon))
         points = points.where(offset <= CITY_RADIUS_DEGREES)
         lon_scale = math.cos(math.radians(middle.lat))
-        if not points.isEmpty():
-            centres = fit_centres(points, n_zones, lon_scale)
+        centres = fit_centres(points, n_zones, lon_scale)
     return assign_zones(points, centres, lon_scale).drop("squared_distance")

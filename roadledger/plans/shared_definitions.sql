@@ -4,7 +4,7 @@ WITH
 dates AS (
     SELECT raw,
         CASE WHEN regexp_full_match(raw, ' *\d{4}-\d\d-\d\d(T([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{3})?)? *')
-            AND trim(raw, ' ') NOT LIKE '0000%' THEN try_cast(raw AS TIMESTAMP) END AS moment
+            AND trim(raw, ' ') NOT LIKE '0000%' THEN try_cast(trim(raw, ' ') AS TIMESTAMP) END AS moment
     FROM (
         SELECT crash_date FROM crashes UNION SELECT crash_date FROM vehicles UNION SELECT crash_date FROM persons
         UNION SELECT unnest(try(json_extract_string(body, '$[*].crash_date'))) FROM feed_pages

@@ -54,22 +54,33 @@ class BatchLog:
         folders = [f"{self.path}/{BATCH}={batch}" for batch in batches]
         return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
 
-    def stream(self) -> DataFrame:
-        """The rows as a stream. It follows files, not markers, so it must not run while a batch is being written."""
-        return self.spark.readStream.schema(self.schema).parquet(f"{self.path}/{BATCH}=*", recursiveFileLookup=True)
+    def stream(self, batches: Sequence[int]) -> DataFrame:
+        """The rows of the given batches as a stream. A query that resumes with more batches reads only the new ones."""
+        folders = f"{self.path}/{BATCH}={{{','.join(map(str, batches))}}}"
+        return self.spark.readStream.schema(self.schema).parquet(folders, recursiveFileLookup=True)
 
 
 class KeyedTable:
     """A table in which a batch replaces the rows of every key that it holds. Nulls form one key.
 
+    With ``version``, the row with the highest value in that column counts instead, whichever batch brought it.
+
     A commit writes only the changed keys, and readers merge the batches. Every ``compact_every`` batches the merged
     state is saved as a snapshot, which keeps that work bounded. Older folders stay for readers that still use them.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType | str, keys: Sequence[str], compact_every: int = 16
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        keys: Sequence[str],
+        *,
+        version: str = BATCH,
+        compact_every: int = 16,
     ) -> None:
         self.keys = keys
+        self.version = version
         self.compact_every = compact_every
         self.changes = BatchLog(spark, f"{path}/changes", schema)
         self.snapshots = BatchLog(spark, f"{path}/snapshots", self.changes.schema)
@@ -93,11 +104,11 @@ class KeyedTable:
         return current.select(*self.changes.schema.names)
 
     def _newest(self, stored: DataFrame, oldest: int) -> DataFrame:
-        return keep_last(stored, self.keys, [BATCH])
+        return keep_last(stored, self.keys, [self.version])
 
 
 class GroupedTable(KeyedTable):
-    """A :class:`KeyedTable` in which one key may have any number of rows."""
+    """A :class:`KeyedTable` in which one key may have any number of rows. The latest batch always counts."""
 
     def _newest(self, stored: DataFrame, oldest: int) -> DataFrame:
         replaced = stored.where(F.col(BATCH) > oldest).groupBy(*self.keys).agg(F.max(BATCH).alias("_newest"))

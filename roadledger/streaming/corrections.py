@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadledger.datasets import CRASH_ID, CRASHES, LANDED
+from roadledger.datasets import CRASH_ID, CRASHES
 from roadledger.functions.numeric import parse_count
 from roadledger.functions.temporal import month_name, parse_day, year_month
 from roadledger.operators.columns import union_all
@@ -11,7 +11,7 @@ from roadledger.operators.skew import join_on
 from roadledger.plans.entities import latest_versions, with_position
 from roadledger.sources.batches import BatchLog, KeyedTable
 from roadledger.sources.landed import landed_schema, read_dataset
-from roadledger.streaming.job import KeyMemory, StreamJob
+from roadledger.streaming.job import StreamJob
 from roadledger.workspace import checkpoint, output_folder, together
 
 
@@ -20,16 +20,10 @@ class CrashUpsert(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.table = KeyedTable(spark, f"{folder}/crashes", landed_schema(CRASHES), [CRASH_ID])
-        self._last_rows = KeyMemory(CRASH_ID, "last_row_no", F.max("row_no"))
-
-    def plan(self, crashes: DataFrame) -> DataFrame:
-        return self._last_rows.track(crashes)
+        self.table = KeyedTable(spark, f"{folder}/crashes", landed_schema(CRASHES), [CRASH_ID], version="row_no")
 
     def apply_batch(self, rows: DataFrame, batch: int) -> None:
-        winners = self._last_rows.attach(rows, LANDED.order).where("row_no = last_row_no")
-        # A row that was delivered twice can be in the batch twice.
-        self.table.commit(batch, latest_versions(winners))
+        self.table.commit(batch, latest_versions(rows))
 
 
 class MonthlyCounts(StreamJob):

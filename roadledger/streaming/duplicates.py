@@ -1,15 +1,21 @@
-"""Recognising repeated records in a stream, across batches and restarts."""
+"""Recognising repeated records in a stream, across batches and restarts.
+
+Each job remembers one number per key in Spark's state store, as a streaming aggregate. A batch therefore costs the same
+however long the stream has run, and a hot key is reduced before the shuffle. The remembered numbers of a batch's keys
+reach the batch function as extra rows beside the records.
+"""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadledger.datasets import CRASH_ID, CRASHES, LANDED, VEHICLES
-from roadledger.operators.columns import empty_table
+from roadledger.operators.columns import empty_table, union_all
+from roadledger.operators.skew import salted_join
 from roadledger.plans.etl.transforms import keyed_vehicles
 from roadledger.sources.batches import BatchLog
 from roadledger.sources.landed import landed_schema, read_dataset
-from roadledger.streaming.job import KeyMemory, StreamJob
-from roadledger.workspace import checkpoint, output_folder, together
+from roadledger.streaming.job import StreamJob
+from roadledger.workspace import checkpoint, output_folder, stage, together
 
 
 class DuplicateAudit(StreamJob):
@@ -23,20 +29,21 @@ class DuplicateAudit(StreamJob):
             "row_no bigint, page_no bigint, collision_id string, "
             "within_page boolean, seen_before boolean, first_page_no bigint",
         )
-        self._first_pages = KeyMemory(CRASH_ID, "first_page_no", F.min(LANDED.page))
 
     def plan(self, crashes: DataFrame) -> DataFrame:
-        return self._first_pages.track(crashes.select(*LANDED.order, LANDED.page, CRASH_ID))
+        first_pages = crashes.groupBy(CRASH_ID).agg(F.min(LANDED.page).alias("first_page_no"))
+        return union_all([crashes.select(*LANDED.order, LANDED.page, CRASH_ID), first_pages])
 
     def apply_batch(self, rows: DataFrame, batch: int) -> None:
-        has_id = F.isnotnull(CRASH_ID)
+        rows = stage(rows)
+        records = rows.where("row_no IS NOT NULL").drop("first_page_no")
+        first_pages = rows.where("row_no IS NULL").select(CRASH_ID, "first_page_no")
         # A page is one response of the feed, so this window stays small even for a hot id.
         in_page = Window.partitionBy(CRASH_ID, LANDED.page)
-        flagged = self._first_pages.attach(rows, LANDED.order).withColumns(
+        flagged = salted_join(records, first_pages, [CRASH_ID], "left", spread_by=LANDED.order).withColumns(
             {
                 "within_page": F.count("*").over(in_page) > 1,
-                "seen_before": has_id & (F.col(LANDED.page) > F.col("first_page_no")),
-                "first_page_no": F.when(has_id, F.col("first_page_no")),
+                "seen_before": F.expr("(page_no > first_page_no) IS TRUE"),
             }
         )
         self.log.commit(batch, flagged.where("within_page OR seen_before"))
@@ -50,17 +57,20 @@ class VehicleDedup(StreamJob):
         schema = keyed_vehicles(empty_table(spark, landed_schema(VEHICLES))).schema
         self.vehicles = BatchLog(spark, f"{folder}/vehicles", schema)
         self.audit = BatchLog(spark, f"{folder}/later_copies", schema)
-        self._first_rows = KeyMemory("merge_key_vehicle", "first_row_no", F.min("row_no"))
 
     def plan(self, vehicles: DataFrame) -> DataFrame:
-        return self._first_rows.track(keyed_vehicles(vehicles))
+        records = keyed_vehicles(vehicles)
+        first_rows = records.groupBy("merge_key_vehicle").agg(F.min("row_no").alias("row_no"))
+        return union_all([records, first_rows.select("row_no", F.lit(True).alias("is_marker"))])
 
     def apply_batch(self, rows: DataFrame, batch: int) -> None:
-        copies = checkpoint(self._first_rows.attach(rows, LANDED.order))
+        # A first copy meets its marker by row number, which unlike its key cannot be hot.
+        marked = rows.withColumn("is_first", F.count("is_marker").over(Window.partitionBy("row_no")) > 0)
+        copies = checkpoint(marked.where("is_marker IS NULL"))
         together(
             self.spark,
-            lambda: self.vehicles.commit(batch, copies.where("row_no = first_row_no")),
-            lambda: self.audit.commit(batch, copies.where("row_no <> first_row_no")),
+            lambda: self.vehicles.commit(batch, copies.where("is_first")),
+            lambda: self.audit.commit(batch, copies.where("NOT is_first")),
         )
 
 

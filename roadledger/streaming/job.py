@@ -1,18 +1,16 @@
 """What the streaming jobs have in common, and how a landed table is backfilled through one."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from roadledger.operators.columns import union_all
-from roadledger.operators.skew import salted_join
 from roadledger.session import defaults
 from roadledger.sources.batches import BatchLog
-from roadledger.workspace import checkpoint, together
+from roadledger.workspace import together
 
 # State grows with the number of keys ever seen, so it is kept on disk and only its changes are uploaded.
 _STATE_SETTINGS = {
@@ -52,9 +50,10 @@ class StreamJob(ABC):
         """
         inboxes = [BatchLog(self.spark, f"{self.folder}/inbox/{n}", table.schema) for n, table in enumerate(tables)]
         slices = together(self.spark, *(partial(_slice, table, by, deliveries) for table in tables))
-        for delivery in range(deliveries):
-            together(self.spark, *(partial(inbox.commit, delivery, rows[delivery]) for inbox, rows in zip(inboxes, slices)))
-            self.start(*(inbox.stream() for inbox in inboxes)).awaitTermination()
+        landings = (partial(inbox.commit, *part) for inbox, parts in zip(inboxes, slices) for part in enumerate(parts))
+        together(self.spark, *landings)
+        for n_delivered in range(1, deliveries + 1):
+            self.start(*(inbox.stream(range(n_delivered)) for inbox in inboxes)).awaitTermination()
 
 
 def _slice(table: DataFrame, by: str, n_slices: int) -> list[DataFrame]:
@@ -62,27 +61,3 @@ def _slice(table: DataFrame, by: str, n_slices: int) -> list[DataFrame]:
     low, high = table.agg(F.zeroifnull(F.min(by)), F.zeroifnull(F.max(by))).first()
     cuts = [low + (high + 1 - low) * n // n_slices for n in range(n_slices + 1)]
     return [table.where(F.col(by).between(start, end - 1)) for start, end in zip(cuts, cuts[1:])]
-
-
-class KeyMemory:
-    """Gives each row of a stream an aggregate, such as a minimum, over all rows of its key so far.
-
-    The aggregate is kept in Spark's state store, so a batch costs the same however long the stream has run, and a hot
-    key is reduced before the shuffle. The updated aggregates travel to the batch function beside the rows.
-    """
-
-    def __init__(self, key: str, name: str, aggregate: Column) -> None:
-        self.key = key
-        self.name = name
-        self.aggregate = aggregate
-
-    def track(self, stream: DataFrame) -> DataFrame:
-        """For :meth:`StreamJob.plan`. The aggregate must never be null."""
-        return union_all([stream, stream.groupBy(self.key).agg(self.aggregate.alias(self.name))])
-
-    def attach(self, tracked: DataFrame, order: Sequence[str]) -> DataFrame:
-        """For :meth:`StreamJob.apply_batch`: the batch's rows, each with the aggregate up to the end of the batch."""
-        tracked = checkpoint(tracked)
-        rows = tracked.where(F.isnull(self.name)).drop(self.name)
-        remembered = tracked.where(F.isnotnull(self.name)).select(self.key, self.name)
-        return salted_join(rows, remembered.hint("merge"), [self.key], spread_by=order, nulls_equal=True)

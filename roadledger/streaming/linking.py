@@ -9,7 +9,7 @@ from roadledger.operators.columns import union_all
 from roadledger.operators.duplicates import keep_first, keep_last
 from roadledger.operators.skew import find_hot_keys, salted_join
 from roadledger.plans.entities import OCCUPANT_KEY, occupiable
-from roadledger.sources.batches import BatchLog, KeyedTable
+from roadledger.sources.batches import BATCH, BatchLog, KeyedTable
 from roadledger.sources.landed import read_dataset
 from roadledger.streaming.job import StreamJob
 from roadledger.workspace import output_folder, stage, together
@@ -49,39 +49,34 @@ class PartyLinking(StreamJob):
     def apply_batch(self, rows: DataFrame, batch: int) -> None:
         together(
             self.spark,
-            lambda: self._crashes.commit(batch, rows.where("crash_row_no IS NOT NULL")),
+            lambda: self._crashes.commit(batch, _latest_crashes(rows.where("crash_row_no IS NOT NULL"))),
             lambda: self._vehicles.commit(batch, rows.where("vehicle_row_no IS NOT NULL")),
             lambda: self._persons.commit(batch, rows.where("person_row_no IS NOT NULL")),
         )
-        self.linked.commit(batch, self._link(self._affected_persons(batch), batch))
+        self.linked.commit(batch, self._changed_links(batch))
 
-    def _affected_persons(self, batch: int) -> DataFrame:
-        """The batch's own persons, and the earlier persons of every crash for which it brings a parent."""
-        arrived = self._persons.read([batch])
-        if batch == 0:
-            return arrived
-        parents = union_all(log.read([batch]).select(CRASH_ID) for log in (self._crashes, self._vehicles)).distinct()
-        waiting = salted_join(self._persons.read(range(batch)), parents, [CRASH_ID], "semi", spread_by=["person_row_no"])
-        return stage(arrived.unionByName(waiting))
-
-    def _link(self, persons: DataFrame, batch: int) -> DataFrame:
-        # The logs are narrowed before they are deduplicated, so a small batch only scans them.
-        crashes, vehicles = (log.read(range(batch + 1)) for log in (self._crashes, self._vehicles))
-        crashes, vehicles, hot_crashes, hot_vehicles = together(
+    def _changed_links(self, batch: int) -> DataFrame:
+        """A link is new or revised exactly if its crash, its vehicle or its person came in this batch."""
+        logs = {"crash_batch": self._crashes, "vehicle_batch": self._vehicles, "person_batch": self._persons}
+        crashes, vehicles, persons = (
+            log.read_numbered(range(batch + 1)).withColumnRenamed(BATCH, name) for name, log in logs.items()
+        )
+        touched = union_all(log.read([batch]).select(CRASH_ID) for log in logs.values()).distinct()
+        # Staging tells the planner how few the touched parents are, so that a small batch only scans the logs.
+        crashes, hot_crashes, hot_vehicles = together(
             self.spark,
-            lambda: _parents_of(persons, crashes, [CRASH_ID], "crash_row_no"),
-            lambda: _parents_of(persons, vehicles, list(OCCUPANT_KEY), "vehicle_row_no"),
-            lambda: find_hot_keys(persons, [CRASH_ID]),
+            lambda: stage(_latest_crashes(crashes.join(touched, CRASH_ID, "semi"))),
+            lambda: find_hot_keys(vehicles, [CRASH_ID]),
             lambda: find_hot_keys(persons, OCCUPANT_KEY),
         )
-        crashes = keep_last(crashes, [CRASH_ID], ["crash_row_no"])
-        vehicles = keep_first(vehicles, OCCUPANT_KEY, ["vehicle_row_no"])
-        in_crashes = salted_join(persons, crashes, [CRASH_ID], spread_by=["person_row_no"], hot=hot_crashes)
-        return salted_join(in_crashes, vehicles, OCCUPANT_KEY, spread_by=["person_row_no"], hot=hot_vehicles)
+        in_crashes = salted_join(vehicles, crashes, [CRASH_ID], spread_by=["vehicle_row_no"], hot=hot_crashes)
+        parents = stage(keep_first(in_crashes, OCCUPANT_KEY, ["vehicle_row_no"]))
+        links = salted_join(persons, parents, OCCUPANT_KEY, spread_by=["person_row_no"], hot=hot_vehicles)
+        return links.where(F.greatest(*logs) == batch)
 
 
-def _parents_of(persons: DataFrame, parents: DataFrame, keys: list[str], row_no: str) -> DataFrame:
-    return salted_join(parents, persons.select(*keys).distinct(), keys, "semi", spread_by=[row_no])
+def _latest_crashes(crashes: DataFrame) -> DataFrame:
+    return keep_last(crashes, [CRASH_ID], ["crash_row_no"])
 
 
 def stream_party_linking(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
