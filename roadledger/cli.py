@@ -28,7 +28,9 @@ def main(argv: Sequence[str] | None = None) -> None:
         options["output_dir"] = arguments.output
     accepted = list(inspect.signature(job).parameters)[2:]
     if unknown := sorted(set(options) - set(accepted)):
-        parser.error(f"{arguments.job} does not take {', '.join(unknown)}; it takes: {', '.join(accepted) or 'nothing'}")
+        parser.error(
+            f"{arguments.job} does not take {', '.join(unknown)}; it takes: {', '.join(accepted) or 'nothing'}"
+        )
 
     result = job(build_session(), arguments.data, **options)
     if arguments.save:

@@ -18,6 +18,8 @@ DAY_PARTS: DayParts = {
     "Afternoon": (14, 18),
     "Evening": (19, 22),
 }
+# A coarser scheme, for comparison with exports in which everything but the night is called morning.
+NIGHT_AND_MORNING: DayParts = {"Night": (23, 6), "Morning": (7, 22)}
 
 # Formatting passes through the session's time zone, so this is a day on which no zone moved its clocks.
 _CLOCK_DAY = "2001-01-10"

@@ -31,7 +31,8 @@ def matches(text: ColumnOrName, pattern: str) -> Column:
 
 def is_blank(text: ColumnOrName) -> Column:
     """Whether the text is empty or only white space. Null for null."""
-    return F.rlike(text, F.lit(r"\A\p{IsWhite_Space}*+\z"))
+    # Most text starts with a visible ASCII character, and then the pattern is not needed.
+    return ~F.ascii(text).between(0x21, 0x7E) & F.rlike(text, F.lit(r"\A\p{IsWhite_Space}*+\z"))
 
 
 def label(text: ColumnOrName) -> Column:

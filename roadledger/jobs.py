@@ -45,7 +45,7 @@ from roadledger.plans.etl.transforms import (
     vehicle_duplicate_audit,
 )
 from roadledger.plans.etl.wide import crash_vehicle_table, find_collision_in_export, wide_collision_table
-from roadledger.plans.feeds.checks import feed_completeness_check, feed_schema_drift
+from roadledger.plans.feeds.checks import feed_completeness_check, feed_schema_drift, rejected_feed_responses
 from roadledger.plans.feeds.download import live_feed_download, paged_feed_scan
 from roadledger.plans.feeds.ingest import (
     feed_window_snapshot,
@@ -71,11 +71,17 @@ from roadledger.plans.models.forecast import monthly_crash_forecast
 from roadledger.plans.models.injuries import injury_risk_model
 from roadledger.plans.models.zones import crash_zone_centres
 from roadledger.plans.publishing.extracts import person_table_with_pedestrians, stratified_crash_sample
-from roadledger.plans.publishing.tables import load_collision_database, movie_table_load, newest_movies
+from roadledger.plans.publishing.tables import (
+    load_collision_database,
+    movie_table_load,
+    movies_newest_first,
+    newest_movies,
+)
 from roadledger.plans.publishing.viewer import browse_crashes_page, crash_documents, table_previews
 from roadledger.plans.quality.consistency import (
     casualty_count_check,
     child_time_mismatches,
+    location_redundancy_check,
     vehicle_type_reconciliation,
 )
 from roadledger.plans.quality.joins import etl_row_reconciliation, join_cardinality_violations, unmatched_children
@@ -83,6 +89,7 @@ from roadledger.plans.quality.profiles import (
     approx_distinct_profile,
     approx_hot_join_keys,
     approx_known_crash_filter,
+    collision_export_profile,
     column_profile,
     csv_type_inference,
     key_uniqueness_report,
@@ -106,6 +113,7 @@ __all__ = [
     "child_time_mismatches",
     "clean_crashes_for_analysis",
     "collision_etl_from_feed",
+    "collision_export_profile",
     "column_profile",
     "contributing_factor_ranking",
     "coordinate_usability_summary",
@@ -144,10 +152,12 @@ __all__ = [
     "learned_address_geocoder",
     "live_feed_download",
     "load_collision_database",
+    "location_redundancy_check",
     "monthly_crash_counts",
     "monthly_crash_forecast",
     "monthly_crash_trend",
     "movie_table_load",
+    "movies_newest_first",
     "newest_movies",
     "occupant_injury_by_equipment",
     "page_duplicate_counts",
@@ -156,6 +166,7 @@ __all__ = [
     "pedestrian_circumstances",
     "person_table_with_pedestrians",
     "raw_crash_csv_export",
+    "rejected_feed_responses",
     "repeat_vehicle_history",
     "shared_vehicle_networks",
     "stratified_crash_sample",

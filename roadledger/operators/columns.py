@@ -13,7 +13,10 @@ def pin_schema(rows: DataFrame, schema: StructType) -> DataFrame:
     """Keep exactly the columns of ``schema``, in its order. Absent ones are null."""
     present = set(rows.columns)
     return rows.select(
-        *(field.name if field.name in present else F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
+        *(
+            field.name if field.name in present else F.lit(None).cast(field.dataType).alias(field.name)
+            for field in schema
+        )
     )
 
 

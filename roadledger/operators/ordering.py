@@ -37,8 +37,8 @@ def take_page(rows: DataFrame, order: Sequence[ColumnOrName], size: int, positio
         raise ValueError("The size of a page and the number of rows to skip cannot be negative.")
     if skip + size > MAX_TOP_K:
         return number_rows(rows, order, position).where(F.col(position).between(skip + 1, skip + size))
-    place = F.row_number().over(Window.orderBy(*order)).cast("bigint") + skip
-    return rows.orderBy(*order).offset(skip).limit(size).select(place.alias(position), "*")
+    page = rows.orderBy(*order).offset(skip).limit(size).coalesce(1).sortWithinPartitions(*order)
+    return page.select((F.monotonically_increasing_id() + skip + 1).alias(position), "*")
 
 
 def with_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[str], position: str) -> DataFrame:
@@ -73,7 +73,9 @@ def exact_medians(rows: DataFrame, keys: Sequence[str], columns: Sequence[str],
     """
     hot = find_hot_keys(rows, keys)
     ordinary = rows.where(~hot.include(keys)) if hot else rows
-    medians = ordinary.groupBy(*keys).agg(F.count("*").alias("n_rows"), *(F.median(name).alias(name) for name in columns))
+    medians = ordinary.groupBy(*keys).agg(
+        F.count("*").alias("n_rows"), *(F.median(name).alias(name) for name in columns)
+    )
     if not hot:
         return medians
 
@@ -82,7 +84,9 @@ def exact_medians(rows: DataFrame, keys: Sequence[str], columns: Sequence[str],
     ends = F.min("_place") + F.max("_place")
     middles = (
         numbered.groupBy(*keys, "_column")
-        .agg(F.count("*").alias("n_rows"), F.sequence(F.shiftright(ends, 1), F.shiftright(ends + 1, 1)).alias("_middle"))
+        .agg(
+            F.count("*").alias("n_rows"), F.sequence(F.shiftright(ends, 1), F.shiftright(ends + 1, 1)).alias("_middle")
+        )
         .select("n_rows", F.explode("_middle").alias("_place"))
     )
     picked = numbered.join(F.broadcast(middles), "_place")

@@ -1,23 +1,50 @@
 """Statistics about the columns of a table."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roadledger.operators.columns import union_all
+
 # A sketch of two to this power registers has a standard error of 0.8%.
 _SKETCH_BITS = 14
 
 
-def profile_columns(rows: DataFrame, columns: Sequence[str], measures: Callable[[str], Mapping[str, Column]]) -> DataFrame:
-    """One row per column, with ``column_name`` and the aggregates that ``measures`` returns for that name.
+def profile_columns(rows: DataFrame, columns: Sequence[str], *measures: Column) -> DataFrame:
+    """One row per column: ``column_name``, ``column_pos`` from 1, ``n_rows``, ``n_non_null`` and the given measures.
+
+    A measure is an aggregate over ``value``. All columns are measured in one pass, by the same generated code.
+    """
+    counts = (F.count("*") - 1).alias("n_rows"), F.count("value").alias("n_non_null")
+    return _named(_cells(rows, columns).groupBy("column_pos").agg(*counts, *measures), columns)
+
+
+def count_invalid(rows: DataFrame, columns: Sequence[str], is_valid: Column, order: str) -> DataFrame:
+    """One row per column: its name and position, ``n_non_null``, ``n_invalid`` and the ``first_invalid`` by ``order``.
 
-    All columns are measured in one pass, and an empty table still has a row for each.
+    ``is_valid`` is a test of ``value``, and may depend on ``column_pos``.
     """
-    measured = {name: measures(name) for name in columns}
-    entries = [F.struct(F.lit(name), *values.values()) for name, values in measured.items()]
-    profile = rows.agg(F.array(*entries).alias("entries")).select(F.inline("entries"))
-    return profile.toDF("column_name", *measured[columns[0]])
+    # Grouping by the invalid value first leaves only numbers to aggregate, which Spark does without sorting.
+    findings = _cells(rows, columns, order).groupBy("column_pos", F.when(~is_valid, F.col("value")).alias("invalid"))
+    counted = findings.agg(F.count("value").alias("n_values"), F.min(order).alias("first_seen"))
+    totals = counted.groupBy("column_pos").agg(
+        F.sum("n_values").alias("n_non_null"),
+        F.expr("sum(nvl2(invalid, n_values, 0)) AS n_invalid"),
+        F.expr("min_by(invalid, nvl2(invalid, first_seen, NULL)) AS first_invalid"),
+    )
+    return _named(totals, columns)
+
+
+def _cells(rows: DataFrame, columns: Sequence[str], *keep: str) -> DataFrame:
+    """Each ``value`` with its ``column_pos``. Every column gets one extra null, so that even an empty one appears."""
+    values = rows.select(*keep, F.posexplode(F.array(*(f"`{name}`" for name in columns))).alias("index", "value"))
+    extra_nulls = rows.sparkSession.tvf.explode(F.sequence(F.lit(0), F.lit(len(columns) - 1))).toDF("index")
+    return union_all([values, extra_nulls]).selectExpr("index + 1 AS column_pos", "value", *keep)
+
+
+def _named(profile: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return profile.select(F.element_at(F.lit(list(columns)), F.col("column_pos")).alias("column_name"), "*")
 
 
 def key_uniqueness(rows: DataFrame, key: Sequence[str]) -> DataFrame:

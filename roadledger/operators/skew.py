@@ -18,7 +18,9 @@ _SALT = "_salt"
 # A salt carries at most a quarter of an average shuffle partition.
 _SALTS_PER_PARTITION = 4
 # How often a key that is only just hot is expected to appear in the sample.
-_SAMPLE_HITS = 100
+_SAMPLE_HITS = 50
+# How much larger than the planner's estimate, which goes by compressed files, a table is taken to be.
+_EXPANSION = 20
 
 
 @dataclass(frozen=True)
@@ -40,21 +42,33 @@ class HotKeys:
         return F.when(self.include(keys), by_hash[F.xxhash64(*keys)]).otherwise(1)
 
 
+NO_HOT_KEYS = HotKeys({})
+
+
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     """Estimate from a sample which keys would overload a task.
 
     At most a few keys per shuffle partition can be that large, which bounds what is collected.
     """
     spark = rows.sparkSession
+    rows = rows.select(*keys)
+    if _fits_one_task(rows):
+        return NO_HOT_KEYS
     min_rows = HOT_KEY_ROWS.value(spark)
     fraction = min(1.0, _SAMPLE_HITS / min_rows)
     max_keys = _SALTS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    hashes = rows.select(*keys).sample(fraction, seed=0).select(F.xxhash64(*keys).alias("key_hash"))
+    hashes = rows.sample(fraction, seed=0).select(F.xxhash64(*keys).alias("key_hash"))
     counts = dict(hashes.rollup("key_hash").count().orderBy(F.desc("count")).take(max_keys + 1))
     per_salt = max(min_rows * fraction, counts.pop(None, 0) / max_keys)
     return HotKeys({key: math.ceil(count / per_salt) for key, count in counts.items() if count > per_salt})
 
 
+def _fits_one_task(rows: DataFrame) -> bool:
+    """A table that the session would send whole to every executor cannot overload one, and is not worth a sample."""
+    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return estimate * _EXPANSION <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def join_on(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", *, nulls_equal: bool = False
 ) -> DataFrame:
@@ -111,7 +125,7 @@ def with_group_totals(
 ) -> DataFrame:
     """Attach aggregates of each group to its rows, keeping only the groups that meet ``having``.
 
-    A window would gather a whole group in one task; this aggregates first and joins the totals back. Nulls form a group.
+    Nulls form a group. A window would gather a whole group in one task, so the totals are joined back instead.
     """
     groups = rows.groupBy(*keys).agg(*totals)
     if having is not None:

@@ -5,8 +5,7 @@ care. A crowded cube is never compared point by point: its bounding box decides,
 """
 
 import math
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -59,9 +58,10 @@ def nearest_within(places: DataFrame, sites: DataFrame, radius_m: float, tie_bre
         binned = _in_cells(sites, size)
         promising = stage(_promising_cells(searches, _boxes(binned, _CELL, tie_break)))
         # The limit only keeps crowded cells out of the shuffle; the cells joined here have no more points than that.
-        listed = first_per_key(binned, _CELL, [tie_break], limit, "_point_no")
-        sparse = promising.where(F.col("n_points") <= limit).select("lat", "lon", *_CELL)
-        candidates.append(salted_join(sparse, listed, _CELL, spread_by=["lat", "lon"]))
+        listed = first_per_key(binned, _CELL, [tie_break], limit, "_point_no").withColumn("site", F.struct(*_AXES))
+        sparse = promising.where(F.col("n_points") <= limit)
+        compared = salted_join(sparse, listed, _CELL, spread_by=["lat", "lon"])
+        candidates.append(compared.where(_distance("place", "site") <= F.col("bound")))
         searches = promising.where(F.col("n_points") > limit).drop("n_points")
         if searches.isEmpty():
             break
@@ -190,10 +190,13 @@ def _boxes(points: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
 
 
 def _distance(a: str, b: str) -> Column:
-    return reduce(F.hypot, (F.expr(f"{a}.{axis} - {b}.{axis}") for axis in _AXES))
+    return _length(f"{a}.{axis} - {b}.{axis}" for axis in _AXES)
 
 
 def _gap(low_a: str, high_a: str, low_b: str, high_b: str) -> Column:
     """The least distance between two boxes."""
-    gaps = (F.expr(f"greatest({low_a}.{axis} - {high_b}.{axis}, {low_b}.{axis} - {high_a}.{axis}, 0)") for axis in _AXES)
-    return reduce(F.hypot, gaps)
+    return _length(f"greatest({low_a}.{axis} - {high_b}.{axis}, {low_b}.{axis} - {high_a}.{axis}, 0)" for axis in _AXES)
+
+
+def _length(sides: Iterable[str]) -> Column:
+    return F.sqrt(F.expr(" + ".join(f"pow({side}, 2)" for side in sides)))

@@ -36,7 +36,9 @@ def contributing_factor_ranking(spark: SparkSession, data_dir: str) -> DataFrame
 def factor_vehicle_type_association(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find which contributing factors occur with which vehicle types more often than chance: a lift above 1."""
     labels = {"factor": stated_labels(FACTOR_COLUMNS), "vehicle_type": stated_labels(VEHICLE_TYPE_COLUMNS)}
-    crashes = with_computed(current_crashes(spark, data_dir), labels).where("size(factor) > 0 AND size(vehicle_type) > 0")
+    crashes = with_computed(current_crashes(spark, data_dir), labels).where(
+        "size(factor) > 0 AND size(vehicle_type) > 0"
+    )
     # A crash has at most five of each, so one aggregation counts the pairs, both margins and the total.
     counts = checkpoint(_each_and_all(_each_and_all(crashes, "factor"), "vehicle_type").groupBy(*labels).count())
 

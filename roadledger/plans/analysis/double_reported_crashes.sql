@@ -1,4 +1,6 @@
-WITH RECURSIVE reports AS (SELECT collision_id, lat, lon, epoch(day + clock) AS second FROM current_crashes WHERE on_map),
+WITH RECURSIVE reports AS (
+    SELECT collision_id, lat, lon, epoch(day + clock) AS second FROM current_crashes WHERE on_map
+),
 links AS (
     SELECT a.collision_id, b.collision_id AS other
     FROM reports AS a JOIN reports AS b ON b.second BETWEEN a.second - 600 AND a.second + 600

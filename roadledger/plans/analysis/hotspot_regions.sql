@@ -18,5 +18,6 @@ lowest(cell, region) USING KEY (cell) AS (
     GROUP BY other
 )
 SELECT cell[1] AS cell_y, cell[2] AS cell_x, n_crashes, region[1] AS region_y, region[2] AS region_x,
-    count(*) OVER (PARTITION BY region) AS region_cells, sum(n_crashes) OVER (PARTITION BY region)::BIGINT AS region_crashes
+    count(*) OVER (PARTITION BY region) AS region_cells,
+    sum(n_crashes) OVER (PARTITION BY region)::BIGINT AS region_crashes
 FROM dense JOIN lowest USING (cell)

@@ -13,18 +13,29 @@ from roadledger.operators.components import connected_components
 from roadledger.operators.duplicates import first_per_key
 from roadledger.operators.skew import with_group_totals
 from roadledger.operators.spatial import proximity_groups
-from roadledger.plans.entities import CASUALTIES, casualty_totals, current_crashes, located, with_casualties, with_intersection
+from roadledger.plans.entities import (
+    CASUALTIES,
+    casualty_totals,
+    current_crashes,
+    located,
+    with_casualties,
+    with_intersection,
+)
 from roadledger.workspace import checkpoint
 
 
 def _map_cell(cells_per_degree: Column | int) -> list[Column]:
-    return [F.floor(F.col("lat") * cells_per_degree).alias("cell_y"), F.floor(F.col("lon") * cells_per_degree).alias("cell_x")]
+    return [
+        F.floor(F.col("lat") * cells_per_degree).alias("cell_y"),
+        F.floor(F.col("lon") * cells_per_degree).alias("cell_x"),
+    ]
 
 
 def dangerous_intersections(spark: SparkSession, data_dir: str, *, per_borough: int = 20) -> DataFrame:
     """List the intersections of each borough where the most people were injured or killed."""
     crashes = with_casualties(with_intersection(current_crashes(spark, data_dir))).where("street_a IS NOT NULL")
-    totals = crashes.groupBy(label_or_unknown("borough").alias("borough"), "street_a", "street_b").agg(*casualty_totals())
+    borough = label_or_unknown("borough").alias("borough")
+    totals = crashes.groupBy(borough, "street_a", "street_b").agg(*casualty_totals())
     worst_first = [F.expr("n_injured + n_killed").desc(), F.desc("n_crashes"), "street_a", "street_b"]
     ranked = first_per_key(totals, ["borough"], worst_first, per_borough, "danger_rank")
     return ranked.select("borough", "danger_rank", "street_a", "street_b", "n_crashes", *CASUALTIES)
@@ -37,7 +48,9 @@ def crash_density_grid(spark: SparkSession, data_dir: str, *, grids: Sequence[in
     return on_grids.groupBy("cells_per_degree", *_map_cell(F.col("cells_per_degree"))).agg(*casualty_totals())
 
 
-def hotspot_regions(spark: SparkSession, data_dir: str, *, cells_per_degree: int = 256, min_ratio: float = 2) -> DataFrame:
+def hotspot_regions(
+    spark: SparkSession, data_dir: str, *, cells_per_degree: int = 256, min_ratio: float = 2
+) -> DataFrame:
     """Merge touching map cells with at least ``min_ratio`` times the mean number of crashes into regions."""
     crashes = located(current_crashes(spark, data_dir))
     cells = checkpoint(crashes.groupBy(*_map_cell(cells_per_degree)).agg(F.count("*").alias("n_crashes")))
@@ -59,7 +72,9 @@ def hotspot_regions(spark: SparkSession, data_dir: str, *, cells_per_degree: int
     return with_group_totals(labelled, ["component"], totals, spread_by=["node"]).drop("node", "component")
 
 
-def double_reported_crashes(spark: SparkSession, data_dir: str, *, radius_m: float = 50, window_s: int = 600) -> DataFrame:
+def double_reported_crashes(
+    spark: SparkSession, data_dir: str, *, radius_m: float = 50, window_s: int = 600
+) -> DataFrame:
     """Group crashes with different ids that are so close in time and place that they are probably one event."""
     moment = epoch_seconds(parse_day("crash_date"), parse_time("crash_time"))
     events = with_computed(located(current_crashes(spark, data_dir)), {"moment": moment}).where("moment IS NOT NULL")

@@ -11,7 +11,9 @@ from roadledger.workspace import checkpoint
 
 def borough_months(crashes: DataFrame) -> DataFrame:
     """``n_crashes`` for each borough and ``month`` that has any. A month is given by its first day."""
-    return dated(crashes).groupBy("borough", F.trunc("day", "month").alias("month")).agg(F.count("*").alias("n_crashes"))
+    return dated(crashes).groupBy("borough", F.trunc("day", "month").alias("month")).agg(
+        F.count("*").alias("n_crashes")
+    )
 
 
 def casualties_by_borough_month(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,7 +36,9 @@ def casualties_by_borough_month(spark: SparkSession, data_dir: str) -> DataFrame
     )
 
 
-def crashes_by_weekday_and_day_part(spark: SparkSession, data_dir: str, *, day_parts: DayParts = DAY_PARTS) -> DataFrame:
+def crashes_by_weekday_and_day_part(
+    spark: SparkSession, data_dir: str, *, day_parts: DayParts = DAY_PARTS
+) -> DataFrame:
     """Show when crashes and injuries happen, for every day of the week (1 is Monday) and part of the day."""
     crashes = with_casualties(dated(current_crashes(spark, data_dir))).withColumns(
         {"day_of_week": F.weekday("day") + 1, "hour_classification": day_part(parse_time("crash_time"), day_parts)}
@@ -42,17 +46,21 @@ def crashes_by_weekday_and_day_part(spark: SparkSession, data_dir: str, *, day_p
     slot = ["day_of_week", "hour_classification"]
     weekdays = spark.tvf.explode(F.sequence(F.lit(1), F.lit(7)))
     slots = weekdays.select("*", F.explode(F.lit(list(day_parts)))).toDF(*slot)
-    totals = slots.join(crashes.groupBy(*slot).agg(*casualty_totals()), slot, "left").fillna(0)
-    # The window sees one row per slot.
-    return totals.withColumn("crash_share", F.try_divide("n_crashes", F.sum("n_crashes").over(Window.partitionBy())))
+    totals = checkpoint(crashes.groupBy(*slot).agg(*casualty_totals())).dropna()
+    share = F.col("n_crashes") / totals.agg(F.sum("n_crashes")).scalar()
+    return slots.join(totals, slot, "left").fillna(0).withColumn("crash_share", share)
 
 
 def monthly_crash_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each borough an unbroken monthly series, with a rolling year and the ratio to a year before."""
     counted = checkpoint(borough_months(current_crashes(spark, data_dir)))
     calendar = counted.agg(F.expr("sequence(min(month), max(month), INTERVAL 1 MONTH)")).scalar()
-    empty_months = counted.select("borough").distinct().withColumn("month", calendar).withColumn("month", F.explode("month"))
-    series = union_all([counted, empty_months]).groupBy("borough", "month").agg(F.zeroifnull(F.sum("n_crashes")).alias("n_crashes"))
+    empty_months = counted.select("borough").distinct().withColumn("month", calendar).withColumn(
+        "month", F.explode("month")
+    )
+    series = union_all([counted, empty_months]).groupBy("borough", "month").agg(
+        F.zeroifnull(F.sum("n_crashes")).alias("n_crashes")
+    )
 
     by_month = Window.partitionBy("borough").orderBy("month")
     rolling_year = F.sum("n_crashes").over(by_month.rowsBetween(-11, 0))

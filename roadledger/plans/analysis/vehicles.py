@@ -19,10 +19,12 @@ def vehicle_type_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count which kinds of vehicles collide with each other, and the harm in those crashes.
 
     Vehicles are never paired. Crashes are totalled by their mix of distinct types, and only each distinct mix is
-    expanded. Every pair of a mix is a row of the result, so a mix has at most about its square root in types.
+    expanded. Every pair of a mix is a row of the result, so a mix is always tiny compared with the result.
     """
     vehicles = first_vehicles(read_dataset(spark, data_dir, VEHICLES))
-    kinds = vehicles.groupBy(CRASH_ID, stated_label("vehicle_type").alias("type")).agg((F.count("*") > 1).alias("twice"))
+    kinds = vehicles.groupBy(CRASH_ID, stated_label("vehicle_type").alias("type")).agg(
+        (F.count("*") > 1).alias("twice")
+    )
     kind = F.when(F.isnotnull("type"), F.struct("type", "twice"))
     mixes = kinds.groupBy(CRASH_ID).agg(F.sort_array(F.collect_list(kind)).alias("mix"))
     crashes = with_casualties(current_crashes(spark, data_dir))
@@ -48,7 +50,8 @@ def vehicle_type_spelling_map(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _appearances(vehicles: DataFrame) -> DataFrame:
     """Each distinct pair of a physical vehicle and a crash that it is recorded in."""
-    return first_vehicles(vehicles).select(physical_vehicle("vehicle_id").alias("vehicle_id"), CRASH_ID).dropna().distinct()
+    physical_id = physical_vehicle("vehicle_id").alias("vehicle_id")
+    return first_vehicles(vehicles).select(physical_id, CRASH_ID).dropna().distinct()
 
 
 def repeat_vehicle_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -40,7 +40,12 @@ def crash_duplicate_log(spark: SparkSession, data_dir: str, output_dir: str | No
 def page_duplicate_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the duplicates in each page, to show where the source repeats itself or overlaps."""
     sightings = page_sightings(read_dataset(spark, data_dir, CRASHES), CRASH_ID, LANDED.page)
-    counted = {"n_rows": "true", "n_any": "within_page OR seen_before", "n_within": "within_page", "n_overlap": "seen_before"}
+    counted = {
+        "n_rows": "true",
+        "n_any": "within_page OR seen_before",
+        "n_within": "within_page",
+        "n_overlap": "seen_before",
+    }
     return sightings.groupBy(LANDED.page).agg(
         *(F.expr(f"sum(if({condition}, n_rows, 0)) AS {name}") for name, condition in counted.items())
     )

@@ -37,11 +37,13 @@ def with_time_fields(crashes: DataFrame, day_parts: DayParts = DAY_PARTS) -> Dat
         "crash_time_fmat_12hr": format_time("crash_time", "hh:mm a"),
         "hour_classification": day_part("crash_time", day_parts),
     }
-    return move_after(parsed.withColumns({**derived, "crash_time": format_time("crash_time")}), "crash_date", list(derived))
+    return move_after(
+        parsed.withColumns({**derived, "crash_time": format_time("crash_time")}), "crash_date", list(derived)
+    )
 
 
 def with_checked_coordinates(crashes: DataFrame) -> DataFrame:
-    """Replace the raw coordinates with a flag and ``Lat_x`` and ``Lon_y``, which are both null if either is unusable."""
+    """Replace the raw coordinates with a flag, ``Lat_x`` and ``Lon_y``. If either is unusable, both are null."""
     checked = with_position(crashes, check_range=False).withColumns(
         {MISSING_FLAG: F.isnull("lat"), "Lat_x": F.col("lat"), "Lon_y": F.col("lon")}
     )
@@ -61,7 +63,7 @@ def with_packed_lists(crashes: DataFrame) -> DataFrame:
 
 def count_by_month(crashes: DataFrame) -> DataFrame:
     """The number of crashes in each month that has any. Crashes without a valid date are left out."""
-    months = crashes.groupBy(F.trunc(parse_day("crash_date"), "month").alias("month")).count().where("month IS NOT NULL")
+    months = crashes.groupBy(F.trunc(parse_day("crash_date"), "month").alias("month")).count().dropna()
     return months.select(year_month("month"), month_name("month"), "count").toDF(
         "crash_date_YM", "crash_date_Month", "n_crashes"
     )

@@ -46,7 +46,9 @@ def first_vehicles(vehicles: DataFrame, order: Sequence[str] = LANDED.order) ->
 
 def occupiable(vehicles: DataFrame, *columns: str) -> DataFrame:
     """The vehicles that a person can point at, under :data:`OCCUPANT_KEY` and with the given columns."""
-    return vehicles.where(names_a_vehicle("unique_id")).select(CRASH_ID, F.col("unique_id").alias("vehicle_id"), *columns)
+    return vehicles.where(names_a_vehicle("unique_id")).select(
+        CRASH_ID, F.col("unique_id").alias("vehicle_id"), *columns
+    )
 
 
 def has_coordinates() -> Column:
@@ -74,7 +76,7 @@ def dated(crashes: DataFrame) -> DataFrame:
 
 
 def with_intersection(crashes: DataFrame) -> DataFrame:
-    """Add the two normalised streets in order, as ``street_a`` and ``street_b``. If either is missing, both are null."""
+    """Add ``street_a`` and ``street_b``, the normalised streets in order. If either is missing, both are null."""
     named = crashes.withColumns({"street_a": street_name("on_street_name"), "street_b": street_name("off_street_name")})
     both = F.isnotnull("street_a") & F.isnotnull("street_b")
     return named.withColumns(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadledger.datasets import CRASHES, FETCHED, PERSONS, VEHICLES
 from roadledger.plans.etl.transforms import prepare_crashes, prepare_persons, prepare_vehicles, repeated_vehicles
-from roadledger.plans.etl.wide import checked_crash_vehicles, checked_wide_table
+from roadledger.plans.etl.wide import WideJoin
 from roadledger.plans.feeds.checks import completeness
 from roadledger.plans.feeds.ingest import DecodedFeed, log_duplicates
 from roadledger.sources.files import write_csv
@@ -38,8 +38,9 @@ def _publish_tables(feed: DecodedFeed, folder: str) -> DataFrame:
         lambda: checkpoint(prepare_vehicles(feed.records(VEHICLES), order)),
     )
     persons = prepare_persons(feed.records(PERSONS))
-    crash_vehicles = checked_crash_vehicles(crashes, vehicles, order)
-    wide = checked_wide_table(crash_vehicles, persons, order)
+    join = WideJoin(order)
+    crash_vehicles = join.add_vehicles(crashes, vehicles)
+    wide = join.add_persons(crash_vehicles, persons)
     tables = {
         "transformed_crashes": crashes,
         "transformed_vehicles": vehicles,

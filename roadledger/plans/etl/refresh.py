@@ -4,14 +4,13 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from roadledger.datasets import CRASH_ID, CRASHES, DATASETS, FETCHED, LANDED, Dataset
+from roadledger.functions.keys import id_text
 from roadledger.operators.columns import union_all
-from roadledger.operators.skew import HotKeys, find_hot_keys, join_on, salted_join
+from roadledger.operators.skew import join_on, salted_join
 from roadledger.plans.entities import latest_versions
-from roadledger.plans.etl.transforms import prepare_crashes, prepare_persons, prepare_vehicles
-from roadledger.plans.etl.wide import checked_crash_vehicles, checked_wide_table, join_persons, join_vehicles
+from roadledger.plans.etl.wide import WideJoin
 from roadledger.sources.batches import BatchLog, GroupedTable, KeyedTable
 from roadledger.sources.landed import read_dataset, read_responses
 from roadledger.sources.responses import decode_dataset, record_schema, records_of
@@ -63,7 +62,7 @@ class StoredWideTable:
         self.spark = spark
         self.landed = {dataset.name: read_dataset(spark, data_dir, dataset) for dataset in DATASETS}
         self.applied = BatchLog(spark, f"{folder}/applied_records", record_schema(("dataset", *_ALL_FIELDS)))
-        self.table = GroupedTable(spark, f"{folder}/current_collisions", self._schema(), [CRASH_ID])
+        self.table = GroupedTable(spark, f"{folder}/current_collisions", WideJoin().schema(spark), [CRASH_ID])
 
     def apply(self, responses: DataFrame) -> None:
         """Apply the responses that have not been applied yet, and finish whatever a stopped run left undone."""
@@ -82,34 +81,21 @@ class StoredWideTable:
         self.applied.commit(max(self.applied.next_batch(), 1), records)
 
     def _build(self) -> None:
-        self.table.commit(0, self._join(*self.landed.values(), order=LANDED.order))
+        self.table.commit(0, WideJoin().from_raw(*self.landed.values()))
 
     def _rebuild(self, batch: int) -> None:
-        touched = stage(self.applied.read([batch]).select(CRASH_ID).distinct())
+        # Ids such as 1 and 1_2, or null and "nan", can give the same vehicle key, so they are rebuilt together.
+        family = F.substring_index(id_text(CRASH_ID), "_", 1)
+        touched = stage(self.applied.read([batch]).select(family.alias("family")).distinct())
         fetched = self.applied.read(range(1, batch + 1))
 
         def history(dataset: Dataset) -> DataFrame:
             records = fetched.where(F.col("dataset") == dataset.name).select(*FETCHED.order, *dataset.columns)
-            rows = union_all([self.landed[dataset.name], records])
-            return checkpoint(salted_join(rows, touched, [CRASH_ID], "semi", spread_by=self._ORDER, nulls_equal=True))
+            rows = union_all([self.landed[dataset.name], records]).withColumn("family", family)
+            return checkpoint(salted_join(rows, touched, ["family"], "semi", spread_by=self._ORDER).drop("family"))
 
         histories = together(self.spark, *(partial(history, dataset) for dataset in DATASETS))
-        self.table.commit(batch, self._join(*histories, order=self._ORDER))
-
-    @staticmethod
-    def _join(crashes: DataFrame, vehicles: DataFrame, persons: DataFrame, order: tuple[str, ...]) -> DataFrame:
-        crash_vehicles = checked_crash_vehicles(
-            prepare_crashes(crashes, order),
-            prepare_vehicles(vehicles, order),
-            order,
-            lambda: find_hot_keys(vehicles, [CRASH_ID]),
-        )
-        return checked_wide_table(crash_vehicles, prepare_persons(persons), order)
-
-    def _schema(self) -> StructType:
-        crashes, vehicles, persons = self.landed.values()
-        crash_vehicles = join_vehicles(prepare_crashes(crashes), prepare_vehicles(vehicles), LANDED.order, HotKeys({}))
-        return join_persons(crash_vehicles, prepare_persons(persons), LANDED.order, HotKeys({})).schema
+        self.table.commit(batch, WideJoin(self._ORDER).from_raw(*histories))
 
 
 def incremental_wide_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -1,93 +1,110 @@
-"""Joining crashes to their vehicles and those to their people."""
+"""Joining crashes to their vehicles, and those to their people."""
 
-from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from roadledger.datasets import CRASH_ID, CRASHES, LANDED, PERSONS, VEHICLES
+from roadledger.datasets import CRASH_ID, DATASETS, LANDED
 from roadledger.functions.keys import merge_key
 from roadledger.functions.numeric import parse_integer
-from roadledger.operators.columns import suffix_clashes
+from roadledger.operators.columns import empty_table, suffix_clashes
 from roadledger.operators.duplicates import require_unique
-from roadledger.operators.skew import HotKeys, find_hot_keys, salted_join
+from roadledger.operators.skew import NO_HOT_KEYS, HotKeys, find_hot_keys, salted_join
 from roadledger.plans.etl.transforms import prepare_crashes, prepare_persons, prepare_vehicles
 from roadledger.sources.files import read_csv, write_csv
-from roadledger.sources.landed import read_dataset
+from roadledger.sources.landed import landed_schema, read_datasets
 from roadledger.workspace import checkpoint, output_folder, together
 
 
-def join_vehicles(crashes: DataFrame, vehicles: DataFrame, order: Sequence[str], hot: HotKeys | None = None) -> DataFrame:
-    """One row per prepared crash and vehicle. A crash without vehicles keeps a row; vehicles without a crash vanish.
+@dataclass(frozen=True)
+class WideJoin:
+    """The two left joins of the wide table. Each is checked to be one-to-many, and raises an error if it is not.
 
-    ``merge_key_vehicle`` is rebuilt after the join, so that a row without a vehicle id can meet people without one.
+    ``order`` names the columns that give the inputs' order of arrival; they are not part of the result. Rows without a
+    crash id never meet, unless ``match_null_ids`` is set.
     """
-    crashes, vehicles = crashes.drop(*order), vehicles.drop(*order)
-    joined = salted_join(vehicles.hint("merge"), crashes, [CRASH_ID], "right", spread_by=["unique_id"], hot=hot)
-    columns = [*crashes.columns, *(name for name in vehicles.columns if name != CRASH_ID)]
-    return joined.withColumn("merge_key_vehicle", merge_key(CRASH_ID, "unique_id")).select(*columns)
 
-
-def join_persons(
-    crash_vehicles: DataFrame, persons: DataFrame, order: Sequence[str], hot: HotKeys | None = None
-) -> DataFrame:
-    """One row per crash, vehicle and prepared person. Rows without people stay; people without such a row vanish."""
-    persons = suffix_clashes(persons, crash_vehicles.columns, "_person")
-    columns = [*crash_vehicles.columns, *(name for name in persons.columns if name not in order)]
-    keys = {CRASH_ID: F.col(f"{CRASH_ID}_person"), "merge_key_vehicle": F.col("merge_key_person")}
-    keyed = persons.withColumns(keys).hint("merge")
-    return salted_join(keyed, crash_vehicles, list(keys), "right", spread_by=order, hot=hot).select(*columns)
-
-
-def checked_crash_vehicles(
-    crashes: DataFrame, vehicles: DataFrame, order: Sequence[str], find_hot: Callable[[], HotKeys] | None = None
-) -> DataFrame:
-    """Run :func:`join_vehicles` into a checkpoint, after making sure that no crash would be joined twice."""
-    _, hot = together(
-        crashes.sparkSession,
-        lambda: require_unique(crashes, CRASH_ID),
-        find_hot or (lambda: find_hot_keys(vehicles, [CRASH_ID])),
-    )
-    return checkpoint(join_vehicles(crashes, vehicles, order, hot))
-
-
-def checked_wide_table(crash_vehicles: DataFrame, persons: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Plan :func:`join_persons`, after making sure that no person would be joined twice.
-
-    That would happen in a crash with, say, one vehicle whose id is null and another whose id is blank.
-    """
-    _, hot = together(
-        persons.sparkSession,
-        lambda: require_unique(crash_vehicles, "merge_key_vehicle"),
-        lambda: find_hot_keys(persons, [CRASH_ID, "merge_key_person"]),
-    )
-    return join_persons(crash_vehicles, persons, order, hot)
-
-
-def _landed_crash_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
-    crashes, vehicles = read_dataset(spark, data_dir, CRASHES), read_dataset(spark, data_dir, VEHICLES)
-    return checked_crash_vehicles(
-        prepare_crashes(crashes), prepare_vehicles(vehicles), LANDED.order, lambda: find_hot_keys(vehicles, [CRASH_ID])
-    )
-
-
-def _with_landed_persons(crash_vehicles: DataFrame, data_dir: str) -> DataFrame:
-    persons = prepare_persons(read_dataset(crash_vehicles.sparkSession, data_dir, PERSONS))
-    return checked_wide_table(crash_vehicles, persons, LANDED.order)
+    order: tuple[str, ...] = LANDED.order
+    match_null_ids: bool = False
+
+    def from_raw(self, crashes: DataFrame, vehicles: DataFrame, persons: DataFrame) -> DataFrame:
+        """The wide table of three raw datasets."""
+        return self.add_persons(self.add_raw_vehicles(crashes, vehicles), prepare_persons(persons))
+
+    def add_raw_vehicles(self, crashes: DataFrame, vehicles: DataFrame) -> DataFrame:
+        """Prepare raw crashes and vehicles, and join them."""
+        hot = find_hot_keys(vehicles, [CRASH_ID])
+        return self.add_vehicles(prepare_crashes(crashes, self.order), prepare_vehicles(vehicles, self.order), hot)
+
+    def add_vehicles(self, crashes: DataFrame, vehicles: DataFrame, hot: HotKeys | None = None) -> DataFrame:
+        """A checkpoint with one row per prepared crash and vehicle.
+
+        A crash without vehicles keeps a row, and vehicles without a crash vanish.
+        """
+        require_unique(crashes, CRASH_ID)
+        return checkpoint(self._join_vehicles(crashes, vehicles, hot))
+
+    def add_persons(self, crash_vehicles: DataFrame, persons: DataFrame) -> DataFrame:
+        """One row per crash, vehicle and prepared person. Rows without people stay, and people without a row vanish.
+
+        The check fails if a crash has, say, one vehicle whose id is null and another whose id is blank.
+        """
+        _, hot = together(
+            persons.sparkSession,
+            lambda: require_unique(crash_vehicles, "merge_key_vehicle"),
+            lambda: find_hot_keys(persons, [CRASH_ID, "merge_key_person"]),
+        )
+        return self._join_persons(crash_vehicles, persons, hot)
+
+    def schema(self, spark: SparkSession) -> StructType:
+        """The schema of the wide table. No data is read."""
+        crashes, vehicles, persons = (empty_table(spark, landed_schema(dataset)) for dataset in DATASETS)
+        crash_vehicles = self._join_vehicles(prepare_crashes(crashes), prepare_vehicles(vehicles), NO_HOT_KEYS)
+        return self._join_persons(crash_vehicles, prepare_persons(persons), NO_HOT_KEYS).schema
+
+    def _join_vehicles(self, crashes: DataFrame, vehicles: DataFrame, hot: HotKeys | None) -> DataFrame:
+        joined = self._left_join(crashes.drop(*self.order), vehicles, [CRASH_ID], hot)
+        # The key is rebuilt, so that a row without a vehicle id can meet the people without one.
+        return joined.withColumn("merge_key_vehicle", merge_key(CRASH_ID, "unique_id"))
+
+    def _join_persons(self, crash_vehicles: DataFrame, persons: DataFrame, hot: HotKeys) -> DataFrame:
+        keys = {CRASH_ID: F.col(f"{CRASH_ID}_person"), "merge_key_vehicle": F.col("merge_key_person")}
+        keyed = suffix_clashes(persons, crash_vehicles.columns, "_person").withColumns(keys)
+        return self._left_join(crash_vehicles, keyed, list(keys), hot)
+
+    def _left_join(self, parents: DataFrame, children: DataFrame, keys: list[str], hot: HotKeys | None) -> DataFrame:
+        # The children are the larger side however small their files are, so they are never broadcast.
+        joined = salted_join(
+            children.hint("merge"),
+            parents,
+            keys,
+            "right",
+            spread_by=self.order,
+            nulls_equal=self.match_null_ids,
+            hot=hot,
+        )
+        return joined.select(*parents.columns, *children.drop(*keys, *self.order).columns)
 
 
 def crash_vehicle_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the table with one row per crash and vehicle."""
-    crash_vehicles = _landed_crash_vehicles(spark, data_dir)
+    crashes, vehicles, _ = read_datasets(spark, data_dir)
+    crash_vehicles = WideJoin().add_raw_vehicles(crashes, vehicles)
     write_csv(crash_vehicles, f"{output_folder(spark, output_dir)}/crash_vehicles")
     return crash_vehicles
 
 
-def wide_collision_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def wide_collision_table(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, match_null_ids: bool = False
+) -> DataFrame:
     """Publish the 60-column table with one row per crash, vehicle and person."""
     folder = output_folder(spark, output_dir)
-    crash_vehicles = _landed_crash_vehicles(spark, data_dir)
-    wide = _with_landed_persons(crash_vehicles, data_dir)
+    crashes, vehicles, persons = read_datasets(spark, data_dir)
+    join = WideJoin(match_null_ids=match_null_ids)
+    crash_vehicles = join.add_raw_vehicles(crashes, vehicles)
+    wide = join.add_persons(crash_vehicles, prepare_persons(persons))
     together(
         spark,
         lambda: write_csv(crash_vehicles, f"{folder}/crash_vehicles"),
@@ -96,6 +113,13 @@ def wide_collision_table(spark: SparkSession, data_dir: str, output_dir: str | N
     return wide
 
 
+def export_wide_table(spark: SparkSession, data_dir: str, path: str) -> DataFrame:
+    """Write the wide table as CSV, and return it as read back. Only empty text changes on the way, to null."""
+    wide = WideJoin().from_raw(*read_datasets(spark, data_dir))
+    write_csv(wide, path)
+    return read_csv(spark, path, wide.schema)
+
+
 def rows_of_collision(wide: DataFrame, collision_id: int) -> DataFrame:
     """The rows whose id reads as the given number, whatever spaces, sign or leading zeros it is written with."""
     # The CSV reader can apply the first test itself, and then skips converting the other columns.
@@ -108,8 +132,7 @@ def find_collision_in_export(
 ) -> DataFrame:
     """Export the wide table as CSV, and extract every row of one crash from that export."""
     folder = output_folder(spark, output_dir)
-    wide = _with_landed_persons(_landed_crash_vehicles(spark, data_dir), data_dir)
-    write_csv(wide, f"{folder}/collisions")
-    found = checkpoint(rows_of_collision(read_csv(spark, f"{folder}/collisions", wide.schema), collision_id))
+    export = export_wide_table(spark, data_dir, f"{folder}/collisions")
+    found = checkpoint(rows_of_collision(export, collision_id))
     write_csv(found, f"{folder}/collision_extract")
     return found

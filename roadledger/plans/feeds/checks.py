@@ -7,9 +7,10 @@ from pyspark.sql.types import MapType, StringType, StructType, VariantType
 from roadledger.datasets import DATASETS
 from roadledger.operators.columns import literal_table
 from roadledger.operators.duplicates import keep_first
+from roadledger.operators.skew import salted_join
 from roadledger.sources.landed import read_responses
 from roadledger.sources.paging import FEED_KEY, find_stops
-from roadledger.sources.responses import decode, fields_of
+from roadledger.sources.responses import decode, fields_of, rejects_of
 from roadledger.sources.transports import PAGE_KEY
 from roadledger.workspace import checkpoint
 
@@ -47,8 +48,17 @@ def feed_completeness_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return completeness(checkpoint(sizes))
 
 
+def rejected_feed_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the responses that gave no page, with the reason, and whether another attempt made up for each."""
+    pages = checkpoint(decode(read_responses(spark, data_dir), StructType()).drop("records"))
+    answered = pages.where("reason IS NULL").select(*PAGE_KEY, F.lit(True).alias("recovered")).distinct()
+    rejects = rejects_of(pages)
+    marked = salted_join(rejects, answered, PAGE_KEY, "left", spread_by=["fetch_id"])
+    return marked.select(*rejects.columns, "recovered").fillna({"recovered": False})
+
+
 def feed_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which feed fields the pinned schemas drop, which pinned fields never arrive, and which values are not text."""
+    """Show which fields the pinned schemas drop, which pinned ones never arrive, and which values are not text."""
     responses = read_responses(spark, data_dir).where(F.col("dataset").isin(*(dataset.name for dataset in DATASETS)))
     pages = decode(responses, MapType(StringType(), VariantType()))
     records = pages.select("dataset", "fetch_id", F.explode("records").alias("record"))

@@ -56,7 +56,9 @@ def paged_feed_scan(
     return records_of(scan.pages, PAGE_KEY)
 
 
-def download(feeds: DataFrame, transport: Transport, policy: FetchPolicy, landing: BatchLog, report_path: str) -> DataFrame:
+def download(
+    feeds: DataFrame, transport: Transport, policy: FetchPolicy, landing: BatchLog, report_path: str
+) -> DataFrame:
     """Read the feeds and land every answer, good or bad, as one new batch. Returns that batch.
 
     Fetch ids continue after those already landed. The feeds that did not reach their end go to a CSV report.

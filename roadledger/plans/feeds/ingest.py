@@ -35,7 +35,9 @@ class DecodedFeed:
 
     def sizes(self) -> DataFrame:
         """Every response with its ``n_records``, which is null if it is not good."""
-        return union_all(pages.withColumn("n_records", F.array_size("records")).drop("records") for pages in self._pages.values())
+        return union_all(
+            pages.withColumn("n_records", F.array_size("records")).drop("records") for pages in self._pages.values()
+        )
 
     def rejects(self) -> DataFrame:
         """The responses that gave no page, each with a reason."""
@@ -63,7 +65,9 @@ def store_dataset(records: DataFrame, dataset: Dataset, folder: str) -> DataFram
 
 def as_field_values(records: DataFrame, dataset: Dataset) -> DataFrame:
     """Pack a dataset's pinned columns into one array, so that all datasets can be listed together."""
-    return records.select(F.lit(dataset.name).alias("dataset"), *FETCHED.order, F.array(*dataset.columns).alias("field_values"))
+    return records.select(
+        F.lit(dataset.name).alias("dataset"), *FETCHED.order, F.array(*dataset.columns).alias("field_values")
+    )
 
 
 def ingest_crash_feed(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -110,7 +114,7 @@ def incoming_crash_membership(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_window_snapshot(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, start: int = 0, length: int = 500
 ) -> DataFrame:
-    """Take a window of offsets from each pull of the crash feed, keeping the fields that the pinned schema would drop."""
+    """Take a window of offsets from each pull of the crash feed, keeping fields outside the pinned schema."""
     responses = read_responses(spark, data_dir).where(F.col("dataset") == CRASHES.name)
     in_window = responses.where(F.col("page_offset").between(start, start + length - 1))
     good = decode(in_window, MapType(StringType(), StringType())).where("reason IS NULL")

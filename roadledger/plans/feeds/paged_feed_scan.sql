@@ -11,6 +11,7 @@ walk AS (
     WHERE n_records > 0 AND pages.page_offset = walk.page_offset + page_size
 )
 SELECT pull_id, dataset, page_offset, record_pos,
-    record ->> 'collision_id' AS collision_id, record ->> 'unique_id' AS unique_id, record ->> 'crash_date' AS crash_date
+    record ->> 'collision_id' AS collision_id, record ->> 'unique_id' AS unique_id,
+    record ->> 'crash_date' AS crash_date
 FROM feed_records
 SEMI JOIN (FROM walk QUALIFY min(n_records) OVER (PARTITION BY pull_id, dataset) = 0) USING (fetch_id)

@@ -56,6 +56,10 @@ def geocoder_plausibility_check(spark: SparkSession, data_dir: str, *, tolerance
     centres, answers = together(
         spark, zip_centres, lambda: checkpoint(calls.select("call_id", F.trim("zip_code").alias("zip_code"), "pair.*"))
     )
-    joined = salted_join(answers.where(on_the_globe("lat", "lon")), centres, ["zip_code"], "left", spread_by=["call_id"])
+    joined = salted_join(
+        answers.where(on_the_globe("lat", "lon")), centres, ["zip_code"], "left", spread_by=["call_id"]
+    )
     distance = distance_m(*map(F.col, ("lat", "lon", "centre_lat", "centre_lon")))
-    return joined.select("call_id", distance.alias("distance_m")).withColumn("suspect", F.col("distance_m") > tolerance_m)
+    return joined.select("call_id", distance.alias("distance_m")).withColumn(
+        "suspect", F.col("distance_m") > tolerance_m
+    )

@@ -38,7 +38,9 @@ MODEL_INSTRUCTION = (
 
 def flag_crashes(crashes: DataFrame) -> DataFrame:
     """The first version of each crash with its request fields, flagged if its coordinates are unusable."""
-    return first_versions(crashes).select(*LANDED.order, CRASH_ID, *REQUEST_FIELDS, (~has_coordinates()).alias(MISSING_FLAG))
+    return first_versions(crashes).select(
+        *LANDED.order, CRASH_ID, *REQUEST_FIELDS, (~has_coordinates()).alias(MISSING_FLAG)
+    )
 
 
 def distinct_requests(flagged: DataFrame, instruction: str = INSTRUCTION) -> DataFrame:
@@ -60,7 +62,9 @@ class ReplyStore:
     def pending(self, requests: DataFrame, *, retry_failed: bool = False) -> DataFrame:
         """The requests that were never sent and, with ``retry_failed``, those that got no answer."""
         settled = self.table.read()
-        return requests.join(settled.where(F.col("last_status") == OK) if retry_failed else settled, "request_key", "anti")
+        return requests.join(
+            settled.where(F.col("last_status") == OK) if retry_failed else settled, "request_key", "anti"
+        )
 
     def ask(self, requests: DataFrame, resolver: Resolver, policy: RetryPolicy) -> None:
         """Send the requests and save their outcomes as one batch."""
@@ -100,7 +104,7 @@ def fill_missing_coordinates(
 def ask_in_instalments(
     store: ReplyStore, requests: DataFrame, resolver: Resolver, policy: RetryPolicy, *, size: int, quota: int | None
 ) -> None:
-    """Send the oldest requests first, saving after every ``size`` of them. Those beyond the quota wait for the next run."""
+    """Send the oldest requests first, saving after every ``size``. Those beyond the quota wait for a later run."""
     queue = number_rows(requests, ["first_row_no"], "queue_pos")
     n_due = queue.count() if quota is None else min(queue.count(), quota)
     for n_sent in range(0, n_due, size):
@@ -172,8 +176,15 @@ def parse_geocoder_replies(spark: SparkSession, data_dir: str) -> DataFrame:
     return parsed.select("call_id", "pair.lat", "pair.lon", outcome.alias("outcome"))
 
 
-def geocoder_retry_outcomes(spark: SparkSession, data_dir: str, *, policy: RetryPolicy = RetryPolicy()) -> DataFrame:
+def geocoder_retry_outcomes(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    max_attempts: int = RetryPolicy.max_attempts,
+    wait_seconds: float = RetryPolicy.wait_seconds,
+) -> DataFrame:
     """Apply the retry policy to each recorded request, and report its attempts, waiting time and outcome."""
+    policy = RetryPolicy(max_attempts, wait_seconds)
     status = F.col("last_status")
     outcome = F.when(status == OK, "answered").when(status == RATE_LIMITED, "rate_limited").otherwise("error")
     n_waits = F.when(status == RATE_LIMITED, F.col("attempts")).otherwise(F.col("attempts") - 1)

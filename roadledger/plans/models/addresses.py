@@ -19,7 +19,7 @@ from roadledger.workspace import checkpoint, together
 
 ADDRESS_COLUMNS = ("borough", "zip_code", *STREET_COLUMNS)
 
-# Each kind of clue: its name, the address parts that make it, and its assumed spread in degrees while it is little seen.
+# Each kind of clue: its name, the address parts that make it, and its assumed spread in degrees.
 _CLUES = (
     ("crossing in zip", ("crossing", "zip"), 0.0002),
     ("crossing", ("crossing",), 0.001),
@@ -51,7 +51,8 @@ def with_clues(addresses: DataFrame) -> DataFrame:
             "other_street": street_name("off_street_name"),
             "block": F.regexp_replace(house, r"^([0-9]*?)[0-9]{1,2} (?=\S+ )", "$1xx "),
         }
-    ).withColumn("crossing", F.expr("if(street < other_street, street || '&' || other_street, other_street || '&' || street)"))
+    )
+    parts = parts.withColumn("crossing", F.expr("least(street || '&' || other_street, other_street || '&' || street)"))
     clues = (
         F.expr(f"if(isnotnull(concat({', '.join(names)})), (xxhash64('{kind}', {', '.join(names)}), {spread}D), NULL)")
         for kind, names, spread in _CLUES
@@ -61,7 +62,7 @@ def with_clues(addresses: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class AddressModel:
-    """The mean and inverse covariance of every clue's cloud, and the city's centre for addresses without a known clue."""
+    """The mean and inverse covariance of every clue's cloud, and the city's centre for unknown addresses."""
 
     clouds: DataFrame
     centre_lat: float | None

@@ -4,7 +4,7 @@ Single boroughs are too noisy to show their own seasons, so the city is forecast
 calendar month and one rate of growth. Each borough then gets its recent share of that.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadledger.functions.temporal import year_month
@@ -28,15 +28,18 @@ def forecast_months(history: DataFrame, year: int) -> DataFrame:
     city = _city_forecast(history, year).scalar()
     share = F.col("weight") / history.agg(F.sum("weight")).scalar()
     boroughs = history.groupBy("borough").agg(F.sum("weight").alias("weight")).select("borough", share, city)
-    months = boroughs.toDF("borough", "share", "city").select("borough", "share", F.posexplode("city").alias("n", "total"))
+    months = boroughs.toDF("borough", "share", "city").select(
+        "borough", "share", F.posexplode("city").alias("n", "total")
+    )
     return months.selectExpr("borough", f"make_date({year:d}, n + 1, 1) AS month", "share * total AS n_forecast")
 
 
 def _city_forecast(history: DataFrame, year: int) -> DataFrame:
     """One row with an array of twelve totals, from a weighted regression of log counts on years, by calendar month."""
-    series = history.groupBy("month").agg(F.log(F.sum("n_crashes")).alias("y"), F.sum("weight").alias("w")).where("w > 0")
+    series = history.groupBy("month").agg(F.log(F.sum("n_crashes")).alias("y"), F.sum("weight").alias("w"))
     seasons = (
-        series.withColumn("x", F.year("month") - year)
+        series.where("w > 0")
+        .withColumn("x", F.year("month") - year)
         .groupBy(F.month("month").alias("season"))
         .agg(
             F.expr("sum(w * x) / sum(w) AS mean_x"),
@@ -45,11 +48,13 @@ def _city_forecast(history: DataFrame, year: int) -> DataFrame:
             F.expr("sum(w * x * x) - sum(w * x) * sum(w * x) / sum(w) AS xx"),
         )
     )
-    all_twelve = Window.partitionBy()
-    growth = F.sum("xy").over(all_twelve) / (F.sum("xx").over(all_twelve) + _GROWTH_PRIOR)
-    totals = seasons.withColumn("total", F.exp(F.col("mean_y") - growth * F.col("mean_x")))
-    known = totals.agg(F.expr("map_from_entries(collect_list((season, total))) AS known"), F.avg("total").alias("usual"))
-    return known.selectExpr("transform(sequence(1, 12), season -> coalesce(known[season], usual))")
+    fitted = seasons.agg(
+        (F.sum("xy") / (F.sum("xx") + _GROWTH_PRIOR)).alias("growth"),
+        F.expr("map_from_entries(collect_list((season, (mean_x, mean_y)))) AS means"),
+        F.expr("(avg(mean_x) AS mean_x, avg(mean_y) AS mean_y) AS usual"),
+    )
+    every_season = "transform(sequence(1, 12), season -> coalesce(means[season], usual))"
+    return fitted.selectExpr(f"transform({every_season}, season -> exp(season.mean_y - growth * season.mean_x))")
 
 
 def monthly_crash_forecast(spark: SparkSession, data_dir: str, *, year: int = 2024) -> DataFrame:

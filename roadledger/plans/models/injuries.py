@@ -41,7 +41,9 @@ def score_injury_risk(examples: DataFrame, train: DataFrame) -> DataFrame:
     n_train, n_injured = train.agg(F.count("*"), F.count_if("any_injured")).first()
     if n_injured in (0, n_train):
         return examples.withColumn("injury_probability", F.lit((n_injured + 1) / (n_train + 2)))
-    regression = LogisticRegression(regParam=_PRIOR_WEIGHT / n_train, standardization=False, tol=1e-4, family="binomial")
+    regression = LogisticRegression(
+        regParam=_PRIOR_WEIGHT / n_train, standardization=False, tol=1e-4, family="binomial"
+    )
     model = regression.fit(train.select("features", F.col("any_injured").cast("double").alias("label")))
     return model.transform(examples).withColumn("injury_probability", vector_to_array(F.col("probability"))[1])
 
@@ -56,7 +58,7 @@ def injury_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     described = current_crashes(spark, data_dir).select(
         CRASH_ID, (parse_count("number_of_persons_injured") > 0).alias("any_injured"), circumstances().alias("terms")
     )
-    hashed = HashingTF(numFeatures=_N_FEATURES, binary=True, inputCol="terms", outputCol="features").transform(described)
-    examples = checkpoint(hashed.drop("terms").withColumn("data_split", split))
+    hasher = HashingTF(numFeatures=_N_FEATURES, binary=True, inputCol="terms", outputCol="features")
+    examples = checkpoint(hasher.transform(described).drop("terms").withColumn("data_split", split))
     scored = score_injury_risk(examples, examples.where("data_split = 'train'"))
     return scored.select(CRASH_ID, "data_split", "any_injured", "injury_probability")

@@ -36,7 +36,10 @@ def fit_centres(points: DataFrame, n_zones: int, lon_scale: float) -> list[Centr
                 F.count("*").alias("n_points"),
                 F.sum("squared_distance").alias("cost"),
                 # Clamping keeps the mean of identical points exactly on them.
-                *(F.expr(f"least(greatest(avg({axis}), min({axis})), max({axis})) AS {axis}") for axis in ("lat", "lon")),
+                *(
+                    F.expr(f"least(greatest(avg({axis}), min({axis})), max({axis})) AS {axis}")
+                    for axis in ("lat", "lon")
+                ),
                 *(F.max_by(axis, "squared_distance").alias(f"far_{axis}") for axis in ("lat", "lon")),
             )
             .collect()

@@ -23,7 +23,9 @@ def person_table_with_pedestrians(spark: SparkSession, data_dir: str, output_dir
     ``vehicle_link`` is "none" for people without a vehicle id, and "dangling" if their crash has no such vehicle.
     """
     persons = read_dataset(spark, data_dir, PERSONS).drop("crash_date")
-    crashes = current_crashes(spark, data_dir).select(CRASH_ID, parse_timestamp("crash_date").alias("crash_date"), "borough")
+    crashes = current_crashes(spark, data_dir).select(
+        CRASH_ID, parse_timestamp("crash_date").alias("crash_date"), "borough"
+    )
     vehicles = occupiable(first_vehicles(read_dataset(spark, data_dir, VEHICLES)), "vehicle_type", "vehicle_make")
     hot_crashes, hot_vehicles = together(
         spark, lambda: find_hot_keys(persons, [CRASH_ID]), lambda: find_hot_keys(persons, OCCUPANT_KEY)
@@ -69,7 +71,9 @@ def stratified_crash_sample(
         return rows.groupBy(CRASH_ID).count()
 
     _, vehicle_counts, person_counts = together(
-        spark, partial(extract, CRASHES, "row_no"), partial(extract, VEHICLES, CRASH_ID), partial(extract, PERSONS, CRASH_ID)
+        spark, partial(extract, CRASHES, "row_no"), partial(extract, VEHICLES, CRASH_ID), partial(
+            extract, PERSONS, CRASH_ID
+        )
     )
     return (
         sample.select(CRASH_ID, "borough", "sample_weight")

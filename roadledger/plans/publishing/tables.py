@@ -3,10 +3,11 @@
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadledger.datasets import CRASH_ID, CRASHES, DATASETS, LANDED, PERSONS, VEHICLES, Dataset
+from roadledger.functions import ColumnOrName
 from roadledger.functions.conversion import convert
 from roadledger.operators.columns import union_all
 from roadledger.operators.ordering import number_rows, take_page
@@ -78,14 +79,25 @@ def movie_table_load(
         raise RuntimeError(f"The catalog does not list the tables of {database.location} as they were created.")
     database.insert_values("movie", first_rows)
     database.append("movie", movies)
+    return _in_order(database.reopen().table("movie"), ["year", "title", "score"])
 
-    # The serial number lets the sort spread identical rows over several tasks.
-    stored = database.reopen().table("movie").withColumn("serial", F.monotonically_increasing_id())
-    return number_rows(stored, ["year", "title", "score", "serial"], "sort_pos").drop("serial")
+
+def _in_order(stored: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
+    """Number the rows of a table without a key. A serial number lets the sort spread identical rows over tasks."""
+    distinguished = stored.withColumn("serial", F.monotonically_increasing_id())
+    return number_rows(distinguished, [*order, "serial"], "sort_pos").drop("serial")
+
+
+def _newest_first() -> list[Column]:
+    return [F.desc_nulls_last("year"), F.asc_nulls_last("title")]
 
 
 def newest_movies(spark: SparkSession, data_dir: str, *, size: int = 2, skip: int = 0) -> DataFrame:
     """Fetch the newest movies one after the other. Titles break ties, and unknown years and titles come last."""
-    movies = read_movies(spark, data_dir).select("title", "year")
-    fetched = take_page(movies, [F.desc_nulls_last("year"), F.asc_nulls_last("title")], size, "fetch_no", skip)
+    fetched = take_page(read_movies(spark, data_dir).select("title", "year"), _newest_first(), size, "fetch_no", skip)
     return fetched.withColumn("fetch_no", F.col("fetch_no").cast("int"))
+
+
+def movies_newest_first(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List all movies from newest to oldest, each with its place in that order."""
+    return _in_order(read_movies(spark, data_dir).select("title", "year"), _newest_first())

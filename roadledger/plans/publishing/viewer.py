@@ -22,7 +22,9 @@ def table_previews(spark: SparkSession, data_dir: str, *, size: int = 5) -> Data
     for dataset in DATASETS:
         rows = read_dataset(spark, data_dir, dataset)
         shown = rows.select(*(name for name in _PREVIEW_COLUMNS if name in rows.columns))
-        previews.append(take_page(shown, LANDED.order, size, "preview_pos").withColumn("table_name", F.lit(dataset.name)))
+        previews.append(
+            take_page(shown, LANDED.order, size, "preview_pos").withColumn("table_name", F.lit(dataset.name))
+        )
     return union_all(previews).select("table_name", F.col("preview_pos").cast("int"), *_PREVIEW_COLUMNS)
 
 
@@ -44,7 +46,9 @@ def crash_documents(spark: SparkSession, data_dir: str, output_dir: str | None =
     persons = read_dataset(spark, data_dir, PERSONS)
     per_crash = persons.groupBy(CRASH_ID).agg(F.count("*").alias("n_persons"))
     occupants = persons.where(names_a_vehicle("vehicle_id"))
-    per_vehicle = occupants.groupBy(CRASH_ID, F.col("vehicle_id").alias("unique_id")).agg(F.count("*").alias("n_persons"))
+    per_vehicle = occupants.groupBy(CRASH_ID, F.col("vehicle_id").alias("unique_id")).agg(
+        F.count("*").alias("n_persons")
+    )
 
     vehicles = first_vehicles(read_dataset(spark, data_dir, VEHICLES))
     counted = vehicles.join(per_vehicle, [CRASH_ID, "unique_id"], "left").fillna({"n_persons": 0})

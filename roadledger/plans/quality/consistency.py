@@ -1,10 +1,10 @@
 """Checks that the three datasets tell the same story about each crash."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadledger.datasets import CRASH_ID, LANDED, PERSONS, VEHICLE_TYPE_COLUMNS, VEHICLES
-from roadledger.functions.numeric import parse_count
+from roadledger.functions.numeric import parse_count, parse_decimal
 from roadledger.functions.temporal import format_time, parse_day, parse_time
 from roadledger.functions.text import stated_label, stated_labels
 from roadledger.operators.columns import union_all, with_computed
@@ -19,7 +19,11 @@ def child_time_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find vehicles and persons whose own copy of the crash date or time contradicts their crash."""
     children = union_all(
         read_dataset(spark, data_dir, dataset).selectExpr(
-            f"'{dataset.name}' AS table_name", "row_no", CRASH_ID, "crash_date AS child_date", "crash_time AS child_time"
+            f"'{dataset.name}' AS table_name",
+            "row_no",
+            CRASH_ID,
+            "crash_date AS child_date",
+            "crash_time AS child_time",
         )
         for dataset in (VEHICLES, PERSONS)
     )
@@ -41,6 +45,28 @@ def child_time_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     return compared.where("date_differs OR time_differs")
 
 
+def location_redundancy_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count how often ``location``, which the ETL drops as redundant, really repeats a crash's coordinates."""
+    nested = F.from_json("location", "latitude string, longitude string")
+    crashes = current_crashes(spark, data_dir).withColumn("location", nested)
+
+    def pair(prefix: str) -> Column:
+        lat, lon = parse_decimal(f"{prefix}latitude"), parse_decimal(f"{prefix}longitude")
+        return F.when(lat.isNotNull() & lon.isNotNull(), F.array(lat, lon))
+
+    agreement = (
+        F.when(F.isnull("in_columns") & F.isnull("in_location"), "neither")
+        .when(F.isnull("in_location"), "only_in_columns")
+        .when(F.isnull("in_columns"), "only_in_location")
+        .when(F.col("in_columns") == F.col("in_location"), "same")
+        .otherwise("different")
+    )
+    paired = crashes.withColumns({"in_columns": pair(""), "in_location": pair("location.")})
+    return paired.groupBy(agreement.alias("agreement")).agg(
+        F.count("*").alias("n_crashes"), F.min(CRASH_ID).alias("example_collision_id")
+    )
+
+
 def vehicle_type_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find crashes whose own list of vehicle types differs from the types of their vehicle records."""
     vehicles = first_vehicles(read_dataset(spark, data_dir, VEHICLES))
@@ -66,7 +92,9 @@ def casualty_count_check(spark: SparkSession, data_dir: str) -> DataFrame:
         totals[harm] = parse_count(f"number_of_persons_{harm}")
         by_role[f"{harm}_by_role"] = sum(parse_count(f"number_of_{role}_{harm}") for role in _ROLES)
     counts = current_crashes(spark, data_dir).withColumns(totals | by_role).select(CRASH_ID, *totals, *by_role)
-    people = read_dataset(spark, data_dir, PERSONS).groupBy(CRASH_ID).agg(F.count_distinct("unique_id").alias("n_people"))
+    people = read_dataset(spark, data_dir, PERSONS).groupBy(CRASH_ID).agg(
+        F.count_distinct("unique_id").alias("n_people")
+    )
 
     tests = {
         "injured_sum": "injured <> injured_by_role",

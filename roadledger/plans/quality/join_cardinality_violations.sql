@@ -1,5 +1,5 @@
-SELECT table_name, join_key, count(*) AS n_rows, min(row_no) AS first_row_no, count(DISTINCT [raw_key]) AS n_after_dedup,
-    n_after_dedup > 1 AS survives_dedup
+SELECT table_name, join_key, count(*) AS n_rows, min(row_no) AS first_row_no,
+    count(DISTINCT [raw_key]) AS n_after_dedup, n_after_dedup > 1 AS survives_dedup
 FROM (
     SELECT 'crashes', coalesce(collision_id, 'nan'), collision_id, row_no FROM crashes
     UNION ALL

@@ -9,7 +9,7 @@ from roadledger.operators.columns import union_all
 from roadledger.operators.duplicates import RepeatedKeyError
 from roadledger.operators.skew import find_hot_keys, salted_join
 from roadledger.plans.entities import first_vehicles
-from roadledger.sources.landed import read_dataset
+from roadledger.sources.landed import read_datasets
 from roadledger.workspace import checkpoint, together
 
 
@@ -24,11 +24,13 @@ def join_cardinality_violations(spark: SparkSession, data_dir: str, *, strict: b
             F.count("*").alias("n_rows"), F.min("row_no").alias("first_row_no")
         )
         keys = copies.groupBy("join_key").agg(
-            F.sum("n_rows").alias("n_rows"), F.min("first_row_no").alias("first_row_no"), F.count("*").alias("n_after_dedup")
+            F.sum("n_rows").alias("n_rows"),
+            F.min("first_row_no").alias("first_row_no"),
+            F.count("*").alias("n_after_dedup"),
         )
         return keys.where("n_rows > 1").select(F.lit(table_name).alias("table_name"), "*")
 
-    crashes, vehicles = read_dataset(spark, data_dir, CRASHES), read_dataset(spark, data_dir, VEHICLES)
+    crashes, vehicles, _ = read_datasets(spark, data_dir)
     violations = union_all(
         [
             repeats(CRASHES.name, crashes, id_text(CRASH_ID), F.col(CRASH_ID)),
@@ -77,12 +79,12 @@ def find_unmatched(crashes: DataFrame, vehicles: DataFrame, persons: DataFrame)
 
 def unmatched_children(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the vehicles and people that the wide table loses, with the reason for each."""
-    return find_unmatched(*(read_dataset(spark, data_dir, dataset) for dataset in DATASETS))
+    return find_unmatched(*read_datasets(spark, data_dir))
 
 
 def etl_row_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every raw row: dropped as a duplicate, lost in a join, or present in the wide table."""
-    crashes, vehicles, persons = (read_dataset(spark, data_dir, dataset) for dataset in DATASETS)
+    crashes, vehicles, persons = read_datasets(spark, data_dir)
 
     def deliveries(table_name: str, rows: DataFrame, copy_key: Column) -> DataFrame:
         copies = rows.groupBy(copy_key).count()

@@ -12,7 +12,14 @@ from roadledger.functions.numeric import parse_decimal, parse_integer
 from roadledger.functions.text import is_blank
 from roadledger.operators.bloom import BloomFilter
 from roadledger.operators.columns import union_all
-from roadledger.operators.profiling import estimate_distinct, frequent_values, key_uniqueness, profile_columns
+from roadledger.operators.profiling import (
+    count_invalid,
+    estimate_distinct,
+    frequent_values,
+    key_uniqueness,
+    profile_columns,
+)
+from roadledger.plans.etl.wide import export_wide_table
 from roadledger.plans.feeds.ingest import incoming_crash_ids
 from roadledger.sources.files import read_csv, write_csv
 from roadledger.sources.landed import read_dataset
@@ -38,27 +45,25 @@ def per_table(
     """Run a report on each raw table and stack the results under ``table_name``."""
 
     def run(dataset: Dataset) -> DataFrame:
-        return report(read_dataset(spark, data_dir, dataset), dataset).select(F.lit(dataset.name).alias("table_name"), "*")
+        return report(read_dataset(spark, data_dir, dataset), dataset).select(
+            F.lit(dataset.name).alias("table_name"), "*"
+        )
 
     return union_all(together(spark, *(partial(run, dataset) for dataset in datasets)))
 
 
+def _by_position(values: list) -> Column:
+    """The value that belongs to a row's ``column_pos``."""
+    return F.element_at(F.lit(values), F.col("column_pos"))
+
+
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile every raw column: its type, how many values it has, and whether any are missing or blank."""
 
     def report(rows: DataFrame, dataset: Dataset) -> DataFrame:
-        types = dict(rows.dtypes)
-
-        def measures(name: str) -> dict[str, Column]:
-            return {
-                "column_pos": F.lit(dataset.columns.index(name) + 1),
-                "data_type": F.lit(types[name]),
-                "n_rows": F.count("*"),
-                "n_non_null": F.count(name),
-                "n_blank": F.count_if(is_blank(name)),
-            }
-
-        return profile_columns(rows, dataset.columns, measures)
+        profile = profile_columns(rows, dataset.columns, F.count_if(is_blank("value")).alias("n_blank"))
+        data_type = _by_position([field.dataType.simpleString() for field in dataset.schema]).alias("data_type")
+        return profile.select("column_name", "column_pos", data_type, "n_rows", "n_non_null", "n_blank")
 
     profile = per_table(spark, data_dir, report).withColumn("has_nulls", F.expr("n_non_null < n_rows"))
     return profile.withColumn("table_has_nulls", F.bool_or("has_nulls").over(Window.partitionBy("table_name")))
@@ -78,22 +83,19 @@ def type_conformance_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def report(rows: DataFrame, dataset: Dataset) -> DataFrame:
         # Any whole number of up to 64 bits conforms, however narrow the column that it is stored in.
-        types = {name: "bigint" if kind == "int" else kind for name, kind in dataset.value_types.items()}
-        failed_in = {
-            f"{name}_failed_in": F.when(F.isnotnull(name) & F.isnull(convert(name, kind)), F.col("row_no"))
-            for name, kind in types.items()
-        }
-
-        def measures(name: str) -> dict[str, Column]:
-            return {
-                "expected_type": F.lit("integer" if types[name] == "bigint" else types[name]),
-                "n_non_null": F.count(name),
-                "n_invalid": F.count(f"{name}_failed_in"),
-                "conforms": F.count(f"{name}_failed_in") == 0,
-                "first_invalid": F.min_by(name, f"{name}_failed_in"),
-            }
-
-        return profile_columns(rows.withColumns(failed_in), list(types), measures)
+        kinds = ["bigint" if kind == "int" else kind for kind in dataset.value_types.values()]
+        tests = (
+            F.when(_by_position([other == kind for other in kinds]), F.isnotnull(convert("value", kind)))
+            for kind in dict.fromkeys(kinds)
+        )
+        return count_invalid(rows, list(dataset.value_types), F.coalesce(*tests), "row_no").select(
+            "column_name",
+            _by_position(["integer" if kind == "bigint" else kind for kind in kinds]).alias("expected_type"),
+            "n_non_null",
+            "n_invalid",
+            (F.col("n_invalid") == 0).alias("conforms"),
+            "first_invalid",
+        )
 
     return per_table(spark, data_dir, report)
 
@@ -101,18 +103,20 @@ def type_conformance_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def infer_csv_types(spark: SparkSession, path: str) -> DataFrame:
     """Each column's name, counts and narrowest type, from CSV files alone. One odd value is enough to widen a type."""
     table = read_csv(spark, path)
-    null_words = F.lit(list(CSV_NULL_WORDS))
-
-    def measures(name: str) -> dict[str, Column]:
-        present = ~F.array_contains(null_words, F.col(name))
-        width = F.when(F.isnotnull(parse_integer(name)), 0).when(F.isnotnull(parse_decimal(name)), 1).otherwise(2)
-        return {
-            "inferred_type": F.coalesce(F.get(F.lit(CSV_TYPES), F.max(F.when(present, width))), F.lit("text")),
-            "n_rows": F.count("*"),
-            "n_non_null": F.count_if(present),
-        }
-
-    return profile_columns(table, table.columns, measures)
+    value = F.col("value")
+    present = ~value.isin(*CSV_NULL_WORDS)
+    # Text that sorts after all digits cannot be a number, which settles most values without parsing them.
+    width = (
+        F.when(value >= ":", 2)
+        .when(F.isnotnull(parse_integer(value)), 0)
+        .when(F.isnotnull(parse_decimal(value)), 1)
+        .otherwise(2)
+    )
+    widest = F.coalesce(F.get(F.lit(CSV_TYPES), F.max(F.when(present, width))), F.lit("text"))
+    profile = profile_columns(
+        table, table.columns, widest.alias("inferred_type"), F.count_if(present).alias("n_present")
+    )
+    return profile.selectExpr("column_name", "inferred_type", "n_rows", "n_present AS n_non_null")
 
 
 def csv_type_inference(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -126,13 +130,20 @@ def csv_type_inference(spark: SparkSession, data_dir: str, output_dir: str | Non
     return per_table(spark, data_dir, report)
 
 
+def collision_export_profile(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Export the wide table as CSV, and report the type and number of values that a reader finds in each column."""
+    path = f"{output_folder(spark, output_dir)}/collisions"
+    export_wide_table(spark, data_dir, path)
+    return infer_csv_types(spark, path)
+
+
 def approx_distinct_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the number of distinct values in every raw column, in one pass and without shuffling values."""
 
-    def measures(name: str) -> dict[str, Column]:
-        return {"n_non_null": F.count(name), "approx_distinct": estimate_distinct(name)}
+    def report(rows: DataFrame, dataset: Dataset) -> DataFrame:
+        return profile_columns(rows, dataset.columns, estimate_distinct("value").alias("approx_distinct"))
 
-    return per_table(spark, data_dir, lambda rows, dataset: profile_columns(rows, dataset.columns, measures))
+    return per_table(spark, data_dir, report).drop("column_pos", "n_rows")
 
 
 def approx_hot_join_keys(spark: SparkSession, data_dir: str, *, min_share: float = 0.01) -> DataFrame:

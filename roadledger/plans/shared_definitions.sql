@@ -57,7 +57,8 @@ source_columns AS (
 parsed_crashes AS (
     SELECT crashes.*, moment, moment::DATE AS day, clock, day_part, area.label AS named_borough, area.known AS area,
         [CASE WHEN regexp_full_match(x, ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *')
-            AND isfinite(try_cast(x AS DOUBLE)) THEN nullif(x::DOUBLE, 0) END FOR x IN [latitude, longitude]] AS degrees,
+            AND isfinite(try_cast(x AS DOUBLE)) THEN nullif(x::DOUBLE, 0) END
+            FOR x IN [latitude, longitude]] AS degrees,
         degrees[1] AS lat, degrees[2] AS lon,
         lat IS NOT NULL AND lon IS NOT NULL AS usable,
         usable AND abs(lat) <= 90 AND abs(lon) <= 180 AS on_map,

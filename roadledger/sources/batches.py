@@ -39,7 +39,9 @@ class BatchLog:
         """Write a batch, unless it has been committed before."""
         folder = f"{self.path}/{BATCH}={batch}"
         if not matching_paths(self.spark, f"{folder}/_SUCCESS"):
-            writer = rows.select(*self.schema.names).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+            writer = rows.select(*self.schema.names).write.option(
+                "mapreduce.fileoutputcommitter.marksuccessfuljobs", True
+            )
             writer.parquet(folder, mode="overwrite")
 
     def read(self, batches: Sequence[int] | None = None) -> DataFrame:

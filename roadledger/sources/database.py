@@ -68,10 +68,11 @@ class Database:
     def reopen(self) -> "Database":
         """Forget the catalog entries and register the tables again from their files, as a later session would.
 
-        The tables are external, so dropping an entry leaves its files alone.
+        Only external tables, as all made here are, can be forgotten without losing their files.
         """
-        for table in self.tables():
-            self.spark.sql(f"DROP TABLE {self._qualified(table)}")
+        for table in map(self._qualified, self.tables()):
+            if self.spark.catalog.getTable(table).tableType == "EXTERNAL":
+                self.spark.sql(f"DROP TABLE {table}")
         return Database(self.spark, self.location)
 
     def _qualified(self, table: str) -> str:

@@ -26,8 +26,8 @@ _PAGES_PER_RUN = 10_000
 class FeedScan:
     """What reading some feeds gave.
 
-    ``outcomes`` has one row per feed, as :func:`find_stops` returns them. ``attempts`` has the decoded answers up to each
-    feed's stop and each page's first good answer, marked with whether their feed is ``complete``.
+    ``outcomes`` has one row per feed, as :func:`find_stops` returns them. ``attempts`` has the decoded answers up to
+    each feed's stop and each page's first good answer, marked with whether their feed is ``complete``.
     """
 
     outcomes: DataFrame
@@ -58,7 +58,9 @@ def scan_feeds(
     waves = []
     while True:
         answers = transport(_requests(pending), policy).where(F.col("attempt") <= policy.max_attempts)
-        waves.append(stage(decode(answers.withColumn("raw_body", F.col("body")) if keep_bodies else answers, record_type)))
+        waves.append(
+            stage(decode(answers.withColumn("raw_body", F.col("body")) if keep_bodies else answers, record_type))
+        )
         attempts = union_all(waves)
         pages = (
             attempts.where("reason IS NULL")
@@ -66,7 +68,9 @@ def scan_feeds(
             .agg(F.min("attempt").alias("good_attempt"), F.min_by(F.size("records"), "attempt").alias("n_records"))
         )
         outcomes = checkpoint(find_stops(feeds, pages))
-        unfinished = pending.join(outcomes, list(FEED_KEY)).where("page_limit > 0 AND stop_offset = n_pages * page_limit")
+        unfinished = pending.join(outcomes, list(FEED_KEY)).where(
+            "page_limit > 0 AND stop_offset = n_pages * page_limit"
+        )
         pending = unfinished.selectExpr(*FEED_KEY, "page_limit", "n_pages AS first_page", "2 * n_pages AS n_pages")
         if pending.isEmpty():
             break

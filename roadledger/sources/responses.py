@@ -30,16 +30,18 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 def record_schema(columns: tuple[str, ...]) -> StructType:
     """The schema of fetched records with the given fields."""
-    return StructType([StructField("fetch_id", LongType()), StructField("record_pos", IntegerType()), *text_schema(columns)])
+    return StructType(
+        [StructField("fetch_id", LongType()), StructField("record_pos", IntegerType()), *text_schema(columns)]
+    )
 
 
 def decode(responses: DataFrame, record_type: DataType) -> DataFrame:
-    """Replace ``body`` with the array ``records``. If the response is not good, that is null and ``reason`` says why."""
+    """Replace ``body`` with the array ``records``. For a bad response that is null, and ``reason`` says why."""
     # Spark's parser accepts a lone object as an array and ignores text after the end. As the first of exactly two
     # items in an outer array, the body must be one complete array and nothing else.
     wrapped = F.when(F.col("http_status") == 200, F.concat(F.lit("["), "body", F.lit(",null]")))
     parsed = F.from_json(wrapped, ArrayType(ArrayType(record_type)), _STRICT_JSON)
-    pages = with_computed(_use_all_cores(responses), {"_parsed": parsed})
+    pages = with_computed(responses, {"_parsed": parsed})
 
     records = F.get("_parsed", 0)
     good = (F.size("_parsed") == 2) & F.forall(records, F.isnotnull)
@@ -78,13 +80,7 @@ def unregistered(responses: DataFrame) -> DataFrame:
 def fields_of(record: str) -> Column:
     """The ``key`` and ``value`` entries of a record decoded as a map. Of a repeated name, the last counts."""
     names, entries = F.map_keys(record), F.map_entries(record)
-    last_of_each = F.filter(entries, lambda entry, n: ~F.array_contains(F.slice(names, n + 2, F.size(names)), entry.key))
+    last_of_each = F.filter(
+        entries, lambda entry, n: ~F.array_contains(F.slice(names, n + 2, F.size(names)), entry.key)
+    )
     return F.when(F.size(F.array_distinct(names)) == F.size(names), entries).otherwise(last_of_each)
-
-
-def _use_all_cores(responses: DataFrame) -> DataFrame:
-    """JSON compresses so well that a few small files can hold minutes of parsing. Large inputs are not shuffled."""
-    cores = responses.sparkSession.sparkContext.defaultParallelism
-    if responses.rdd.getNumPartitions() >= cores:
-        return responses
-    return responses.repartition(cores, "pull_id", "dataset", "page_offset")

@@ -35,7 +35,9 @@ class MonthlyCounts(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self._versions = BatchLog(spark, f"{folder}/versions", "collision_id string, row_no bigint, month date, n_injured bigint")
+        self._versions = BatchLog(
+            spark, f"{folder}/versions", "collision_id string, row_no bigint, month date, n_injured bigint"
+        )
         self._totals = BatchLog(spark, f"{folder}/totals", "month date, n_crashes bigint, n_injured bigint")
 
     def plan(self, crashes: DataFrame) -> DataFrame:
@@ -46,19 +48,26 @@ class MonthlyCounts(StreamJob):
     def apply_batch(self, rows: DataFrame, batch: int) -> None:
         self._versions.commit(batch, latest_versions(rows))
         incoming = self._versions.read([batch])
-        earlier = join_on(self._versions.read(range(batch)), incoming.select(CRASH_ID), [CRASH_ID], "semi", nulls_equal=True)
+        earlier = join_on(
+            self._versions.read(range(batch)), incoming.select(CRASH_ID), [CRASH_ID], "semi", nulls_equal=True
+        )
         entries = [
             self._totals.read(range(batch)[-1:]),
             latest_versions(earlier).selectExpr("month", "-1 AS n_crashes", "-n_injured AS n_injured"),
             latest_versions(earlier.unionByName(incoming)).selectExpr("month", "1 AS n_crashes", "n_injured"),
         ]
-        totals = union_all(entries).groupBy("month").agg(*(F.sum(name).alias(name) for name in ("n_crashes", "n_injured")))
+        totals = union_all(entries).groupBy("month").agg(
+            *(F.sum(name).alias(name) for name in ("n_crashes", "n_injured"))
+        )
         self._totals.commit(batch, totals.where("month IS NOT NULL AND n_crashes > 0"))
 
     def totals(self) -> DataFrame:
         """The totals as last published."""
         return self._totals.read(self._totals.batches()[-1:]).select(
-            year_month("month").alias("crash_date_YM"), month_name("month").alias("crash_date_Month"), "n_crashes", "n_injured"
+            year_month("month").alias("crash_date_YM"),
+            month_name("month").alias("crash_date_Month"),
+            "n_crashes",
+            "n_injured",
         )
 
 
@@ -69,7 +78,9 @@ class CoordinateRouting(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self._tables = {name: KeyedTable(spark, f"{folder}/{name}", self._SCHEMA, [CRASH_ID]) for name in ("usable", "quarantine")}
+        self._tables = {
+            name: KeyedTable(spark, f"{folder}/{name}", self._SCHEMA, [CRASH_ID]) for name in ("usable", "quarantine")
+        }
 
     def plan(self, crashes: DataFrame) -> DataFrame:
         latest = with_position(crashes, check_range=False).groupBy(CRASH_ID).agg(
@@ -93,7 +104,9 @@ class CoordinateRouting(StreamJob):
     def tables(self) -> dict[str, DataFrame]:
         """Both tables as of the last batch that reached both, so that no crash is in neither or in the two at once."""
         batch = min(table.changes.next_batch() for table in self._tables.values()) - 1
-        return {name: table.read(as_of=batch).where(F.col("destination") == name) for name, table in self._tables.items()}
+        return {
+            name: table.read(as_of=batch).where(F.col("destination") == name) for name, table in self._tables.items()
+        }
 
 
 def stream_crash_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -114,5 +127,7 @@ def stream_monthly_counts(spark: SparkSession, data_dir: str, output_dir: str |
 def stream_coordinate_routing(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stream the crashes into a usable table and a quarantine, moving them as corrections come, and return both."""
     job = CoordinateRouting(spark, f"{output_folder(spark, output_dir)}/coordinate_routing")
-    job.backfill(read_dataset(spark, data_dir, CRASHES).select("row_no", CRASH_ID, "latitude", "longitude"), by="row_no")
+    job.backfill(
+        read_dataset(spark, data_dir, CRASHES).select("row_no", CRASH_ID, "latitude", "longitude"), by="row_no"
+    )
     return union_all(job.tables().values())

@@ -8,7 +8,7 @@ from roadledger.datasets import DATASETS
 from roadledger.operators.columns import union_all
 from roadledger.plans.feeds.ingest import DecodedFeed, as_field_values
 from roadledger.sources.batches import BatchLog
-from roadledger.sources.landed import read_responses
+from roadledger.sources.landed import on_all_cores, read_responses
 from roadledger.sources.responses import REJECT_SCHEMA, record_schema
 from roadledger.streaming.job import StreamJob
 from roadledger.workspace import output_folder, together
@@ -20,12 +20,13 @@ class FeedIngest(StreamJob):
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         self.tables = {
-            dataset.name: BatchLog(spark, f"{folder}/{dataset.name}", record_schema(dataset.columns)) for dataset in DATASETS
+            dataset.name: BatchLog(spark, f"{folder}/{dataset.name}", record_schema(dataset.columns))
+            for dataset in DATASETS
         }
         self.rejects = BatchLog(spark, f"{folder}/rejected_responses", REJECT_SCHEMA)
 
     def apply_batch(self, rows: DataFrame, batch: int) -> None:
-        feed = DecodedFeed(rows)
+        feed = DecodedFeed(on_all_cores(rows))
         together(
             self.spark,
             lambda: self.rejects.commit(batch, feed.rejects()),

@@ -37,7 +37,7 @@ class StreamJob(ABC):
         """Bring the job's tables up to date with one micro-batch. Doing so twice must change nothing."""
 
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Resume from the saved progress. The query stops once it has caught up, unless it is to run ``every`` so often."""
+        """Resume from the saved progress. Without an interval in ``every``, the query stops once it has caught up."""
         writer = self.plan(*streams).writeStream.outputMode("update").foreachBatch(self.apply_batch)
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
         with defaults(self.spark, _STATE_SETTINGS):

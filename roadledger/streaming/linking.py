@@ -3,16 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadledger.datasets import CRASH_ID, DATASETS
+from roadledger.datasets import CRASH_ID
 from roadledger.functions.keys import names_a_vehicle
 from roadledger.operators.columns import union_all
 from roadledger.operators.duplicates import keep_first, keep_last
-from roadledger.operators.skew import find_hot_keys, salted_join
+from roadledger.operators.skew import salted_join
 from roadledger.plans.entities import OCCUPANT_KEY, occupiable
 from roadledger.sources.batches import BATCH, BatchLog, KeyedTable
-from roadledger.sources.landed import read_dataset
+from roadledger.sources.landed import read_datasets
 from roadledger.streaming.job import StreamJob
-from roadledger.workspace import output_folder, stage, together
+from roadledger.workspace import output_folder, stage
 
 _NEEDED_COLUMNS = {"row_no", CRASH_ID, "borough", "unique_id", "vehicle_type", "vehicle_id", "person_type"}
 
@@ -26,10 +26,12 @@ class PartyLinking(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        seat = "collision_id string, vehicle_id string"
-        self._crashes = BatchLog(spark, f"{folder}/crashes", "collision_id string, crash_row_no bigint, borough string")
-        self._vehicles = BatchLog(spark, f"{folder}/vehicles", f"{seat}, vehicle_row_no bigint, vehicle_type string")
-        self._persons = BatchLog(spark, f"{folder}/persons", f"{seat}, person_row_no bigint, person_type string")
+        self._parties = BatchLog(
+            spark,
+            f"{folder}/parties",
+            "collision_id string, crash_row_no bigint, borough string, "
+            "vehicle_id string, vehicle_row_no bigint, vehicle_type string, person_row_no bigint, person_type string",
+        )
         self.linked = KeyedTable(
             spark,
             f"{folder}/linked",
@@ -42,46 +44,40 @@ class PartyLinking(StreamJob):
         parties = [
             crashes.selectExpr(CRASH_ID, "row_no AS crash_row_no", "borough"),
             occupiable(vehicles, "row_no", "vehicle_type").withColumnRenamed("row_no", "vehicle_row_no"),
-            persons.where(names_a_vehicle("vehicle_id")).selectExpr(*OCCUPANT_KEY, "row_no AS person_row_no", "person_type"),
+            persons.where(names_a_vehicle("vehicle_id")).selectExpr(
+                *OCCUPANT_KEY, "row_no AS person_row_no", "person_type"
+            ),
         ]
         return union_all(parties).where(F.isnotnull(CRASH_ID))
 
     def apply_batch(self, rows: DataFrame, batch: int) -> None:
-        together(
-            self.spark,
-            lambda: self._crashes.commit(batch, _latest_crashes(rows.where("crash_row_no IS NOT NULL"))),
-            lambda: self._vehicles.commit(batch, rows.where("vehicle_row_no IS NOT NULL")),
-            lambda: self._persons.commit(batch, rows.where("person_row_no IS NOT NULL")),
-        )
+        self._parties.commit(batch, rows)
         self.linked.commit(batch, self._changed_links(batch))
 
     def _changed_links(self, batch: int) -> DataFrame:
         """A link is new or revised exactly if its crash, its vehicle or its person came in this batch."""
-        logs = {"crash_batch": self._crashes, "vehicle_batch": self._vehicles, "person_batch": self._persons}
-        crashes, vehicles, persons = (
-            log.read_numbered(range(batch + 1)).withColumnRenamed(BATCH, name) for name, log in logs.items()
-        )
-        touched = union_all(log.read([batch]).select(CRASH_ID) for log in logs.values()).distinct()
-        # Staging tells the planner how few the touched parents are, so that a small batch only scans the logs.
-        crashes, hot_crashes, hot_vehicles = together(
-            self.spark,
-            lambda: stage(_latest_crashes(crashes.join(touched, CRASH_ID, "semi"))),
-            lambda: find_hot_keys(vehicles, [CRASH_ID]),
-            lambda: find_hot_keys(persons, OCCUPANT_KEY),
-        )
-        in_crashes = salted_join(vehicles, crashes, [CRASH_ID], spread_by=["vehicle_row_no"], hot=hot_crashes)
-        parents = stage(keep_first(in_crashes, OCCUPANT_KEY, ["vehicle_row_no"]))
-        links = salted_join(persons, parents, OCCUPANT_KEY, spread_by=["person_row_no"], hot=hot_vehicles)
-        return links.where(F.greatest(*logs) == batch)
+        crashes = self._logged("crash", batch, "borough")
+        vehicles = self._logged("vehicle", batch, "vehicle_id", "vehicle_type")
+        persons = self._logged("person", batch, "vehicle_id", "person_type")
+        touched = self._parties.read([batch]).select(CRASH_ID).distinct()
 
+        # Staging tells the planner how few the touched parents are, so that a small batch only scans the log.
+        crashes = salted_join(crashes, touched, [CRASH_ID], "semi", spread_by=["crash_row_no"])
+        crashes = stage(keep_last(crashes, [CRASH_ID], ["crash_row_no"]))
+        parents = salted_join(vehicles, crashes, [CRASH_ID], spread_by=["vehicle_row_no"])
+        parents = stage(keep_first(parents, OCCUPANT_KEY, ["vehicle_row_no"]))
+        links = salted_join(persons, parents, OCCUPANT_KEY, spread_by=["person_row_no"])
+        return links.where(F.greatest("crash_batch", "vehicle_batch", "person_batch") == batch)
 
-def _latest_crashes(crashes: DataFrame) -> DataFrame:
-    return keep_last(crashes, [CRASH_ID], ["crash_row_no"])
+    def _logged(self, party: str, batch: int, *columns: str) -> DataFrame:
+        """The rows of one kind of party up to a batch, each with the number of the batch that brought it."""
+        rows = self._parties.read_numbered(range(batch + 1)).where(F.isnotnull(f"{party}_row_no"))
+        return rows.select(CRASH_ID, f"{party}_row_no", *columns, F.col(BATCH).alias(f"{party}_batch"))
 
 
 def stream_party_linking(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stream the three datasets side by side, and return the people who could be linked to a vehicle and a crash."""
     job = PartyLinking(spark, f"{output_folder(spark, output_dir)}/party_linking")
-    tables = (read_dataset(spark, data_dir, dataset) for dataset in DATASETS)
+    tables = read_datasets(spark, data_dir)
     job.backfill(*(table.drop(*set(table.columns) - _NEEDED_COLUMNS) for table in tables), by="row_no")
     return job.linked.read()

@@ -52,7 +52,7 @@ def stage(rows: DataFrame) -> DataFrame:
 
 
 def together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
-    """Run independent Spark actions at the same time, so that none leaves the cluster idle, and return their results."""
+    """Run independent Spark actions at the same time, which keeps the cluster busy, and return their results."""
     with ThreadPoolExecutor(len(steps)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
         return [step.result() for step in running]

@@ -43,6 +43,7 @@ VALUES = {
     "borough": ["North", " north", f"SOUTH{NO_BREAK}", "all", "unknown", *MISSING],
     "zip_code": ["00123", " 00123", "71211", "71211-4", *MISSING],
     "street_name": STREETS,
+    "location": ['{"latitude": "41.3", "longitude": -52.2}', '{"latitude": "1"}', "{", "[1]", *AWKWARD[:3], *MISSING],
     "number_of": ["0", "0", "1"] * 6 + NUMBERS,
     "contributing_factor": LABELS,
     "vehicle_type": TYPES,
@@ -112,7 +113,9 @@ def _responses(random_source):
 
     def page(dataset, size):
         records = [_record(random_source, dataset) | pick([*extras, *[{}] * 10]) for _ in range(size)]
-        sparse = [{name: value for name, value in record.items() if value is not None or pick([0, 1])} for record in records]
+        sparse = [
+            {name: value for name, value in record.items() if value is not None or pick([0, 1])} for record in records
+        ]
         return json.dumps(sparse, indent=pick([None, 1]))
 
     answers = []

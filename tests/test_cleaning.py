@@ -1,4 +1,5 @@
 from roadledger import jobs
+from roadledger.functions.temporal import NIGHT_AND_MORNING
 from tests.support import bag, csv_rows
 
 PLACED = {"latitude": "41.3", "longitude": "-52.2"}
@@ -15,10 +16,9 @@ def column(folder, name):
 
 
 def test_cleaning_accounts_for_every_row(spark, land, tmp_path):
-    day_and_night = {"Night": (23, 6), "Day": (7, 22)}
-    cleaned = jobs.clean_crashes_for_analysis(spark, land(crashes=CRASHES), tmp_path, day_parts=day_and_night)
+    cleaned = jobs.clean_crashes_for_analysis(spark, land(crashes=CRASHES), tmp_path, day_parts=NIGHT_AND_MORNING)
 
-    assert bag(cleaned, "collision_id", "hour_classification", "crash_time_fmat_12hr") == {("9", "Day", "03:00 PM"): 1}
+    assert bag(cleaned, "row_no", "hour_classification", "crash_time_fmat_12hr") == {(0, "Morning", "03:00 PM"): 1}
     assert list(csv_rows(tmp_path / "clean_crashes")[0]) == cleaned.columns[1:]
     assert column(tmp_path / "clean_crashes", "combined_vehicle_types") == ['["Bus"]']
     assert column(tmp_path / "raw_crashes", "row_index") == ["0", "1", "2", "3"]

@@ -16,14 +16,18 @@ def test_every_job_is_listed_with_its_purpose(capsys):
 
 
 def test_a_job_writes_its_files_and_shows_its_result(land, tmp_path, capsys):
-    cli.main(["monthly_crash_counts", "--data", land(crashes=[{"crash_date": "2020-04-01"}]), "--output", str(tmp_path)])
+    cli.main(
+        ["monthly_crash_counts", "--data", land(crashes=[{"crash_date": "2020-04-01"}]), "--output", str(tmp_path)]
+    )
     assert "April" in capsys.readouterr().out
     assert len(csv_rows(tmp_path / "monthly_counts")) == 1
 
 
 def test_parameters_reach_the_job_and_the_result_can_be_saved(spark, land, tmp_path):
     data_dir = land(movies=[{"year": year} for year in (1975, 1983, 1982)])
-    cli.main(["newest_movies", "--data", data_dir, "--set", "skip=1", "--set", "size=1", "--save", f"{tmp_path}/result"])
+    cli.main(
+        ["newest_movies", "--data", data_dir, "--set", "skip=1", "--set", "size=1", "--save", f"{tmp_path}/result"]
+    )
     assert bag(spark.read.parquet(f"{tmp_path}/result")) == {(2, None, 1982): 1}
 
 

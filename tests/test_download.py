@@ -48,7 +48,9 @@ def transport(calls):
 
 def test_a_scan_retries_goes_past_short_pages_and_withholds_partial_feeds(spark, transport, calls, tmp_path):
     feeds = new_pull(spark, 1, list(LENGTHS), page_size=99, n_pages=2)
-    records = jobs.paged_feed_scan(spark, "unused", tmp_path, transport=transport, feeds=feeds, page_size=5, pause_seconds=0)
+    records = jobs.paged_feed_scan(
+        spark, "unused", tmp_path, transport=transport, feeds=feeds, page_size=5, pause_seconds=0
+    )
 
     expected = {("crashes", n // 5 * 5, n % 5, str(n)): 1 for n in range(23)}
     assert bag(records, "dataset", "page_offset", "record_pos", "collision_id") == expected
@@ -66,7 +68,9 @@ def test_downloads_land_every_answer_where_the_other_jobs_can_read_them(spark, t
     landed = landing.read().orderBy("fetch_id").collect()
     assert [row.fetch_id for row in landed] == list(range(1, 10))
     assert [(row.page_offset, row.http_status) for row in landed[:5]] == [(0, 200), (5, 200), *[(10, 500)] * 3]
-    checked = bag(jobs.feed_completeness_check(spark, str(tmp_path)), "pull_id", "n_records", "complete", "resume_offset")
+    checked = bag(
+        jobs.feed_completeness_check(spark, str(tmp_path)), "pull_id", "n_records", "complete", "resume_offset"
+    )
     assert checked == {(1, 10, False, 10): 1, (2, 12, True, None): 1}
 
 
@@ -76,14 +80,18 @@ def test_a_rehearsed_download_lands_feeds_that_scan_alike(spark, sample_dir, tmp
 
 
 def test_a_connection_pauses_between_requests(spark):
-    requests = spark.range(3).selectExpr("1L AS pull_id", "'crashes' AS dataset", "id AS page_offset", "1 AS page_limit")
+    requests = spark.range(3).selectExpr(
+        "1L AS pull_id", "'crashes' AS dataset", "id AS page_offset", "1 AS page_limit"
+    )
     clocked = LiveTransport(lambda *_: (200, json.dumps([{"at": time.time()}])), connections=1)
     times = sorted(json.loads(row.body)[0]["at"] for row in clocked(requests, FetchPolicy(pause_seconds=0.2)).collect())
     assert times[2] - times[0] >= 0.4
 
 
 def test_a_web_feed_asks_by_limit_and_offset():
-    feed = WebFeed({"crashes": "https://feed.example/c.json"}, {"$order": "a b"}, send=lambda request: (200, request.full_url))
+    feed = WebFeed(
+        {"crashes": "https://feed.example/c.json"}, {"$order": "a b"}, send=lambda request: (200, request.full_url)
+    )
     assert feed("crashes", 50, 25) == (200, "https://feed.example/c.json?$limit=25&$offset=50&$order=a+b")
 
 

@@ -5,8 +5,10 @@ import json
 import pytest
 
 from roadledger import jobs
-from roadledger.datasets import CRASHES, PERSONS
+from roadledger.datasets import CRASHES, PERSONS, VEHICLES
 from roadledger.operators.duplicates import RepeatedKeyError
+from roadledger.plans.etl.transforms import prepare_vehicles
+from roadledger.plans.etl.wide import WideJoin
 from roadledger.sources.database import TableExistsError
 from roadledger.sources.landed import read_dataset
 from tests.support import bag, csv_rows, response
@@ -79,15 +81,34 @@ def test_the_etl_replaces_its_tables_and_appends_to_its_log(spark, land, tmp_pat
     }
 
 
-@pytest.mark.parametrize("job", [jobs.wide_collision_table, jobs.collision_etl_from_feed, jobs.incremental_wide_refresh])
+@pytest.mark.parametrize(
+    "job", [jobs.wide_collision_table, jobs.collision_etl_from_feed, jobs.incremental_wide_refresh]
+)
 def test_two_vehicles_without_an_id_in_one_crash_stop_the_join(spark, land, tmp_path, job):
-    tables = {"crashes": [{"collision_id": "1"}], "vehicles": [{"collision_id": "1"}, {"collision_id": "1", "unique_id": ""}]}
+    tables = {
+        "crashes": [{"collision_id": "1"}],
+        "vehicles": [{"collision_id": "1"}, {"collision_id": "1", "unique_id": ""}],
+    }
     data_dir = land(**tables, feed_pages=[response(records, dataset=name) for name, records in tables.items()])
     with pytest.raises(RepeatedKeyError, match="1_NULL"):
         job(spark, data_dir, tmp_path)
     assert not (tmp_path / "collisions").exists()
 
 
+def test_rows_without_a_crash_id_join_only_on_request(spark, land):
+    data_dir = land(crashes=[{}], vehicles=[{"unique_id": "1"}], persons=[{"vehicle_id": "1"}])
+    for match, keys in ((False, ("nan_NULL", None)), (True, ("nan_1", "nan_1"))):
+        wide = jobs.wide_collision_table(spark, data_dir, match_null_ids=match)
+        assert bag(wide, "merge_key_vehicle", "merge_key_person") == {keys: 1}
+
+
+def test_a_repeated_crash_stops_the_first_join(spark, land):
+    data_dir = land(**TABLES)
+    vehicles = prepare_vehicles(read_dataset(spark, data_dir, VEHICLES))
+    with pytest.raises(RepeatedKeyError, match="'6'"):
+        WideJoin().add_vehicles(read_dataset(spark, data_dir, CRASHES), vehicles)
+
+
 def test_the_strict_cardinality_check_names_a_key(spark, land):
     assert jobs.join_cardinality_violations(spark, land(crashes=[{"collision_id": "1"}]), strict=True).isEmpty()
     with pytest.raises(RepeatedKeyError, match="'6' is held by 2 rows of crashes"):
@@ -146,7 +167,11 @@ def test_an_upsert_applied_twice_changes_no_value(spark, land, tmp_path):
 def test_refreshes_adopt_earlier_orphans_and_ignore_pages_seen_before(spark, land, tmp_path):
     landed = {"crashes": [{"collision_id": "1"}], "vehicles": [{"collision_id": "2", "unique_id": "20"}]}
     early = [response([{"collision_id": "2", "vehicle_id": "20", "unique_id": "p"}], dataset="persons")]
-    late = [*early, response([{"collision_id": "2"}]), response([{"collision_id": "1", "unique_id": "10"}], dataset="vehicles")]
+    late = [
+        *early,
+        response([{"collision_id": "2"}]),
+        response([{"collision_id": "1", "unique_id": "10"}], dataset="vehicles"),
+    ]
 
     def refreshed(pages):
         wide = jobs.incremental_wide_refresh(spark, land(**landed, feed_pages=pages), tmp_path)

@@ -51,7 +51,9 @@ def test_decimals(spark):
 
 
 def test_whole_numbers(spark):
-    check(spark, parse_integer, {" +007 ": 7, str(-(2**63)): -(2**63), **rejected(str(2**63), "1.0", "1e3", "٣", "1\t")})
+    check(
+        spark, parse_integer, {" +007 ": 7, str(-(2**63)): -(2**63), **rejected(str(2**63), "1.0", "1e3", "٣", "1\t")}
+    )
     check(spark, parse_count, {" 12 ": 12, "999999999": 999999999, **rejected("-1", "+1", "0000000001")})
     check(spark, parse_age, {"0": 0, "000000000000120": 120, **rejected("121", "-3", "1985", "9" * 30)})
 
@@ -67,7 +69,13 @@ def test_dates(any_spark):
 
 
 def test_times(any_spark):
-    good = {"0:00": "12:00 AM", " 9:05 ": "09:05 AM", "12:00": "12:00 PM", "12:30 am": "12:30 AM", "01:02:03 pM": "01:02 PM"}
+    good = {
+        "0:00": "12:00 AM",
+        " 9:05 ": "09:05 AM",
+        "12:00": "12:00 PM",
+        "12:30 am": "12:30 AM",
+        "01:02:03 pM": "01:02 PM",
+    }
     bad = ["24:00", "25:61", "9:5", "0:30 AM", "13:00 PM", "9:05pm", "9:05:60", "9:05\n", "noon"]
     check(any_spark, lambda text: format_time(parse_time(text), "hh:mm a"), good | rejected(*bad))
     check(any_spark, lambda text: epoch_seconds(parse_day(F.lit("1970-01-02")), parse_time(text)), {"0:01:05": 86_465})
@@ -94,7 +102,12 @@ def test_keys_treat_missing_ids_in_two_ways(spark):
 
 
 def test_coordinate_pairs(spark):
-    good = {"(40.1, -74.5)": (40.1, -74.5), "\n40.1 ,-7e1 ": (40.1, -70), "(None,0)": (None, 0), "None,None": (None, None)}
+    good = {
+        "(40.1, -74.5)": (40.1, -74.5),
+        "\n40.1 ,-7e1 ": (40.1, -70),
+        "(None,0)": (None, 0),
+        "None,None": (None, None),
+    }
     bad = ["[1, 2]", "(1, 2, 3)", "(1, 2", "1, 2)", "((1, 2))", "('1', '2')", "(none, 1)", "(1e999, 1)", "At (1, 2)"]
     check(spark, parse_coordinate_pair, good | rejected(*bad))
 

@@ -52,5 +52,7 @@ def test_job_returns_what_its_sql_states(results, inputs, name, tables):
     assert actual_rows or tables == "empty"
     for actual_row, stated_row in zip(actual_rows, stated_rows):
         if actual_row != stated_row:
-            close = (pytest.approx(value, rel=1e-9, abs=1e-7) if isinstance(value, float) else value for value in stated_row)
+            close = (
+                pytest.approx(value, rel=1e-9, abs=1e-7) if isinstance(value, float) else value for value in stated_row
+            )
             assert actual_row == tuple(close)

@@ -22,7 +22,9 @@ def crash(number, lat=None, lon=None, **values):
 
 
 def test_the_geocoder_beats_zip_code_medians(spark, sample_dir):
-    crashes = {row.collision_id: row for row in with_position(current_crashes(spark, sample_dir), check_range=True).collect()}
+    crashes = {
+        row.collision_id: row for row in with_position(current_crashes(spark, sample_dir), check_range=True).collect()
+    }
     predicted = {row.collision_id: row for row in jobs.learned_address_geocoder(spark, sample_dir).collect()}
     assert set(predicted) == {name for name, row in crashes.items() if row.lat is None or name.endswith("0")}
 
@@ -32,7 +34,9 @@ def test_the_geocoder_beats_zip_code_medians(spark, sample_dir):
             by_zip[code].append((row.lat, row.lon))
     centres = {code: tuple(map(median, zip(*points))) for code, points in by_zip.items()}
     tested = [(crashes[name], row) for name, row in predicted.items() if row.data_split == "test"]
-    baseline = median(metres_between((true.lat, true.lon), centres.get(true.zip_code, centres[None])) for true, _ in tested)
+    baseline = median(
+        metres_between((true.lat, true.lon), centres.get(true.zip_code, centres[None])) for true, _ in tested
+    )
     assert median(metres_between((true.lat, true.lon), guess[2:]) for true, guess in tested) <= 0.5 * baseline
 
     answers = {(tuple(crashes[name][column] for column in ADDRESS_COLUMNS), row[2:]) for name, row in predicted.items()}

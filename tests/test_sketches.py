@@ -24,7 +24,8 @@ def test_spellings_match_trying_every_pair(spark):
     words = ["".join(random_source.choices("abé\N{BUS}", k=random_source.randint(1, 5))) for _ in range(200)]
     counts = {word: random_source.randint(1, 4) for word in words} | {"x" * 300: 1, "x" * 299 + "y": 2}
     expected = {
-        (word, min((-n, other) for other, n in counts.items() if edit_distance(word, other) <= 1)[1]): 1 for word in counts
+        (word, min((-n, other) for other, n in counts.items() if edit_distance(word, other) <= 1)[1]): 1
+        for word in counts
     }
     mapped = commonest_within_one_edit(table(spark, "word string, n int", list(counts.items())), "word", "n")
     assert bag(mapped, "word", "best.word") == expected
@@ -38,13 +39,17 @@ def test_bloom_filter_is_small_misses_nothing_and_rarely_errs(spark, tmp_path):
 
     probes = spark.range(2 * n_stored).selectExpr("string(id) AS id")
     screened = BloomFilter.load(spark, str(tmp_path / "filter")).screen(probes, "id", "maybe")
-    hits = dict(screened.where("maybe").selectExpr(f"int(id) < {n_stored} AS stored").groupBy("stored").count().collect())
+    hits = dict(
+        screened.where("maybe").selectExpr(f"int(id) < {n_stored} AS stored").groupBy("stored").count().collect()
+    )
     assert hits[True] == n_stored
     assert hits[False] < 0.012 * n_stored
 
 
 def test_known_crash_filter_agrees_with_the_exact_check(spark, sample_dir):
-    exact = dict(jobs.incoming_crash_membership(spark, sample_dir).select("collision_id", "already_stored").dropna().collect())
+    exact = dict(
+        jobs.incoming_crash_membership(spark, sample_dir).select("collision_id", "already_stored").dropna().collect()
+    )
     screened = jobs.approx_known_crash_filter(spark, sample_dir).collect()
     assert sorted(row.collision_id for row in screened) == sorted(exact)
     assert all(maybe for crash_id, maybe in screened if exact[crash_id])

@@ -29,8 +29,13 @@ def test_an_outer_join_is_right_even_if_the_wrong_keys_are_taken_for_hot(tight_s
 
 def test_only_large_keys_are_hot(spark, tight_spark):
     assert not find_hot_keys(skewed(spark), ["key"])
+    assert not find_hot_keys(spark.range(1_000_000).selectExpr("id % 100 AS key"), ["key"])
     rows = skewed(tight_spark)
-    assert set(bag(rows.where(find_hot_keys(rows, ["key"]).include(["key"])), "key")) == {("hot",), (None,), ("orphan",)}
+    assert set(bag(rows.where(find_hot_keys(rows, ["key"]).include(["key"])), "key")) == {
+        ("hot",),
+        (None,),
+        ("orphan",),
+    }
 
 
 @pytest.mark.parametrize("how", ["inner", "right"])

@@ -43,7 +43,9 @@ def test_proximity_groups_match_trying_every_pair(any_spark):
         for n, point in enumerate(scattered_points(random_source, 900))
     ]
     links = [
-        (a[0], b[0]) for a, b in combinations(events, 2) if abs(a[3] - b[3]) <= 600 and metres_between(a[1:], b[1:]) <= 50
+        (a[0], b[0])
+        for a, b in combinations(events, 2)
+        if abs(a[3] - b[3]) <= 600 and metres_between(a[1:], b[1:]) <= 50
     ]
     expected = {(n, min(group), len(group)): 1 for group in connected_sets(links) for n in group}
     rows = table(any_spark, "n int, lat double, lon double, moment bigint", events)

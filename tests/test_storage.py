@@ -20,7 +20,9 @@ PAIR = "key string, value int"
 def test_csv_keeps_any_text(spark, tmp_path):
     random_source = random.Random(6)
     pieces = ['"', ",", "\\", "\n", "\r", "\r\n", " ", "\t", "#", "\x00", "é", "\N{BUS}", "NULL", "007"]
-    texts = [tuple("".join(random_source.choices(pieces, k=random_source.randint(1, 4))) for _ in "ab") for _ in range(3000)]
+    texts = [
+        tuple("".join(random_source.choices(pieces, k=random_source.randint(1, 4))) for _ in "ab") for _ in range(3000)
+    ]
     rows = table(spark, "a string, b string", [*texts, ("x" * 100_000, "long"), ("", None)])
     write_csv(rows, str(tmp_path / "out"))
     assert bag(read_csv(spark, str(tmp_path / "out"))) == bag(rows.replace("", None))

@@ -65,7 +65,9 @@ def test_corrections_move_a_crash_between_the_two_tables(deliver):
 
 def test_a_person_waits_for_both_parents_and_follows_their_corrections(deliver):
     def links(**tables):
-        return list(bag(deliver(PartyLinking, DATASETS, **tables).linked.read(), "vehicle_row_no", "crash_row_no").elements())
+        return list(
+            bag(deliver(PartyLinking, DATASETS, **tables).linked.read(), "vehicle_row_no", "crash_row_no").elements()
+        )
 
     assert links(persons=[version(1, vehicle_id="v")]) == []
     assert links(vehicles=[version(8, unique_id="v")]) == []
@@ -120,8 +122,12 @@ RESTARTS = [
 ]
 
 
-@pytest.mark.parametrize(("job_type", "read", "by", "output", "expected"), RESTARTS, ids=[case[0].__name__ for case in RESTARTS])
-def test_a_batch_that_is_replayed_after_a_failure_counts_once(spark, land, tmp_path, job_type, read, by, output, expected):
+@pytest.mark.parametrize(
+    ("job_type", "read", "by", "output", "expected"), RESTARTS, ids=[case[0].__name__ for case in RESTARTS]
+)
+def test_a_batch_that_is_replayed_after_a_failure_counts_once(
+    spark, land, tmp_path, job_type, read, by, output, expected
+):
     class Failing(job_type):
         def apply_batch(self, rows, batch):
             super().apply_batch(rows, batch)
