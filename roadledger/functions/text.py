@@ -63,7 +63,8 @@ def pack_values(columns: Sequence[str]) -> Column:
 
 def join_values(columns: Sequence[str]) -> Column:
     """The distinct stripped values of several columns as one text, in column order and without placeholders."""
-    values = F.filter(F.transform(F.array(*columns), strip), lambda value: ~F.upper(value).isin(*PLACEHOLDERS))
+    placeholders = [word.lower() for word in PLACEHOLDERS]
+    values = F.filter(F.transform(F.array(*columns), strip), lambda value: ~F.lower(value).isin(placeholders))
     return F.array_join(F.array_distinct(values), ", ")
 
 

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadledger.session import HOT_KEY_ROWS
+from roadledger.session import HOT_KEY_ROWS, shuffle_partitions
 
 _SALT = "_salt"
 # A salt carries at most a quarter of an average shuffle partition.
@@ -56,7 +56,7 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
         return NO_HOT_KEYS
     min_rows = HOT_KEY_ROWS.value(spark)
     fraction = min(1.0, _SAMPLE_HITS / min_rows)
-    max_keys = _SALTS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    max_keys = _SALTS_PER_PARTITION * shuffle_partitions(spark)
     hashes = rows.sample(fraction, seed=0).select(F.xxhash64(*keys).alias("key_hash"))
     counts = dict(hashes.rollup("key_hash").count().orderBy(F.desc("count")).take(max_keys + 1))
     per_salt = max(min_rows * fraction, counts.pop(None, 0) / max_keys)

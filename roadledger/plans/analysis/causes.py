@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from roadledger.datasets import FACTOR_COLUMNS, VEHICLE_TYPE_COLUMNS
 from roadledger.functions.text import stated_labels
 from roadledger.operators.columns import with_computed
+from roadledger.operators.skew import salted_join
 from roadledger.plans.entities import CASUALTIES, casualty_totals, current_crashes, dated, with_casualties
 from roadledger.workspace import checkpoint
 
@@ -28,7 +29,8 @@ def contributing_factor_ranking(spark: SparkSession, data_dir: str) -> DataFrame
     ties = factors.groupBy("crash_year", "n_crashes").count()
     ahead = Window.partitionBy("crash_year").orderBy(F.desc("n_crashes")).rowsBetween(Window.unboundedPreceding, -1)
     ranks = ties.withColumn("factor_rank", (F.zeroifnull(F.sum("count").over(ahead)) + 1).cast("int"))
-    return factors.join(ranks.join(years, "crash_year"), ["crash_year", "n_crashes"]).selectExpr(
+    ranked = salted_join(factors, ranks.join(years, "crash_year"), ["crash_year", "n_crashes"], spread_by=["factor"])
+    return ranked.selectExpr(
         "crash_year", "factor", "n_crashes", *CASUALTIES, "n_crashes / n_in_year AS crash_share", "factor_rank"
     )
 
@@ -47,5 +49,6 @@ def factor_vehicle_type_association(spark: SparkSession, data_dir: str) -> DataF
     types = counts.where("factor IS NULL").selectExpr("vehicle_type", "count AS n_type")
     n_crashes = counts.agg(F.max("count")).scalar()
     lift = F.col("n_both").cast("double") * n_crashes / (F.col("n_factor").cast("double") * F.col("n_type"))
-    joined = pairs.join(factors, "factor").join(types, "vehicle_type")
+    joined = salted_join(pairs, factors, ["factor"], spread_by=["vehicle_type"])
+    joined = salted_join(joined, types, ["vehicle_type"], spread_by=["factor"])
     return joined.select(*labels, "n_both", "n_factor", "n_type", lift.alias("lift"))

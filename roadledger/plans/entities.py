@@ -11,6 +11,7 @@ from roadledger.functions.keys import names_a_vehicle, record_key
 from roadledger.functions.numeric import parse_count
 from roadledger.functions.temporal import parse_day
 from roadledger.functions.text import label_or_unknown, street_name
+from roadledger.operators.columns import with_computed
 from roadledger.operators.duplicates import keep_first, keep_last
 from roadledger.sources.landed import read_dataset
 
@@ -58,33 +59,28 @@ def has_coordinates() -> Column:
 
 def with_position(crashes: DataFrame, *, check_range: bool) -> DataFrame:
     """Add ``lat`` and ``lon`` in degrees. If either is unusable, both are null."""
-    parsed = crashes.withColumns({"lat": parse_coordinate("latitude"), "lon": parse_coordinate("longitude")})
+    parsed = with_computed(crashes, {"lat": parse_coordinate("latitude"), "lon": parse_coordinate("longitude")})
     usable = on_the_globe("lat", "lon") if check_range else F.isnotnull("lat") & F.isnotnull("lon")
     return parsed.withColumns({name: F.when(usable, F.col(name)) for name in ("lat", "lon")})
 
 
 def located(crashes: DataFrame) -> DataFrame:
     """The crashes that can be put on a map, with ``lat`` and ``lon``."""
-    parsed = crashes.withColumns({"lat": parse_coordinate("latitude"), "lon": parse_coordinate("longitude")})
-    return parsed.where(on_the_globe("lat", "lon"))
+    return with_position(crashes, check_range=True).where("lat IS NOT NULL")
 
 
 def dated(crashes: DataFrame) -> DataFrame:
     """The crashes with a valid date, with their calendar ``day`` and a normalised borough."""
-    cleaned = crashes.withColumns({"day": parse_day("crash_date"), "borough": label_or_unknown("borough")})
-    return cleaned.where("day IS NOT NULL")
+    valid = with_computed(crashes, {"day": parse_day("crash_date")}).where("day IS NOT NULL")
+    return valid.withColumn("borough", label_or_unknown("borough"))
 
 
 def with_intersection(crashes: DataFrame) -> DataFrame:
     """Add ``street_a`` and ``street_b``, the normalised streets in order. If either is missing, both are null."""
-    named = crashes.withColumns({"street_a": street_name("on_street_name"), "street_b": street_name("off_street_name")})
+    streets = {"street_a": street_name("on_street_name"), "street_b": street_name("off_street_name")}
     both = F.isnotnull("street_a") & F.isnotnull("street_b")
-    return named.withColumns(
-        {
-            "street_a": F.when(both, F.least("street_a", "street_b")),
-            "street_b": F.when(both, F.greatest("street_a", "street_b")),
-        }
-    )
+    in_order = {"street_a": F.when(both, F.least(*streets)), "street_b": F.when(both, F.greatest(*streets))}
+    return with_computed(crashes, streets).withColumns(in_order)
 
 
 def with_casualties(crashes: DataFrame, counts: Mapping[str, str] = CASUALTIES) -> DataFrame:

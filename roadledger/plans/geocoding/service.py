@@ -1,5 +1,7 @@
 """Asking a geocoding service about crashes without usable coordinates."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,7 +27,7 @@ from roadledger.sources.geocoders import (
     request_key,
 )
 from roadledger.sources.landed import read_dataset, read_geocoder_calls
-from roadledger.workspace import checkpoint, output_folder
+from roadledger.workspace import checkpoint, output_folder, stage
 
 DAILY_QUOTA = 250
 INSTRUCTION = "Give one coordinate pair."
@@ -66,9 +68,23 @@ class ReplyStore:
             settled.where(F.col("last_status") == OK) if retry_failed else settled, "request_key", "anti"
         )
 
-    def ask(self, requests: DataFrame, resolver: Resolver, policy: RetryPolicy) -> None:
-        """Send the requests and save their outcomes as one batch."""
-        self.table.commit(self.table.changes.next_batch(), resolver(requests, policy))
+    def ask(
+        self,
+        requests: DataFrame,
+        resolver: Resolver,
+        policy: RetryPolicy,
+        *,
+        save_every: int | None = None,
+        quota: int | None = None,
+    ) -> None:
+        """Send the requests and save their outcomes.
+
+        With ``save_every``, a stop loses at most that many replies. With a ``quota``, only that many of the oldest
+        requests are sent, and the others stay pending for a later run.
+        """
+        instalments = [requests] if save_every is None and quota is None else _instalments(requests, save_every, quota)
+        for instalment in instalments:
+            self.table.commit(self.table.changes.next_batch(), resolver(instalment, policy))
 
     def attach(self, flagged: DataFrame) -> DataFrame:
         """Put the answers beside the original coordinates of the flagged crashes, as ``Lat_x_AI`` and ``Lon_y_AI``."""
@@ -81,6 +97,14 @@ class ReplyStore:
         )
 
 
+def _instalments(requests: DataFrame, size: int | None, quota: int | None) -> Iterator[DataFrame]:
+    queue = stage(number_rows(requests, ["first_row_no"], "queue_pos"))
+    due = queue if quota is None else queue.where(F.col("queue_pos") <= quota)
+    n_due = due.count()
+    size = size or max(n_due, 1)
+    return (due.where(F.col("queue_pos").between(n_sent + 1, n_sent + size)) for n_sent in range(0, n_due, size))
+
+
 def fill_missing_coordinates(
     spark: SparkSession,
     data_dir: str,
@@ -89,28 +113,21 @@ def fill_missing_coordinates(
     resolver: Resolver | None = None,
     instruction: str = INSTRUCTION,
     wait_seconds: float = RetryPolicy.wait_seconds,
+    save_every: int | None = None,
 ) -> DataFrame:
     """Ask a resolver for the coordinates that crashes lack, and attach its answers beside the originals.
 
-    The resolver defaults to the recorded calls. A request that fails leaves nulls and does not fail the job.
+    The resolver defaults to the recorded calls. A request that fails leaves nulls and does not fail the job. A later
+    run in the same folder sends only the requests whose outcome has not been saved.
     """
     resolver = resolver or RecordedResolver(read_geocoder_calls(spark, data_dir))
     store = ReplyStore(spark, f"{output_folder(spark, output_dir)}/geocoder_replies")
     flagged = checkpoint(flag_crashes(read_dataset(spark, data_dir, CRASHES)))
-    store.ask(store.pending(distinct_requests(flagged, instruction)), resolver, RetryPolicy(wait_seconds=wait_seconds))
+    pending = store.pending(distinct_requests(flagged, instruction))
+    store.ask(pending, resolver, RetryPolicy(wait_seconds=wait_seconds), save_every=save_every)
     return store.attach(flagged)
 
 
-def ask_in_instalments(
-    store: ReplyStore, requests: DataFrame, resolver: Resolver, policy: RetryPolicy, *, size: int, quota: int | None
-) -> None:
-    """Send the oldest requests first, saving after every ``size``. Those beyond the quota wait for a later run."""
-    queue = number_rows(requests, ["first_row_no"], "queue_pos")
-    n_due = queue.count() if quota is None else min(queue.count(), quota)
-    for n_sent in range(0, n_due, size):
-        store.ask(queue.where(F.col("queue_pos").between(n_sent + 1, min(n_sent + size, n_due))), resolver, policy)
-
-
 def hosted_model_geocoding(
     spark: SparkSession,
     data_dir: str,
@@ -127,8 +144,8 @@ def hosted_model_geocoding(
     """Have a hosted language model infer missing coordinates from addresses, within its rate limit and quota.
 
     Returns the crashes without usable coordinates and what is known about them so far. Each run in the same folder
-    goes on with the requests that are still unanswered. Without an ``endpoint`` no model is called: the job is
-    rehearsed against the recorded calls instead.
+    sends up to ``quota`` of the requests that are still unanswered. Without an ``endpoint`` no model is called: the
+    job is rehearsed against the recorded calls instead.
     """
     store = ReplyStore(spark, f"{output_folder(spark, output_dir)}/model_replies")
     flagged = checkpoint(flag_crashes(read_dataset(spark, data_dir, CRASHES)).where(MISSING_FLAG))
@@ -136,9 +153,9 @@ def hosted_model_geocoding(
     policy = RetryPolicy(wait_seconds=wait_seconds)
     if endpoint:
         resolver = LiveResolver(HostedModel(endpoint, model, key_variable), calls_per_minute=calls_per_minute)
-        ask_in_instalments(store, pending, resolver, policy, size=save_every, quota=quota)
+        store.ask(pending, resolver, policy, save_every=save_every, quota=quota)
     else:
-        store.ask(pending, RecordedResolver(read_geocoder_calls(spark, data_dir)), policy)
+        store.ask(pending, RecordedResolver(read_geocoder_calls(spark, data_dir)), policy, quota=quota)
     return store.attach(flagged).drop(MISSING_FLAG)
 
 

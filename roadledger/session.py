@@ -4,11 +4,12 @@ from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark import SparkConf
+from pyspark import SparkConf, SparkContext
 from pyspark.sql import SparkSession
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 _DEFAULTS = {
-    "spark.app.name": "roadledger",
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
@@ -38,20 +39,30 @@ CELL_POINTS = Setting("spark.roadledger.cellPoints", 256)
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session. ``settings`` win over what ``spark-submit`` passed, which wins over the library's defaults."""
-    conf = SparkConf().setAll(list((settings or {}).items()))
+    chosen = list((settings or {}).items())
+    # What was submitted can only be seen once the JVM runs.
+    SparkContext._ensure_initialized(conf=SparkConf().setAll(chosen))
+    conf = SparkConf().setAll(chosen)
     for key, value in _DEFAULTS.items():
         conf.setIfMissing(key, value)
     return SparkSession.builder.config(conf=conf).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))
+
+
 @contextmanager
-def defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply, for the length of the block, those settings that the session has no value for."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
+def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings to the session for the length of the block."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from roadledger.operators.columns import literal_table
-from roadledger.sources.files import matching_paths
+from roadledger.sources.files import absolute_path, matching_paths
 
 
 class TableExistsError(ValueError):
@@ -22,6 +22,8 @@ class Database:
     """
 
     def __init__(self, spark: SparkSession, location: str) -> None:
+        # The catalog would look for a relative path in its warehouse folder.
+        location = absolute_path(spark, location)
         self.spark = spark
         self.location = location
         self.name = f"roadledger_{hashlib.sha256(location.encode()).hexdigest()[:16]}"

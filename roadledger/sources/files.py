@@ -3,6 +3,7 @@
 import uuid
 from datetime import UTC, datetime
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, StructType
@@ -56,6 +57,16 @@ def store_json(rows: DataFrame, path: str) -> DataFrame:
 
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob, on any file system that Spark can reach."""
-    glob = spark._jvm.org.apache.hadoop.fs.Path(pattern)
-    found = glob.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(glob)
-    return [status.getPath().toString() for status in found or []]
+    file_system, glob = _locate(spark, pattern)
+    return [status.getPath().toString() for status in file_system.globStatus(glob) or []]
+
+
+def absolute_path(spark: SparkSession, path: str) -> str:
+    """A path with its file system's scheme, and resolved against the working directory if it is relative."""
+    file_system, located = _locate(spark, path)
+    return file_system.makeQualified(located).toString()
+
+
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    located = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return located.getFileSystem(spark._jsc.hadoopConfiguration()), located

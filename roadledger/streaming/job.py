@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from roadledger.operators.columns import union_all
-from roadledger.session import defaults
+from roadledger.session import SHUFFLE_PARTITIONS, shuffle_partitions, temporary_settings
 from roadledger.sources.batches import BatchLog
 from roadledger.workspace import together
 
 # State grows with the number of keys ever seen, so it is kept on disk and only its changes are uploaded.
-_STATE_SETTINGS = {
+_STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -36,11 +36,17 @@ class StreamJob(ABC):
     def apply_batch(self, rows: DataFrame, batch: int) -> None:
         """Bring the job's tables up to date with one micro-batch. Doing so twice must change nothing."""
 
-    def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Resume from the saved progress. Without an interval in ``every``, the query stops once it has caught up."""
+    def start(self, *streams: DataFrame, every: str | None = None, partitions: int | None = None) -> StreamingQuery:
+        """Resume from the saved progress. Without an interval in ``every``, the query stops once it has caught up.
+
+        ``partitions`` overrides the session's number of shuffle partitions. For a job with state, the first run fixes
+        that number for good, and every batch pays for each partition however small it is.
+        """
         writer = self.plan(*streams).writeStream.outputMode("update").foreachBatch(self.apply_batch)
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-        with defaults(self.spark, _STATE_SETTINGS):
+        settings = {key: self.spark.conf.get(key, default) for key, default in _STATE_DEFAULTS.items()}
+        settings[SHUFFLE_PARTITIONS] = str(partitions or shuffle_partitions(self.spark))
+        with temporary_settings(self.spark, settings):
             return writer.start(checkpointLocation=f"{self.folder}/progress")
 
     def backfill(self, *tables: DataFrame, by: str, deliveries: int = 3) -> None:
@@ -52,8 +58,12 @@ class StreamJob(ABC):
         slices = together(self.spark, *(partial(_slice, table, by, deliveries) for table in tables))
         landings = (partial(inbox.commit, *part) for inbox, parts in zip(inboxes, slices) for part in enumerate(parts))
         together(self.spark, *landings)
+
+        input_partitions = sum(table.rdd.getNumPartitions() for table in tables)
+        needed = max(input_partitions, self.spark.sparkContext.defaultParallelism)
         for n_delivered in range(1, deliveries + 1):
-            self.start(*(inbox.stream(range(n_delivered)) for inbox in inboxes)).awaitTermination()
+            streams = (inbox.stream(range(n_delivered)) for inbox in inboxes)
+            self.start(*streams, partitions=min(needed, shuffle_partitions(self.spark))).awaitTermination()
 
 
 def _slice(table: DataFrame, by: str, n_slices: int) -> list[DataFrame]:

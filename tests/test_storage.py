@@ -1,5 +1,6 @@
 """Files, batch tables, catalog tables and the shared folder."""
 
+import os
 import random
 from types import SimpleNamespace
 
@@ -7,7 +8,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from roadledger.session import defaults
+from roadledger.session import temporary_settings
 from roadledger.sources.batches import BatchLog, GroupedTable, KeyedTable
 from roadledger.sources.database import Database, TableExistsError
 from roadledger.sources.files import append_csv_log, read_csv, write_csv, write_csv_if_any
@@ -75,7 +76,7 @@ def test_batches_replace_their_keys_before_and_after_compaction(tight_spark, tmp
 
 
 def test_tables_are_created_listed_filled_and_reopened(spark, tmp_path):
-    database = Database(spark, str(tmp_path / "it's here"))
+    database = Database(spark, os.path.relpath(tmp_path / "it's here"))
     rows = table(spark, PAIR, [("a", 1), (None, None)])
     database.create_table("pairs", rows.schema)
     with pytest.raises(TableExistsError):
@@ -110,7 +111,8 @@ def test_steps_that_run_together_return_in_order_and_pass_on_errors(spark):
         together(spark, spark.range(2).count, lambda: 1 / 0)
 
 
-def test_defaults_yield_to_the_session_and_are_taken_back(spark):
-    with defaults(spark, {"spark.sql.shuffle.partitions": "3", "spark.roadledger.unset": "x"}):
-        assert (spark.conf.get("spark.sql.shuffle.partitions"), spark.conf.get("spark.roadledger.unset")) == ("8", "x")
-    assert spark.conf.get("spark.roadledger.unset", None) is None
+def test_temporary_settings_are_taken_back(spark):
+    settings = {"spark.sql.shuffle.partitions": "3", "spark.roadledger.unset": "x"}
+    with temporary_settings(spark, settings):
+        assert [spark.conf.get(key) for key in settings] == ["3", "x"]
+    assert [spark.conf.get(key, None) for key in settings] == ["8", None]
