@@ -14,7 +14,7 @@ _PAIR = rf"\A\s*+(?:\({_ITEM},{_ITEM}\)|{_ITEM},{_ITEM})\s*+\z"
 
 def parse_coordinate(text: ColumnOrName) -> Column:
     """Degrees, or null. The source writes zero when it does not know the place."""
-    return F.nullifzero(parse_decimal(text))
+    return parse_decimal(text, reject=[0.0])
 
 
 def on_the_globe(lat: ColumnOrName, lon: ColumnOrName) -> Column:

@@ -1,6 +1,8 @@
 """Strict number parsing. Outer plain spaces are ignored, and text that does not parse or fit gives null."""
 
 import math
+from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,10 +14,11 @@ DECIMAL_PATTERN = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
 MAX_AGE = 120
 
 
-def parse_decimal(text: ColumnOrName) -> Column:
-    """A finite double. Unlike a cast, this rejects ``NaN``, ``Infinity``, ``1d`` and hexadecimal."""
-    number = F.trim(text).try_cast("double")
-    return F.when(matches(text, DECIMAL_PATTERN) & (F.abs(number) < math.inf), number)
+def parse_decimal(text: ColumnOrName, *, reject: Sequence[float] = ()) -> Column:
+    """A finite double that is not in ``reject``. Unlike a cast, this refuses ``NaN``, ``1d`` and hexadecimal."""
+    # Comparing with each unwanted value would parse the text again every time; sifting an array parses it once.
+    number = F.array(_cast_if(text, DECIMAL_PATTERN, "double"))
+    return F.get(reduce(F.array_remove, (math.inf, -math.inf, *reject), number), 0)
 
 
 def parse_integer(text: ColumnOrName, data_type: str = "bigint") -> Column:

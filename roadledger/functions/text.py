@@ -37,7 +37,7 @@ def is_blank(text: ColumnOrName) -> Column:
 
 def label(text: ColumnOrName) -> Column:
     """Stripped, upper-cased text, or null if nothing is left."""
-    return F.upper(F.nullif(strip(text), F.lit("")))
+    return F.when(~is_blank(text), F.upper(strip(text)))
 
 
 def label_or_unknown(text: ColumnOrName) -> Column:

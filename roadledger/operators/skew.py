@@ -104,6 +104,8 @@ def salted_join(
     if not hot:
         return join_on(many, few, keys, how, nulls_equal=nulls_equal)
 
+    if many.select(*keys).dtypes != few.select(*keys).dtypes:
+        raise ValueError("Both sides need the same key types, or their hashes would not agree.")
     n_salts = hot.n_salts(keys)
     many = many.withColumn(_SALT, F.pmod(F.hash(*spread_by), n_salts))
     if how == "right":

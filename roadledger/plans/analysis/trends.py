@@ -11,8 +11,10 @@ from roadledger.workspace import checkpoint
 
 def borough_months(crashes: DataFrame) -> DataFrame:
     """``n_crashes`` for each borough and ``month`` that has any. A month is given by its first day."""
-    return dated(crashes).groupBy("borough", F.trunc("day", "month").alias("month")).agg(
-        F.count("*").alias("n_crashes")
+    return (
+        dated(crashes)
+        .groupBy("borough", F.trunc("day", "month").alias("month"))
+        .agg(F.count("*").alias("n_crashes"))
     )
 
 
@@ -55,11 +57,16 @@ def monthly_crash_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each borough an unbroken monthly series, with a rolling year and the ratio to a year before."""
     counted = checkpoint(borough_months(current_crashes(spark, data_dir)))
     calendar = counted.agg(F.expr("sequence(min(month), max(month), INTERVAL 1 MONTH)")).scalar()
-    empty_months = counted.select("borough").distinct().withColumn("month", calendar).withColumn(
-        "month", F.explode("month")
+    empty_months = (
+        counted.select("borough")
+        .distinct()
+        .withColumn("month", calendar)
+        .withColumn("month", F.explode("month"))
     )
-    series = union_all([counted, empty_months]).groupBy("borough", "month").agg(
-        F.zeroifnull(F.sum("n_crashes")).alias("n_crashes")
+    series = (
+        union_all([counted, empty_months])
+        .groupBy("borough", "month")
+        .agg(F.zeroifnull(F.sum("n_crashes")).alias("n_crashes"))
     )
 
     by_month = Window.partitionBy("borough").orderBy("month")

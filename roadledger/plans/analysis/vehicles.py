@@ -85,7 +85,13 @@ def shared_vehicle_networks(spark: SparkSession, data_dir: str) -> DataFrame:
     hubs = links.where(at_hub).groupBy(CRASH_ID).agg(F.count("*").alias("n_hubs"))
 
     members = connected_components(links.where(~at_hub)).toDF(CRASH_ID, "component")
-    networks = members.join(hubs, CRASH_ID, "left").groupBy("component").agg(
-        F.min(CRASH_ID).alias("network_id"), F.count("*").alias("n_crashes"), F.sum("n_hubs").alias("n_shared_vehicles")
+    networks = (
+        members.join(hubs, CRASH_ID, "left")
+        .groupBy("component")
+        .agg(
+            F.min(CRASH_ID).alias("network_id"),
+            F.count("*").alias("n_crashes"),
+            F.sum("n_hubs").alias("n_shared_vehicles"),
+        )
     )
     return salted_join(members, networks, ["component"], spread_by=[CRASH_ID]).drop("component")

@@ -19,17 +19,15 @@ from roadledger.workspace import checkpoint, output_folder, stage, together
 _ALL_FIELDS = tuple(dict.fromkeys(name for dataset in DATASETS for name in dataset.columns))
 
 
-def upsert_crashes(table: KeyedTable, responses: DataFrame) -> DataFrame:
-    """Merge the crash records of the responses into the table, as one batch. The last record of a crash wins whole.
+def upsert_crashes(table: KeyedTable, crashes: DataFrame) -> DataFrame:
+    """Merge crashes, one row each, into the table as one batch. A row replaces the stored one whole.
 
-    Returns each ``collision_id`` of the feed with its ``change_kind``: inserted, updated or unchanged.
+    Returns each ``collision_id`` with its ``change_kind``: inserted, updated or unchanged.
     """
-    records = latest_versions(records_of(decode_dataset(responses, CRASHES)), FETCHED.order)
     whole_row = F.struct(*CRASHES.columns)
-    incoming = stage(records.select(CRASH_ID, whole_row.alias("new")))
-    # Narrowing the table first spares it a shuffle whenever the incoming ids are few enough to broadcast.
-    touched = join_on(table.read(), incoming.select(CRASH_ID), [CRASH_ID], "semi", nulls_equal=True)
-    paired = join_on(incoming, touched.select(CRASH_ID, whole_row.alias("old")), [CRASH_ID], "left", nulls_equal=True)
+    incoming = crashes.select(CRASH_ID, whole_row.alias("new"))
+    stored = table.read(only=crashes).select(CRASH_ID, whole_row.alias("old"))
+    paired = join_on(incoming, stored, [CRASH_ID], "left", nulls_equal=True)
     kind = F.when(F.isnull("old"), "inserted").when(F.equal_null("old", "new"), "unchanged").otherwise("updated")
     changes = checkpoint(paired.select(kind.alias("change_kind"), "new.*"))
     table.commit(table.changes.next_batch(), changes.where("change_kind <> 'unchanged'"))
@@ -42,8 +40,13 @@ def upsert_feed_into_crashes(spark: SparkSession, data_dir: str, output_dir: str
     The table is first filled from the landed crashes, unless an earlier run in the same folder has done so.
     """
     table = KeyedTable(spark, f"{output_folder(spark, output_dir)}/current_crashes", CRASHES.schema, [CRASH_ID])
-    table.commit(0, latest_versions(read_dataset(spark, data_dir, CRASHES)))
-    kinds = upsert_crashes(table, read_responses(spark, data_dir))
+    records = records_of(decode_dataset(read_responses(spark, data_dir), CRASHES))
+    fetched, _ = together(
+        spark,
+        lambda: stage(latest_versions(records, FETCHED.order)),
+        lambda: table.commit(0, latest_versions(read_dataset(spark, data_dir, CRASHES))),
+    )
+    kinds = upsert_crashes(table, fetched)
     marked = join_on(table.read(), kinds, [CRASH_ID], "left", nulls_equal=True)
     return marked.select(F.coalesce("change_kind", F.lit("untouched")).alias("change_kind"), *CRASHES.columns)
 
@@ -66,11 +69,9 @@ class StoredWideTable:
 
     def apply(self, responses: DataFrame) -> None:
         """Apply the responses that have not been applied yet, and finish whatever a stopped run left undone."""
-        built = self.table.changes.batches()
-        together(self.spark, partial(self._log, responses), *([] if built else [self._build]))
-        for batch in self.applied.batches():
-            if batch not in built:
-                self._rebuild(batch)
+        together(self.spark, self._build, partial(self._log, responses))
+        for batch in range(self.table.changes.next_batch(), self.applied.next_batch()):
+            self._rebuild(batch)
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -81,7 +82,8 @@ class StoredWideTable:
         self.applied.commit(max(self.applied.next_batch(), 1), records)
 
     def _build(self) -> None:
-        self.table.commit(0, WideJoin().from_raw(*self.landed.values()))
+        if not self.table.changes.batches():
+            self.table.commit(0, WideJoin().from_raw(*self.landed.values()))
 
     def _rebuild(self, batch: int) -> None:
         # Ids such as 1 and 1_2, or null and "nan", can give the same vehicle key, so they are rebuilt together.

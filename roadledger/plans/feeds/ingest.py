@@ -111,24 +111,28 @@ def incoming_crash_membership(spark: SparkSession, data_dir: str) -> DataFrame:
     return marked.select(*FETCHED.order, CRASH_ID, F.isnotnull("found").alias("already_stored"))
 
 
+def numbered_records(responses: DataFrame) -> DataFrame:
+    """The records of the first good page at each offset, as a map of ``fields``, numbered from 0 within each pull.
+
+    A pull's pages pass through one task, so the responses must come from a bounded window of offsets.
+    """
+    good = decode(responses, MapType(StringType(), StringType())).where("reason IS NULL")
+    pages = keep_first(good, ["pull_id", "page_offset"], ["fetch_id"])
+    n_before = F.sum(F.size("records")).over(Window.partitionBy("pull_id").orderBy("page_offset")) - F.size("records")
+    records = pages.withColumn("n_before", n_before).select("*", F.posexplode("records").alias("record_pos", "record"))
+    return records.select(
+        "pull_id",
+        (F.col("n_before") + F.col("record_pos")).alias("row_index"),
+        F.map_from_entries(fields_of("record")).alias("fields"),
+    )
+
+
 def feed_window_snapshot(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, start: int = 0, length: int = 500
 ) -> DataFrame:
     """Take a window of offsets from each pull of the crash feed, keeping fields outside the pinned schema."""
     responses = read_responses(spark, data_dir).where(F.col("dataset") == CRASHES.name)
-    in_window = responses.where(F.col("page_offset").between(start, start + length - 1))
-    good = decode(in_window, MapType(StringType(), StringType())).where("reason IS NULL")
-    # After this step a pull has no more pages than the window has offsets.
-    pages = keep_first(good, ["pull_id", "page_offset"], ["fetch_id"])
-    n_before = F.sum(F.size("records")).over(Window.partitionBy("pull_id").orderBy("page_offset")) - F.size("records")
-    records = pages.withColumn("n_before", n_before).select("*", F.posexplode("records").alias("record_pos", "record"))
-    records = checkpoint(
-        records.select(
-            "pull_id",
-            (F.col("n_before") + F.col("record_pos")).alias("row_index"),
-            F.map_from_entries(fields_of("record")).alias("fields"),
-        )
-    )
+    records = checkpoint(numbered_records(responses.where(F.col("page_offset").between(start, start + length - 1))))
     snapshot = records.select(
         "pull_id",
         "row_index",

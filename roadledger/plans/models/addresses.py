@@ -42,6 +42,7 @@ _OUTLIER_WIDTHS = 3
 
 def with_clues(addresses: DataFrame) -> DataFrame:
     """One row per address and clue that it offers, with ``clue`` as a hash and its ``prior_spread``."""
+    # The third street column holds house addresses: "875 ELM ROAD" lies in the block "8xx ELM ROAD".
     house = street_name("cross_street_name")
     parts = addresses.withColumns(
         {
@@ -54,7 +55,7 @@ def with_clues(addresses: DataFrame) -> DataFrame:
     )
     parts = parts.withColumn("crossing", F.expr("least(street || '&' || other_street, other_street || '&' || street)"))
     clues = (
-        F.expr(f"if(isnotnull(concat({', '.join(names)})), (xxhash64('{kind}', {', '.join(names)}), {spread}D), NULL)")
+        F.when(F.isnotnull(F.concat(*names)), F.struct(F.xxhash64(F.lit(kind), *names), F.lit(spread)))
         for kind, names, spread in _CLUES
     )
     return parts.select(*addresses.columns, F.inline(F.array_compact(F.array(*clues))).alias("clue", "prior_spread"))
@@ -79,12 +80,16 @@ class AddressModel:
 
         # The assumed spread fades fast, because a few crashes on a line already show the course of a street.
         padding = F.pow(F.max("prior_spread") / F.pow(F.count("*"), 2), 2) + _MIN_SPREAD**2
-        moments = with_clues(crashes).groupBy("clue").agg(
-            F.avg("lat").alias("mean_lat"),
-            F.avg("lon").alias("mean_lon"),
-            (F.var_pop("lat") + padding).alias("yy"),
-            F.covar_pop("lat", "lon").alias("xy"),
-            (F.var_pop("lon") + padding).alias("xx"),
+        moments = (
+            with_clues(crashes)
+            .groupBy("clue")
+            .agg(
+                F.avg("lat").alias("mean_lat"),
+                F.avg("lon").alias("mean_lon"),
+                (F.var_pop("lat") + padding).alias("yy"),
+                F.covar_pop("lat", "lon").alias("xy"),
+                (F.var_pop("lon") + padding).alias("xx"),
+            )
         )
         return cls(_invert(moments), *centre)
 

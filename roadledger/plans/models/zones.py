@@ -29,21 +29,7 @@ def fit_centres(points: DataFrame, n_zones: int, lon_scale: float) -> list[Centr
     """
     centres = _seed_centres(points, n_zones, lon_scale)
     while True:
-        zones = (
-            assign_zones(points, centres, lon_scale)
-            .groupBy("centre_lat", "centre_lon")
-            .agg(
-                F.count("*").alias("n_points"),
-                F.sum("squared_distance").alias("cost"),
-                # Clamping keeps the mean of identical points exactly on them.
-                *(
-                    F.expr(f"least(greatest(avg({axis}), min({axis})), max({axis})) AS {axis}")
-                    for axis in ("lat", "lon")
-                ),
-                *(F.max_by(axis, "squared_distance").alias(f"far_{axis}") for axis in ("lat", "lon")),
-            )
-            .collect()
-        )
+        zones = _summarise(assign_zones(points, centres, lon_scale)).collect()
         gain = sum(
             zone.n_points * ((zone.lat - zone.centre_lat) ** 2 + ((zone.lon - zone.centre_lon) * lon_scale) ** 2)
             for zone in zones
@@ -55,6 +41,16 @@ def fit_centres(points: DataFrame, n_zones: int, lon_scale: float) -> list[Centr
         centres = sorted({*((zone.lat, zone.lon) for zone in zones), *added})
 
 
+def _summarise(zoned: DataFrame) -> DataFrame:
+    """One row per occupied zone, with its size, its cost, its mean position and its farthest point."""
+    measures = [F.count("*").alias("n_points"), F.sum("squared_distance").alias("cost")]
+    for axis in ("lat", "lon"):
+        # Clamping keeps the mean of identical points exactly on them.
+        measures.append(F.least(F.greatest(F.avg(axis), F.min(axis)), F.max(axis)).alias(axis))
+        measures.append(F.max_by(axis, "squared_distance").alias(f"far_{axis}"))
+    return zoned.groupBy("centre_lat", "centre_lon").agg(*measures)
+
+
 def _seed_centres(points: DataFrame, n_zones: int, lon_scale: float) -> list[Centre]:
     position = array_to_vector(F.array(F.avg("lat"), F.avg("lon") * lon_scale))
     grid = points.groupBy(*(F.floor(F.col(axis) * _SEED_CELLS_PER_DEGREE) for axis in ("lat", "lon")))

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadledger.datasets import CRASH_ID, DATASETS, LANDED, PERSONS, VEHICLES
+from roadledger.datasets import CRASH_ID, CRASHES, DATASETS, LANDED, PERSONS, VEHICLES
 from roadledger.functions.keys import names_a_vehicle
 from roadledger.functions.temporal import format_time, parse_day, parse_time
 from roadledger.operators.columns import union_all
 from roadledger.operators.ordering import take_page
+from roadledger.operators.skew import find_hot_keys, salted_join
 from roadledger.plans.entities import current_crashes, first_vehicles
 from roadledger.sources.files import store_json
 from roadledger.sources.landed import read_dataset
@@ -50,16 +51,19 @@ def crash_documents(spark: SparkSession, data_dir: str, output_dir: str | None =
         F.count("*").alias("n_persons")
     )
 
-    vehicles = first_vehicles(read_dataset(spark, data_dir, VEHICLES))
-    counted = vehicles.join(per_vehicle, [CRASH_ID, "unique_id"], "left").fillna({"n_persons": 0})
+    crashes, vehicles = current_crashes(spark, data_dir), read_dataset(spark, data_dir, VEHICLES)
+    counted = first_vehicles(vehicles).join(per_vehicle, [CRASH_ID, "unique_id"], "left").fillna({"n_persons": 0})
+    # Vehicles of unknown crashes go first, so that no list is gathered that is not part of the result.
+    hot = find_hot_keys(vehicles, [CRASH_ID])
+    known = read_dataset(spark, data_dir, CRASHES).select(CRASH_ID).distinct()
+    listed = salted_join(counted, known, [CRASH_ID], spread_by=LANDED.order, hot=hot)
     entry = F.struct("row_no", F.struct("unique_id", "vehicle_type", "n_persons").alias("vehicle"))
-    fleets = counted.groupBy(CRASH_ID).agg(
+    fleets = listed.groupBy(CRASH_ID).agg(
         F.sort_array(F.collect_list(entry)).alias("entries"), F.sum("n_persons").alias("n_linked")
     )
 
     documents = (
-        current_crashes(spark, data_dir)
-        .join(per_crash, CRASH_ID, "left")
+        crashes.join(per_crash, CRASH_ID, "left")
         .join(fleets, CRASH_ID, "left")
         .selectExpr(
             CRASH_ID,

@@ -92,8 +92,10 @@ def casualty_count_check(spark: SparkSession, data_dir: str) -> DataFrame:
         totals[harm] = parse_count(f"number_of_persons_{harm}")
         by_role[f"{harm}_by_role"] = sum(parse_count(f"number_of_{role}_{harm}") for role in _ROLES)
     counts = current_crashes(spark, data_dir).withColumns(totals | by_role).select(CRASH_ID, *totals, *by_role)
-    people = read_dataset(spark, data_dir, PERSONS).groupBy(CRASH_ID).agg(
-        F.count_distinct("unique_id").alias("n_people")
+    people = (
+        read_dataset(spark, data_dir, PERSONS)
+        .groupBy(CRASH_ID)
+        .agg(F.count_distinct("unique_id").alias("n_people"))
     )
 
     tests = {

@@ -45,9 +45,8 @@ def per_table(
     """Run a report on each raw table and stack the results under ``table_name``."""
 
     def run(dataset: Dataset) -> DataFrame:
-        return report(read_dataset(spark, data_dir, dataset), dataset).select(
-            F.lit(dataset.name).alias("table_name"), "*"
-        )
+        rows = read_dataset(spark, data_dir, dataset)
+        return report(rows, dataset).select(F.lit(dataset.name).alias("table_name"), "*")
 
     return union_all(together(spark, *(partial(run, dataset) for dataset in datasets)))
 

@@ -13,7 +13,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from roadledger.operators.columns import empty_table
 from roadledger.operators.duplicates import keep_last
-from roadledger.operators.skew import salted_join
+from roadledger.operators.skew import join_on, salted_join
 from roadledger.sources.files import matching_paths
 
 BATCH = "batch"
@@ -93,8 +93,12 @@ class KeyedTable:
         if (batch + 1) % self.compact_every == 0:
             self.snapshots.commit(batch, self.read(as_of=batch))
 
-    def read(self, as_of: int | None = None) -> DataFrame:
-        """The table as it is now, or as it was after the given batch."""
+    def read(self, as_of: int | None = None, *, only: DataFrame | None = None) -> DataFrame:
+        """The table as it is now, or as it was after the given batch.
+
+        ``only`` restricts it to the keys of another table, in which they must be distinct. That happens before the
+        batches are merged, so looking up a few keys costs a scan but no shuffle.
+        """
         batches = [batch for batch in self.changes.batches() if as_of is None or batch <= as_of]
         snapshot = max(set(self.snapshots.batches()).intersection(batches), default=None)
         if snapshot is None:
@@ -102,6 +106,8 @@ class KeyedTable:
         else:
             batches = batches[batches.index(snapshot) :]
             stored = self.snapshots.read_numbered([snapshot]).unionByName(self.changes.read_numbered(batches[1:]))
+        if only is not None:
+            stored = join_on(stored, only.select(*self.keys), self.keys, "semi", nulls_equal=True)
         current = self._newest(stored, batches[0]) if len(batches) > 1 else stored
         return current.select(*self.changes.schema.names)
 

@@ -6,7 +6,7 @@ short page does not, and a page that never arrives leaves it incomplete.
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
@@ -58,26 +58,26 @@ def scan_feeds(
     waves = []
     while True:
         answers = transport(_requests(pending), policy).where(F.col("attempt") <= policy.max_attempts)
-        waves.append(
-            stage(decode(answers.withColumn("raw_body", F.col("body")) if keep_bodies else answers, record_type))
-        )
+        if keep_bodies:
+            answers = answers.withColumn("raw_body", F.col("body"))
+        waves.append(stage(_up_to_first_good(decode(answers, record_type))))
         attempts = union_all(waves)
-        pages = (
-            attempts.where("reason IS NULL")
-            .groupBy(*PAGE_KEY)
-            .agg(F.min("attempt").alias("good_attempt"), F.min_by(F.size("records"), "attempt").alias("n_records"))
-        )
-        outcomes = checkpoint(find_stops(feeds, pages))
-        unfinished = pending.join(outcomes, list(FEED_KEY)).where(
-            "page_limit > 0 AND stop_offset = n_pages * page_limit"
+        outcomes = checkpoint(find_stops(feeds, attempts.where("reason IS NULL").select(*PAGE_KEY, "n_records")))
+        pending = (
+            pending.join(outcomes, list(FEED_KEY))
+            .where("page_limit > 0 AND stop_offset = n_pages * page_limit")
+            .selectExpr(*FEED_KEY, "page_limit", "n_pages AS first_page", "2 * n_pages AS n_pages")
         )
-        pending = unfinished.selectExpr(*FEED_KEY, "page_limit", "n_pages AS first_page", "2 * n_pages AS n_pages")
         if pending.isEmpty():
-            break
+            judged = salted_join(attempts, outcomes, FEED_KEY, spread_by=["page_offset"])
+            return FeedScan(outcomes, judged.where("page_offset <= stop_offset"))
+
 
-    judged = salted_join(attempts, outcomes, FEED_KEY, spread_by=["page_offset"]).join(pages, list(PAGE_KEY), "left")
-    needed = judged.where("page_offset <= stop_offset AND attempt <= coalesce(good_attempt, attempt)")
-    return FeedScan(outcomes, needed.drop("stop_offset", "good_attempt", "n_records"))
+def _up_to_first_good(attempts: DataFrame) -> DataFrame:
+    """Drop the answers that a page got after its first good one, and add ``n_records``."""
+    first_good = F.min(F.when(F.isnull("reason"), F.col("attempt"))).over(Window.partitionBy(*PAGE_KEY))
+    marked = attempts.withColumns({"first_good": first_good, "n_records": F.array_size("records")})
+    return marked.where("attempt <= coalesce(first_good, attempt)").drop("first_good")
 
 
 def find_stops(feeds: DataFrame, pages: DataFrame) -> DataFrame:

@@ -7,7 +7,6 @@ from roadledger.datasets import CRASH_ID, CRASHES
 from roadledger.functions.numeric import parse_count
 from roadledger.functions.temporal import month_name, parse_day, year_month
 from roadledger.operators.columns import union_all
-from roadledger.operators.skew import join_on
 from roadledger.plans.entities import latest_versions, with_position
 from roadledger.sources.batches import BatchLog, KeyedTable
 from roadledger.sources.landed import landed_schema, read_dataset
@@ -35,9 +34,8 @@ class MonthlyCounts(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self._versions = BatchLog(
-            spark, f"{folder}/versions", "collision_id string, row_no bigint, month date, n_injured bigint"
-        )
+        counted = "collision_id string, row_no bigint, month date, n_injured bigint"
+        self._crashes = KeyedTable(spark, f"{folder}/crashes", counted, [CRASH_ID], version="row_no")
         self._totals = BatchLog(spark, f"{folder}/totals", "month date, n_crashes bigint, n_injured bigint")
 
     def plan(self, crashes: DataFrame) -> DataFrame:
@@ -46,18 +44,18 @@ class MonthlyCounts(StreamJob):
         return crashes.select(CRASH_ID, "row_no", month.alias("month"), injured.alias("n_injured"))
 
     def apply_batch(self, rows: DataFrame, batch: int) -> None:
-        self._versions.commit(batch, latest_versions(rows))
-        incoming = self._versions.read([batch])
-        earlier = join_on(
-            self._versions.read(range(batch)), incoming.select(CRASH_ID), [CRASH_ID], "semi", nulls_equal=True
-        )
+        self._crashes.commit(batch, latest_versions(rows))
+        touched = self._crashes.changes.read([batch])
+        before, after = (self._crashes.read(as_of, only=touched) for as_of in (batch - 1, batch))
         entries = [
-            self._totals.read(range(batch)[-1:]),
-            latest_versions(earlier).selectExpr("month", "-1 AS n_crashes", "-n_injured AS n_injured"),
-            latest_versions(earlier.unionByName(incoming)).selectExpr("month", "1 AS n_crashes", "n_injured"),
+            self._totals.read([batch - 1] if batch else []),
+            before.selectExpr("month", "-1 AS n_crashes", "-n_injured AS n_injured"),
+            after.selectExpr("month", "1 AS n_crashes", "n_injured"),
         ]
-        totals = union_all(entries).groupBy("month").agg(
-            *(F.sum(name).alias(name) for name in ("n_crashes", "n_injured"))
+        totals = (
+            union_all(entries)
+            .groupBy("month")
+            .agg(*(F.sum(name).alias(name) for name in ("n_crashes", "n_injured")))
         )
         self._totals.commit(batch, totals.where("month IS NOT NULL AND n_crashes > 0"))
 
@@ -83,12 +81,16 @@ class CoordinateRouting(StreamJob):
         }
 
     def plan(self, crashes: DataFrame) -> DataFrame:
-        latest = with_position(crashes, check_range=False).groupBy(CRASH_ID).agg(
-            F.max("row_no").alias("row_no"),
-            F.max_by("lat", "row_no").alias("Lat_x"),
-            F.max_by("lon", "row_no").alias("Lon_y"),
-            F.bool_or(F.isnull("lat")).alias("ever_bad"),
-            F.bool_or(F.isnotnull("lat")).alias("ever_usable"),
+        latest = (
+            with_position(crashes, check_range=False)
+            .groupBy(CRASH_ID)
+            .agg(
+                F.max("row_no").alias("row_no"),
+                F.max_by("lat", "row_no").alias("Lat_x"),
+                F.max_by("lon", "row_no").alias("Lon_y"),
+                F.bool_or(F.isnull("lat")).alias("ever_bad"),
+                F.bool_or(F.isnotnull("lat")).alias("ever_usable"),
+            )
         )
         return latest.withColumn("destination", F.when(F.isnull("Lat_x"), "quarantine").otherwise("usable"))
 

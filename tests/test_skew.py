@@ -56,6 +56,11 @@ def test_group_totals_count_nulls_as_a_group(tight_spark):
     assert bag(large, "key", "size") == {("hot", 200): 200, (None, 100): 100, ("orphan", 100): 100}
 
 
+def test_keys_of_different_types_are_refused(tight_spark):
+    with pytest.raises(ValueError, match="key types"):
+        salted_join(skewed(tight_spark), tight_spark.range(1).toDF("key"), ["key"], spread_by=["n"])
+
+
 def test_a_full_join_is_refused(spark):
     with pytest.raises(ValueError, match="full"):
         salted_join(spark.range(1), spark.range(1), ["id"], "full", spread_by=["id"])
