@@ -5,6 +5,9 @@ from dataclasses import dataclass
 from pyspark.sql.types import StringType, StructField, StructType
 
 CRASH_ID = "collision_id"
+# A feed is one dataset in one download, and a page is one offset of a feed.
+FEED_KEY = ("pull_id", "dataset")
+PAGE_KEY = (*FEED_KEY, "page_offset")
 
 # Field names of the feed, in the order in which the pinned tables hold them.
 STREET_COLUMNS = ("on_street_name", "off_street_name", "cross_street_name")

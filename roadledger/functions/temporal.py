@@ -1,6 +1,6 @@
 """Dates and times of day. All values are local and have no zone; a time of day is a timestamp on one fixed day."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -29,9 +29,18 @@ _CLOCK_24 = rf"(?:[01]?[0-9]|2[0-3]){_MINUTES_SECONDS}"
 _CLOCK_12 = rf"(?:0?[1-9]|1[0-2]){_MINUTES_SECONDS} [AaPp][Mm]"
 
 
-def parse_timestamp(text: ColumnOrName) -> Column:
-    """Parse ``yyyy-MM-dd['T'HH:mm:ss[.SSS]]``. Other spellings and impossible dates give null."""
-    return F.when(matches(text, _ISO_DATE), F.trim(text).try_cast("timestamp_ntz"))
+def parse_timestamp(text: ColumnOrName, other_formats: Sequence[str] = ()) -> Column:
+    """Parse ``yyyy-MM-dd['T'HH:mm:ss[.SSS]]``, or else one of the given Spark datetime patterns.
+
+    Other spellings and impossible dates give null. A column that already holds dates or timestamps is passed on.
+    """
+    already_parsed = F.typeof(text).isin("date", "timestamp", "timestamp_ntz")
+    iso = F.when(already_parsed | matches(text, _ISO_DATE), F.trim(text).try_cast("timestamp_ntz"))
+    others = (
+        F.when(F.isnotnull(F.try_to_timestamp(F.trim(text), pattern)), F.to_timestamp_ntz(F.trim(text), pattern))
+        for pattern in map(F.lit, other_formats)
+    )
+    return F.coalesce(iso, *others)
 
 
 def parse_day(text: ColumnOrName) -> Column:

@@ -69,6 +69,15 @@ def _fits_one_task(rows: DataFrame) -> bool:
     return estimate * _EXPANSION <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
+def on_all_cores(scan: DataFrame, spread_by: Sequence[str]) -> DataFrame:
+    """Spread a file scan that would leave most cores idle. Larger scans are not shuffled.
+
+    Text compresses so well that one small file can hold a great deal of parsing.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores, *spread_by) if 2 * scan.rdd.getNumPartitions() < cores else scan
+
+
 def join_on(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", *, nulls_equal: bool = False
 ) -> DataFrame:

@@ -4,14 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, StringType, StructType, VariantType
 
-from roadledger.datasets import DATASETS
+from roadledger.datasets import DATASETS, FEED_KEY, PAGE_KEY
 from roadledger.operators.columns import literal_table
 from roadledger.operators.duplicates import keep_first
 from roadledger.operators.skew import salted_join
 from roadledger.sources.landed import read_responses
-from roadledger.sources.paging import FEED_KEY, find_stops
+from roadledger.sources.paging import find_stops
 from roadledger.sources.responses import decode, fields_of, rejects_of
-from roadledger.sources.transports import PAGE_KEY
 from roadledger.workspace import checkpoint
 
 

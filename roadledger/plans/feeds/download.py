@@ -5,15 +5,15 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadledger.datasets import CRASH_ID, text_schema
+from roadledger.datasets import CRASH_ID, FEED_KEY, PAGE_KEY, text_schema
 from roadledger.operators.columns import literal_table
 from roadledger.operators.ordering import number_rows
 from roadledger.sources.batches import BatchLog
 from roadledger.sources.files import write_csv
 from roadledger.sources.landed import RESPONSE_SCHEMA, read_responses
-from roadledger.sources.paging import FEED_KEY, scan_feeds
+from roadledger.sources.paging import scan_feeds
 from roadledger.sources.responses import records_of
-from roadledger.sources.transports import PAGE_KEY, FetchPolicy, LiveTransport, RecordedTransport, Transport, WebFeed
+from roadledger.sources.transports import FetchPolicy, LiveTransport, RecordedTransport, Transport, WebFeed
 from roadledger.workspace import output_folder, together
 
 DEFAULT_PAGE_SIZE = 50_000
@@ -26,7 +26,7 @@ def recorded_feeds(responses: DataFrame) -> DataFrame:
     )
 
 
-def new_pull(spark: SparkSession, pull_id: int, datasets: list[str], page_size: int, n_pages: int) -> DataFrame:
+def new_pull(spark: SparkSession, pull_id: int, datasets: list[str], page_size: int, n_pages: int = 1) -> DataFrame:
     """The feeds of a download that has yet to be made, each guessed to be ``n_pages`` long."""
     feeds = [(pull_id, dataset, page_size, n_pages) for dataset in datasets]
     return literal_table(spark, feeds, "pull_id bigint, dataset string, page_limit int, n_pages bigint")

@@ -2,22 +2,18 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType, StringType
 
 from roadledger.datasets import CRASH_ID, CRASHES, DATASETS, FETCHED, Dataset
 from roadledger.operators.columns import union_all
-from roadledger.operators.duplicates import keep_first, keep_last, page_duplicates
+from roadledger.operators.duplicates import keep_last, page_duplicates
 from roadledger.operators.skew import salted_join
 from roadledger.sources.files import append_csv_log, store_parquet, write_csv
 from roadledger.sources.landed import read_dataset, read_responses
-from roadledger.sources.responses import decode, decode_dataset, fields_of, records_of, rejects_of, unregistered
+from roadledger.sources.responses import decode_dataset, records_of, rejects_of, unregistered
 from roadledger.workspace import checkpoint, output_folder, together
 
-# A snapshot gives this many unknown fields a CSV column each. Any further ones share a single JSON column.
-MAX_EXTRA_COLUMNS = 1000
-
 
 class DecodedFeed:
     """The responses of all registered datasets, each parsed once under its pinned schema."""
@@ -109,48 +105,3 @@ def incoming_crash_membership(spark: SparkSession, data_dir: str) -> DataFrame:
     stored = read_dataset(spark, data_dir, CRASHES).select(CRASH_ID).distinct().withColumn("found", F.lit(True))
     marked = salted_join(incoming, stored, [CRASH_ID], "left", spread_by=FETCHED.order)
     return marked.select(*FETCHED.order, CRASH_ID, F.isnotnull("found").alias("already_stored"))
-
-
-def numbered_records(responses: DataFrame) -> DataFrame:
-    """The records of the first good page at each offset, as a map of ``fields``, numbered from 0 within each pull.
-
-    A pull's pages pass through one task, so the responses must come from a bounded window of offsets.
-    """
-    good = decode(responses, MapType(StringType(), StringType())).where("reason IS NULL")
-    pages = keep_first(good, ["pull_id", "page_offset"], ["fetch_id"])
-    n_before = F.sum(F.size("records")).over(Window.partitionBy("pull_id").orderBy("page_offset")) - F.size("records")
-    records = pages.withColumn("n_before", n_before).select("*", F.posexplode("records").alias("record_pos", "record"))
-    return records.select(
-        "pull_id",
-        (F.col("n_before") + F.col("record_pos")).alias("row_index"),
-        F.map_from_entries(fields_of("record")).alias("fields"),
-    )
-
-
-def feed_window_snapshot(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, start: int = 0, length: int = 500
-) -> DataFrame:
-    """Take a window of offsets from each pull of the crash feed, keeping fields outside the pinned schema."""
-    responses = read_responses(spark, data_dir).where(F.col("dataset") == CRASHES.name)
-    records = checkpoint(numbered_records(responses.where(F.col("page_offset").between(start, start + length - 1))))
-    snapshot = records.select(
-        "pull_id",
-        "row_index",
-        *(F.expr(f"fields['{name}'] AS {name}") for name in CRASHES.columns),
-        F.map_filter("fields", lambda name, _: ~name.isin(*CRASHES.columns)).alias("extra_fields"),
-    )
-    write_csv(_spread_extra_fields(snapshot), f"{output_folder(spark, output_dir)}/feed_snapshot")
-
-    filled = F.map_entries(F.map_filter("extra_fields", lambda _, value: value.isNotNull()))
-    listed = F.sort_array(F.transform(filled, lambda entry: F.concat_ws("=", entry.key, entry.value)))
-    return snapshot.withColumn("extra_fields", listed)
-
-
-def _spread_extra_fields(snapshot: DataFrame) -> DataFrame:
-    """Turn the map of unknown fields into one column per field."""
-    seen = snapshot.select(F.explode(F.map_keys("extra_fields")).alias("name")).distinct()
-    names = [row.name for row in seen.orderBy("name").take(MAX_EXTRA_COLUMNS + 1)]
-    columns = [F.try_element_at("extra_fields", F.lit(name)).alias(name) for name in names[:MAX_EXTRA_COLUMNS]]
-    if len(names) > MAX_EXTRA_COLUMNS:
-        columns.append(F.to_json(F.map_filter("extra_fields", lambda name, _: name >= names[-1])).alias("other_fields"))
-    return snapshot.select("pull_id", "row_index", *CRASHES.columns, *columns)

@@ -17,6 +17,7 @@ from roadledger.operators.skew import join_on, salted_join
 from roadledger.sources.files import matching_paths
 
 BATCH = "batch"
+ROW_IN_FILE = "row_in_file"
 
 
 class BatchLog:
@@ -46,15 +47,16 @@ class BatchLog:
 
     def read(self, batches: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given batches, or of all that are committed."""
-        return self.read_numbered(self.batches() if batches is None else batches).drop(BATCH)
+        return self.read_numbered(self.batches() if batches is None else batches).drop(BATCH, ROW_IN_FILE)
 
     def read_numbered(self, batches: Sequence[int]) -> DataFrame:
-        """The rows of the given batches, each with its number in the column ``batch``."""
+        """The rows of the given batches, each with the numbers of its ``batch`` and of its ``row_in_file``."""
         schema = StructType([*self.schema, StructField(BATCH, LongType())])
         if not batches:
-            return empty_table(self.spark, schema)
+            return empty_table(self.spark, schema.add(ROW_IN_FILE, LongType()))
         folders = [f"{self.path}/{BATCH}={batch}" for batch in batches]
-        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
+        rows = self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
+        return rows.withColumn(ROW_IN_FILE, F.col("_metadata.row_index"))
 
     def stream(self, batches: Sequence[int]) -> DataFrame:
         """The rows of the given batches as a stream. A query that resumes with more batches reads only the new ones."""
@@ -120,7 +122,5 @@ class GroupedTable(KeyedTable):
 
     def _newest(self, stored: DataFrame, oldest: int) -> DataFrame:
         replaced = stored.where(F.col(BATCH) > oldest).groupBy(*self.keys).agg(F.max(BATCH).alias("_newest"))
-        # The rows come straight from files, so a task that is run again gives them the same serial numbers.
-        numbered = stored.withColumn("_serial", F.monotonically_increasing_id())
-        joined = salted_join(numbered, replaced, self.keys, "left", spread_by=["_serial"], nulls_equal=True)
+        joined = salted_join(stored, replaced, self.keys, "left", spread_by=[ROW_IN_FILE], nulls_equal=True)
         return joined.where(F.col(BATCH) == F.coalesce("_newest", F.lit(oldest)))

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StructField, StructType
 
-from roadledger.datasets import DATASETS, Dataset
+from roadledger.datasets import DATASETS, PAGE_KEY, Dataset
+from roadledger.operators.skew import on_all_cores
 
 RESPONSE_SCHEMA = (
     "fetch_id bigint, pull_id bigint, dataset string, page_offset bigint, page_limit int, "
@@ -37,18 +38,8 @@ def read_datasets(spark: SparkSession, data_dir: str) -> list[DataFrame]:
 
 def read_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw responses of the feed, good and bad."""
-    return on_all_cores(spark.read.schema(RESPONSE_SCHEMA).parquet(table_path(data_dir, "feed_pages")))
-
-
-def on_all_cores(responses: DataFrame) -> DataFrame:
-    """Spread a scan of responses that has fewer partitions than there are cores. Larger scans are not shuffled.
-
-    JSON compresses so well that a few small files can hold minutes of parsing.
-    """
-    cores = responses.sparkSession.sparkContext.defaultParallelism
-    if responses.rdd.getNumPartitions() >= cores:
-        return responses
-    return responses.repartition(cores, "pull_id", "dataset", "page_offset")
+    responses = spark.read.schema(RESPONSE_SCHEMA).parquet(table_path(data_dir, "feed_pages"))
+    return on_all_cores(responses, PAGE_KEY)
 
 
 def read_geocoder_calls(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,14 +10,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
+from roadledger.datasets import FEED_KEY, PAGE_KEY
 from roadledger.operators.columns import union_all
 from roadledger.operators.skew import salted_join
 from roadledger.sources.responses import decode
-from roadledger.sources.transports import PAGE_KEY, REQUEST_COLUMNS, FetchPolicy, Transport
+from roadledger.sources.transports import REQUEST_COLUMNS, FetchPolicy, Transport
 from roadledger.workspace import checkpoint, stage
 
-FEED_KEY = ("pull_id", "dataset")
-
 # A long feed is cut into runs of this many pages, whose offsets are listed by different tasks.
 _PAGES_PER_RUN = 10_000
 
@@ -73,6 +72,15 @@ def scan_feeds(
             return FeedScan(outcomes, judged.where("page_offset <= stop_offset"))
 
 
+def fetch_window(feeds: DataFrame, transport: Transport, policy: FetchPolicy, start: int, length: int) -> DataFrame:
+    """Ask only for the pages of each feed whose offset lies in a window, and return every attempt at them."""
+    bounds = {
+        "first_page": F.ceil(F.try_divide(F.lit(max(start, 0)), "page_limit")),
+        "n_pages": F.ceil(F.try_divide(F.lit(start + length), "page_limit")),
+    }
+    return stage(transport(_requests(feeds.withColumns(bounds).where("first_page < n_pages")), policy))
+
+
 def _up_to_first_good(attempts: DataFrame) -> DataFrame:
     """Drop the answers that a page got after its first good one, and add ``n_records``."""
     first_good = F.min(F.when(F.isnull("reason"), F.col("attempt"))).over(Window.partitionBy(*PAGE_KEY))

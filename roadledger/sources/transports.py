@@ -15,10 +15,10 @@ from urllib.request import Request
 import pandas as pd
 from pyspark.sql import DataFrame
 
+from roadledger.datasets import PAGE_KEY
 from roadledger.operators.duplicates import first_per_key
 from roadledger.sources.web import Answer, attempt_call, send
 
-PAGE_KEY = ("pull_id", "dataset", "page_offset")
 REQUEST_COLUMNS = (*PAGE_KEY, "page_limit")
 
 _ATTEMPT_SCHEMA = (

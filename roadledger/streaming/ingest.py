@@ -4,11 +4,12 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadledger.datasets import DATASETS
+from roadledger.datasets import DATASETS, PAGE_KEY
 from roadledger.operators.columns import union_all
+from roadledger.operators.skew import on_all_cores
 from roadledger.plans.feeds.ingest import DecodedFeed, as_field_values
 from roadledger.sources.batches import BatchLog
-from roadledger.sources.landed import on_all_cores, read_responses
+from roadledger.sources.landed import read_responses
 from roadledger.sources.responses import REJECT_SCHEMA, record_schema
 from roadledger.streaming.job import StreamJob
 from roadledger.workspace import output_folder, together
@@ -26,7 +27,7 @@ class FeedIngest(StreamJob):
         self.rejects = BatchLog(spark, f"{folder}/rejected_responses", REJECT_SCHEMA)
 
     def apply_batch(self, rows: DataFrame, batch: int) -> None:
-        feed = DecodedFeed(on_all_cores(rows))
+        feed = DecodedFeed(on_all_cores(rows, PAGE_KEY))
         together(
             self.spark,
             lambda: self.rejects.commit(batch, feed.rejects()),

@@ -59,6 +59,12 @@ def test_a_scan_retries_goes_past_short_pages_and_withholds_partial_feeds(spark,
     assert {page: n for page, n in attempts.items() if n > 1} == {"crashes-5": 3, "crashes-15": 2, "vehicles-10": 3}
 
 
+def test_a_live_snapshot_asks_for_its_window_only(spark, transport, calls):
+    snapshot = jobs.feed_window_snapshot(spark, "unused", start=5, length=10, transport=transport, page_size=5)
+    assert bag(snapshot, "row_index", "collision_id") == {(n, str(n + 5)): 1 for n in range(10)}
+    assert Counter(call.stem for call in calls.iterdir()) == {"crashes-5": 3, "crashes-10": 1}
+
+
 def test_downloads_land_every_answer_where_the_other_jobs_can_read_them(spark, transport, tmp_path):
     landing = BatchLog(spark, f"{tmp_path}/feed_pages.parquet", RESPONSE_SCHEMA)
     for pull_id in (1, 2):

@@ -68,6 +68,12 @@ def test_dates(any_spark):
     check(any_spark, parse_timestamp, good | rejected(*bad))
 
 
+def test_dates_in_other_formats_and_dates_that_are_parsed_already(spark):
+    day = datetime(2021, 9, 11)
+    check(spark, lambda text: parse_timestamp(text, ["MM/dd/yyyy"]), {"09/11/2021": day, **rejected("02/30/2021")})
+    check(spark, lambda text: parse_timestamp(parse_timestamp(text)), {"2021-09-11": day})
+
+
 def test_times(any_spark):
     good = {
         "0:00": "12:00 AM",
