@@ -10,6 +10,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadledger.sources.files import replacing
+
 # Five values per word and six bits per value give just under 1% false positives.
 _VALUES_PER_WORD = 5
 _BITS_PER_VALUE = 6
@@ -38,7 +40,7 @@ class BloomFilter:
 
     def save(self, path: str) -> None:
         stored = self.words.withColumn("n_words", F.lit(self.n_words).cast("bigint"))
-        stored.sortWithinPartitions("word_no").write.parquet(path, mode="overwrite")
+        replacing(stored.sortWithinPartitions("word_no"), path).parquet(path)
 
     def screen(self, values: DataFrame, column: str, flag: str) -> DataFrame:
         """One row per distinct non-null value. ``flag`` is true for every summarised value, and rarely for others."""

@@ -72,9 +72,13 @@ class AddressModel:
     @classmethod
     def fit(cls, crashes: DataFrame) -> "AddressModel":
         """Learn from rows with the address columns, ``lat`` and ``lon``."""
+        # Thousandths of a degree are few enough to be counted exactly, so that every run finds the same deciles.
+        deciles = crashes.agg(
+            *(F.percentile(F.rint(F.col(axis) * 1000) / 1000, [0.1, 0.5, 0.9]).alias(axis) for axis in ("lat", "lon"))
+        ).first()
         centre = []
-        for axis, deciles in zip(("lat", "lon"), crashes.approxQuantile(["lat", "lon"], [0.1, 0.5, 0.9], 0.001)):
-            low, middle, high = deciles or (0.0, None, 0.0)
+        for axis in ("lat", "lon"):
+            low, middle, high = deciles[axis] or (0.0, None, 0.0)
             crashes = crashes.where(F.abs(F.col(axis) - middle) <= _OUTLIER_WIDTHS * max(high - low, 0.1))
             centre.append(middle)
 

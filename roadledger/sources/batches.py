@@ -14,7 +14,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from roadledger.operators.columns import empty_table
 from roadledger.operators.duplicates import keep_last
 from roadledger.operators.skew import join_on, salted_join
-from roadledger.sources.files import matching_paths
+from roadledger.sources.files import matching_paths, replacing
 
 BATCH = "batch"
 ROW_IN_FILE = "row_in_file"
@@ -40,10 +40,8 @@ class BatchLog:
         """Write a batch, unless it has been committed before."""
         folder = f"{self.path}/{BATCH}={batch}"
         if not matching_paths(self.spark, f"{folder}/_SUCCESS"):
-            writer = rows.select(*self.schema.names).write.option(
-                "mapreduce.fileoutputcommitter.marksuccessfuljobs", True
-            )
-            writer.parquet(folder, mode="overwrite")
+            writer = replacing(rows.select(*self.schema.names), folder)
+            writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)
 
     def read(self, batches: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given batches, or of all that are committed."""

@@ -1,10 +1,11 @@
 """CSV, JSON and Parquet outputs. Each is a folder of part files, written in parallel."""
 
 import uuid
+from collections.abc import Sequence
 from datetime import UTC, datetime
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, StructType
 
@@ -12,18 +13,28 @@ from pyspark.sql.types import AtomicType, StructType
 _CSV_DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"', "lineSep": "\n", "encoding": "UTF-8"}
 # A CSV file with quoted line breaks cannot be split among readers, so no file is allowed to grow large.
 _CSV_ROWS_PER_FILE = 500_000
+# All that Spark puts in an output folder: part files, markers and checksums.
+_SPARK_FILES = "{part-*,_*,.*.crc}"
 
 
-def write_csv(rows: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write CSV with a header. Text survives exactly, except that empty text and null look alike.
+def replacing(rows: DataFrame, path: str) -> DataFrameWriter:
+    """A writer that replaces the output of an earlier run at ``path``. Anything else there is an error, and stays."""
+    file_system, folder = _locate(rows.sparkSession, path)
+    n_entries, n_written = (len(_glob(rows.sparkSession, f"{path}/{names}")) for names in ("*", _SPARK_FILES))
+    if n_entries > n_written or file_system.isFile(folder):
+        raise FileExistsError(f"{path} holds something other than the output of an earlier run.")
+    return rows.write.mode("overwrite")
 
-    Arrays and structs are written as JSON text.
+
+def write_csv(rows: DataFrame, path: str) -> None:
+    """Write CSV with a header, in place of an earlier run's.
+
+    Text survives exactly, except that empty text and null look alike. Arrays and structs are written as JSON text.
     """
     nested = {field.name: F.to_json(field.name) for field in rows.schema if not isinstance(field.dataType, AtomicType)}
     flat = rows.withColumns(nested) if nested else rows
-    flat.write.options(**_CSV_DIALECT, maxRecordsPerFile=_CSV_ROWS_PER_FILE).csv(
-        path, mode=mode, emptyValue="", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
-    )
+    writer = replacing(flat, path).options(**_CSV_DIALECT, maxRecordsPerFile=_CSV_ROWS_PER_FILE)
+    writer.csv(path, emptyValue="", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
 
 
 def write_csv_if_any(rows: DataFrame, path: str) -> None:
@@ -35,7 +46,7 @@ def write_csv_if_any(rows: DataFrame, path: str) -> None:
 def append_csv_log(rows: DataFrame, path: str) -> None:
     """Add rows to a CSV log. Every run has a ``run_id`` partition of its own, so runs never disturb each other."""
     run_id = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-    write_csv(rows, f"{path}/run_id={run_id}", mode="errorifexists")
+    write_csv(rows, f"{path}/run_id={run_id}")
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
@@ -45,20 +56,19 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -
 
 def store_parquet(rows: DataFrame, path: str) -> DataFrame:
     """Write a Parquet table in place of an earlier one, and return it as stored."""
-    rows.write.parquet(path, mode="overwrite")
+    replacing(rows, path).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def store_json(rows: DataFrame, path: str) -> DataFrame:
     """Write one JSON document per line in place of earlier ones, and return them as stored."""
-    rows.write.json(path, mode="overwrite", ignoreNullFields=False)
+    replacing(rows, path).json(path, ignoreNullFields=False)
     return rows.sparkSession.read.json(path, schema=rows.schema, mode="FAILFAST")
 
 
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob, on any file system that Spark can reach."""
-    file_system, glob = _locate(spark, pattern)
-    return [status.getPath().toString() for status in file_system.globStatus(glob) or []]
+    return [status.getPath().toString() for status in _glob(spark, pattern)]
 
 
 def absolute_path(spark: SparkSession, path: str) -> str:
@@ -67,6 +77,11 @@ def absolute_path(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(located).toString()
 
 
+def _glob(spark: SparkSession, pattern: str) -> Sequence[JavaObject]:
+    file_system, located = _locate(spark, pattern)
+    return file_system.globStatus(located) or []
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     located = spark._jvm.org.apache.hadoop.fs.Path(path)
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from roadledger.datasets import CRASH_ID, CRASHES, LANDED, VEHICLES
 from roadledger.operators.columns import empty_table, union_all
-from roadledger.operators.skew import salted_join
+from roadledger.operators.skew import find_hot_keys, salted_join, with_group_totals
 from roadledger.plans.etl.transforms import keyed_vehicles
 from roadledger.sources.batches import BatchLog
 from roadledger.sources.landed import landed_schema, read_dataset
@@ -38,14 +38,11 @@ class DuplicateAudit(StreamJob):
         rows = stage(rows)
         records = rows.where("row_no IS NOT NULL").drop("first_page_no")
         first_pages = rows.where("row_no IS NULL").select(CRASH_ID, "first_page_no")
-        # A page is one response of the feed, so this window stays small even for a hot id.
-        in_page = Window.partitionBy(CRASH_ID, LANDED.page)
-        flagged = salted_join(records, first_pages, [CRASH_ID], "left", spread_by=LANDED.order).withColumns(
-            {
-                "within_page": F.count("*").over(in_page) > 1,
-                "seen_before": F.expr("(page_no > first_page_no) IS TRUE"),
-            }
-        )
+        within_page = (F.count("*") > 1).alias("within_page")
+        counted = with_group_totals(records, [CRASH_ID, LANDED.page], [within_page], spread_by=LANDED.order)
+        hot = find_hot_keys(records, [CRASH_ID])
+        remembered = salted_join(counted, first_pages, [CRASH_ID], "left", spread_by=LANDED.order, hot=hot)
+        flagged = remembered.withColumn("seen_before", F.expr("(page_no > first_page_no) IS TRUE"))
         self.log.commit(batch, flagged.where("within_page OR seen_before"))
 
 

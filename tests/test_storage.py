@@ -45,6 +45,16 @@ def test_an_optional_file_is_not_made_empty_but_does_not_go_stale(spark, tmp_pat
     assert csv_rows(path) == []
 
 
+@pytest.mark.parametrize("name", ["out", "out/notes.txt", "out/particulars.txt"])
+def test_an_output_never_replaces_other_files(spark, tmp_path, name):
+    bystander = tmp_path / name
+    bystander.parent.mkdir(exist_ok=True)
+    bystander.write_text("keep me")
+    with pytest.raises(FileExistsError):
+        write_csv(spark.range(1), str(tmp_path / "out"))
+    assert bystander.read_text() == "keep me"
+
+
 def test_a_log_keeps_earlier_runs(spark, tmp_path):
     append_csv_log(spark.range(2), str(tmp_path))
     append_csv_log(spark.range(3), str(tmp_path))
