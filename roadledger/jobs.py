@@ -47,7 +47,12 @@ from roadledger.plans.etl.transforms import (
 from roadledger.plans.etl.wide import crash_vehicle_table, find_collision_in_export, wide_collision_table
 from roadledger.plans.feeds.checks import feed_completeness_check, feed_schema_drift, rejected_feed_responses
 from roadledger.plans.feeds.download import live_feed_download, paged_feed_scan
-from roadledger.plans.feeds.ingest import incoming_crash_membership, ingest_all_feeds, ingest_crash_feed
+from roadledger.plans.feeds.ingest import (
+    incoming_crash_membership,
+    ingest_all_feeds,
+    ingest_crash_feed,
+    land_feed_records,
+)
 from roadledger.plans.feeds.snapshot import feed_window_snapshot
 from roadledger.plans.geocoding.history import (
     borough_from_nearest_crash,
@@ -145,6 +150,7 @@ __all__ = [
     "injury_risk_model",
     "join_cardinality_violations",
     "key_uniqueness_report",
+    "land_feed_records",
     "learned_address_geocoder",
     "live_feed_download",
     "load_collision_database",

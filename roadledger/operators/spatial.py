@@ -131,7 +131,8 @@ def _neighbouring_cells(cells: DataFrame) -> DataFrame:
         visitors = visitors.withColumn(name, F.explode(touched))
         hosts = hosts.withColumn(name, F.floor(other / block))
         near &= (other - own).between(back, ahead)
-    return visitors.join(hosts, list(spans)).where(near).select("a", "b")
+    # Both sides grow with the data, so neither is ever broadcast.
+    return visitors.join(hosts.hint("merge"), list(spans)).where(near).select("a", "b")
 
 
 def _linked_cells(pairs: DataFrame, points: DataFrame, size: float, reach: float, window_s: int) -> DataFrame:

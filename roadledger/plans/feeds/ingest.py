@@ -1,16 +1,18 @@
 """Loading landed responses into tables with pinned schemas."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadledger.datasets import CRASH_ID, CRASHES, DATASETS, FETCHED, Dataset
-from roadledger.operators.columns import union_all
+from roadledger.datasets import CRASH_ID, CRASHES, DATASETS, FETCHED, LANDED, Dataset
+from roadledger.operators.columns import pin_schema, union_all
 from roadledger.operators.duplicates import keep_last, page_duplicates
+from roadledger.operators.ordering import number_rows
 from roadledger.operators.skew import salted_join
 from roadledger.sources.files import append_csv_log, store_parquet, write_csv
-from roadledger.sources.landed import read_dataset, read_responses
+from roadledger.sources.landed import landed_schema, read_dataset, read_responses, table_path
 from roadledger.sources.responses import decode_dataset, records_of, rejects_of, unregistered
 from roadledger.workspace import checkpoint, output_folder, together
 
@@ -59,11 +61,9 @@ def store_dataset(records: DataFrame, dataset: Dataset, folder: str) -> DataFram
     return stored
 
 
-def as_field_values(records: DataFrame, dataset: Dataset) -> DataFrame:
+def as_field_values(records: DataFrame, dataset: Dataset, keep: Sequence[str] = FETCHED.order) -> DataFrame:
     """Pack a dataset's pinned columns into one array, so that all datasets can be listed together."""
-    return records.select(
-        F.lit(dataset.name).alias("dataset"), *FETCHED.order, F.array(*dataset.columns).alias("field_values")
-    )
+    return records.select(F.lit(dataset.name).alias("dataset"), *keep, F.array(*dataset.columns).alias("field_values"))
 
 
 def ingest_crash_feed(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -94,6 +94,24 @@ def ingest_all_feeds(spark: SparkSession, data_dir: str, output_dir: str | None
     return union_all(tables)
 
 
+def land_feed_records(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Turn the responses into a folder of landed tables that the other jobs can start from, and list their rows.
+
+    Every delivered record is kept. Its ``row_no`` is its place in the order of arrival, and its page is its response.
+    """
+    folder = output_folder(spark, output_dir)
+    feed = DecodedFeed(read_responses(spark, data_dir))
+
+    def land(dataset: Dataset) -> DataFrame:
+        numbered = number_rows(feed.records(dataset), FETCHED.order, "row_no", start=0)
+        rows = pin_schema(numbered.withColumnRenamed(FETCHED.page, LANDED.page), landed_schema(dataset))
+        # Landed tables are the input of everything else, so existing ones are never replaced.
+        rows.write.parquet(table_path(folder, dataset.name))
+        return as_field_values(read_dataset(spark, folder, dataset), dataset, [*LANDED.order, LANDED.page])
+
+    return union_all(together(spark, *(partial(land, dataset) for dataset in DATASETS)))
+
+
 def incoming_crash_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ``collision_id`` of every fetched crash record. No other field is decoded."""
     return records_of(decode_dataset(read_responses(spark, data_dir), CRASHES, (CRASH_ID,)))

@@ -15,7 +15,7 @@ from roadledger.datasets import CRASH_ID, STREET_COLUMNS
 from roadledger.functions.text import label, street_name
 from roadledger.operators.skew import find_hot_keys, salted_join
 from roadledger.plans.entities import current_crashes, with_position
-from roadledger.workspace import checkpoint, together
+from roadledger.workspace import checkpoint, stage, together
 
 ADDRESS_COLUMNS = ("borough", "zip_code", *STREET_COLUMNS)
 
@@ -100,7 +100,7 @@ class AddressModel:
     def predict(self, crashes: DataFrame, spread_by: str) -> DataFrame:
         """Add ``predicted_lat`` and ``predicted_lon``. Each distinct address is worked out once."""
         keyed = crashes.withColumn("address", F.xxhash64(F.to_json(F.array(*ADDRESS_COLUMNS))))
-        clues = checkpoint(with_clues(keyed.select("address", *ADDRESS_COLUMNS).distinct()).select("address", "clue"))
+        clues = stage(with_clues(keyed.select("address", *ADDRESS_COLUMNS).distinct()).select("address", "clue"))
         hot_clues, hot_addresses = together(
             crashes.sparkSession, lambda: find_hot_keys(clues, ["clue"]), lambda: find_hot_keys(keyed, ["address"])
         )

@@ -23,9 +23,8 @@ def table_previews(spark: SparkSession, data_dir: str, *, size: int = 5) -> Data
     for dataset in DATASETS:
         rows = read_dataset(spark, data_dir, dataset)
         shown = rows.select(*(name for name in _PREVIEW_COLUMNS if name in rows.columns))
-        previews.append(
-            take_page(shown, LANDED.order, size, "preview_pos").withColumn("table_name", F.lit(dataset.name))
-        )
+        first_rows = take_page(shown, LANDED.order, size, "preview_pos")
+        previews.append(first_rows.withColumn("table_name", F.lit(dataset.name)))
     return union_all(previews).select("table_name", F.col("preview_pos").cast("int"), *_PREVIEW_COLUMNS)
 
 
@@ -53,7 +52,7 @@ def crash_documents(spark: SparkSession, data_dir: str, output_dir: str | None =
 
     crashes, vehicles = current_crashes(spark, data_dir), read_dataset(spark, data_dir, VEHICLES)
     counted = first_vehicles(vehicles).join(per_vehicle, [CRASH_ID, "unique_id"], "left").fillna({"n_persons": 0})
-    # Vehicles of unknown crashes go first, so that no list is gathered that is not part of the result.
+    # Vehicles of unknown crashes are dropped first, so that only lists that are part of the result are gathered.
     hot = find_hot_keys(vehicles, [CRASH_ID])
     known = read_dataset(spark, data_dir, CRASHES).select(CRASH_ID).distinct()
     listed = salted_join(counted, known, [CRASH_ID], spread_by=LANDED.order, hot=hot)

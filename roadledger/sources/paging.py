@@ -61,7 +61,7 @@ def scan_feeds(
             answers = answers.withColumn("raw_body", F.col("body"))
         waves.append(stage(_up_to_first_good(decode(answers, record_type))))
         attempts = union_all(waves)
-        outcomes = checkpoint(find_stops(feeds, attempts.where("reason IS NULL").select(*PAGE_KEY, "n_records")))
+        outcomes = stage(find_stops(feeds, attempts.where("reason IS NULL").select(*PAGE_KEY, "n_records")))
         pending = (
             pending.join(outcomes, list(FEED_KEY))
             .where("page_limit > 0 AND stop_offset = n_pages * page_limit")
@@ -100,7 +100,7 @@ def find_stops(feeds: DataFrame, pages: DataFrame) -> DataFrame:
     offsets = union_all(
         [
             on_path.select(*PAGE_KEY, "n_records"),
-            on_path.where("n_records > 0").selectExpr(*FEED_KEY, "page_offset + page_limit AS page_offset"),
+            on_path.where("n_records > 0").selectExpr(*FEED_KEY, "try_add(page_offset, page_limit) AS page_offset"),
             feeds.selectExpr(*FEED_KEY, "0L AS page_offset"),
         ]
     )

@@ -2,6 +2,7 @@
 
 from abc import ABC, abstractmethod
 from functools import partial
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,22 +53,32 @@ class StreamJob(ABC):
     def backfill(self, *tables: DataFrame, by: str, deliveries: int = 3) -> None:
         """Stream landed tables through the job, in several deliveries by ascending ranges of the column ``by``.
 
-        The job stops after each delivery and resumes for the next, so a backfill that fails can simply be run again.
+        The job stops after each delivery and resumes for the next. Running a backfill again finishes one that failed,
+        and takes in the rows that have since been added at the end of the tables.
         """
         inboxes = [BatchLog(self.spark, f"{self.folder}/inbox/{n}", table.schema) for n, table in enumerate(tables)]
-        slices = together(self.spark, *(partial(_slice, table, by, deliveries) for table in tables))
-        landings = (partial(inbox.commit, *part) for inbox, parts in zip(inboxes, slices) for part in enumerate(parts))
-        together(self.spark, *landings)
+        landings = (partial(_deliver, table, inbox, by, deliveries) for table, inbox in zip(tables, inboxes))
+        n_earlier = together(self.spark, *landings)
 
         input_partitions = sum(table.rdd.getNumPartitions() for table in tables)
         needed = max(input_partitions, self.spark.sparkContext.defaultParallelism)
-        for n_delivered in range(1, deliveries + 1):
-            streams = (inbox.stream(range(n_delivered)) for inbox in inboxes)
+        for n_new in range(1, deliveries + 1):
+            streams = (inbox.stream(range(n_old + n_new)) for inbox, n_old in zip(inboxes, n_earlier))
             self.start(*streams, partitions=min(needed, shuffle_partitions(self.spark))).awaitTermination()
 
 
-def _slice(table: DataFrame, by: str, n_slices: int) -> list[DataFrame]:
-    """Cut a table into ranges of equal width. The same table is always cut in the same places."""
-    low, high = table.agg(F.zeroifnull(F.min(by)), F.zeroifnull(F.max(by))).first()
-    cuts = [low + (high + 1 - low) * n // n_slices for n in range(n_slices + 1)]
-    return [table.where(F.col(by).between(start, end - 1)) for start, end in zip(cuts, cuts[1:])]
+def _deliver(table: DataFrame, inbox: BatchLog, by: str, deliveries: int) -> int:
+    """Copy the rows that the inbox lacks into it, cut into ranges of equal width. Returns the first batch's number."""
+    found = inbox.batches()
+    # A set of deliveries that was only partly written is cut again in the same places.
+    first = len(found) - len(found) % deliveries
+    newest = inbox.read(range(first)).agg(F.max(by)).first()[0] if first else None
+    fresh = table if newest is None else table.where(F.col(by) > newest)
+
+    low, high = fresh.agg(F.zeroifnull(F.min(by)), F.zeroifnull(F.max(by))).first()
+    cuts = [low + (high + 1 - low) * n // deliveries for n in range(deliveries + 1)]
+    ranges = (fresh.where(F.col(by).between(start, end - 1)) for start, end in pairwise(cuts))
+    together(table.sparkSession, *(partial(inbox.commit, batch, rows) for batch, rows in enumerate(ranges, first)))
+    if found and inbox.read().count() != table.count():
+        raise ValueError(f"Rows that were already delivered to {inbox.path} have changed; backfill a new folder.")
+    return first

@@ -132,6 +132,7 @@ def _responses(random_source):
         response([{"collision_id": "late"}], offset=500, limit=5),
         response([], offset=-5, limit=5),
         response([], pull=20, limit=0),
+        response([{}], pull=21, offset=2**63 - 1, limit=1),
         response([{"collision_id": "1"}], dataset="Crashes"),
         response([], dataset="Crashes", offset=2),
     ]

@@ -9,6 +9,7 @@ from urllib.error import HTTPError
 from urllib.request import Request
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from roadledger import jobs
 from roadledger.plans.feeds.download import download, new_pull
@@ -80,6 +81,16 @@ def test_downloads_land_every_answer_where_the_other_jobs_can_read_them(spark, t
     assert checked == {(1, 10, False, 10): 1, (2, 12, True, None): 1}
 
 
+def test_a_download_can_be_landed_and_analysed(spark, transport, tmp_path, monkeypatch):
+    monkeypatch.setattr("roadledger.plans.feeds.download.WebFeed", lambda *_: transport.fetch)
+    urls = {"crashes": "https://feed.example/crashes.json"}
+    jobs.live_feed_download(spark, "unused", tmp_path, urls=urls, page_size=10, pause_seconds=0)
+    jobs.land_feed_records(spark, str(tmp_path), tmp_path)
+    assert sorted(bag(jobs.page_duplicate_counts(spark, str(tmp_path)), "n_rows").elements()) == [(3,), (10,), (10,)]
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        jobs.land_feed_records(spark, str(tmp_path), tmp_path)
+
+
 def test_a_rehearsed_download_lands_feeds_that_scan_alike(spark, sample_dir, tmp_path):
     jobs.live_feed_download(spark, sample_dir, tmp_path)
     assert bag(jobs.paged_feed_scan(spark, str(tmp_path))) == bag(jobs.paged_feed_scan(spark, sample_dir))

@@ -154,6 +154,13 @@ def test_a_snapshot_has_a_column_for_every_field_seen(spark, land, tmp_path):
     ]
 
 
+def test_fields_beyond_the_width_of_a_snapshot_share_one_column(spark, land, tmp_path, monkeypatch):
+    monkeypatch.setattr("roadledger.plans.feeds.snapshot.MAX_EXTRA_COLUMNS", 1)
+    jobs.feed_window_snapshot(spark, land(feed_pages=[response([{"a": 1, "b": 2, "c": 3}])]), tmp_path)
+    (row,) = csv_rows(tmp_path / "feed_snapshot")
+    assert (row["a"], json.loads(row["other_fields"])) == ("1", {"b": "2", "c": "3"})
+
+
 def test_an_upsert_applied_twice_changes_no_value(spark, land, tmp_path):
     stored = [{"collision_id": name, "borough": "old"} for name in ("kept", "same", "emptied")]
     fetched = [{"collision_id": "same", "borough": "old"}, {"collision_id": "emptied"}, {"borough": "new"}]

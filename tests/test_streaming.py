@@ -41,6 +41,22 @@ def test_an_older_version_that_comes_late_does_not_win(deliver):
     assert bag(deliver(CrashUpsert, crashes=[version(9)]).table.read(), "borough") == {(None,): 1}
 
 
+def test_a_job_with_an_interval_keeps_running(spark, land, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    job = CrashUpsert(spark, f"{tmp_path}/job")
+    query = job.start(spark.readStream.schema(landed_schema(CRASHES)).parquet(str(inbox)), every="100 milliseconds")
+    try:
+        for row_no in (1, 2):
+            read_dataset(spark, land(crashes=[version(row_no)]), CRASHES).write.parquet(str(inbox), mode="append")
+            # The first wait can be ended by a poll that began before the write.
+            query.processAllAvailable()
+            query.processAllAvailable()
+            assert bag(job.table.read(), "row_no") == {(row_no,): 1}
+    finally:
+        query.stop()
+
+
 def test_corrections_move_a_crash_between_months(deliver):
     def totals(row_no, day, injured):
         job = deliver(MonthlyCounts, crashes=[version(row_no, crash_date=day, number_of_persons_injured=injured)])
@@ -76,6 +92,19 @@ def test_a_person_waits_for_both_parents_and_follows_their_corrections(deliver):
     assert links(crashes=[version(6)]) == [(4, 6)]
 
 
+def test_a_later_backfill_takes_in_new_rows_but_refuses_a_changed_past(spark, land, tmp_path):
+    job = CrashUpsert(spark, str(tmp_path))
+
+    def backfill(*row_nos):
+        job.backfill(read_dataset(spark, land(crashes=map(version, row_nos)), CRASHES), by="row_no", deliveries=1)
+        return bag(job.table.read(), "row_no")
+
+    assert backfill(1, 5) == {(5,): 1}
+    assert backfill(1, 5, 8) == {(8,): 1}
+    with pytest.raises(ValueError, match="have changed"):
+        backfill(1, 3, 5, 8)
+
+
 def reader_of(*datasets):
     return lambda spark, data_dir: [read_dataset(spark, data_dir, dataset) for dataset in datasets]
 
