@@ -4,31 +4,26 @@ Every pass merges each node into the neighbour with the lowest hash. That remove
 expectation, whatever the shape of the graph, so long chains and huge hubs both take a logarithmic number of passes.
 """
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadledger.operators.skew import find_hot_keys, salted_join
-from roadledger.session import TASK_EDGES
 from roadledger.workspace import stage
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label the nodes of an undirected graph, given as two columns of one atomic type without nulls.
 
-    Returns ``node`` and ``component``, which is one of the component's nodes.
+    Returns ``node`` and ``component``, which is one of the component's nodes. The first pass merges first ends into
+    second ends, so a caller that knows the hubs saves passes by putting them second.
     """
     edges = stage(edges.toDF("a", "b"))
-    limit = TASK_EDGES.value(edges.sparkSession)
     merges = []
-    while edges.count() > limit:
+    while not edges.isEmpty():
         merges.append(stage(_choose_leaders(edges, seed=len(merges))))
-        edges = stage(_contract(edges, merges[-1]))
+        edges = stage(_contract(edges, merges[-1], seed=len(merges)))
 
-    labels = stage(_label_small_graph(edges))
+    labels = (merges.pop() if merges else edges).toDF("node", "component")
     for leaders in reversed(merges):
         joined = salted_join(leaders, labels.toDF("leader", "component"), ["leader"], "left", spread_by=["node"])
         labels = stage(joined.select("node", F.coalesce("component", "leader").alias("component")))
@@ -36,42 +31,20 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """For each node, the node with the lowest hash among itself and its neighbours."""
-    hash_a, hash_b = (F.xxhash64(F.lit(seed), end) for end in ("a", "b"))
-    offers = edges.select(
-        F.explode(F.array("a", "b")).alias("node"),
-        F.when(hash_a <= hash_b, F.col("a")).otherwise(F.col("b")).alias("offer"),
-        F.least(hash_a, hash_b).alias("offer_hash"),
-    )
-    return offers.groupBy("node").agg(F.min_by("offer", "offer_hash").alias("leader"))
+    """Every edge offers its second end to both its ends, and each node takes the offer with the lowest hash."""
+    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), "b")
+    return offers.groupBy("node").agg(F.min_by("b", F.xxhash64(F.lit(seed), "b")).alias("leader"))
 
 
-def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
-    """Move both ends of every edge to their leaders, and drop the loops and repeats that this makes."""
+def _contract(edges: DataFrame, leaders: DataFrame, seed: int) -> DataFrame:
+    """Move every edge to the leaders of its ends, the one with the lower hash second. Loops and repeats go."""
     moved = edges
     for end, other in (("a", "b"), ("b", "a")):
         of_end = leaders.toDF(end, f"leader_{end}")
         moved = salted_join(moved, of_end, [end], spread_by=[other], hot=find_hot_keys(edges, [end]))
-    ends = F.least("leader_a", "leader_b").alias("a"), F.greatest("leader_a", "leader_b").alias("b")
+    ranked = [
+        F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("node"))
+        for end in ("leader_a", "leader_b")
+    ]
+    ends = F.greatest(*ranked)["node"].alias("a"), F.least(*ranked)["node"].alias("b")
     return moved.where("leader_a <> leader_b").select(*ends).distinct()
-
-
-def _label_small_graph(edges: DataFrame) -> DataFrame:
-    """Finish a graph whose size has been checked, by hooking and pointer jumping on arrays."""
-
-    def label(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        parts = [batch.to_numpy() for batch in batches]
-        if not parts:
-            return
-        codes, nodes = pd.factorize(np.concatenate(parts).ravel())
-        ends = codes.reshape(-1, 2)
-        root = np.arange(len(nodes))
-        while len(ends):
-            np.minimum.at(root, ends.max(axis=1), ends.min(axis=1))
-            while (root != root[root]).any():
-                root = root[root]
-            ends = root[ends]
-            ends = ends[ends[:, 0] != ends[:, 1]]
-        yield pd.DataFrame({"node": nodes, "component": nodes[root]})
-
-    return edges.coalesce(1).mapInPandas(label, edges.toDF("node", "component").schema)

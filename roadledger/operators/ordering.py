@@ -31,6 +31,19 @@ def number_rows(rows: DataFrame, order: Sequence[ColumnOrName], position: str, s
     return ranked.select(number.alias(position), "*").drop(*marks)
 
 
+def number_within(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], position: str) -> DataFrame:
+    """Number the rows of each key from 1. Ordinary keys use a window, and hot keys are sorted across tasks."""
+    hot = find_hot_keys(rows, keys)
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order)).cast("bigint")
+    ordinary = (rows.where(~hot.include(keys)) if hot else rows).withColumn(position, place)
+    if not hot:
+        return ordinary
+    numbered = number_rows(rows.where(hot.include(keys)), [*keys, *order], "_place")
+    starts = numbered.groupBy(*keys).agg(F.min("_place").alias("_start"))
+    placed = join_on(numbered, F.broadcast(starts), keys, nulls_equal=True)
+    return ordinary.unionByName(placed.withColumn(position, F.expr("_place - _start + 1")).drop("_place", "_start"))
+
+
 def take_page(rows: DataFrame, order: Sequence[ColumnOrName], size: int, position: str, skip: int = 0) -> DataFrame:
     """The ``size`` rows after the first ``skip``, with their place in the whole order, from 1, as a first column."""
     if size < 0 or skip < 0:

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadledger.session import HOT_KEY_ROWS, shuffle_partitions
+from roadledger.session import BROADCAST_ROWS, HOT_KEY_ROWS, shuffle_partitions
 
 _SALT = "_salt"
 # A salt carries at most a quarter of an average shuffle partition.
@@ -78,6 +78,14 @@ def on_all_cores(scan: DataFrame, spread_by: Sequence[str]) -> DataFrame:
     return scan.repartition(cores, *spread_by) if 2 * scan.rdd.getNumPartitions() < cores else scan
 
 
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Mark a table of narrow rows for broadcasting if a count shows it to be small. A larger one is shuffled.
+
+    The table is computed once for the count, so pass a stored one.
+    """
+    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS.value(rows.sparkSession) else rows
+
+
 def join_on(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", *, nulls_equal: bool = False
 ) -> DataFrame:

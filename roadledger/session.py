@@ -31,8 +31,8 @@ class Setting:
 
 # A key with fewer rows than this is never treated as hot.
 HOT_KEY_ROWS = Setting("spark.roadledger.hotKeyRows", 5_000)
-# A graph is contracted until it has no more edges than this; one task then finishes it.
-TASK_EDGES = Setting("spark.roadledger.taskEdges", 500_000)
+# A narrow table that was counted and has no more rows than this may be sent whole to every executor.
+BROADCAST_ROWS = Setting("spark.roadledger.broadcastRows", 500_000)
 # A map cell with more points than this is subdivided instead of searched point by point.
 CELL_POINTS = Setting("spark.roadledger.cellPoints", 256)
 

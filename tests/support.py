@@ -12,7 +12,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from roadledger.datasets import DATASETS
-from roadledger.session import CELL_POINTS, HOT_KEY_ROWS, TASK_EDGES
+from roadledger.session import BROADCAST_ROWS, CELL_POINTS, HOT_KEY_ROWS
 from roadledger.sources.geocoders import REQUEST_FIELDS
 
 SCHEMAS = {
@@ -43,7 +43,7 @@ SCHEMAS = {
 
 def small_limits_session(spark):
     session = spark.newSession()
-    for setting, value in {HOT_KEY_ROWS: 5, TASK_EDGES: 12, CELL_POINTS: 3}.items():
+    for setting, value in {HOT_KEY_ROWS: 5, BROADCAST_ROWS: 2, CELL_POINTS: 3}.items():
         session.conf.set(setting.key, value)
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     session.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
