@@ -1,10 +1,13 @@
 """CSV, JSON and Parquet outputs. Each is a folder of part files, written in parallel."""
 
+import re
 import uuid
 from collections.abc import Sequence
 from datetime import UTC, datetime
+from urllib.parse import quote
 
 from py4j.java_gateway import JavaObject
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, StructType
@@ -13,28 +16,37 @@ from pyspark.sql.types import AtomicType, StructType
 _CSV_DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"', "lineSep": "\n", "encoding": "UTF-8"}
 # A CSV file with quoted line breaks cannot be split among readers, so no file is allowed to grow large.
 _CSV_ROWS_PER_FILE = 500_000
+# The widest file that Spark's CSV reader accepts.
+MAX_CSV_COLUMNS = 20_480
 # All that Spark puts in an output folder: part files, markers and checksums.
-_SPARK_FILES = "{part-*,_*,.*.crc}"
+_SPARK_FILES = "part-*,_*,.*.crc"
 
 
-def replacing(rows: DataFrame, path: str) -> DataFrameWriter:
-    """A writer that replaces the output of an earlier run at ``path``. Anything else there is an error, and stays."""
+def replacing(rows: DataFrame, path: str, split_by: str | None = None) -> DataFrameWriter:
+    """A writer that replaces the output of an earlier run at ``path``. Anything else there is an error, and stays.
+
+    With ``split_by``, it writes a subfolder for each value of that column.
+    """
     file_system, folder = _locate(rows.sparkSession, path)
-    n_entries, n_written = (len(_glob(rows.sparkSession, f"{path}/{names}")) for names in ("*", _SPARK_FILES))
+    expected = f"{{{_SPARK_FILES},{split_by}=*}}" if split_by else f"{{{_SPARK_FILES}}}"
+    n_entries, n_written = (len(_glob(rows.sparkSession, f"{path}/{names}")) for names in ("*", expected))
     if n_entries > n_written or file_system.isFile(folder):
         raise FileExistsError(f"{path} holds something other than the output of an earlier run.")
-    return rows.write.mode("overwrite")
+    writer = rows.write.mode("overwrite")
+    return writer.partitionBy(split_by).option("partitionOverwriteMode", "static") if split_by else writer
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
+def write_csv(rows: DataFrame, path: str, *, keep_empty_text: bool = False) -> None:
     """Write CSV with a header, in place of an earlier run's.
 
-    Text survives exactly, except that empty text and null look alike. Arrays and structs are written as JSON text.
+    Text survives exactly, except that empty text and null look alike unless ``keep_empty_text`` puts the first in
+    quotes. Arrays and structs are written as JSON text.
     """
     nested = {field.name: F.to_json(field.name) for field in rows.schema if not isinstance(field.dataType, AtomicType)}
     flat = rows.withColumns(nested) if nested else rows
     writer = replacing(flat, path).options(**_CSV_DIALECT, maxRecordsPerFile=_CSV_ROWS_PER_FILE)
-    writer.csv(path, emptyValue="", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+    empty = '""' if keep_empty_text else ""
+    writer.csv(path, emptyValue=empty, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
 
 
 def write_csv_if_any(rows: DataFrame, path: str) -> None:
@@ -49,9 +61,18 @@ def append_csv_log(rows: DataFrame, path: str) -> None:
     write_csv(rows, f"{path}/run_id={run_id}")
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str, schema: StructType | None = None, *, keep_empty_text: bool = False
+) -> DataFrame:
     """Read what :func:`write_csv` wrote. Without a schema, the header names the columns and all are text."""
-    return spark.read.options(**_CSV_DIALECT).csv(path, schema=schema, multiLine=True)
+    # Quoted empty text stays empty if the text that stands for null is one that no file holds.
+    null = uuid.uuid4().hex if keep_empty_text else ""
+    return spark.read.options(**_CSV_DIALECT).csv(path, schema=schema, multiLine=True, nullValue=null)
+
+
+def csv_header(spark: SparkSession, path: str) -> list[str]:
+    """The column names of a CSV output as they are written. Spark would rename those that differ only in case."""
+    return list(spark.read.options(**_CSV_DIALECT).csv(path, header=False, multiLine=True).first() or ())
 
 
 def store_parquet(rows: DataFrame, path: str) -> DataFrame:
@@ -77,6 +98,11 @@ def absolute_path(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(located).toString()
 
 
+def task_file_system(path: str) -> tuple[FileSystem, str]:
+    """Inside a task: PyArrow's client for the file system of an absolute path, and the path within it."""
+    return FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", path), safe="/:@"))
+
+
 def _glob(spark: SparkSession, pattern: str) -> Sequence[JavaObject]:
     file_system, located = _locate(spark, pattern)
     return file_system.globStatus(located) or []
