@@ -95,17 +95,27 @@ def _histograms(term: Term, cells: np.ndarray, targets: np.ndarray, chances: np.
 
 
 def _grow_tree(slope: np.ndarray, curvature: np.ndarray, depth: int) -> np.ndarray:
-    """The value in each cell of a greedy regression tree whose leaves take a Newton step."""
-    best_gain, best_cut = 0.0, None
-    all_slope, all_curvature = slope.sum(), curvature.sum()
-    for axis in range(slope.ndim if depth else 0):
-        others = tuple(other for other in range(slope.ndim) if other != axis)
-        left_slope, left_curvature = (np.cumsum(cells.sum(axis=others))[:-1] for cells in (slope, curvature))
-        gains = left_slope**2 / (left_curvature + _LEAF_PENALTY)
-        gains += (all_slope - left_slope) ** 2 / (all_curvature - left_curvature + _LEAF_PENALTY)
-        if len(gains) and gains.max() > best_gain:
-            best_gain, best_cut = gains.max(), ([gains.argmax() + 1], axis)
-    if best_cut is None:
-        return np.full(slope.shape, all_slope / (all_curvature + _LEAF_PENALTY))
-    sides = zip(np.split(slope, *best_cut), np.split(curvature, *best_cut), strict=True)
-    return np.concatenate([_grow_tree(*side, depth - 1) for side in sides], axis=best_cut[1])
+    """The value in each cell of a regression tree whose leaves take a Newton step."""
+    cuts = [_best_cut(slope, curvature, axis, depth) for axis in range(slope.ndim) if depth and slope.shape[axis] > 1]
+    if not cuts:
+        return np.full(slope.shape, slope.sum() / (curvature.sum() + _LEAF_PENALTY))
+    _, place, axis = max(cuts)
+    sides = zip(np.split(slope, [place], axis), np.split(curvature, [place], axis), strict=True)
+    return np.concatenate([_grow_tree(*side, depth - 1) for side in sides], axis)
+
+
+def _best_cut(slope: np.ndarray, curvature: np.ndarray, axis: int, depth: int) -> tuple[float, int, int]:
+    """The gain and the place of the best cut along an axis.
+
+    A pure interaction gains nothing from its first cut. So if there is a further level, each side of a cut is rated by
+    the best cut that it then allows along the other axis.
+    """
+    cells = np.stack([np.moveaxis(sums, axis, 0).reshape(sums.shape[axis], -1) for sums in (slope, curvature)])
+    below = (cells if depth > 1 else cells.sum(axis=2, keepdims=True)).cumsum(axis=1).cumsum(axis=2)
+
+    def gain(sums: np.ndarray) -> np.ndarray:
+        return sums[0] ** 2 / (sums[1] + _LEAF_PENALTY)
+
+    sides = below[:, :-1], below[:, -1:] - below[:, :-1]
+    gains = sum((gain(side) + gain(side[:, :, -1:] - side)).max(axis=1) for side in sides)
+    return gains.max(), gains.argmax() + 1, axis

@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from roadledger.llm.expressions import let, text_or_empty
+from roadledger.functions.arrays import let
+from roadledger.llm.expressions import text_or_empty
 from roadledger.llm.json_schema import violations
 from roadledger.llm.tables import settle
 from roadledger.operators.columns import pin_schema, union_all

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadledger.llm.expressions import let
+from roadledger.functions.arrays import let
 from roadledger.llm.phrase_index import PhraseIndex, doc_key, terms
 from roadledger.llm.tables import settle, unused_name
 from roadledger.operators.skew import broadcast_if_small

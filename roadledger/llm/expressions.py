@@ -1,12 +1,12 @@
 """Column expressions on texts and arrays, all built from Spark's own functions."""
 
-from collections.abc import Callable, Iterable
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from roadledger.functions import ColumnOrName
+from roadledger.functions.arrays import let
 
 WORD = r"[^\x20\x09-\x0D]+"
 _TOTALS_PER_BLOCK = 128
@@ -37,21 +37,11 @@ def unit_hash(*values: ColumnOrName) -> Column:
     return F.shiftrightunsigned(F.xxhash64(*values), 11) / float(2**53)
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with the value computed once. Spark would compute it anew for every use inside a lambda."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
 def indexes(array: Column) -> Column:
     """The positions of an array's elements, from 0."""
     return F.transform(array, lambda _, index: index)
 
 
-def constant_array(values: Iterable[float], element_type: str) -> Column:
-    """A long, non-empty array of numbers as one literal. ``lit`` would make a call to the JVM for each element."""
-    return F.split(F.lit(",".join(map(str, values))), ",").cast(f"array<{element_type}>")
-
-
 def running_totals(numbers: Column) -> Column:
     """For each element of a non-empty array of integers, the sum up to and including it.
 

@@ -15,8 +15,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadledger.functions import ColumnOrName
-from roadledger.llm.expressions import indexes, let, matches, unit_hash
+from roadledger.functions.arrays import let
+from roadledger.llm.expressions import indexes, matches, unit_hash
 from roadledger.llm.tables import settle, unused_name
+from roadledger.operators.columns import with_computed
 from roadledger.operators.skew import broadcast_if_small
 
 _TERM = r"[\p{L}\p{N}]+"
@@ -34,15 +36,14 @@ def build_lexicon(
 
     Terms are lower-cased runs of letters and digits. Every row counts as a document, repeated or without text. The
     lexicon has at most ``exp(max_idf)`` times as many terms as an average document, so it does not grow with the
-    corpus. Returns the hash of each ``term``, its ``idf``, and a ``code`` that places it in one random subset.
+    corpus. Returns the hash of each ``term``, its ``idf``, and the random ``subset`` to which it belongs.
     """
     frequencies = documents.select(F.explode(_terms("text")).alias("term")).groupBy("term").count()
     idf = F.log(documents.count() / F.col("count"))
     tier = F.least(F.floor(-F.log2(1 - unit_hash(F.lit(seed), "term"))), F.lit(_TIERS - 1))
-    per_tier = _SUBSETS_PER_TIER << _TERM_BITS
-    code = tier * per_tier + F.pmod(F.xxhash64("term", F.lit(seed)), F.lit(per_tier))
+    subset = tier * _SUBSETS_PER_TIER + F.pmod(F.xxhash64("term", F.lit(seed)), F.lit(_SUBSETS_PER_TIER))
     in_band = frequencies.where(idf.between(min_idf, max_idf))
-    return settle(in_band.select("term", idf.alias("idf"), code.cast("int").alias("code")))
+    return settle(in_band.select("term", idf.alias("idf"), subset.cast("int").alias("subset")))
 
 
 def fingerprint(texts: DataFrame, lexicon: DataFrame, keys: Sequence[str] = ("doc_id",)) -> DataFrame:
@@ -53,12 +54,13 @@ def fingerprint(texts: DataFrame, lexicon: DataFrame, keys: Sequence[str] = ("do
     are not all alike. Null and empty texts have the same fingerprint. Null is a key like any other, rows with the same
     keys and the same terms give one row, and other columns are ignored.
     """
-    texts = texts.select(*keys, F.explode(F.array(F.sort_array(_terms("text")))).alias(unused_name(texts, "terms")))
-    terms = texts.columns[-1]
-    whole, place, term, code = (unused_name(texts, name) for name in ("whole", "place", "term", "code"))
-    signed = texts.withColumn(whole, F.xxhash64(terms))
+    keyed = texts.select(*keys)
+    terms, whole, place, term, code = (unused_name(keyed, name) for name in ("terms", "whole", "place", "term", "code"))
+    signed = with_computed(texts.select(*keys, "text"), {terms: F.sort_array(_terms("text"))})
+    signed = signed.withColumn(whole, F.xxhash64(terms))
     listed = signed.select(*keys, whole, F.posexplode_outer(terms).alias(place, term))
-    coded = listed.join(broadcast_if_small(lexicon.select("term", "code").toDF(term, code)), term, "left")
+    packed = F.shiftleft("subset", _TERM_BITS) + F.pmod("term", F.lit(1 << _TERM_BITS)).cast("int")
+    coded = listed.join(broadcast_if_small(lexicon.select("term", packed).toDF(term, code)), term, "left")
     # The first term of every text stays, so that a text without lexicon terms keeps a row.
     kept = coded.where(F.col(code).isNotNull() | (F.coalesce(place, F.lit(0)) == 0))
     gathered = kept.groupBy(*keys, whole).agg(F.collect_list(code).alias(code))
@@ -86,7 +88,8 @@ def _signatures(codes: Column, all_terms_hash: Column) -> Column:
     def sign(starts: Column) -> Column:
         def one(start: Column, n: Column) -> Column:
             members = F.slice(codes, start + 1, F.coalesce(F.get(starts, n + 1), F.size(codes)) - start)
-            return F.concat_ws(":", subset(start), F.hex(F.shiftrightunsigned(F.xxhash64(members), 64 - _SIGNATURE_BITS)))
+            signature = F.shiftrightunsigned(F.xxhash64(members), 64 - _SIGNATURE_BITS)
+            return F.concat_ws(":", subset(start), F.hex(signature))
 
         return F.transform(starts, one)
 

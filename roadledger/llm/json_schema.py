@@ -9,7 +9,7 @@ from typing import Any
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from roadledger.llm.expressions import let
+from roadledger.functions.arrays import let
 
 _ANNOTATIONS = {"$schema", "title", "description", "default", "examples", "format"}
 _ASSERTIONS = {

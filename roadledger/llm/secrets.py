@@ -14,8 +14,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadledger.functions import ColumnOrName
-from roadledger.llm.expressions import constant_array, let, matches, running_totals, text_or_empty
-from roadledger.llm.tables import bounded_sample, settle
+from roadledger.functions.arrays import constant_array, let
+from roadledger.llm.expressions import indexes, matches, running_totals, text_or_empty
+from roadledger.llm.tables import bounded_sample, settle, unused_name
+from roadledger.operators.skew import join_on
 
 _ALPHABET = f"{ascii_letters}{digits}+/_-"
 _TOKEN_CHARACTER = "[A-Za-z0-9+/_-]"
@@ -35,8 +37,9 @@ class Rule:
     min_length: int = 1
 
 
+_ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 RULES = (
-    Rule("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 8),
+    Rule("assign", _ASSIGNMENT, group=2, min_length=8),
     Rule("access", "AKIA[A-Z0-9]{12,}"),
     Rule("hex", "[0-9a-f]{32,}"),
 )
@@ -76,24 +79,26 @@ class SecretModel:
         return self.log_likelihood_ratio(token) > needed
 
 
-def labelled_samples(documents: DataFrame, max_documents: int = 300) -> DataFrame:
-    """Samples for :meth:`SecretModel.train`, made from the words of at most ``max_documents`` documents.
+def labelled_samples(documents: DataFrame, max_documents: int = 500, tokens_per_document: int = 30) -> DataFrame:
+    """Samples for :meth:`SecretModel.train`, made from evenly spaced tokens of a bounded sample of the documents.
 
     Tokens that no rule reports are ordinary, and so are identifiers built from them in the usual styles. The random
     samples are digests in the encodings that keys commonly have.
     """
-    chosen = settle(bounded_sample(documents.select("doc_id"), ["doc_id"], max_documents))
-    text = text_or_empty()
+    chosen = F.broadcast(settle(bounded_sample(documents.select("doc_id"), ["doc_id"], max_documents)))
+    sample = join_on(documents.select("doc_id", "text"), chosen, ["doc_id"], "semi", nulls_equal=True)
+    text = F.max(text_or_empty())
     for rule in RULES:
         text = F.regexp_replace(text, rule.pattern, " ")
-    sample = documents.join(F.broadcast(chosen), "doc_id", "semi").groupBy("doc_id").agg(F.max("text").alias("text"))
-    pairs = let(
-        matches(text, f"{_TOKEN_CHARACTER}+"),
-        lambda words: F.transform(words, lambda word, n: F.struct(word.alias("a"), F.get(words, n + 1).alias("b"), n)),
-    )
-    words = sample.select("doc_id", F.inline(pairs).alias("a", "b", "n")).dropna(subset=["b"])
-
-    turn = F.xxhash64("doc_id", "n")
+
+    def neighbours(tokens: Column) -> Column:
+        stride = F.ceil(F.size(tokens) / tokens_per_document)
+        places = F.filter(indexes(tokens), lambda place: place % stride == 0)
+        return F.transform(places, lambda place: F.struct(tokens[place], tokens[(place + 1) % F.size(tokens)], place))
+
+    pairs = sample.groupBy("doc_id").agg(let(matches(text, f"{_TOKEN_CHARACTER}+"), neighbours).alias("pairs"))
+    words = pairs.select("doc_id", F.inline("pairs").alias("a", "b", "place"))
+    turn = F.xxhash64("doc_id", "place")
     styles, keys = _identifiers(F.col("a"), F.col("b"), F.pmod(turn, F.lit(2039))), _keys(turn.cast("string"))
     tokens = F.array("a", *(F.array(*ways)[F.pmod(turn, F.lit(len(ways))).cast("int")] for ways in (styles, keys)))
     samples = words.select(F.posexplode(tokens).alias("origin", "token"))

@@ -17,7 +17,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadledger.functions import ColumnOrName
-from roadledger.llm.expressions import let, text_or_empty
+from roadledger.functions.arrays import let
+from roadledger.llm.expressions import text_or_empty
 from roadledger.llm.tables import settle
 from roadledger.llm.warc_file import END_OF_LINES, ArchiveFile, Record
 from roadledger.operators.columns import with_computed

@@ -4,9 +4,8 @@ import re
 import zlib
 from collections.abc import Callable
 from dataclasses import dataclass, replace
-from urllib.parse import quote
 
-from pyarrow.fs import FileSystem
+from roadledger.sources.files import task_file_system
 
 END_OF_LINES = b"\r\n\r\n"
 _PLAIN_MAGIC = b"WARC/1."
@@ -32,7 +31,7 @@ class ArchiveFile:
 
     def __init__(self, path: str) -> None:
         self.path = path
-        file_system, name = FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", path), safe="/:@"))
+        file_system, name = task_file_system(path)
         self._file = file_system.open_input_file(name)
         self._size = self._file.size()
         self._buffer, self._buffer_start = b"", 0
