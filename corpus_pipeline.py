@@ -9,7 +9,6 @@ last return the columns that they were given. A null text counts as empty, and a
 import sys
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from roadledger.llm.decontamination import drop_contaminated
 from roadledger.llm.expressions import word_count

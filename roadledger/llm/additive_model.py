@@ -74,9 +74,12 @@ class AdditiveModel:
 
 
 def _bin_edges(column: np.ndarray, n_bins: int) -> np.ndarray:
-    """Half the edges are quantiles of the examples and half of their distinct values, which resolves thin tails."""
-    shares = np.linspace(0, 1, n_bins // 2 + 1)[:-1]
-    return np.unique(np.concatenate([np.quantile(column, shares), np.quantile(np.unique(column), shares)]))
+    """Edges halfway between neighbouring values: some at quantiles, and some in the widest gaps between the values."""
+    distinct = np.unique(column)
+    at_quantiles = np.searchsorted(distinct, np.quantile(column, np.linspace(0, 1, n_bins * 3 // 4), method="lower"))
+    at_gaps = np.argsort(-np.diff(distinct), kind="stable")[: n_bins // 4]
+    below = np.union1d(at_quantiles[at_quantiles < len(distinct) - 1], at_gaps)
+    return (distinct[below] + distinct[below + 1]) / 2
 
 
 def _boost(terms: Sequence[Term], values: np.ndarray, targets: np.ndarray, logits: np.ndarray, n_cycles: int) -> None:

@@ -91,8 +91,7 @@ def _calls(messages: DataFrame, tools: Mapping[str, Mapping[str, Any]]) -> DataF
     def faults(arguments: Column) -> Column:
         found = F.when(arguments.isNull(), F.array(F.lit("malformed_arguments")))
         for name, schema in tools.items():
-            broken = F.transform(violations(arguments, schema), lambda rule: F.concat(F.lit("invalid_arguments "), rule))
-            found = found.when(call["name"] == name, broken)
+            found = found.when(call["name"] == name, violations(arguments, schema, path="invalid_arguments $"))
         return found.otherwise(F.array(F.lit("unknown_tool")))
 
     # A variant holds the members of an object sorted by key, and numbers without their spelling.

@@ -43,7 +43,7 @@ class JaccardJoin:
         self._index = SegmentIndex.build(self._linkable, min_percent)
 
     def groups(self) -> DataFrame:
-        """Each row's ``doc_id``, ``n_shingles`` and ``component_id``: the smallest id that links lead to, or its own."""
+        """Each row's ``doc_id``, ``n_shingles`` and ``component_id``: the smallest id in its group."""
         component_id = F.when(F.col("size") > 0, F.col("first.doc_id")).otherwise(F.col("doc_id"))
         members = self._shingles.members.join(self._texts.select("digest", "size", "first"), "digest")
         return members.select("doc_id", F.col("size").alias("n_shingles"), component_id.alias("component_id"))
@@ -56,7 +56,8 @@ class JaccardJoin:
         doubtful = self._texts.where((F.col("size") > 0) & ~alone)
         verdicts = settle(doubtful.select(F.struct("digest", "first", "has_twins").alias(name)))
         judged = self._documents.join(broadcast_if_small(verdicts), text_digest() == verdict["digest"], "left")
-        is_first = (verdict["digest"] == verdict["first"]["digest"]) & verdict["first"]["doc_id"].eqNullSafe(F.col("doc_id"))
+        first = verdict["first"]
+        is_first = (verdict["digest"] == first["digest"]) & F.equal_null("doc_id", first["doc_id"])
         kept = judged.where(verdict.isNull() | is_first)
         if not verdicts.where(verdict["has_twins"]).isEmpty():
             has_twins = F.equal_null(verdict["has_twins"], F.lit(True))
@@ -74,7 +75,7 @@ class JaccardJoin:
         links = self._verify(self._candidates_between(all_apart))
         for end in ("a", "b"):
             links = links.join(self._copies.select(F.col("node").alias(end), F.col("doc_id").alias(f"id_{end}")), end)
-        return links.select(F.least("id_a", "id_b").alias("doc_a"), F.greatest("id_a", "id_b").alias("doc_b"), "jaccard")
+        return links.selectExpr("least(id_a, id_b) AS doc_a", "greatest(id_a, id_b) AS doc_b", "jaccard")
 
     @cached_property
     def _copies(self) -> DataFrame:

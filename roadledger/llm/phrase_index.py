@@ -120,7 +120,8 @@ def _intersect(
     hits = probes.join(lists, ["doc_key", "position", "term"], "left").where("found OR term IS NULL")
 
     state = [*_MATCH, "n_terms", "start", "last", "distance"]
-    nearest = hits.groupBy(*state, "offset").agg(F.min_by("shift", 2 * F.abs("shift") + F.signum("shift")).alias("shift"))
+    # Of two equally near occurrences of a term, the earlier counts.
+    nearest = hits.groupBy(*state, "offset").agg(F.min_by("shift", F.abs(F.col("shift") + 0.25)).alias("shift"))
     position = F.col("origin") + F.col("offset") + F.col("shift")
     merged = nearest.groupBy(*state).agg(
         F.count("offset").alias("n_found"),

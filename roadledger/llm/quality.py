@@ -62,6 +62,7 @@ def text_statistics(texts: pa.Array) -> dict[str, np.ndarray]:
     words, n_words = split_words(texts)
     of_word = owners(n_words)
     word_ids, lengths = _ids(words), pc.utf8_length(words).to_numpy()
+    is_plain = pc.utf8_is_alpha(words).to_numpy(zero_copy_only=False)
     lines = pc.split_pattern(texts, "\n")
     of_line = owners(lines.value_lengths().to_numpy())
 
@@ -79,6 +80,8 @@ def text_statistics(texts: pa.Array) -> dict[str, np.ndarray]:
         "word_length": mean(of_word, lengths),
         "short_words": mean(of_word, lengths <= 3),
         "long_words": mean(of_word, lengths >= 20),
+        "plain_words": mean(of_word, is_plain),
+        "lone_signs": mean(of_word, ~is_plain & (lengths == 1)),
         "stuttered_words": mean(of_word, ~starts_run(word_ids) & ~starts_run(of_word)),
         "repeated_words": repeated_windows(1),
         "repeated_trigrams": repeated_windows(3),

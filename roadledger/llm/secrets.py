@@ -123,8 +123,10 @@ def secret_spans(text: ColumnOrName, model: SecretModel) -> Column:
     def ranked(found: Column, rank: Column) -> Column:
         return F.transform(found, lambda span: F.struct(_start(span), rank.alias("rank"), _end(span)))
 
-    spans = F.sort_array(F.flatten(F.transform(let(text_or_empty(text), all_spans), ranked)))
-    return F.transform(spans, lambda s: F.struct(kinds[s.rank].alias("kind"), s.start.alias("start"), s.end.alias("end")))
+    def named(span: Column) -> Column:
+        return F.struct(kinds[span.rank].alias("kind"), span.start.alias("start"), span.end.alias("end"))
+
+    return F.transform(F.sort_array(F.flatten(F.transform(let(text_or_empty(text), all_spans), ranked))), named)
 
 
 def redact_secrets(documents: DataFrame, model: SecretModel, placeholder: str = "<secret>") -> DataFrame:
@@ -180,7 +182,12 @@ def _outside(text: Column, spans: Column) -> Column:
     gap_starts = F.concat(F.array(F.lit(0)), F.sort_array(spans.end))
     gap_ends = F.concat(spans.start, F.array(F.length(text)))
     gaps = F.filter(F.zip_with(gap_starts, gap_ends, lambda a, b: F.array(a + 1, b - a)), lambda gap: gap[1] >= 0)
-    return let(F.split(text, ""), lambda chars: F.transform(gaps, lambda g: F.array_join(F.slice(chars, g[0], g[1]), "")))
+
+    # ``substring`` would count characters from the start of the text for every piece.
+    def pieces(characters: Column) -> Column:
+        return F.transform(gaps, lambda gap: F.array_join(F.slice(characters, gap[0], gap[1]), ""))
+
+    return let(F.split(text, ""), pieces)
 
 
 def _steps(token: Column) -> Column:

@@ -42,7 +42,7 @@ class ToxicityModel:
         labels: DataFrame,
         label: str = "toxic",
         max_rows: int = 40_000,
-        n_features: int = 2048,
+        n_features: int = 1024,
         penalty: float = 1.0,
     ) -> "ToxicityModel":
         """Learn from the whole texts of at most ``max_rows`` labelled documents outside the held-out fold.

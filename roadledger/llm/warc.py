@@ -127,7 +127,7 @@ def _record(date: datetime) -> Column:
 
 
 def _link_candidates(splits: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each candidate of a split with its ``successor``, and the ``exit`` at which its chain leaves the split or ends."""
+    """Each candidate with its ``successor``, and the ``exit`` at which its chain leaves the split or ends."""
     for archive, start, stop in _opened(splits):
         found = [(offset, record.end) for offset in archive.magic(start, stop) if (record := archive.record_at(offset))]
         offset, successor = np.array(found, np.int64).reshape(-1, 2).T

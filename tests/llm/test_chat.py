@@ -38,7 +38,8 @@ def result(conv_id, turn, call_id):
 
 def log(spark, messages):
     lines = table(spark, "line string", [(json.dumps(message),) for message in messages]).repartition(3)
-    return lines.select(F.from_json("line", MESSAGES).alias("message")).selectExpr("message.*", "1 AS place", "2 AS json")
+    parsed = lines.select(F.from_json("line", MESSAGES).alias("message"))
+    return parsed.selectExpr("message.*", "1 AS place", "2 AS json")
 
 
 def test_a_transcript_is_canonical_json_in_dependency_order(spark):
@@ -48,9 +49,10 @@ def test_a_transcript_is_canonical_json_in_dependency_order(spark):
         calling(1, 1, call("y", "x"), call("x", name="add", arguments=' {"z": {"b": "\\u00e9", "a": []}, "a": 1.50}')),
         {"conv_id": 1, "turn": 0, "role": "user", "text": 'Say "hi"\n'},
     ]
+    arguments = {"z": {"b": "é", "a": []}, "a": 1.5}
     events = [
         {"role": "user", "content": 'Say "hi"\n'},
-        {"role": "assistant", "tool_call": {"id": "x", "name": "add", "arguments": {"z": {"b": "é", "a": []}, "a": 1.5}}},
+        {"role": "assistant", "tool_call": {"id": "x", "name": "add", "arguments": arguments}},
         {"role": "tool", "tool_call_id": "x", "content": "done"},
         {"role": "assistant", "tool_call": {"id": "y", "name": "any", "arguments": {}}},
         {"role": "tool", "tool_call_id": "y", "content": "done"},
@@ -85,7 +87,8 @@ def test_faults_are_named_and_nothing_is_dropped(spark):
             *(result(7, 3, name) for name in "xyz"),
         ],
     }
-    sound = [calling(None, 0, call("x")), calling(None, None, call("y", "x")), result(None, 0, "y"), result(None, 5, "x"), {}]
+    sound = [calling(None, 0, call("x")), calling(None, None, call("y", "x"))]
+    sound += [result(None, 0, "y"), result(None, 5, "x"), {}]
     found = format_chats(log(spark, [*sound, *(message for case in cases.values() for message in case)]), TOOLS)
     assert {row.conv_id: (row.problems, row.n_events) for row in found.collect()} == {
         None: ([], len(sound)),
@@ -95,7 +98,8 @@ def test_faults_are_named_and_nothing_is_dropped(spark):
 
 def test_calls_in_a_cycle_come_last(spark):
     events = link_tool_calls(log(spark, [calling(1, 0, call("x", "y"), None, call("y", "x"), call("z"))]), TOOLS)
-    found = [(json.loads(row.json)["tool_call"]["id"], "unmet_dependency" in row.problems) for row in sorted(events.collect())]
+    in_order = sorted(events.collect())
+    found = [(json.loads(row.json)["tool_call"]["id"], "unmet_dependency" in row.problems) for row in in_order]
     assert found == [("z", False), ("x", True), ("y", False)]
 
 

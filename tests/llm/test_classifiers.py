@@ -83,7 +83,7 @@ def test_text_statistics_do_not_reach_across_texts():
         {
             **{"n_words": 6, "word_length": 8 / 6, "short_words": 1, "stuttered_words": 4 / 6},
             **{"repeated_words": 4 / 6, "repeated_trigrams": 1 / 4, "repeated_lines": 1 / 3},
-            **{"capitals": 2 / 13, "exclamations": 2 / 13, "line_breaks": 2 / 13},
+            **{"capitals": 2 / 13, "exclamations": 2 / 13, "line_breaks": 2 / 13, "plain_words": 4 / 6},
         }
     )
     assert not any(values[2] for values in statistics.values())

@@ -24,8 +24,12 @@ JOBS = [
 @pytest.fixture(scope="module")
 def results(spark, sample_dir):
     """The rows of each job in the order of their ids. The jobs run side by side, each in its own session."""
+
+    def run(job):
+        return sorted(job(spark.newSession(), sample_dir).collect())
+
     with ThreadPoolExecutor(4) as pool:
-        running = {job: pool.submit(lambda job: sorted(job(spark.newSession(), sample_dir).collect()), job) for job in JOBS}
+        running = {job: pool.submit(run, job) for job in JOBS}
     return lambda job: running[job].result()
 
 

@@ -37,9 +37,8 @@ def test_sources_are_weighed_by_code_point_with_null_last(spark):
 
 def test_copies_are_the_floor_of_the_rate_plus_a_repeatable_draw(any_spark):
     rates = {"thin": 0.25, "whole": 2.0, None: 1.7}
-    shares = table(
-        any_spark, "source string, source_size bigint, target double, rate double", [(s, 1, 1.0, r) for s, r in rates.items()]
-    )
+    shares = table(any_spark, "source string, rate double", list(rates.items()))
+    shares = shares.selectExpr("*", "1 AS source_size", "1 AS target")
     rows = any_spark.range(16_000).selectExpr("id AS doc_id", "array('thin', 'whole', NULL, 'other')[id % 4] AS source")
     planned = bag(with_copies(rows, shares), "source", "n_copies")
     assert set(planned) == {("thin", 0), ("thin", 1), ("whole", 2), (None, 1), (None, 2), ("other", 0)}

@@ -14,7 +14,8 @@ def corpus(window):
     passages = [prose(max(window + more, 1), seed) for seed, more in enumerate([-1, -1, 0, 0, 1, 9, window])]
     texts = [
         draw.choice([" ", "\n\t"]).join(
-            draw.choice(passages) if draw.random() < 0.3 else prose(draw.randint(0, 50), draw.random()) for _ in range(4)
+            draw.choice(passages) if draw.random() < 0.3 else prose(draw.randint(0, 50), draw.random())
+            for _ in range(4)
         )
         for _ in range(120)
     ]
