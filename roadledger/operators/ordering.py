@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadledger.functions import ColumnOrName
@@ -81,13 +81,20 @@ def with_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[str], po
 def exact_medians(rows: DataFrame, keys: Sequence[str], columns: Sequence[str], tie_break: str) -> DataFrame:
     """Each group's ``n_rows`` and the exact median of each column. The columns must not hold nulls.
 
-    Spark's own median keeps all values of a group in one task, so it serves the ordinary groups only. Hot groups are
-    sorted across tasks, with equal values spread by ``tie_break``, and their middle rows are picked by position.
+    Spark's own median keeps all values of a group in memory. Here the middle rows are picked by position: after a sort
+    that can spill for ordinary groups, and after one across tasks, with ties spread by ``tie_break``, for hot ones.
     """
     hot = find_hot_keys(rows, keys)
+    group = Window.partitionBy(*keys)
+    places = {f"_place_{name}": F.row_number().over(group.orderBy(name)) for name in columns}
     ordinary = rows.where(~hot.include(keys)) if hot else rows
+    ordinary = ordinary.withColumns({"_size": F.count("*").over(group), **places})
+
+    def middle(name: str) -> Column:
+        return F.when(F.abs(F.col(f"_place_{name}") - (F.col("_size") + 1) / 2) < 1, F.col(name))
+
     medians = ordinary.groupBy(*keys).agg(
-        F.count("*").alias("n_rows"), *(F.median(name).alias(name) for name in columns)
+        F.count("*").alias("n_rows"), *(F.avg(middle(name)).alias(name) for name in columns)
     )
     if not hot:
         return medians

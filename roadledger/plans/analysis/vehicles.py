@@ -11,32 +11,44 @@ from roadledger.operators.components import connected_components
 from roadledger.operators.skew import find_hot_keys, salted_join, with_group_totals
 from roadledger.operators.spelling import commonest_within_one_edit
 from roadledger.plans.entities import CASUALTIES, casualty_totals, current_crashes, first_vehicles, with_casualties
+from roadledger.session import shuffle_partitions
 from roadledger.sources.landed import read_dataset
-from roadledger.workspace import checkpoint
+from roadledger.workspace import checkpoint, stage
+
+_TYPES_PER_BLOCK = 128
 
 
 def vehicle_type_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count which kinds of vehicles collide with each other, and the harm in those crashes.
 
-    Vehicles are never paired. Crashes are totalled by their mix of distinct types, and only each distinct mix is
-    expanded. Every pair of a mix is a row of the result, so a mix is always tiny compared with the result.
+    Vehicles are never paired, only the distinct types of a known crash, and each such pair is a row of the result. The
+    types of a crash are hashed into blocks, and each pair of blocks is a task's work, so no crash is too large.
     """
     vehicles = first_vehicles(read_dataset(spark, data_dir, VEHICLES))
-    kinds = vehicles.groupBy(CRASH_ID, stated_label("vehicle_type").alias("type")).agg(
-        (F.count("*") > 1).alias("twice")
-    )
-    kind = F.when(F.isnotnull("type"), F.struct("type", "twice"))
-    mixes = kinds.groupBy(CRASH_ID).agg(F.sort_array(F.collect_list(kind)).alias("mix"))
-    crashes = with_casualties(current_crashes(spark, data_dir))
-    totals = mixes.join(crashes, CRASH_ID).groupBy("mix").agg(*casualty_totals())
-
+    kinds = vehicles.groupBy(CRASH_ID, stated_label("vehicle_type").alias("type"))
+    kinds = stage(kinds.agg((F.count("*") > 1).alias("twice")).dropna())
     measures = ["n_crashes", *CASUALTIES]
-    firsts = totals.select("mix", *measures, F.posexplode("mix").alias("place", "first"))
-    # A type is paired with those after it, and with itself if two vehicles have it.
-    partners = F.slice("mix.type", F.col("place") + F.when(F.col("first.twice"), 1).otherwise(2), F.size("mix"))
-    pairs = firsts.select(F.col("first.type").alias("type_a"), partners.alias("type_b"), *measures)
-    spread = pairs.repartition("type_a", "type_b").withColumn("type_b", F.explode("type_b"))
-    return spread.groupBy("type_a", "type_b").agg(*casualty_totals())
+    sizes = kinds.groupBy(CRASH_ID).agg(F.ceil(F.count("*") / _TYPES_PER_BLOCK).alias("n_blocks"))
+    crashes = with_casualties(current_crashes(spark, data_dir)).select(CRASH_ID, *measures).join(sizes, CRASH_ID)
+
+    tiles = (
+        salted_join(kinds, crashes, [CRASH_ID], spread_by=["type"])
+        .withColumn("block", F.pmod(F.xxhash64("type"), "n_blocks"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
+        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+        # Tiles are small but expand greatly, so the number of tasks is fixed and not left to their size.
+        .repartition(shuffle_partitions(spark), CRASH_ID, "low", "high")
+        .groupBy(CRASH_ID, "low", "high", *measures)
+        .agg(
+            F.collect_list(F.when(F.expr("block = low"), F.struct("type", "twice"))).alias("firsts"),
+            F.collect_list(F.when(F.expr("block = high"), F.col("type"))).alias("partners"),
+        )
+    )
+    pairs = tiles.select("*", F.inline("firsts")).withColumn("partner", F.explode("partners"))
+    # Within one block, a type is paired with those after it, and with itself if two vehicles have it.
+    once = pairs.where("low < high OR type < partner OR (type = partner AND twice)")
+    ends = F.least("type", "partner").alias("type_a"), F.greatest("type", "partner").alias("type_b")
+    return once.groupBy(*ends).agg(*casualty_totals())
 
 
 def vehicle_type_spelling_map(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from roadledger.operators.columns import union_all, with_computed
 from roadledger.operators.skew import salted_join
 from roadledger.plans.entities import current_crashes, first_vehicles
 from roadledger.sources.landed import read_dataset
+from roadledger.workspace import checkpoint
 
 _ROLES = ("pedestrians", "cyclist", "motorist")
 
@@ -70,11 +71,12 @@ def location_redundancy_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def vehicle_type_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find crashes whose own list of vehicle types differs from the types of their vehicle records."""
     vehicles = first_vehicles(read_dataset(spark, data_dir, VEHICLES))
-    # Only distinct types are gathered, and all but five of them are part of the result.
-    recorded = vehicles.groupBy(CRASH_ID).agg(
-        F.count("*").alias("n_vehicles"), F.collect_set(stated_label("vehicle_type")).alias("recorded")
-    )
     listed = current_crashes(spark, data_dir).select(CRASH_ID, stated_labels(VEHICLE_TYPE_COLUMNS).alias("listed"))
+    listed = checkpoint(listed)
+    kinds = checkpoint(vehicles.groupBy(CRASH_ID, stated_label("vehicle_type").alias("type")).count())
+    # Only the distinct types of known crashes are gathered, and all but five of a crash's are part of the result.
+    known = salted_join(kinds, listed.select(CRASH_ID), [CRASH_ID], "semi", spread_by=["type"])
+    recorded = known.groupBy(CRASH_ID).agg(F.sum("count").alias("n_vehicles"), F.collect_list("type").alias("recorded"))
     recorded_types = F.coalesce("recorded", F.array())
     differences = listed.join(recorded, CRASH_ID, "left").select(
         CRASH_ID,
