@@ -20,4 +20,8 @@ def count_below(bounds: Sequence[int], value: Column) -> Column:
     """How many of the ascending bounds lie below a value, by binary search. For null, none does."""
     array = constant_array(bounds, "bigint")
     steps = constant_array((1 << bit for bit in reversed(range(len(bounds).bit_length()))), "int")
-    return F.aggregate(steps, F.lit(0), lambda n, step: F.when(F.get(array, n + step - 1) < value, n + step).otherwise(n))
+
+    def advance(n_below: Column, step: Column) -> Column:
+        return F.when(F.get(array, n_below + step - 1) < value, n_below + step).otherwise(n_below)
+
+    return F.aggregate(steps, F.lit(0), advance)

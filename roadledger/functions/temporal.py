@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from roadledger.functions import ColumnOrName
+from roadledger.functions.arrays import let
 from roadledger.functions.text import matches
 
 DayParts = Mapping[str, tuple[int, int]]
@@ -36,16 +37,19 @@ def parse_timestamp(text: ColumnOrName, other_formats: Sequence[str] = ()) -> Co
     """
     already_parsed = F.typeof(text).isin("date", "timestamp", "timestamp_ntz")
     iso = F.when(already_parsed | matches(text, _ISO_DATE), F.trim(text).try_cast("timestamp_ntz"))
-    others = (
-        F.when(F.isnotnull(F.try_to_timestamp(F.trim(text), pattern)), F.to_timestamp_ntz(F.trim(text), pattern))
-        for pattern in map(F.lit, other_formats)
-    )
-    return F.coalesce(iso, *others)
+    return F.coalesce(iso, *(_parse_with_pattern(F.trim(text), pattern) for pattern in other_formats))
+
+
+def _parse_with_pattern(text: Column, pattern: str) -> Column:
+    """Null unless the text fits. ``try_to_timestamp`` raises on text that only Spark's old, lenient parser accepts."""
+    wrapped = F.to_json(F.create_map(F.lit("value"), text))
+    parsed = F.from_json(wrapped, "value timestamp_ntz", {"timestampNTZFormat": pattern})["value"]
+    return let(parsed, lambda moment: F.when(F.year(moment).between(1, 9999), moment))
 
 
-def parse_day(text: ColumnOrName) -> Column:
+def parse_day(text: ColumnOrName, other_formats: Sequence[str] = ()) -> Column:
     """The calendar day of :func:`parse_timestamp`."""
-    return F.to_date(parse_timestamp(text))
+    return F.to_date(parse_timestamp(text, other_formats))
 
 
 def parse_time(text: ColumnOrName) -> Column:

@@ -73,8 +73,13 @@ def page_duplicates(rows: DataFrame, key: str, page: str, order: Sequence[str])
     return salted_join(rows, flagged, [key, page], spread_by=order, nulls_equal=True, hot=hot_in_page)
 
 
-def require_unique(rows: DataFrame, key: str) -> None:
-    """Raise :class:`RepeatedKeyError`, naming one of them, if any values of the key repeat."""
-    repeated = rows.groupBy(key).count().where("count > 1").orderBy(key).first()
+def require_unique(rows: DataFrame, key: str, within: Sequence[str] = ()) -> None:
+    """Raise :class:`RepeatedKeyError`, naming one of them, if any values of the key repeat ``within`` some columns."""
+    refuse_repeats(rows.groupBy(*within, key).count(), key, "count")
+
+
+def refuse_repeats(counted: DataFrame, key: str, count: str) -> None:
+    """Like :func:`require_unique`, for a table whose column ``count`` already says how many rows hold each key."""
+    repeated = counted.where(F.col(count) > 1).select(key, count).orderBy(key).first()
     if repeated:
-        raise RepeatedKeyError(f"{key} must be unique, but {repeated[key]!r} is held by {repeated['count']} rows.")
+        raise RepeatedKeyError(f"{key} must be unique, but {repeated[0]!r} is held by {repeated[1]} rows.")

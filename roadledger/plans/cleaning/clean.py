@@ -1,5 +1,8 @@
 """Cleaning crashes for analysis."""
 
+from collections.abc import Sequence
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,9 +30,12 @@ from roadledger.workspace import checkpoint, output_folder, together
 MISSING_FLAG = "flag_orig_latlong_missing"
 
 
-def with_time_fields(crashes: DataFrame, day_parts: DayParts = DAY_PARTS) -> DataFrame:
+def with_time_fields(
+    crashes: DataFrame, day_parts: DayParts = DAY_PARTS, date_formats: Sequence[str] = ()
+) -> DataFrame:
     """Parse the date and time, and derive the month, the 12-hour time and the part of the day from them."""
-    parsed = crashes.withColumns({"crash_date": parse_timestamp("crash_date"), "crash_time": parse_time("crash_time")})
+    moment = parse_timestamp("crash_date", date_formats)
+    parsed = crashes.withColumns({"crash_date": moment, "crash_time": parse_time("crash_time")})
     day = F.to_date("crash_date")
     derived = {
         "crash_date_YM": year_month(day),
@@ -61,9 +67,9 @@ def with_packed_lists(crashes: DataFrame) -> DataFrame:
     return drop_columns(packed, [*FACTOR_COLUMNS, *VEHICLE_TYPE_COLUMNS])
 
 
-def count_by_month(crashes: DataFrame) -> DataFrame:
+def count_by_month(crashes: DataFrame, date_formats: Sequence[str] = ()) -> DataFrame:
     """The number of crashes in each month that has any. Crashes without a valid date are left out."""
-    months = crashes.groupBy(F.trunc(parse_day("crash_date"), "month").alias("month")).count().dropna()
+    months = crashes.groupBy(F.trunc(parse_day("crash_date", date_formats), "month").alias("month")).count().dropna()
     return months.select(year_month("month"), month_name("month"), "count").toDF(
         "crash_date_YM", "crash_date_Month", "n_crashes"
     )
@@ -91,30 +97,48 @@ def _distinct_crashes(spark: SparkSession, data_dir: str) -> DataFrame:
     return first_versions(read_dataset(spark, data_dir, CRASHES)).drop(LANDED.page)
 
 
-def _publish_monthly_counts(crashes: DataFrame, folder: str) -> DataFrame:
-    # There is one row per calendar month, so a single sorted file is always small.
-    counts = checkpoint(count_by_month(crashes).repartition(1).sortWithinPartitions("crash_date_YM"))
-    write_csv(counts, f"{folder}/monthly_counts")
-    return counts
+@dataclass(frozen=True)
+class Cleaning:
+    """The steps that follow the removal of duplicates. ``date_formats`` are tried on dates in other than ISO form."""
 
+    day_parts: DayParts
+    date_formats: Sequence[str]
 
-def _publish_quarantine(crashes: DataFrame, folder: str, day_parts: DayParts) -> DataFrame:
-    unusable = crashes.where(~has_coordinates())
-    quarantine = checkpoint(with_checked_coordinates(with_time_fields(unusable, day_parts)))
-    write_csv_if_any(quarantine, f"{folder}/bad_coordinates")
-    return quarantine
+    def usable(self, crashes: DataFrame) -> DataFrame:
+        """The crashes with usable coordinates, with time fields derived and lists packed."""
+        return with_packed_lists(self._derive(crashes.where(has_coordinates())))
 
+    def unusable(self, crashes: DataFrame) -> DataFrame:
+        """The other crashes, with time fields derived."""
+        return self._derive(crashes.where(~has_coordinates()))
 
-def _publish_usable(crashes: DataFrame, folder: str, day_parts: DayParts) -> DataFrame:
-    usable = crashes.where(has_coordinates())
-    cleaned = with_packed_lists(with_checked_coordinates(with_time_fields(usable, day_parts)))
-    write_csv(cleaned.drop(*LANDED.order), f"{folder}/clean_crashes")
-    return cleaned
+    def publish_monthly_counts(self, crashes: DataFrame, folder: str) -> DataFrame:
+        # There is one row per calendar month, so a single sorted file is always small.
+        counts = count_by_month(crashes, self.date_formats)
+        counts = checkpoint(counts.repartition(1).sortWithinPartitions("crash_date_YM"))
+        write_csv(counts, f"{folder}/monthly_counts")
+        return counts
+
+    def publish_quarantine(self, crashes: DataFrame, folder: str) -> DataFrame:
+        quarantine = checkpoint(self.unusable(crashes))
+        write_csv_if_any(quarantine, f"{folder}/bad_coordinates")
+        return quarantine
 
+    def publish_usable(self, crashes: DataFrame, folder: str) -> DataFrame:
+        cleaned = self.usable(crashes)
+        write_csv(cleaned.drop(*LANDED.order), f"{folder}/clean_crashes")
+        return cleaned
 
-def monthly_crash_counts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    def _derive(self, crashes: DataFrame) -> DataFrame:
+        return with_checked_coordinates(with_time_fields(crashes, self.day_parts, self.date_formats))
+
+
+def monthly_crash_counts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, date_formats: Sequence[str] = ()
+) -> DataFrame:
     """Count distinct crashes per calendar month, by the date that each was first delivered with."""
-    return _publish_monthly_counts(_distinct_crashes(spark, data_dir), output_folder(spark, output_dir))
+    cleaning = Cleaning(DAY_PARTS, date_formats)
+    return cleaning.publish_monthly_counts(_distinct_crashes(spark, data_dir), output_folder(spark, output_dir))
 
 
 def coordinate_usability_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,14 +147,25 @@ def coordinate_usability_summary(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def bad_coordinate_quarantine(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, day_parts: DayParts = DAY_PARTS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    day_parts: DayParts = DAY_PARTS,
+    date_formats: Sequence[str] = (),
 ) -> DataFrame:
     """List the distinct crashes that analysis leaves out because a coordinate is missing, zero or not a number."""
-    return _publish_quarantine(_distinct_crashes(spark, data_dir), output_folder(spark, output_dir), day_parts)
+    cleaning = Cleaning(day_parts, date_formats)
+    return cleaning.publish_quarantine(_distinct_crashes(spark, data_dir), output_folder(spark, output_dir))
 
 
 def clean_crashes_for_analysis(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, day_parts: DayParts = DAY_PARTS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    day_parts: DayParts = DAY_PARTS,
+    date_formats: Sequence[str] = (),
 ) -> DataFrame:
     """Publish the first version of each crash with usable coordinates, with time fields derived and lists packed.
 
@@ -139,14 +174,15 @@ def clean_crashes_for_analysis(
     """
     folder = output_folder(spark, output_dir)
     raw = read_dataset(spark, data_dir, CRASHES)
+    cleaning = Cleaning(day_parts, date_formats)
 
     def clean() -> DataFrame:
         crashes = checkpoint(_distinct_crashes(spark, data_dir))
         usable, *_ = together(
             spark,
-            lambda: _publish_usable(crashes, folder, day_parts),
-            lambda: _publish_quarantine(crashes, folder, day_parts),
-            lambda: _publish_monthly_counts(crashes, folder),
+            lambda: cleaning.publish_usable(crashes, folder),
+            lambda: cleaning.publish_quarantine(crashes, folder),
+            lambda: cleaning.publish_monthly_counts(crashes, folder),
             lambda: write_csv(summarise_coordinates(crashes), f"{folder}/coordinate_report"),
         )
         return usable

@@ -1,26 +1,84 @@
-"""The whole ETL in one job, starting from the feed's raw responses."""
+"""The whole ETL in one job, starting from the feed's raw responses or from its addresses."""
 
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadledger.datasets import CRASHES, FETCHED, PERSONS, VEHICLES
+from roadledger.datasets import CRASH_ID, CRASHES, FETCHED, PERSONS, VEHICLES
 from roadledger.plans.etl.transforms import prepare_crashes, prepare_persons, prepare_vehicles, repeated_vehicles
 from roadledger.plans.etl.wide import WideJoin
 from roadledger.plans.feeds.checks import completeness
+from roadledger.plans.feeds.download import DEFAULT_PAGE_SIZE, fetch_responses, plan_pull
 from roadledger.plans.feeds.ingest import DecodedFeed, log_duplicates
 from roadledger.sources.files import write_csv
 from roadledger.sources.landed import read_responses
+from roadledger.sources.transports import FetchPolicy, LiveTransport, Transport, WebFeed
+from roadledger.sources.web import Send, send
 from roadledger.workspace import checkpoint, output_folder, together
 
 
-def collision_etl_from_feed(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Turn raw feed responses into the wide table, leaving every stage and audit in one output folder."""
+def collision_etl_from_feed(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    transport: Transport | None = None,
+    page_size: int = DEFAULT_PAGE_SIZE,
+    pause_seconds: float = FetchPolicy.pause_seconds,
+    date_formats: Sequence[str] = (),
+) -> DataFrame:
+    """Turn raw feed responses into the wide table, leaving every stage and audit in one output folder.
+
+    With a ``transport``, the responses are downloaded first, as in :func:`download_to_wide_table`.
+    """
+    folder = output_folder(spark, output_dir)
+    if transport:
+        responses = _download(spark, data_dir, folder, transport, page_size, pause_seconds)
+    else:
+        responses = read_responses(spark, data_dir)
+    return _run_etl(DecodedFeed(responses), folder, date_formats)
+
+
+def download_to_wide_table(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    urls: Mapping[str, str] | None = None,
+    send: Send = send,
+    page_size: int = DEFAULT_PAGE_SIZE,
+    pause_seconds: float = FetchPolicy.pause_seconds,
+    connections: int = LiveTransport.connections,
+) -> DataFrame:
+    """Download the datasets from their ``urls``, publish the wide table, and return its main columns.
+
+    ``send`` makes one HTTP request. Pages are landed as they arrive, so a run in the same folder asks only for those
+    that are still missing. A feed that reaches no empty page contributes the pages before the gap, and is listed in
+    ``incomplete_pulls`` with the offset at which to resume. Without ``urls``, the recorded responses serve the feeds.
+    """
     folder = output_folder(spark, output_dir)
-    feed = DecodedFeed(read_responses(spark, data_dir))
+    transport = LiveTransport(WebFeed(urls, send=send), connections) if urls else None
+    responses = _download(spark, data_dir, folder, transport, page_size, pause_seconds)
+    return _run_etl(DecodedFeed(responses), folder, ()).select(
+        *(CRASH_ID, "crash_time", "borough", "latitude", "longitude", "on_street_name", "number_of_persons_injured"),
+        *("unique_id", "vehicle_type", "vehicle_damage"),
+        *("unique_id_person", "person_type", "person_age", "bodily_injury"),
+    )
+
+
+def _download(
+    spark: SparkSession, data_dir: str, folder: str, transport: Transport | None, page_size: int, pause_seconds: float
+) -> DataFrame:
+    feeds, transport = plan_pull(spark, data_dir, transport, page_size)
+    policy = FetchPolicy(pause_seconds=pause_seconds)
+    return fetch_responses(feeds, transport, policy, f"{folder}/downloaded_pages", f"{folder}/failed_feeds")
+
+
+def _run_etl(feed: DecodedFeed, folder: str, date_formats: Sequence[str]) -> DataFrame:
     wide, *_ = together(
-        spark,
-        lambda: _publish_tables(feed, folder),
+        feed.spark,
+        lambda: _publish_tables(feed, folder, date_formats),
         lambda: log_duplicates(feed.records(CRASHES), CRASHES, folder),
         lambda: write_csv(repeated_vehicles(feed.records(VEHICLES), FETCHED.order), f"{folder}/vehicle_duplicates"),
         lambda: write_csv(feed.rejects(), f"{folder}/rejected_responses"),
@@ -29,18 +87,18 @@ def collision_etl_from_feed(spark: SparkSession, data_dir: str, output_dir: str
     return wide
 
 
-def _publish_tables(feed: DecodedFeed, folder: str) -> DataFrame:
+def _publish_tables(feed: DecodedFeed, folder: str, date_formats: Sequence[str]) -> DataFrame:
     """Nothing is replaced until both joins have passed their checks."""
-    spark, order = feed.responses.sparkSession, FETCHED.order
+    spark, order = feed.spark, FETCHED.order
     crashes, vehicles = together(
         spark,
-        lambda: checkpoint(prepare_crashes(feed.records(CRASHES), order)),
+        lambda: checkpoint(prepare_crashes(feed.records(CRASHES), order, date_formats)),
         lambda: checkpoint(prepare_vehicles(feed.records(VEHICLES), order)),
     )
     persons = prepare_persons(feed.records(PERSONS))
     join = WideJoin(order)
     crash_vehicles = join.add_vehicles(crashes, vehicles)
-    wide = join.add_persons(crash_vehicles, persons)
+    wide = join.add_persons(crash_vehicles, persons, checkpoint)
     tables = {
         "transformed_crashes": crashes,
         "transformed_vehicles": vehicles,

@@ -1,18 +1,20 @@
 """Bringing stored tables up to date with newly fetched pages, writing only what those pages touch."""
 
-from functools import partial
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
-from roadledger.datasets import CRASH_ID, CRASHES, DATASETS, FETCHED, LANDED, Dataset
+from roadledger.datasets import CRASH_ID, CRASHES, DATASETS, FETCHED, LANDED
 from roadledger.functions.keys import id_text
-from roadledger.operators.columns import union_all
-from roadledger.operators.skew import join_on, salted_join
+from roadledger.operators.columns import pin_schema, union_all
+from roadledger.operators.skew import join_on
 from roadledger.plans.entities import latest_versions
 from roadledger.plans.etl.wide import WideJoin
-from roadledger.sources.batches import BatchLog, GroupedTable, KeyedTable
-from roadledger.sources.landed import read_dataset, read_responses
+from roadledger.sources.batches import BatchLog
+from roadledger.sources.buckets import BucketedLog, GroupedTable, KeyedTable
+from roadledger.sources.landed import read_dataset, read_datasets, read_responses
 from roadledger.sources.responses import decode_dataset, record_schema, records_of
 from roadledger.workspace import checkpoint, output_folder, stage, together
 
@@ -54,50 +56,57 @@ def upsert_feed_into_crashes(spark: SparkSession, data_dir: str, output_dir: str
 class StoredWideTable:
     """The wide table of the landed datasets, kept current as feed pages are applied to it.
 
-    Applied records are logged beside the table, because a later crash can give a home to children that came earlier.
-    Batch 0 is the table as first built; each later batch rebuilds the crashes named in the log's batch of that number.
+    All records are kept beside the table, because a later crash can give a home to children that came earlier. They
+    lie in buckets by crash id, so a small feed reads only a few. Batch 0 is the table as first built from the landed
+    records; each later batch rebuilds the crashes that its records name.
     """
 
     # Landed rows have no fetch id, and so come before all fetched records.
-    _ORDER = (*FETCHED.order, *LANDED.order)
+    _JOIN = WideJoin((*FETCHED.order, *LANDED.order), keys_per_crash=True)
 
     def __init__(self, spark: SparkSession, data_dir: str, folder: str) -> None:
         self.spark = spark
-        self.landed = {dataset.name: read_dataset(spark, data_dir, dataset) for dataset in DATASETS}
-        self.applied = BatchLog(spark, f"{folder}/applied_records", record_schema(("dataset", *_ALL_FIELDS)))
+        self.data_dir = data_dir
+        schema = record_schema(("family", "dataset", *_ALL_FIELDS)).add("row_no", LongType())
+        self.records = BucketedLog(spark, f"{folder}/all_records", schema, ["family"])
+        self.applied = BatchLog(spark, f"{folder}/applied_pages", "fetch_id bigint")
         self.table = GroupedTable(spark, f"{folder}/current_collisions", WideJoin().schema(spark), [CRASH_ID])
 
     def apply(self, responses: DataFrame) -> None:
         """Apply the responses that have not been applied yet, and finish whatever a stopped run left undone."""
-        together(self.spark, self._build, partial(self._log, responses))
-        for batch in range(self.table.changes.next_batch(), self.applied.next_batch()):
-            self._rebuild(batch)
+        together(self.spark, self._build, self._keep_landed_records)
+        self._catch_up()
+        fresh = responses.join(self.applied.read(), "fetch_id", "anti")
+        self._log(records_of(decode_dataset(fresh, dataset), ["dataset", "fetch_id"]) for dataset in DATASETS)
+        self._catch_up()
 
     def read(self) -> DataFrame:
         return self.table.read()
 
-    def _log(self, responses: DataFrame) -> None:
-        fresh = responses.join(self.applied.read().select("fetch_id").distinct(), "fetch_id", "anti")
-        records = union_all(records_of(decode_dataset(fresh, dataset), ["dataset", "fetch_id"]) for dataset in DATASETS)
-        self.applied.commit(max(self.applied.next_batch(), 1), records)
-
     def _build(self) -> None:
         if not self.table.changes.batches():
-            self.table.commit(0, WideJoin().from_raw(*self.landed.values()))
-
-    def _rebuild(self, batch: int) -> None:
-        # Ids such as 1 and 1_2, or null and "nan", can give the same vehicle key, so they are rebuilt together.
-        family = F.substring_index(id_text(CRASH_ID), "_", 1)
-        touched = stage(self.applied.read([batch]).select(family.alias("family")).distinct())
-        fetched = self.applied.read(range(1, batch + 1))
+            self.table.commit(0, WideJoin(keys_per_crash=True).from_raw(*read_datasets(self.spark, self.data_dir)))
 
-        def history(dataset: Dataset) -> DataFrame:
-            records = fetched.where(F.col("dataset") == dataset.name).select(*FETCHED.order, *dataset.columns)
-            rows = union_all([self.landed[dataset.name], records]).withColumn("family", family)
-            return checkpoint(salted_join(rows, touched, ["family"], "semi", spread_by=self._ORDER).drop("family"))
+    def _keep_landed_records(self) -> None:
+        if not self.records.changes.batches():
+            landed = zip(DATASETS, read_datasets(self.spark, self.data_dir), strict=True)
+            self._log(rows.withColumn("dataset", F.lit(dataset.name)) for dataset, rows in landed)
 
-        histories = together(self.spark, *(partial(history, dataset) for dataset in DATASETS))
-        self.table.commit(batch, WideJoin(self._ORDER).from_raw(*histories))
+    def _log(self, tables: Iterable[DataFrame]) -> None:
+        # Ids such as 1 and 1_2, or null and "nan", can give the same vehicle key, so they are rebuilt together.
+        records = union_all(tables).withColumn("family", F.substring_index(id_text(CRASH_ID), "_", 1))
+        self.records.commit(self.records.changes.next_batch(), pin_schema(records, self.records.changes.schema))
+
+    def _catch_up(self) -> None:
+        for batch in range(self.table.changes.next_batch(), self.records.changes.next_batch()):
+            new = self.records.changes.read([batch])
+            self.applied.commit(batch, new.select("fetch_id").distinct())
+            touched = stage(self.records.read(batch, only=stage(new.select("family").distinct())))
+            datasets = (
+                touched.where(F.col("dataset") == dataset.name).select(*self._JOIN.order, *dataset.columns)
+                for dataset in DATASETS
+            )
+            self.table.commit(batch, self._JOIN.from_raw(*datasets))
 
 
 def incremental_wide_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

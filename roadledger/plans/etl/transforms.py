@@ -16,14 +16,15 @@ from roadledger.sources.landed import read_dataset, table_path
 from roadledger.workspace import checkpoint, output_folder, together
 
 
-def prepare_crashes(crashes: DataFrame, order: Sequence[str] = LANDED.order) -> DataFrame:
+def prepare_crashes(
+    crashes: DataFrame, order: Sequence[str] = LANDED.order, date_formats: Sequence[str] = ()
+) -> DataFrame:
     """Keep the latest version of each crash, parse its date and merge its factors into one text.
 
     The vehicle types go because the vehicles carry them, and ``location`` because it repeats the coordinates.
     """
-    merged = latest_versions(crashes, order).withColumns(
-        {"crash_date": parse_timestamp("crash_date"), "event_collision_factors": join_values(FACTOR_COLUMNS)}
-    )
+    moment, factors = parse_timestamp("crash_date", date_formats), join_values(FACTOR_COLUMNS)
+    merged = latest_versions(crashes, order).withColumns({"crash_date": moment, "event_collision_factors": factors})
     return drop_columns(merged, ["location", *FACTOR_COLUMNS, *VEHICLE_TYPE_COLUMNS]).drop(LANDED.page)
 
 
@@ -54,11 +55,16 @@ def _as_child(rows: DataFrame, prefix: str) -> DataFrame:
     return drop_columns(rows, ["crash_date", "crash_time"]).drop(LANDED.page).withColumnsRenamed(factors)
 
 
-def transform_crashes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Publish the crashes as they are joined: latest version, parsed date and merged factors."""
+def transform_crashes(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, date_formats: Sequence[str] = ()
+) -> DataFrame:
+    """Publish the crashes as they are joined: latest version, parsed date and merged factors.
+
+    ``date_formats`` are Spark datetime patterns, tried in order on dates that are not in ISO form.
+    """
     # The table is read as stored, since the pinned schema would hide a column that has gone missing.
     stored = spark.read.parquet(table_path(data_dir, CRASHES.name))
-    crashes = checkpoint(prepare_crashes(stored))
+    crashes = checkpoint(prepare_crashes(stored, date_formats=date_formats))
     write_csv(crashes.drop(*LANDED.order), f"{output_folder(spark, output_dir)}/transformed_crashes")
     return crashes
 

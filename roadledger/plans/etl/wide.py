@@ -1,8 +1,9 @@
 """Joining crashes to their vehicles, and those to their people."""
 
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -10,12 +11,16 @@ from roadledger.datasets import CRASH_ID, DATASETS, LANDED
 from roadledger.functions.keys import merge_key
 from roadledger.functions.numeric import parse_integer
 from roadledger.operators.columns import empty_table, suffix_clashes
-from roadledger.operators.duplicates import require_unique
+from roadledger.operators.duplicates import refuse_repeats, require_unique
 from roadledger.operators.skew import NO_HOT_KEYS, HotKeys, find_hot_keys, salted_join
 from roadledger.plans.etl.transforms import prepare_crashes, prepare_persons, prepare_vehicles
-from roadledger.sources.files import read_csv, write_csv
+from roadledger.sources.files import csv_header, read_csv, write_csv
 from roadledger.sources.landed import landed_schema, read_datasets
-from roadledger.workspace import checkpoint, output_folder, together
+from roadledger.workspace import checkpoint, output_folder, stage, together
+
+Store = Callable[[DataFrame], DataFrame]
+
+_PERSON_KEY = (CRASH_ID, "merge_key_person")
 
 
 @dataclass(frozen=True)
@@ -23,40 +28,72 @@ class WideJoin:
     """The two left joins of the wide table. Each is checked to be one-to-many, and raises an error if it is not.
 
     ``order`` names the columns that give the inputs' order of arrival; they are not part of the result. Rows without a
-    crash id never meet, unless ``match_null_ids`` is set.
+    crash id never meet, unless ``match_null_ids`` is set. Crashes with ids such as null and "nan" can have the same
+    merge key, which fails the second check unless ``keys_per_crash`` is set.
     """
 
     order: tuple[str, ...] = LANDED.order
     match_null_ids: bool = False
+    keys_per_crash: bool = False
+    date_formats: Sequence[str] = ()
 
     def from_raw(self, crashes: DataFrame, vehicles: DataFrame, persons: DataFrame) -> DataFrame:
         """The wide table of three raw datasets."""
-        return self.add_persons(self.add_raw_vehicles(crashes, vehicles), prepare_persons(persons))
+        return self.both_from_raw(crashes, vehicles, persons)[1]
+
+    def both_from_raw(
+        self, crashes: DataFrame, vehicles: DataFrame, persons: DataFrame, store: Store | None = None
+    ) -> tuple[DataFrame, DataFrame]:
+        """The table of crashes and vehicles, and the wide table."""
+
+        def survey_persons() -> tuple[DataFrame, HotKeys]:
+            prepared = prepare_persons(persons)
+            return prepared, find_hot_keys(prepared, _PERSON_KEY)
+
+        crash_vehicles, (prepared, hot) = together(
+            persons.sparkSession, lambda: self.add_raw_vehicles(crashes, vehicles), survey_persons
+        )
+        return crash_vehicles, self.add_persons(crash_vehicles, prepared, store, hot)
 
     def add_raw_vehicles(self, crashes: DataFrame, vehicles: DataFrame) -> DataFrame:
         """Prepare raw crashes and vehicles, and join them."""
-        hot = find_hot_keys(vehicles, [CRASH_ID])
-        return self.add_vehicles(prepare_crashes(crashes, self.order), prepare_vehicles(vehicles, self.order), hot)
+        prepared = together(
+            crashes.sparkSession,
+            lambda: prepare_crashes(crashes, self.order, self.date_formats),
+            lambda: prepare_vehicles(vehicles, self.order),
+            lambda: find_hot_keys(vehicles, [CRASH_ID]),
+        )
+        return self.add_vehicles(*prepared)
 
     def add_vehicles(self, crashes: DataFrame, vehicles: DataFrame, hot: HotKeys | None = None) -> DataFrame:
-        """A checkpoint with one row per prepared crash and vehicle.
+        """A stored table with one row per prepared crash and vehicle.
 
         A crash without vehicles keeps a row, and vehicles without a crash vanish.
         """
-        require_unique(crashes, CRASH_ID)
-        return checkpoint(self._join_vehicles(crashes, vehicles, hot))
-
-    def add_persons(self, crash_vehicles: DataFrame, persons: DataFrame) -> DataFrame:
+        # The crashes are counted in the shuffle that they need anyway, and the check reads just that stored column.
+        counted = crashes.withColumn("_n_copies", F.count("*").over(Window.partitionBy(CRASH_ID)))
+        joined = stage(self._join_vehicles(counted, vehicles, hot))
+        refuse_repeats(joined, CRASH_ID, "_n_copies")
+        return joined.drop("_n_copies")
+
+    def add_persons(
+        self, crash_vehicles: DataFrame, persons: DataFrame, store: Store | None = None, hot: HotKeys | None = None
+    ) -> DataFrame:
         """One row per crash, vehicle and prepared person. Rows without people stay, and people without a row vanish.
 
-        The check fails if a crash has, say, one vehicle whose id is null and another whose id is blank.
+        The check fails if a crash has, say, one vehicle whose id is null and another whose id is blank. A caller that
+        reads the result more than once passes a way to ``store`` it, which then runs beside the check.
         """
-        _, hot = together(
-            persons.sparkSession,
-            lambda: require_unique(crash_vehicles, "merge_key_vehicle"),
-            lambda: find_hot_keys(persons, [CRASH_ID, "merge_key_person"]),
-        )
-        return self._join_persons(crash_vehicles, persons, hot)
+
+        def check() -> None:
+            require_unique(crash_vehicles, "merge_key_vehicle", within=[CRASH_ID] if self.keys_per_crash else [])
+
+        def join() -> DataFrame:
+            known_hot = find_hot_keys(persons, _PERSON_KEY) if hot is None else hot
+            wide = self._join_persons(crash_vehicles, persons, known_hot)
+            return store(wide) if store else wide
+
+        return together(persons.sparkSession, check, join)[1]
 
     def schema(self, spark: SparkSession) -> StructType:
         """The schema of the wide table. No data is read."""
@@ -97,14 +134,17 @@ def crash_vehicle_table(spark: SparkSession, data_dir: str, output_dir: str | No
 
 
 def wide_collision_table(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, match_null_ids: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    match_null_ids: bool = False,
+    date_formats: Sequence[str] = (),
 ) -> DataFrame:
     """Publish the 60-column table with one row per crash, vehicle and person."""
     folder = output_folder(spark, output_dir)
-    crashes, vehicles, persons = read_datasets(spark, data_dir)
-    join = WideJoin(match_null_ids=match_null_ids)
-    crash_vehicles = join.add_raw_vehicles(crashes, vehicles)
-    wide = join.add_persons(crash_vehicles, prepare_persons(persons))
+    join = WideJoin(match_null_ids=match_null_ids, date_formats=date_formats)
+    crash_vehicles, wide = join.both_from_raw(*read_datasets(spark, data_dir), checkpoint)
     together(
         spark,
         lambda: write_csv(crash_vehicles, f"{folder}/crash_vehicles"),
@@ -113,11 +153,19 @@ def wide_collision_table(
     return wide
 
 
-def export_wide_table(spark: SparkSession, data_dir: str, path: str) -> DataFrame:
-    """Write the wide table as CSV, and return it as read back. Only empty text changes on the way, to null."""
+def wide_export(spark: SparkSession, data_dir: str, folder: str, existing: str | None = None) -> DataFrame:
+    """The wide table as read from a CSV export, in which empty text has become null.
+
+    Unless the path of an ``existing`` export is given, one is first written into ``folder`` from the landed tables.
+    """
+    if existing:
+        schema = WideJoin().schema(spark)
+        if csv_header(spark, existing) not in ([], schema.names):
+            raise ValueError(f"{existing} does not have the {len(schema)} columns of the wide table.")
+        return read_csv(spark, existing, schema)
     wide = WideJoin().from_raw(*read_datasets(spark, data_dir))
-    write_csv(wide, path)
-    return read_csv(spark, path, wide.schema)
+    write_csv(wide, f"{folder}/collisions")
+    return read_csv(spark, f"{folder}/collisions", wide.schema)
 
 
 def rows_of_collision(wide: DataFrame, collision_id: int) -> DataFrame:
@@ -128,11 +176,15 @@ def rows_of_collision(wide: DataFrame, collision_id: int) -> DataFrame:
 
 
 def find_collision_in_export(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, collision_id: int = 4030165
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    collision_id: int = 4030165,
+    export: str | None = None,
 ) -> DataFrame:
-    """Export the wide table as CSV, and extract every row of one crash from that export."""
+    """Extract every row of one crash from a CSV ``export`` of the wide table, which is written if none is given."""
     folder = output_folder(spark, output_dir)
-    export = export_wide_table(spark, data_dir, f"{folder}/collisions")
-    found = checkpoint(rows_of_collision(export, collision_id))
+    found = checkpoint(rows_of_collision(wide_export(spark, data_dir, folder, export), collision_id))
     write_csv(found, f"{folder}/collision_extract")
     return found

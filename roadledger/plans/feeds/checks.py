@@ -2,15 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType, StringType, StructType, VariantType
+from pyspark.sql.types import StructType
 
 from roadledger.datasets import DATASETS, FEED_KEY, PAGE_KEY
 from roadledger.operators.columns import literal_table
 from roadledger.operators.duplicates import keep_first
 from roadledger.operators.skew import salted_join
 from roadledger.sources.landed import read_responses
+from roadledger.sources.open_schema import ANY_RECORD
 from roadledger.sources.paging import find_stops
-from roadledger.sources.responses import decode, fields_of, rejects_of
+from roadledger.sources.responses import OPEN_JSON_STRING, decode, fields_of, rejects_of
 from roadledger.workspace import checkpoint
 
 
@@ -59,18 +60,19 @@ def rejected_feed_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which fields the pinned schemas drop, which pinned ones never arrive, and which values are not text."""
     responses = read_responses(spark, data_dir).where(F.col("dataset").isin(*(dataset.name for dataset in DATASETS)))
-    pages = decode(responses, MapType(StringType(), VariantType()))
+    # Decoding turns every value into text, so all strings, names included, first get an apostrophe at their end.
+    tagged = F.regexp_replace("body", f'({OPEN_JSON_STRING})"', "$1'\"")
+    pages = decode(responses.withColumn("body", tagged), ANY_RECORD)
     records = pages.select("dataset", "fetch_id", F.explode("records").alias("record"))
-    entries = records.select("dataset", "fetch_id", F.posexplode_outer(fields_of("record")).alias("field_pos", "entry"))
-    values = entries.withColumn("json_type", F.nullif(F.schema_of_variant("entry.value"), F.lit("VOID")))
+    values = records.select("dataset", "fetch_id", F.posexplode_outer(fields_of("record")).alias("field_pos", "entry"))
 
-    filled_in = F.when(F.isnotnull("json_type"), F.col("fetch_id"))
+    filled_in = F.when(F.isnotnull("entry.value"), F.col("fetch_id"))
     seen = checkpoint(
-        values.groupBy("dataset", F.col("entry.key").alias("field")).agg(
+        values.groupBy("dataset", F.left("entry.key", F.length("entry.key") - 1).alias("field")).agg(
             # Each record is counted under its first field, or under no field if it is empty.
             F.count_if(F.zeroifnull("field_pos") == 0).alias("n_led"),
-            F.count("json_type").alias("n_filled"),
-            F.count_if(F.col("json_type") != "STRING").alias("n_non_string"),
+            F.count("entry.value").alias("n_filled"),
+            F.count_if(~F.col("entry.value").endswith("'")).alias("n_non_string"),
             F.min(filled_in).alias("first_fetch_id"),
             F.max(filled_in).alias("last_fetch_id"),
         )

@@ -1,11 +1,13 @@
 """Paging through the feeds, live or from recorded responses."""
 
+import logging
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from roadledger.datasets import CRASH_ID, FEED_KEY, PAGE_KEY, text_schema
+from roadledger.datasets import CRASH_ID, DATASETS, FEED_KEY, PAGE_KEY, text_schema
 from roadledger.operators.columns import literal_table
 from roadledger.operators.ordering import number_rows
 from roadledger.sources.batches import BatchLog
@@ -13,10 +15,21 @@ from roadledger.sources.files import write_csv
 from roadledger.sources.landed import RESPONSE_SCHEMA, read_responses
 from roadledger.sources.paging import scan_feeds
 from roadledger.sources.responses import records_of
-from roadledger.sources.transports import FetchPolicy, LiveTransport, RecordedTransport, Transport, WebFeed
+from roadledger.sources.transports import (
+    FetchPolicy,
+    LiveTransport,
+    RecordedTransport,
+    ResumingTransport,
+    Transport,
+    WebFeed,
+)
 from roadledger.workspace import output_folder, together
 
 DEFAULT_PAGE_SIZE = 50_000
+# How many pages of each feed a live download asks for at first.
+_FIRST_WAVE = 4
+
+log = logging.getLogger(__name__)
 
 
 def recorded_feeds(responses: DataFrame) -> DataFrame:
@@ -56,21 +69,52 @@ def paged_feed_scan(
     return records_of(scan.pages, PAGE_KEY)
 
 
+def plan_pull(
+    spark: SparkSession,
+    data_dir: str,
+    transport: Transport | None,
+    page_size: int,
+    pull_id: int = 1,
+    datasets: list[str] | None = None,
+) -> tuple[DataFrame, Transport]:
+    """The feeds of a pull through the given transport. Without one, the recorded feeds and their replay."""
+    if transport:
+        return new_pull(spark, pull_id, datasets or [own.name for own in DATASETS], page_size, _FIRST_WAVE), transport
+    log.warning("No address is given, so nothing is fetched. The responses recorded in %s are replayed.", data_dir)
+    recorded = read_responses(spark, data_dir)
+    return recorded_feeds(recorded), RecordedTransport(recorded)
+
+
+def fetch_responses(
+    feeds: DataFrame, transport: Transport, policy: FetchPolicy, progress_path: str, report_path: str
+) -> DataFrame:
+    """Read the feeds, and return every answer up to their stops, numbered from 1 in the order of the pages.
+
+    Answers are landed under ``progress_path`` as they arrive, and no good page found there is asked for again. The
+    feeds that did not reach their end go to a CSV report.
+    """
+    spark = feeds.sparkSession
+    resuming = ResumingTransport(spark, transport, progress_path)
+    scan = scan_feeds(feeds, resuming, policy, text_schema((CRASH_ID,)), keep_bodies=True)
+    answers = scan.attempts.drop("records").withColumnRenamed("raw_body", "body")
+    numbered, _ = together(
+        spark,
+        lambda: number_rows(answers, [*PAGE_KEY, "attempt"], "fetch_id"),
+        lambda: write_csv(scan.failures, report_path),
+    )
+    return numbered.select(*StructType.fromDDL(RESPONSE_SCHEMA).names)
+
+
 def download(
     feeds: DataFrame, transport: Transport, policy: FetchPolicy, landing: BatchLog, report_path: str
 ) -> DataFrame:
     """Read the feeds and land every answer, good or bad, as one new batch. Returns that batch.
 
-    Fetch ids continue after those already landed. The feeds that did not reach their end go to a CSV report.
+    Fetch ids continue after those already landed. A download that was stopped goes on where it was.
     """
-    scan = scan_feeds(feeds, transport, policy, text_schema((CRASH_ID,)), keep_bodies=True)
     batch = landing.next_batch()
-
-    def land() -> None:
-        answers = scan.attempts.drop("records").withColumnRenamed("raw_body", "body")
-        landing.commit(batch, number_rows(answers, [*PAGE_KEY, "attempt"], "fetch_id", _next_id(landing, "fetch_id")))
-
-    together(feeds.sparkSession, land, lambda: write_csv(scan.failures, report_path))
+    responses = fetch_responses(feeds, transport, policy, f"{landing.path}.progress/{batch}", report_path)
+    landing.commit(batch, responses.withColumn("fetch_id", F.col("fetch_id") + _next_id(landing, "fetch_id") - 1))
     return landing.read([batch])
 
 
@@ -91,15 +135,11 @@ def live_feed_download(
 ) -> DataFrame:
     """Download the datasets page by page, with pauses and bounded retries, and land the responses.
 
-    ``urls`` maps each dataset to its address, and each run is a new pull. Without ``urls`` nothing is fetched from the
-    web: the job is rehearsed against the recorded responses instead.
+    ``urls`` maps each dataset to its address. A run resumes the pull that was stopped, if there is one, and otherwise
+    makes a new one. Without ``urls`` nothing is fetched: the job is rehearsed against the recorded responses instead.
     """
     folder = output_folder(spark, output_dir)
     landing = BatchLog(spark, f"{folder}/feed_pages.parquet", RESPONSE_SCHEMA)
-    if urls:
-        feeds = new_pull(spark, _next_id(landing, "pull_id"), list(urls), page_size, n_pages=connections)
-        transport = LiveTransport(WebFeed(urls, url_parameters or {}), connections)
-    else:
-        recorded = read_responses(spark, data_dir)
-        feeds, transport = recorded_feeds(recorded), RecordedTransport(recorded)
+    live = LiveTransport(WebFeed(urls, url_parameters or {}), connections) if urls else None
+    feeds, transport = plan_pull(spark, data_dir, live, page_size, _next_id(landing, "pull_id"), list(urls or ()))
     return download(feeds, transport, FetchPolicy(pause_seconds=pause_seconds), landing, f"{folder}/failed_feeds")

@@ -7,39 +7,42 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadledger.datasets import CRASH_ID, CRASHES, DATASETS, FETCHED, LANDED, Dataset
-from roadledger.operators.columns import pin_schema, union_all
+from roadledger.operators.columns import union_all, with_computed
 from roadledger.operators.duplicates import keep_last, page_duplicates
 from roadledger.operators.ordering import number_rows
 from roadledger.operators.skew import salted_join
-from roadledger.sources.files import append_csv_log, store_parquet, write_csv
+from roadledger.sources.batches import BATCH, BatchLog
+from roadledger.sources.files import append_csv_log, matching_paths, store_parquet, write_csv
 from roadledger.sources.landed import landed_schema, read_dataset, read_responses, table_path
-from roadledger.sources.responses import decode_dataset, records_of, rejects_of, unregistered
-from roadledger.workspace import checkpoint, output_folder, together
+from roadledger.sources.responses import decode_dataset, page_records, records_of, reject_reason, rejects_of
+from roadledger.workspace import checkpoint, output_folder, stage, together
+
+_UNKNOWN_DATASET = "unknown_dataset"
 
 
 class DecodedFeed:
-    """The responses of all registered datasets, each parsed once under its pinned schema."""
+    """The responses of all registered datasets, parsed in one pass and stored with a column for each dataset."""
 
     def __init__(self, responses: DataFrame) -> None:
-        def parse(dataset: Dataset) -> tuple[str, DataFrame]:
-            return dataset.name, checkpoint(decode_dataset(responses, dataset))
-
-        self.responses = responses
-        self._pages = dict(together(responses.sparkSession, *(partial(parse, dataset) for dataset in DATASETS)))
+        names = [dataset.name for dataset in DATASETS]
+        parsed = {own.name: F.when(F.col("dataset") == own.name, page_records(own.schema)) for own in DATASETS}
+        pages = with_computed(responses, parsed).withColumn("n_records", F.coalesce(*map(F.array_size, names)))
+        reason = F.when(~F.col("dataset").isin(names), _UNKNOWN_DATASET).when(F.isnull("n_records"), reject_reason())
+        self.spark = responses.sparkSession
+        self._pages = stage(pages.withColumn("reason", reason).drop("body"))
 
     def records(self, dataset: Dataset) -> DataFrame:
         """A dataset's records, after ``fetch_id`` and ``record_pos``."""
-        return records_of(self._pages[dataset.name])
+        return records_of(self._pages.withColumnRenamed(dataset.name, "records"))
 
     def sizes(self) -> DataFrame:
-        """Every response with its ``n_records``, which is null if it is not good."""
-        return union_all(
-            pages.withColumn("n_records", F.array_size("records")).drop("records") for pages in self._pages.values()
-        )
+        """Every response of a registered dataset with its ``n_records``, which is null if it is not good."""
+        registered = self._pages.where(~F.col("reason").eqNullSafe(_UNKNOWN_DATASET))
+        return registered.drop(*(dataset.name for dataset in DATASETS))
 
     def rejects(self) -> DataFrame:
         """The responses that gave no page, each with a reason."""
-        return union_all([*map(rejects_of, self._pages.values()), unregistered(self.responses)])
+        return rejects_of(self._pages)
 
 
 def log_duplicates(records: DataFrame, dataset: Dataset, folder: str) -> None:
@@ -98,16 +101,26 @@ def land_feed_records(spark: SparkSession, data_dir: str, output_dir: str | None
     """Turn the responses into a folder of landed tables that the other jobs can start from, and list their rows.
 
     Every delivered record is kept. Its ``row_no`` is its place in the order of arrival, and its page is its response.
+    A later run in the same folder appends the responses that have come since, and leaves the earlier rows as they are.
     """
     folder = output_folder(spark, output_dir)
-    feed = DecodedFeed(read_responses(spark, data_dir))
+    tables = {own.name: BatchLog(spark, table_path(folder, own.name), landed_schema(own)) for own in DATASETS}
+    for table in tables.values():
+        if matching_paths(spark, table.path) and not matching_paths(spark, f"{table.path}/{BATCH}=*"):
+            raise FileExistsError(f"{table.path} holds a table that was not landed from the feed.")
+    ends = {name: table.read().agg(F.max("row_no") + 1, F.max(LANDED.page)).first() for name, table in tables.items()}
+
+    responses = read_responses(spark, data_dir)
+    for name, (_, last_page) in ends.items():
+        if last_page is not None:
+            responses = responses.where((F.col("dataset") != name) | (F.col(FETCHED.page) > last_page))
+    feed = DecodedFeed(responses)
 
     def land(dataset: Dataset) -> DataFrame:
-        numbered = number_rows(feed.records(dataset), FETCHED.order, "row_no", start=0)
-        rows = pin_schema(numbered.withColumnRenamed(FETCHED.page, LANDED.page), landed_schema(dataset))
-        # Landed tables are the input of everything else, so existing ones are never replaced.
-        rows.write.parquet(table_path(folder, dataset.name))
-        return as_field_values(read_dataset(spark, folder, dataset), dataset, [*LANDED.order, LANDED.page])
+        table, (next_row, _) = tables[dataset.name], ends[dataset.name]
+        numbered = number_rows(feed.records(dataset), FETCHED.order, "row_no", start=next_row or 0)
+        table.commit(table.next_batch(), numbered.withColumnRenamed(FETCHED.page, LANDED.page))
+        return as_field_values(table.read(), dataset, [*LANDED.order, LANDED.page])
 
     return union_all(together(spark, *(partial(land, dataset) for dataset in DATASETS)))
 

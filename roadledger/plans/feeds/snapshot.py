@@ -2,21 +2,25 @@
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType, StringType
 
 from roadledger.datasets import CRASHES
 from roadledger.operators.duplicates import keep_first
 from roadledger.plans.feeds.download import new_pull
 from roadledger.sources.files import write_csv
 from roadledger.sources.landed import read_responses
+from roadledger.sources.open_schema import (
+    ANY_RECORD,
+    EXTRA_FIELDS,
+    extra_field_names,
+    list_extra_fields,
+    open_records,
+    spread_extra_fields,
+)
 from roadledger.sources.paging import fetch_window
-from roadledger.sources.responses import decode, fields_of
+from roadledger.sources.responses import decode
 from roadledger.sources.transports import FetchPolicy, Transport
 from roadledger.workspace import checkpoint, output_folder
 
-# A snapshot gives this many unknown fields a CSV column each. Any further ones share a single JSON column.
-MAX_EXTRA_COLUMNS = 1000
-
 
 def feed_window_snapshot(
     spark: SparkSession,
@@ -40,36 +44,16 @@ def feed_window_snapshot(
         responses, arrival = read_responses(spark, data_dir).where(in_window), "fetch_id"
 
     snapshot = checkpoint(_numbered_records(responses, arrival))
-    write_csv(_spread_extra_fields(snapshot), f"{output_folder(spark, output_dir)}/feed_snapshot")
-    filled = F.map_entries(F.map_filter("extra_fields", lambda _, value: value.isNotNull()))
-    listed = F.sort_array(F.transform(filled, lambda entry: F.concat_ws("=", entry.key, entry.value)))
-    return snapshot.withColumn("extra_fields", listed)
+    spread = spread_extra_fields(snapshot, extra_field_names(snapshot))
+    write_csv(spread, f"{output_folder(spark, output_dir)}/feed_snapshot")
+    return list_extra_fields(snapshot)
 
 
 def _numbered_records(responses: DataFrame, arrival: str) -> DataFrame:
     """The records of the first good page at each offset, numbered within their pull, with a map of ``extra_fields``."""
-    good = decode(responses, MapType(StringType(), StringType())).where("reason IS NULL")
+    good = decode(responses, ANY_RECORD).where("reason IS NULL")
     # After this step, a pull has no more pages than the window has offsets.
     pages = keep_first(good, ["pull_id", "page_offset"], [arrival])
     n_before = F.sum(F.size("records")).over(Window.partitionBy("pull_id").orderBy("page_offset")) - F.size("records")
-    return (
-        pages.withColumn("n_before", n_before)
-        .select("pull_id", "n_before", F.posexplode("records").alias("record_pos", "record"))
-        .withColumn("fields", F.map_from_entries(fields_of("record")))
-        .select(
-            "pull_id",
-            (F.col("n_before") + F.col("record_pos")).alias("row_index"),
-            *(F.col("fields")[name].alias(name) for name in CRASHES.columns),
-            F.map_filter("fields", lambda name, _: ~name.isin(*CRASHES.columns)).alias("extra_fields"),
-        )
-    )
-
-
-def _spread_extra_fields(snapshot: DataFrame) -> DataFrame:
-    """Turn the map of unknown fields into one column per field."""
-    seen = snapshot.select(F.explode(F.map_keys("extra_fields")).alias("name")).distinct()
-    names = [row.name for row in seen.orderBy("name").take(MAX_EXTRA_COLUMNS + 1)]
-    columns = [F.try_element_at("extra_fields", F.lit(name)).alias(name) for name in names[:MAX_EXTRA_COLUMNS]]
-    if len(names) > MAX_EXTRA_COLUMNS:
-        columns.append(F.to_json(F.map_filter("extra_fields", lambda name, _: name >= names[-1])).alias("other_fields"))
-    return snapshot.select("pull_id", "row_index", *CRASHES.columns, *columns)
+    records = open_records(pages.withColumn("n_before", n_before), CRASHES, ["pull_id", "n_before"])
+    return records.selectExpr("pull_id", "n_before + record_pos AS row_index", *CRASHES.columns, EXTRA_FIELDS)

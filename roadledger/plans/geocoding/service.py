@@ -1,6 +1,7 @@
 """Asking a geocoding service about crashes without usable coordinates."""
 
-from collections.abc import Iterator
+import logging
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,11 +9,12 @@ from pyspark.sql import functions as F
 from roadledger.datasets import CRASH_ID, CRASHES, LANDED
 from roadledger.functions.geo import parse_coordinate_pair
 from roadledger.operators.columns import union_all
-from roadledger.operators.ordering import number_rows
+from roadledger.operators.duplicates import keep_last
+from roadledger.operators.ordering import number_rows, take_page
 from roadledger.operators.skew import salted_join
 from roadledger.plans.cleaning.clean import MISSING_FLAG
 from roadledger.plans.entities import first_versions, has_coordinates
-from roadledger.sources.batches import KeyedTable
+from roadledger.sources.buckets import KeyedTable
 from roadledger.sources.geocoders import (
     OK,
     RATE_LIMITED,
@@ -27,7 +29,8 @@ from roadledger.sources.geocoders import (
     request_key,
 )
 from roadledger.sources.landed import read_dataset, read_geocoder_calls
-from roadledger.workspace import checkpoint, output_folder, stage
+from roadledger.sources.web import ConfigurationError
+from roadledger.workspace import checkpoint, output_folder
 
 DAILY_QUOTA = 250
 INSTRUCTION = "Give one coordinate pair."
@@ -37,6 +40,8 @@ MODEL_INSTRUCTION = (
     "not enough to place the crash, answer (None, None)."
 )
 
+log = logging.getLogger(__name__)
+
 
 def flag_crashes(crashes: DataFrame) -> DataFrame:
     """The first version of each crash with its request fields, flagged if its coordinates are unusable."""
@@ -60,6 +65,8 @@ class ReplyStore:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.table = KeyedTable(spark, path, REPLY_SCHEMA, ["request_key"])
+        if (unfinished := self.table.changes.next_journal().recover(spark)) is not None:
+            self._save(keep_last(unfinished, ["request_key"], ["reply_text"]))
 
     def pending(self, requests: DataFrame, *, retry_failed: bool = False) -> DataFrame:
         """The requests that were never sent and, with ``retry_failed``, those that got no answer."""
@@ -68,23 +75,16 @@ class ReplyStore:
             settled.where(F.col("last_status") == OK) if retry_failed else settled, "request_key", "anti"
         )
 
-    def ask(
-        self,
-        requests: DataFrame,
-        resolver: Resolver,
-        policy: RetryPolicy,
-        *,
-        save_every: int | None = None,
-        quota: int | None = None,
-    ) -> None:
-        """Send the requests and save their outcomes.
-
-        With ``save_every``, a stop loses at most that many replies. With a ``quota``, only that many of the oldest
-        requests are sent, and the others stay pending for a later run.
+    def ask(self, requests: DataFrame, resolver: Resolver, policy: RetryPolicy, quota: int | None = None) -> None:
+        """Send the requests in one job, whose tasks save the outcomes as they arrive.
+
+        With a ``quota``, only that many of the oldest requests are sent, and the others stay pending for a later run.
         """
-        instalments = [requests] if save_every is None and quota is None else _instalments(requests, save_every, quota)
-        for instalment in instalments:
-            self.table.commit(self.table.changes.next_batch(), resolver(instalment, policy))
+        due = requests if quota is None else take_page(requests, ["first_row_no"], quota, "queue_pos")
+        self._save(resolver(due, replace(policy, journal=self.table.changes.next_journal())))
+
+    def _save(self, replies: DataFrame) -> None:
+        self.table.commit(self.table.changes.next_batch(), replies)
 
     def attach(self, flagged: DataFrame) -> DataFrame:
         """Put the answers beside the original coordinates of the flagged crashes, as ``Lat_x_AI`` and ``Lon_y_AI``."""
@@ -97,14 +97,6 @@ class ReplyStore:
         )
 
 
-def _instalments(requests: DataFrame, size: int | None, quota: int | None) -> Iterator[DataFrame]:
-    queue = stage(number_rows(requests, ["first_row_no"], "queue_pos"))
-    due = queue if quota is None else queue.where(F.col("queue_pos") <= quota)
-    n_due = due.count()
-    size = size or max(n_due, 1)
-    return (due.where(F.col("queue_pos").between(n_sent + 1, n_sent + size)) for n_sent in range(0, n_due, size))
-
-
 def fill_missing_coordinates(
     spark: SparkSession,
     data_dir: str,
@@ -113,18 +105,19 @@ def fill_missing_coordinates(
     resolver: Resolver | None = None,
     instruction: str = INSTRUCTION,
     wait_seconds: float = RetryPolicy.wait_seconds,
-    save_every: int | None = None,
+    retry_failed: bool = False,
 ) -> DataFrame:
     """Ask a resolver for the coordinates that crashes lack, and attach its answers beside the originals.
 
     The resolver defaults to the recorded calls. A request that fails leaves nulls and does not fail the job. A later
-    run in the same folder sends only the requests whose outcome has not been saved.
+    run in the same folder, also after a stop, sends only the requests that have no outcome yet. With ``retry_failed``
+    it sends those that got no answer as well.
     """
     resolver = resolver or RecordedResolver(read_geocoder_calls(spark, data_dir))
     store = ReplyStore(spark, f"{output_folder(spark, output_dir)}/geocoder_replies")
     flagged = checkpoint(flag_crashes(read_dataset(spark, data_dir, CRASHES)))
-    pending = store.pending(distinct_requests(flagged, instruction))
-    store.ask(pending, resolver, RetryPolicy(wait_seconds=wait_seconds), save_every=save_every)
+    pending = store.pending(distinct_requests(flagged, instruction), retry_failed=retry_failed)
+    store.ask(pending, resolver, RetryPolicy(wait_seconds=wait_seconds))
     return store.attach(flagged)
 
 
@@ -139,7 +132,6 @@ def hosted_model_geocoding(
     calls_per_minute: float = LiveResolver.calls_per_minute,
     wait_seconds: float = RetryPolicy.wait_seconds,
     quota: int | None = None,
-    save_every: int = 1000,
 ) -> DataFrame:
     """Have a hosted language model infer missing coordinates from addresses, within its rate limit and quota.
 
@@ -147,15 +139,17 @@ def hosted_model_geocoding(
     sends up to ``quota`` of the requests that are still unanswered. Without an ``endpoint`` no model is called: the
     job is rehearsed against the recorded calls instead.
     """
-    store = ReplyStore(spark, f"{output_folder(spark, output_dir)}/model_replies")
-    flagged = checkpoint(flag_crashes(read_dataset(spark, data_dir, CRASHES)).where(MISSING_FLAG))
-    pending = store.pending(distinct_requests(flagged, MODEL_INSTRUCTION), retry_failed=True)
-    policy = RetryPolicy(wait_seconds=wait_seconds)
     if endpoint:
         resolver = LiveResolver(HostedModel(endpoint, model, key_variable), calls_per_minute=calls_per_minute)
-        store.ask(pending, resolver, policy, save_every=save_every, quota=quota)
+    elif model or key_variable:
+        raise ConfigurationError("A model or a key is named, but no endpoint.")
     else:
-        store.ask(pending, RecordedResolver(read_geocoder_calls(spark, data_dir)), policy, quota=quota)
+        log.warning("No endpoint is given, so no model is called. The calls recorded in %s are replayed.", data_dir)
+        resolver = RecordedResolver(read_geocoder_calls(spark, data_dir))
+    store = ReplyStore(spark, f"{output_folder(spark, output_dir)}/model_replies")
+    flagged = checkpoint(flag_crashes(read_dataset(spark, data_dir, CRASHES)).where(MISSING_FLAG))
+    pending = store.pending(distinct_requests(flagged, MODEL_INSTRUCTION), retry_failed=True)
+    store.ask(pending, resolver, RetryPolicy(wait_seconds=wait_seconds), quota)
     return store.attach(flagged).drop(MISSING_FLAG)
 
 

@@ -19,7 +19,7 @@ from roadledger.operators.profiling import (
     key_uniqueness,
     profile_columns,
 )
-from roadledger.plans.etl.wide import export_wide_table
+from roadledger.plans.etl.wide import wide_export
 from roadledger.plans.feeds.ingest import incoming_crash_ids
 from roadledger.sources.files import read_csv, write_csv
 from roadledger.sources.landed import read_dataset
@@ -129,11 +129,13 @@ def csv_type_inference(spark: SparkSession, data_dir: str, output_dir: str | Non
     return per_table(spark, data_dir, report)
 
 
-def collision_export_profile(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Export the wide table as CSV, and report the type and number of values that a reader finds in each column."""
-    path = f"{output_folder(spark, output_dir)}/collisions"
-    export_wide_table(spark, data_dir, path)
-    return infer_csv_types(spark, path)
+def collision_export_profile(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, export: str | None = None
+) -> DataFrame:
+    """Report the type and number of values in each column of a wide CSV ``export``, written here if none is given."""
+    folder = output_folder(spark, output_dir)
+    wide_export(spark, data_dir, folder, export)
+    return infer_csv_types(spark, export or f"{folder}/collisions")
 
 
 def approx_distinct_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,28 +5,28 @@ see half a batch, a stopped writer leaves the earlier state intact, and writing
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from roadledger.operators.columns import empty_table
-from roadledger.operators.duplicates import keep_last
-from roadledger.operators.skew import join_on, salted_join
 from roadledger.sources.files import matching_paths, replacing
+from roadledger.sources.journal import Journal
 
 BATCH = "batch"
 ROW_IN_FILE = "row_in_file"
 
 
 class BatchLog:
-    """A table that only grows."""
+    """A table that only grows. With ``split_by``, each batch has a *part* for every number in that further column."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str) -> None:
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, split_by: str | None = None) -> None:
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self.split_by = split_by
 
     def batches(self) -> list[int]:
         """The numbers of the committed batches, in ascending order."""
@@ -40,85 +40,44 @@ class BatchLog:
         """Write a batch, unless it has been committed before."""
         folder = f"{self.path}/{BATCH}={batch}"
         if not matching_paths(self.spark, f"{folder}/_SUCCESS"):
-            writer = replacing(rows.select(*self.schema.names), folder)
+            columns = [*self.schema.names, self.split_by] if self.split_by else self.schema.names
+            writer = replacing(rows.select(*columns), folder, self.split_by)
             writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)
 
+    def next_journal(self) -> Journal:
+        """Where tasks can save rows of the next batch before it is committed. After that, it is not looked at again."""
+        return Journal.at(self.spark, f"{self.path}.journal/{self.next_batch()}", self.schema)
+
     def read(self, batches: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given batches, or of all that are committed."""
-        return self.read_numbered(self.batches() if batches is None else batches).drop(BATCH, ROW_IN_FILE)
-
-    def read_numbered(self, batches: Sequence[int]) -> DataFrame:
-        """The rows of the given batches, each with the numbers of its ``batch`` and of its ``row_in_file``."""
+        folders = [f"{BATCH}={batch}" for batch in (self.batches() if batches is None else batches)]
+        return self._read_folders(folders).select(*self.schema.names)
+
+    def parts(self, batches: Collection[int], numbers: Collection[int] | None = None) -> list[tuple[int, int]]:
+        """The batch and the number of each part that the given batches have, of all numbers or of the given ones."""
+        if not batches or numbers is not None and not numbers:
+            return []
+        pattern = f"{BATCH}={_any_of(batches)}/{self.split_by}={'*' if numbers is None else _any_of(numbers)}"
+        found = (re.search(r"=(\d+)/\w+=(\d+)$", path) for path in matching_paths(self.spark, f"{self.path}/{pattern}"))
+        return sorted((int(part[1]), int(part[2])) for part in found)
+
+    def read_parts(self, parts: Sequence[tuple[int, int]]) -> DataFrame:
+        """The rows of the given parts, each with the numbers of its ``batch`` and of its ``row_in_file``."""
+        return self._read_folders([f"{BATCH}={batch}/{self.split_by}={n}" for batch, n in parts]).drop(self.split_by)
+
+    def stream(self, batch: int, number: int) -> DataFrame:
+        """One part as a stream, which is empty if there is no such part. A query can resume with another part."""
+        pattern = f"{self.path}/{BATCH}={batch}/{self.split_by}={_any_of([number])}"
+        return self.spark.readStream.schema(self.schema).parquet(pattern, recursiveFileLookup=True)
+
+    def _read_folders(self, folders: Sequence[str]) -> DataFrame:
         schema = StructType([*self.schema, StructField(BATCH, LongType())])
-        if not batches:
+        if not folders:
             return empty_table(self.spark, schema.add(ROW_IN_FILE, LongType()))
-        folders = [f"{self.path}/{BATCH}={batch}" for batch in batches]
-        rows = self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        rows = reader.parquet(*(f"{self.path}/{folder}" for folder in folders))
         return rows.withColumn(ROW_IN_FILE, F.col("_metadata.row_index"))
 
-    def stream(self, batches: Sequence[int]) -> DataFrame:
-        """The rows of the given batches as a stream. A query that resumes with more batches reads only the new ones."""
-        folders = f"{self.path}/{BATCH}={{{','.join(map(str, batches))}}}"
-        return self.spark.readStream.schema(self.schema).parquet(folders, recursiveFileLookup=True)
-
-
-class KeyedTable:
-    """A table in which a batch replaces the rows of every key that it holds. Nulls form one key.
-
-    With ``version``, the row with the highest value in that column counts instead, whichever batch brought it.
-
-    A commit writes only the changed keys, and readers merge the batches. Every ``compact_every`` batches the merged
-    state is saved as a snapshot, which keeps that work bounded. Older folders stay for readers that still use them.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: StructType | str,
-        keys: Sequence[str],
-        *,
-        version: str = BATCH,
-        compact_every: int = 16,
-    ) -> None:
-        self.keys = keys
-        self.version = version
-        self.compact_every = compact_every
-        self.changes = BatchLog(spark, f"{path}/changes", schema)
-        self.snapshots = BatchLog(spark, f"{path}/snapshots", self.changes.schema)
 
-    def commit(self, batch: int, rows: DataFrame) -> None:
-        """Apply a batch, unless it has been applied before."""
-        self.changes.commit(batch, rows)
-        if (batch + 1) % self.compact_every == 0:
-            self.snapshots.commit(batch, self.read(as_of=batch))
-
-    def read(self, as_of: int | None = None, *, only: DataFrame | None = None) -> DataFrame:
-        """The table as it is now, or as it was after the given batch.
-
-        ``only`` restricts it to the keys of another table, in which they must be distinct. That happens before the
-        batches are merged, so looking up a few keys costs a scan but no shuffle.
-        """
-        batches = [batch for batch in self.changes.batches() if as_of is None or batch <= as_of]
-        snapshot = max(set(self.snapshots.batches()).intersection(batches), default=None)
-        if snapshot is None:
-            stored = self.changes.read_numbered(batches)
-        else:
-            batches = batches[batches.index(snapshot) :]
-            stored = self.snapshots.read_numbered([snapshot]).unionByName(self.changes.read_numbered(batches[1:]))
-        if only is not None:
-            stored = join_on(stored, only.select(*self.keys), self.keys, "semi", nulls_equal=True)
-        current = self._newest(stored, batches[0]) if len(batches) > 1 else stored
-        return current.select(*self.changes.schema.names)
-
-    def _newest(self, stored: DataFrame, oldest: int) -> DataFrame:
-        return keep_last(stored, self.keys, [self.version])
-
-
-class GroupedTable(KeyedTable):
-    """A :class:`KeyedTable` in which one key may have any number of rows. The latest batch always counts."""
-
-    def _newest(self, stored: DataFrame, oldest: int) -> DataFrame:
-        replaced = stored.where(F.col(BATCH) > oldest).groupBy(*self.keys).agg(F.max(BATCH).alias("_newest"))
-        joined = salted_join(stored, replaced, self.keys, "left", spread_by=[ROW_IN_FILE], nulls_equal=True)
-        return joined.where(F.col(BATCH) == F.coalesce("_newest", F.lit(oldest)))
+def _any_of(numbers: Collection[int]) -> str:
+    return f"{{{','.join(map(str, numbers))}}}"

@@ -17,21 +17,25 @@ from pyspark.sql import functions as F
 
 from roadledger.datasets import STREET_COLUMNS
 from roadledger.operators.duplicates import first_per_key
-from roadledger.sources.web import Answer, attempt_call, send
+from roadledger.sources.journal import Journal
+from roadledger.sources.web import Answer, ConfigurationError, Send, attempt_call, send
 
 REQUEST_FIELDS = ("latitude", "longitude", "borough", "zip_code", *STREET_COLUMNS)
 REPLY_SCHEMA = "request_key string, attempts int, last_status int, reply_text string"
 
 OK = 200
 RATE_LIMITED = 429
+# The statuses with which a service turns down the key, or says that it has no such address or model.
+_REFUSALS = (401, 403, 404)
 
 
 @dataclass(frozen=True)
 class RetryPolicy:
-    """A request is tried again only after a rate limit, and only after waiting."""
+    """A request is tried again only after a rate limit, and only after waiting. Tasks save replies to ``journal``."""
 
     max_attempts: int = 3
     wait_seconds: float = 60
+    journal: Journal | None = None
 
 
 Resolver = Callable[[DataFrame, RetryPolicy], DataFrame]
@@ -86,22 +90,25 @@ class LiveResolver:
 
     def __call__(self, requests: DataFrame, policy: RetryPolicy) -> DataFrame:
         def resolve(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            for batch in batches:
-                replies = [(key, *self._settle(text, policy)) for key, text in batch.itertuples(index=False)]
-                columns = ["request_key", "attempts", "last_status", "reply_text"]
-                yield pd.DataFrame(replies, columns=columns).astype({"last_status": "Int32"})
+            replies = self._replies((row for batch in batches for row in batch.itertuples(index=False)), policy)
+            for reply in policy.journal.record(replies) if policy.journal else replies:
+                yield pd.DataFrame([reply]).astype({"last_status": "Int32"})
 
         spread = requests.select("request_key", "request_text").repartition(self.connections, "request_key")
         return spread.mapInPandas(resolve, REPLY_SCHEMA)
 
-    def _settle(self, text: str, policy: RetryPolicy) -> tuple[int, int | None, str | None]:
-        for attempt in range(1, policy.max_attempts + 1):
-            status, reply = attempt_call(self.ask, text)
-            time.sleep(60 * self.connections / self.calls_per_minute)
-            if status != RATE_LIMITED:
-                break
-            time.sleep(policy.wait_seconds)
-        return attempt, status, reply if status == OK else None
+    def _replies(self, requests: Iterator[tuple[str, str]], policy: RetryPolicy) -> Iterator[dict]:
+        """The outcome of each request, handed on before the pause that follows it."""
+        for key, text in requests:
+            for attempt in range(1, policy.max_attempts + 1):
+                status, reply = attempt_call(self.ask, text)
+                if status != RATE_LIMITED or attempt == policy.max_attempts:
+                    reply = reply if status == OK else None
+                    yield {"request_key": key, "attempts": attempt, "last_status": status, "reply_text": reply}
+                time.sleep(60 * self.connections / self.calls_per_minute)
+                if status != RATE_LIMITED:
+                    break
+                time.sleep(policy.wait_seconds)
 
 
 @dataclass(frozen=True)
@@ -109,18 +116,22 @@ class HostedModel:
     """Asks a language model behind a chat-completions endpoint.
 
     The access key is read on the executors from the environment variable named by ``key_variable``, so it is never
-    part of a plan or a log.
+    part of a plan or a log. A key that is missing or refused stops the job.
     """
 
     endpoint: str
     model: str
     key_variable: str | None = None
-    send: Callable[[Request], Answer] = send
+    send: Send = send
 
     def __call__(self, text: str) -> Answer:
         headers = {"Content-Type": "application/json"}
         if self.key_variable:
+            if not os.environ.get(self.key_variable):
+                raise ConfigurationError(f"The executors have no access key in {self.key_variable}.")
             headers["Authorization"] = f"Bearer {os.environ[self.key_variable]}"
         payload = {"model": self.model, "temperature": 0, "messages": [{"role": "user", "content": text}]}
         status, body = self.send(Request(self.endpoint, json.dumps(payload).encode(), headers))
+        if status in _REFUSALS:
+            raise ConfigurationError(f"{self.endpoint} refused the request with status {status}.")
         return status, json.loads(body)["choices"][0]["message"]["content"] if status == OK else body

@@ -28,7 +28,8 @@ def landed_schema(dataset: Dataset) -> StructType:
 
 def read_dataset(spark: SparkSession, data_dir: str, dataset: Dataset) -> DataFrame:
     """Every delivered version of a dataset's records, under its pinned schema."""
-    return spark.read.schema(landed_schema(dataset)).parquet(table_path(data_dir, dataset.name))
+    reader = spark.read.schema(landed_schema(dataset))
+    return reader.parquet(table_path(data_dir, dataset.name), recursiveFileLookup=True)
 
 
 def read_datasets(spark: SparkSession, data_dir: str) -> list[DataFrame]:

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
+from pyspark.sql.types import StructType
 
 from roadledger.datasets import FEED_KEY, PAGE_KEY
 from roadledger.operators.columns import union_all
@@ -44,7 +44,7 @@ class FeedScan:
 
 
 def scan_feeds(
-    feeds: DataFrame, transport: Transport, policy: FetchPolicy, record_type: DataType, *, keep_bodies: bool = False
+    feeds: DataFrame, transport: Transport, policy: FetchPolicy, record_type: StructType, *, keep_bodies: bool = False
 ) -> FeedScan:
     """Read every feed until it ends or fails.
 

@@ -1,16 +1,18 @@
 """Decoding of feed responses into records.
 
 A response is good if its status is 200 and its whole body is a JSON array of objects. In a record, an absent or null
-field is null, and any other value that is not a string becomes its compact JSON text.
+field is null, and any other value that is not a string becomes its compact JSON text. Numbers keep their spelling.
 """
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, IntegerType, LongType, MapType, StringType, StructField, StructType
 
-from roadledger.datasets import DATASETS, Dataset, text_schema
+from roadledger.datasets import Dataset, text_schema
+from roadledger.functions.arrays import let
 from roadledger.functions.text import is_blank
 from roadledger.operators.columns import with_computed
 
@@ -25,7 +27,17 @@ REJECT_SCHEMA = StructType(
     ]
 )
 
+# A JSON string up to, but without, its closing quote.
+OPEN_JSON_STRING = r'"(?:[^"\\]++|\\.)*+'
+
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# Text that no response can contain, since no service can know it.
+_MARK = f"m{uuid.uuid4().hex}"
+# All up to the next number that Spark's parser would respell, and then that number.
+_UP_TO_FRACTION = (
+    rf'\G((?:{OPEN_JSON_STRING}"|[^"0-9-]++|(?!-0)-?[0-9]++(?![.eE]))*+)'
+    r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)(?=\s*+[,\]}])"
+)
 
 
 def record_schema(columns: tuple[str, ...]) -> StructType:
@@ -35,24 +47,54 @@ def record_schema(columns: tuple[str, ...]) -> StructType:
     )
 
 
-def decode(responses: DataFrame, record_type: DataType) -> DataFrame:
+def decode(responses: DataFrame, record_type: StructType | MapType) -> DataFrame:
     """Replace ``body`` with the array ``records``. For a bad response that is null, and ``reason`` says why."""
-    # Spark's parser accepts a lone object as an array and ignores text after the end. As the first of exactly two
-    # items in an outer array, the body must be one complete array and nothing else.
-    wrapped = F.when(F.col("http_status") == 200, F.concat(F.lit("["), "body", F.lit(",null]")))
-    parsed = F.from_json(wrapped, ArrayType(ArrayType(record_type)), _STRICT_JSON)
-    pages = with_computed(responses, {"_parsed": parsed})
-
-    records = F.get("_parsed", 0)
-    good = (F.size("_parsed") == 2) & F.forall(records, F.isnotnull)
-    reason = (
-        F.when(F.isnotnull("records"), None)
-        .when(F.isnull("http_status"), "timeout")
+    pages = with_computed(responses, {"records": page_records(record_type)})
+    return pages.withColumn("reason", F.when(F.isnull("records"), reject_reason())).drop("body")
+
+
+def page_records(record_type: StructType | MapType) -> Column:
+    """The records of a response, as structs or maps of text, or null if the response is not good."""
+    # Spark's parser accepts a lone object as an array and ignores text after the end. So the body is put first in an
+    # outer array, and must be followed there by a page that only this function can have written.
+    record_type = record_type or text_schema(("unused",))
+    field = record_type.names[0] if isinstance(record_type, StructType) else "end"
+    # Fractions would pass through a double, so they are parsed as marked strings.
+    body = F.regexp_replace("body", _UP_TO_FRACTION, f'$1"{_MARK}$2{_MARK}"')
+    before, after = "[", f',[{{"{field}":"{_MARK}"}}]]'
+    wrapped = F.when(F.col("http_status") == 200, F.concat(F.lit(before), body, F.lit(after)))
+
+    def parse(text: Column) -> Column:
+        def first_page(pages: Column) -> Column:
+            records, closing = F.get(pages, 0), F.get(F.get(pages, 1), 0)
+            good = (F.size(pages) == 2) & (closing[field] == _MARK) & F.forall(records, F.isnotnull)
+            has_fractions = F.octet_length(text) > F.octet_length("body") + len(before + after)
+            restored = F.transform(records, lambda record: _restore_fractions(record, record_type))
+            return F.when(good, F.when(has_fractions, restored).otherwise(records))
+
+        return let(F.from_json(text, ArrayType(ArrayType(record_type)), _STRICT_JSON), first_page)
+
+    return let(wrapped, parse)
+
+
+def _restore_fractions(record: Column, record_type: StructType | MapType) -> Column:
+    def restore(value: Column) -> Column:
+        return F.when(value.contains(_MARK), F.regexp_replace(value, f'"?{_MARK}"?', "")).otherwise(value)
+
+    if isinstance(record_type, MapType):
+        return F.transform_values(record, lambda _, value: restore(value))
+    values = F.transform(F.array(*(record[name] for name in record_type.names)), restore)
+    return let(values, lambda restored: F.struct(*(restored[n] for n in range(len(record_type)))).cast(record_type))
+
+
+def reject_reason() -> Column:
+    """What is wrong with a response that is not good."""
+    return (
+        F.when(F.isnull("http_status"), "timeout")
         .when(F.col("http_status") != 200, "http_error")
         .when(F.isnull("body") | is_blank("body"), "empty_body")
         .otherwise("not_an_array_of_objects")
     )
-    return pages.withColumn("records", F.when(good, records)).withColumn("reason", reason).drop("_parsed", "body")
 
 
 def decode_dataset(responses: DataFrame, dataset: Dataset, columns: tuple[str, ...] | None = None) -> DataFrame:
@@ -71,12 +113,6 @@ def rejects_of(pages: DataFrame) -> DataFrame:
     return pages.where("reason IS NOT NULL").select(*REJECT_SCHEMA.names)
 
 
-def unregistered(responses: DataFrame) -> DataFrame:
-    """The responses that belong to no registered dataset, in the form of :func:`rejects_of`."""
-    strays = responses.where(~F.col("dataset").isin(*(dataset.name for dataset in DATASETS)))
-    return strays.withColumn("reason", F.lit("unknown_dataset")).select(*REJECT_SCHEMA.names)
-
-
 def fields_of(record: str) -> Column:
     """The ``key`` and ``value`` entries of a record decoded as a map. Of a repeated name, the last counts."""
     names, entries = F.map_keys(record), F.map_entries(record)

@@ -7,17 +7,22 @@ for each attempt at each of them, adding ``attempt``, ``fetched_at``, ``http_sta
 import json
 import time
 from collections.abc import Callable, Iterator, Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import UTC, datetime
 from urllib.parse import urlencode
 from urllib.request import Request
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from roadledger.datasets import PAGE_KEY
-from roadledger.operators.duplicates import first_per_key
-from roadledger.sources.web import Answer, attempt_call, send
+from roadledger.operators.duplicates import first_per_key, keep_first
+from roadledger.sources.batches import BatchLog
+from roadledger.sources.journal import Journal
+from roadledger.sources.responses import page_records
+from roadledger.sources.web import Answer, ConfigurationError, Send, attempt_call, send
+from roadledger.workspace import stage
 
 REQUEST_COLUMNS = (*PAGE_KEY, "page_limit")
 
@@ -29,10 +34,11 @@ _ATTEMPT_SCHEMA = (
 
 @dataclass(frozen=True)
 class FetchPolicy:
-    """How often a page is tried, and how long a connection rests after each request."""
+    """How often a page is tried, how long a connection rests after each request, and where tasks save answers."""
 
     max_attempts: int = 3
     pause_seconds: float = 0.5
+    journal: Journal | None = None
 
 
 Transport = Callable[[DataFrame, FetchPolicy], DataFrame]
@@ -60,9 +66,10 @@ class LiveTransport:
 
     def __call__(self, requests: DataFrame, policy: FetchPolicy) -> DataFrame:
         def download(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            for batch in batches:
-                for request in batch.to_dict("records"):
-                    yield pd.DataFrame(list(self._attempts(request, policy))).astype({"http_status": "Int32"})
+            pages = (request for batch in batches for request in batch.to_dict("records"))
+            answers = (answer for page in pages for answer in self._attempts(page, policy))
+            for answer in policy.journal.record(answers) if policy.journal else answers:
+                yield pd.DataFrame([answer]).astype({"http_status": "Int32"})
 
         spread = requests.select(*REQUEST_COLUMNS).repartition(self.connections, *PAGE_KEY)
         return spread.mapInPandas(download, _ATTEMPT_SCHEMA)
@@ -73,10 +80,30 @@ class LiveTransport:
             status, body = attempt_call(self.fetch, request["dataset"], request["page_offset"], request["page_limit"])
             yield {**request, "attempt": attempt, "fetched_at": now, "http_status": status, "body": body}
             time.sleep(policy.pause_seconds)
-            if status == 200 and _is_array_of_objects(body):
+            if status == 200 and is_array_of_objects(body):
                 return
 
 
+class ResumingTransport:
+    """Lands what another transport fetches under ``path``, and serves the good pages of earlier runs from there."""
+
+    def __init__(self, spark: SparkSession, transport: Transport, path: str) -> None:
+        self._transport = transport
+        self._landed = BatchLog(spark, path, _ATTEMPT_SCHEMA)
+        if (unfinished := self._landed.next_journal().recover(spark)) is not None:
+            self._landed.commit(self._landed.next_batch(), unfinished)
+        self._earlier = self._landed.read()
+        if self._landed.batches():
+            good = self._earlier.where(page_records(StructType()).isNotNull())
+            self._earlier = stage(keep_first(good, REQUEST_COLUMNS, ["attempt", "fetched_at"]))
+
+    def __call__(self, requests: DataFrame, policy: FetchPolicy) -> DataFrame:
+        batch, policy = self._landed.next_batch(), replace(policy, journal=self._landed.next_journal())
+        page = list(REQUEST_COLUMNS)
+        self._landed.commit(batch, self._transport(requests.join(self._earlier, page, "anti"), policy))
+        return self._landed.read([batch]).unionByName(self._earlier.join(requests, page, "semi"))
+
+
 @dataclass(frozen=True)
 class WebFeed:
     """Fetches ``<url>?$limit=<limit>&$offset=<offset>``, with one URL per dataset.
@@ -86,14 +113,17 @@ class WebFeed:
 
     urls: Mapping[str, str]
     parameters: Mapping[str, str] = field(default_factory=dict)
-    send: Callable[[Request], Answer] = send
+    send: Send = send
 
     def __call__(self, dataset: str, offset: int, limit: int) -> Answer:
+        if dataset not in self.urls:
+            raise ConfigurationError(f"No address is given for the dataset {dataset}.")
         query = urlencode({"$limit": limit, "$offset": offset, **self.parameters}, safe="$")
         return self.send(Request(f"{self.urls[dataset]}?{query}", headers={"Accept": "application/json"}))
 
 
-def _is_array_of_objects(body: str | None) -> bool:
+def is_array_of_objects(body: str | None) -> bool:
+    """What the decoder asks of a body, for a client that must decide at once whether to try again."""
     try:
         # ``int`` rejects NaN and Infinity, which are not JSON.
         records = json.loads(body or "", parse_constant=int)

@@ -7,12 +7,17 @@ from urllib.request import Request, urlopen
 
 # An HTTP status and a body. Both are None if no answer came.
 Answer = tuple[int | None, str | None]
+Send = Callable[[Request], Answer]
 
 TIMEOUT_SECONDS = 120
 
 log = logging.getLogger(__name__)
 
 
+class ConfigurationError(RuntimeError):
+    """A client is set up in a way in which no call can succeed."""
+
+
 def send(request: Request) -> Answer:
     """Send a request. An error status is an answer like any other."""
     try:
@@ -24,9 +29,11 @@ def send(request: Request) -> Answer:
 
 
 def attempt_call(call: Callable[..., Answer], *arguments: object) -> Answer:
-    """Make one call to a service. If it raises, that counts as no answer, so that it cannot fail the whole task."""
+    """Make one call to a service. An error counts as no answer, unless it is one of configuration."""
     try:
         return call(*arguments)
+    except ConfigurationError:
+        raise
     except Exception as error:
         log.warning("A call got no answer: %r", error)
         return None, None

@@ -7,11 +7,12 @@ from roadledger.datasets import CRASH_ID, CRASHES
 from roadledger.functions.numeric import parse_count
 from roadledger.functions.temporal import month_name, parse_day, year_month
 from roadledger.operators.columns import union_all
-from roadledger.plans.entities import latest_versions, with_position
-from roadledger.sources.batches import BatchLog, KeyedTable
+from roadledger.plans.entities import CASUALTIES, latest_versions, with_position
+from roadledger.sources.batches import BatchLog
+from roadledger.sources.buckets import KeyedTable
 from roadledger.sources.landed import landed_schema, read_dataset
-from roadledger.streaming.job import StreamJob
-from roadledger.workspace import checkpoint, output_folder, together
+from roadledger.streaming.job import BATCH_ROWS, StreamJob
+from roadledger.workspace import checkpoint, output_folder, stage, together
 
 
 class CrashUpsert(StreamJob):
@@ -46,7 +47,8 @@ class MonthlyCounts(StreamJob):
     def apply_batch(self, rows: DataFrame, batch: int) -> None:
         self._crashes.commit(batch, latest_versions(rows))
         touched = self._crashes.changes.read([batch])
-        before, after = (self._crashes.read(as_of, only=touched) for as_of in (batch - 1, batch))
+        before = stage(self._crashes.read(batch - 1, only=touched))
+        after = latest_versions(before.unionByName(touched))
         entries = [
             self._totals.read([batch - 1] if batch else []),
             before.selectExpr("month", "-1 AS n_crashes", "-n_injured AS n_injured"),
@@ -111,25 +113,45 @@ class CoordinateRouting(StreamJob):
         }
 
 
-def stream_crash_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_crash_upsert(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    batch_rows: int = BATCH_ROWS,
+    partitions: int | None = None,
+) -> DataFrame:
     """Stream the crashes into a table that holds the latest version of each, and return that table."""
     job = CrashUpsert(spark, f"{output_folder(spark, output_dir)}/crash_upsert")
-    job.backfill(read_dataset(spark, data_dir, CRASHES), by="row_no")
+    job.backfill(read_dataset(spark, data_dir, CRASHES), by="row_no", batch_rows=batch_rows, partitions=partitions)
     return job.table.read()
 
 
-def stream_monthly_counts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_monthly_counts(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    batch_rows: int = BATCH_ROWS,
+    partitions: int | None = None,
+) -> DataFrame:
     """Stream the crashes, keeping monthly crash and injury totals current under corrections, and return the totals."""
     job = MonthlyCounts(spark, f"{output_folder(spark, output_dir)}/running_monthly_counts")
-    crashes = read_dataset(spark, data_dir, CRASHES)
-    job.backfill(crashes.select("row_no", CRASH_ID, "crash_date", "number_of_persons_injured"), by="row_no")
+    crashes = read_dataset(spark, data_dir, CRASHES).select("row_no", CRASH_ID, "crash_date", CASUALTIES["n_injured"])
+    job.backfill(crashes, by="row_no", batch_rows=batch_rows, partitions=partitions)
     return job.totals()
 
 
-def stream_coordinate_routing(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_coordinate_routing(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    batch_rows: int = BATCH_ROWS,
+    partitions: int | None = None,
+) -> DataFrame:
     """Stream the crashes into a usable table and a quarantine, moving them as corrections come, and return both."""
     job = CoordinateRouting(spark, f"{output_folder(spark, output_dir)}/coordinate_routing")
-    job.backfill(
-        read_dataset(spark, data_dir, CRASHES).select("row_no", CRASH_ID, "latitude", "longitude"), by="row_no"
-    )
+    crashes = read_dataset(spark, data_dir, CRASHES).select("row_no", CRASH_ID, "latitude", "longitude")
+    job.backfill(crashes, by="row_no", batch_rows=batch_rows, partitions=partitions)
     return union_all(job.tables().values())

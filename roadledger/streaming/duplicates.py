@@ -14,7 +14,7 @@ from roadledger.operators.skew import find_hot_keys, salted_join, with_group_tot
 from roadledger.plans.etl.transforms import keyed_vehicles
 from roadledger.sources.batches import BatchLog
 from roadledger.sources.landed import landed_schema, read_dataset
-from roadledger.streaming.job import StreamJob
+from roadledger.streaming.job import BATCH_ROWS, StreamJob
 from roadledger.workspace import checkpoint, output_folder, stage, together
 
 
@@ -71,15 +71,30 @@ class VehicleDedup(StreamJob):
         )
 
 
-def stream_duplicate_audit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_duplicate_audit(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    batch_rows: int = BATCH_ROWS,
+    partitions: int | None = None,
+) -> DataFrame:
     """Stream the crashes page by page, and return the log of ids that repeat within a page or from an earlier one."""
     job = DuplicateAudit(spark, f"{output_folder(spark, output_dir)}/duplicate_audit")
-    job.backfill(read_dataset(spark, data_dir, CRASHES).select(*LANDED.order, LANDED.page, CRASH_ID), by=LANDED.page)
+    crashes = read_dataset(spark, data_dir, CRASHES).select(*LANDED.order, LANDED.page, CRASH_ID)
+    job.backfill(crashes, by=LANDED.page, batch_rows=batch_rows, partitions=partitions)
     return job.log.read()
 
 
-def stream_vehicle_dedup(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_vehicle_dedup(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    batch_rows: int = BATCH_ROWS,
+    partitions: int | None = None,
+) -> DataFrame:
     """Stream the vehicles, diverting later copies to an audit, and return the first copies."""
     job = VehicleDedup(spark, f"{output_folder(spark, output_dir)}/vehicle_dedup")
-    job.backfill(read_dataset(spark, data_dir, VEHICLES), by="row_no")
+    job.backfill(read_dataset(spark, data_dir, VEHICLES), by="row_no", batch_rows=batch_rows, partitions=partitions)
     return job.vehicles.read()

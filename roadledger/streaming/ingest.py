@@ -14,6 +14,9 @@ from roadledger.sources.responses import REJECT_SCHEMA, record_schema
 from roadledger.streaming.job import StreamJob
 from roadledger.workspace import output_folder, together
 
+# A response holds a whole page of records, so a micro-batch takes far fewer of them than it would rows.
+BATCH_RESPONSES = 10_000
+
 
 class FeedIngest(StreamJob):
     """Takes a stream of responses. Records go to their dataset's table, and bad responses to ``rejects``."""
@@ -35,8 +38,15 @@ class FeedIngest(StreamJob):
         )
 
 
-def stream_feed_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_feed_ingest(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    batch_rows: int = BATCH_RESPONSES,
+    partitions: int | None = None,
+) -> DataFrame:
     """Stream the landed responses into the three pinned tables, each record exactly once, and list what is stored."""
     job = FeedIngest(spark, f"{output_folder(spark, output_dir)}/feed_ingest")
-    job.backfill(read_responses(spark, data_dir), by="fetch_id")
+    job.backfill(read_responses(spark, data_dir), by="fetch_id", batch_rows=batch_rows, partitions=partitions)
     return union_all(as_field_values(job.tables[dataset.name].read(), dataset) for dataset in DATASETS)

@@ -1,18 +1,25 @@
 """What the streaming jobs have in common, and how a landed table is backfilled through one."""
 
+import math
 from abc import ABC, abstractmethod
 from functools import partial
-from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from roadledger.functions.arrays import constant_array, count_below
 from roadledger.operators.columns import union_all
 from roadledger.session import SHUFFLE_PARTITIONS, shuffle_partitions, temporary_settings
 from roadledger.sources.batches import BatchLog
 from roadledger.workspace import together
 
+# The most rows that a backfill puts in one micro-batch, unless it is told otherwise.
+BATCH_ROWS = 500_000_000
+
+_DELIVERY = "delivery"
+# The size of a delivery is right to about one part in this many.
+_QUANTILE_ACCURACY = 100
 # State grows with the number of keys ever seen, so it is kept on disk and only its changes are uploaded.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -50,35 +57,53 @@ class StreamJob(ABC):
         with temporary_settings(self.spark, settings):
             return writer.start(checkpointLocation=f"{self.folder}/progress")
 
-    def backfill(self, *tables: DataFrame, by: str, deliveries: int = 3) -> None:
-        """Stream landed tables through the job, in several deliveries by ascending ranges of the column ``by``.
-
-        The job stops after each delivery and resumes for the next. Running a backfill again finishes one that failed,
-        and takes in the rows that have since been added at the end of the tables.
+    def backfill(
+        self,
+        *tables: DataFrame,
+        by: str,
+        batch_rows: int = BATCH_ROWS,
+        min_deliveries: int = 3,
+        partitions: int | None = None,
+    ) -> None:
+        """Stream landed tables through the job, in deliveries of even size by ascending ranges of the column ``by``.
+
+        A delivery is one micro-batch of about ``batch_rows`` rows at most; rows with the same value stay together. The
+        job stops after each delivery and resumes for the next. Running a backfill again finishes one that failed, and
+        takes in the rows that have since been added at the end of the tables.
         """
-        inboxes = [BatchLog(self.spark, f"{self.folder}/inbox/{n}", table.schema) for n, table in enumerate(tables)]
-        landings = (partial(_deliver, table, inbox, by, deliveries) for table, inbox in zip(tables, inboxes))
-        n_earlier = together(self.spark, *landings)
-
-        input_partitions = sum(table.rdd.getNumPartitions() for table in tables)
-        needed = max(input_partitions, self.spark.sparkContext.defaultParallelism)
-        for n_new in range(1, deliveries + 1):
-            streams = (inbox.stream(range(n_old + n_new)) for inbox, n_old in zip(inboxes, n_earlier))
-            self.start(*streams, partitions=min(needed, shuffle_partitions(self.spark))).awaitTermination()
-
-
-def _deliver(table: DataFrame, inbox: BatchLog, by: str, deliveries: int) -> int:
-    """Copy the rows that the inbox lacks into it, cut into ranges of equal width. Returns the first batch's number."""
-    found = inbox.batches()
-    # A set of deliveries that was only partly written is cut again in the same places.
-    first = len(found) - len(found) % deliveries
-    newest = inbox.read(range(first)).agg(F.max(by)).first()[0] if first else None
-    fresh = table if newest is None else table.where(F.col(by) > newest)
-
-    low, high = fresh.agg(F.zeroifnull(F.min(by)), F.zeroifnull(F.max(by))).first()
-    cuts = [low + (high + 1 - low) * n // deliveries for n in range(deliveries + 1)]
-    ranges = (fresh.where(F.col(by).between(start, end - 1)) for start, end in pairwise(cuts))
-    together(table.sparkSession, *(partial(inbox.commit, batch, rows) for batch, rows in enumerate(ranges, first)))
-    if found and inbox.read().count() != table.count():
+        inboxes = [
+            BatchLog(self.spark, f"{self.folder}/inbox/{n}", table.schema, split_by=_DELIVERY)
+            for n, table in enumerate(tables)
+        ]
+
+        def consume(batch: int) -> None:
+            for delivery in sorted({number for inbox in inboxes for _, number in inbox.parts([batch])}):
+                streams = (inbox.stream(batch, delivery) for inbox in inboxes)
+                self.start(*streams, partitions=partitions).awaitTermination()
+
+        batch = min(inbox.next_batch() for inbox in inboxes)
+        if batch:
+            consume(batch - 1)
+        fresh = [_undelivered(table, inbox, batch, by) for table, inbox in zip(tables, inboxes, strict=True)]
+        n_rows = sum(together(self.spark, *(rows.count for rows in fresh)))
+        n_deliveries = max(min_deliveries, math.ceil(n_rows / batch_rows))
+        cuts = (partial(_deliver, rows, inbox, batch, by, n_deliveries) for rows, inbox in zip(fresh, inboxes))
+        together(self.spark, *cuts)
+        consume(batch)
+
+
+def _undelivered(table: DataFrame, inbox: BatchLog, n_batches: int, by: str) -> DataFrame:
+    """The rows that were added at the end of a table since the inbox's first batches were cut from it."""
+    newest, n_delivered = inbox.read(range(n_batches)).agg(F.max(by), F.count("*")).first() if n_batches else (None, 0)
+    if newest is None:
+        return table
+    if table.where(F.col(by) <= newest).count() != n_delivered:
         raise ValueError(f"Rows that were already delivered to {inbox.path} have changed; backfill a new folder.")
-    return first
+    return table.where(F.col(by) > newest)
+
+
+def _deliver(rows: DataFrame, inbox: BatchLog, batch: int, by: str, n_deliveries: int) -> None:
+    """Copy rows to the inbox in one pass, cut at quantiles. Finding those reads the one column only."""
+    shares = constant_array((n / n_deliveries for n in range(1, n_deliveries + 1)), "double")
+    ends = rows.agg(F.percentile_approx(by, shares, _QUANTILE_ACCURACY * n_deliveries)).first()[0] or []
+    inbox.commit(batch, rows.withColumn(_DELIVERY, count_below(ends[:-1], F.col(by))))

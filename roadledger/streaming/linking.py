@@ -7,11 +7,11 @@ from roadledger.datasets import CRASH_ID
 from roadledger.functions.keys import names_a_vehicle
 from roadledger.operators.columns import union_all
 from roadledger.operators.duplicates import keep_first, keep_last
-from roadledger.operators.skew import salted_join
+from roadledger.operators.skew import find_hot_keys, salted_join
 from roadledger.plans.entities import OCCUPANT_KEY, occupiable
-from roadledger.sources.batches import BATCH, BatchLog, KeyedTable
+from roadledger.sources.buckets import BucketedLog, KeyedTable
 from roadledger.sources.landed import read_datasets
-from roadledger.streaming.job import StreamJob
+from roadledger.streaming.job import BATCH_ROWS, StreamJob
 from roadledger.workspace import output_folder, stage
 
 _NEEDED_COLUMNS = {"row_no", CRASH_ID, "borough", "unique_id", "vehicle_type", "vehicle_id", "person_type"}
@@ -21,16 +21,18 @@ class PartyLinking(StreamJob):
     """Takes streams of crashes, vehicles and persons, and keeps each person whose parents have come in ``linked``.
 
     A stream-stream join could neither revise a link after a correction nor split a hot crash. So the three inputs are
-    logged, which also holds children until their parents turn up, and each batch links only the people it affects.
+    logged in buckets by crash, which also holds children until their parents turn up. Each batch reads only the
+    buckets of its crashes, and links only the people it affects.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self._parties = BatchLog(
+        self._parties = BucketedLog(
             spark,
             f"{folder}/parties",
-            "collision_id string, crash_row_no bigint, borough string, "
+            "arrived_in bigint, collision_id string, crash_row_no bigint, borough string, "
             "vehicle_id string, vehicle_row_no bigint, vehicle_type string, person_row_no bigint, person_type string",
+            [CRASH_ID],
         )
         self.linked = KeyedTable(
             spark,
@@ -51,33 +53,37 @@ class PartyLinking(StreamJob):
         return union_all(parties).where(F.isnotnull(CRASH_ID))
 
     def apply_batch(self, rows: DataFrame, batch: int) -> None:
-        self._parties.commit(batch, rows)
+        self._parties.commit(batch, rows.withColumn("arrived_in", F.lit(batch).cast("bigint")))
         self.linked.commit(batch, self._changed_links(batch))
 
     def _changed_links(self, batch: int) -> DataFrame:
         """A link is new or revised exactly if its crash, its vehicle or its person came in this batch."""
-        crashes = self._logged("crash", batch, "borough")
-        vehicles = self._logged("vehicle", batch, "vehicle_id", "vehicle_type")
-        persons = self._logged("person", batch, "vehicle_id", "person_type")
-        touched = self._parties.read([batch]).select(CRASH_ID).distinct()
+        touched = stage(self._parties.changes.read([batch]).select(CRASH_ID).distinct())
+        parties = stage(self._parties.read(batch, only=touched))
 
-        # Staging tells the planner how few the touched parents are, so that a small batch only scans the log.
-        crashes = salted_join(crashes, touched, [CRASH_ID], "semi", spread_by=["crash_row_no"])
-        crashes = stage(keep_last(crashes, [CRASH_ID], ["crash_row_no"]))
-        parents = salted_join(vehicles, crashes, [CRASH_ID], spread_by=["vehicle_row_no"])
-        parents = stage(keep_first(parents, OCCUPANT_KEY, ["vehicle_row_no"]))
+        def of_kind(party: str, *columns: str) -> DataFrame:
+            rows = parties.where(F.isnotnull(f"{party}_row_no"))
+            return rows.select(CRASH_ID, f"{party}_row_no", *columns, F.col("arrived_in").alias(f"{party}_batch"))
+
+        crashes = keep_last(of_kind("crash", "borough"), [CRASH_ID], ["crash_row_no"])
+        vehicles = keep_first(of_kind("vehicle", "vehicle_id", "vehicle_type"), OCCUPANT_KEY, ["vehicle_row_no"])
+        hot = find_hot_keys(of_kind("vehicle"), [CRASH_ID])
+        parents = salted_join(vehicles, crashes, [CRASH_ID], spread_by=["vehicle_row_no"], hot=hot)
+        persons = of_kind("person", "vehicle_id", "person_type")
         links = salted_join(persons, parents, OCCUPANT_KEY, spread_by=["person_row_no"])
         return links.where(F.greatest("crash_batch", "vehicle_batch", "person_batch") == batch)
 
-    def _logged(self, party: str, batch: int, *columns: str) -> DataFrame:
-        """The rows of one kind of party up to a batch, each with the number of the batch that brought it."""
-        rows = self._parties.read_numbered(range(batch + 1)).where(F.isnotnull(f"{party}_row_no"))
-        return rows.select(CRASH_ID, f"{party}_row_no", *columns, F.col(BATCH).alias(f"{party}_batch"))
-
 
-def stream_party_linking(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_party_linking(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    batch_rows: int = BATCH_ROWS,
+    partitions: int | None = None,
+) -> DataFrame:
     """Stream the three datasets side by side, and return the people who could be linked to a vehicle and a crash."""
     job = PartyLinking(spark, f"{output_folder(spark, output_dir)}/party_linking")
-    tables = read_datasets(spark, data_dir)
-    job.backfill(*(table.drop(*set(table.columns) - _NEEDED_COLUMNS) for table in tables), by="row_no")
+    tables = (table.drop(*set(table.columns) - _NEEDED_COLUMNS) for table in read_datasets(spark, data_dir))
+    job.backfill(*tables, by="row_no", batch_rows=batch_rows, partitions=partitions)
     return job.linked.read()

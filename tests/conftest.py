@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from roadledger.session import build_session
+from roadledger.sources.batches import BatchLog
 from tests.support import small_limits_session, write_tables
 
 
@@ -42,6 +43,8 @@ def any_spark(request, spark):
 
 @pytest.fixture(scope="session")
 def sample_dir():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the sample tables in sf0.01.", pytrace=False)
     return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
 
 
@@ -49,3 +52,16 @@ def sample_dir():
 def land(tmp_path_factory):
     """Write the given rows as landed tables in a new folder, and return that folder."""
     return lambda **tables: write_tables(tmp_path_factory.mktemp("landed"), **tables)
+
+
+@pytest.fixture
+def buckets_read(monkeypatch):
+    """The table and the number of every bucket that is read from now on."""
+    seen, read_parts = set(), BatchLog.read_parts
+
+    def watched(log, parts):
+        seen.update((log.path, bucket) for _, bucket in parts)
+        return read_parts(log, parts)
+
+    monkeypatch.setattr(BatchLog, "read_parts", watched)
+    return seen

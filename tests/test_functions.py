@@ -70,7 +70,9 @@ def test_dates(any_spark):
 
 def test_dates_in_other_formats_and_dates_that_are_parsed_already(spark):
     day = datetime(2021, 9, 11)
-    check(spark, lambda text: parse_timestamp(text, ["MM/dd/yyyy"]), {"09/11/2021": day, **rejected("02/30/2021")})
+    wrong = rejected("02/30/2021", "9/11/2021", "09/11/21", "09/11/2021 x", "09/11/0000", "2021", '"')
+    cases = {" 09/11/2021": day, "13/09/2021": day.replace(day=13), **wrong}
+    check(spark, lambda text: parse_timestamp(text, ["MM/dd/yyyy", "dd/MM/yyyy"]), cases)
     check(spark, lambda text: parse_timestamp(parse_timestamp(text)), {"2021-09-11": day})
 
 

@@ -6,10 +6,12 @@ import uuid
 from collections import Counter
 
 import pytest
+from pyspark.errors import PythonException
 
 from roadledger import jobs
 from roadledger.plans.geocoding import service
 from roadledger.sources.geocoders import HostedModel, LiveResolver, RetryPolicy
+from roadledger.sources.web import ConfigurationError, attempt_call
 from tests.support import bag, table
 
 # The successive answers to a request, by its borough.
@@ -64,9 +66,45 @@ def test_each_address_is_asked_once_by_the_retry_policy_and_never_again(spark, d
         assert counted(calls) == {"easy": 1, "busy": 3, "jammed": 3, "broken": 1, "silent": 1, "chatty": 1}
 
 
+def test_a_restart_after_a_stop_repeats_no_request(spark, land, calls, tmp_path):
+    data_dir = land(crashes=[{"collision_id": str(n), "zip_code": str(n)} for n in range(10)])
+
+    def run(stop_at=None):
+        def ask(text):
+            if len(list(calls.iterdir())) == stop_at:
+                raise ConfigurationError("power cut")
+            (calls / f"{text.split('zip_code: ')[1][0]}.{uuid.uuid4().hex}").touch()
+            return 200, "(1, 2)"
+
+        resolver = LiveResolver(ask, connections=1, calls_per_minute=1e6)
+        return bag(jobs.fill_missing_coordinates(spark, data_dir, tmp_path, resolver=resolver), "Lat_x_AI")
+
+    with pytest.raises(PythonException, match="power cut"):
+        run(stop_at=8)
+    assert run() == {(1,): 10}
+    assert counted(calls) == dict.fromkeys("0123456789", 1)
+
+
+def test_failed_requests_are_sent_again_on_request(spark, data_dir, ask, calls, tmp_path):
+    options = {"resolver": LiveResolver(ask, calls_per_minute=1e6), "wait_seconds": 0, "retry_failed": True}
+    for _ in range(2):
+        filled = jobs.fill_missing_coordinates(spark, data_dir, tmp_path, **options)
+    assert filled.where("collision_id = 'jammed'").first().Lat_x_AI == 5
+    assert counted(calls) == {"easy": 1, "busy": 3, "jammed": 4, "broken": 2, "silent": 2, "chatty": 1}
+
+
+def test_a_model_that_is_set_up_wrongly_is_an_error(spark):
+    keyless = HostedModel("https://model.example", "small", "NO_SUCH_KEY")
+    for model in (keyless, HostedModel("https://model.example", "small", send=lambda _: (401, ""))):
+        with pytest.raises(ConfigurationError):
+            attempt_call(model, "where?")
+    with pytest.raises(ConfigurationError):
+        jobs.hosted_model_geocoding(spark, "unused", model="small")
+
+
 def test_the_hosted_model_keeps_to_its_quota_and_goes_on_next_time(spark, data_dir, ask, calls, tmp_path, monkeypatch):
     monkeypatch.setattr(service, "HostedModel", lambda *_: ask)
-    settings = {"endpoint": "https://model.example", "calls_per_minute": 1e6, "wait_seconds": 0, "save_every": 2}
+    settings = {"endpoint": "https://model.example", "calls_per_minute": 1e6, "wait_seconds": 0}
 
     first_day = jobs.hosted_model_geocoding(spark, data_dir, tmp_path, quota=3, **settings)
     assert counted(calls) == {"easy": 1, "busy": 3, "jammed": 3}

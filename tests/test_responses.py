@@ -1,15 +1,19 @@
 """Decoding of feed responses. The broken bodies are made up for the tests."""
 
+import pytest
 from pyspark.sql.types import MapType, StringType
 
+from roadledger import jobs
 from roadledger.datasets import text_schema
 from roadledger.sources.landed import read_responses
 from roadledger.sources.responses import decode, fields_of, records_of
-from tests.support import response
+from roadledger.sources.transports import is_array_of_objects
+from tests.support import bag, response
 
 NOT_PAGES = [
     *['{"a": 1}', "null", "[null]", "[1]", '[""]', "[[]]", "[{}, 1]", "[", "[{}", "[{},]"],
     *["[{}] x", "[{}]]", "[{}][{}]", "[{}],[{}]", "[{'a': 1}]", '[{"a": NaN}]', '[{"a": 01}]', '[{"other": "\\q"}]'],
+    *['[{"a":"1"}],[{"a":"2"}]]', "[],[]]", "[],null]", '[{"a": 1, 2.5: 1}]', '[{"a": 01.5}]', '[{"a": 1.}]', "[1.5]"],
 ]
 
 
@@ -41,6 +45,26 @@ def test_values_become_text_under_the_pinned_schema(spark, land):
     ]
 
 
+@pytest.mark.parametrize("record_type", [text_schema(("a", "b")), MapType(StringType(), StringType())])
+def test_numbers_keep_their_spelling(spark, land, record_type):
+    numbers = ["1e999", "0.12345678901234567890123", "0.0001", "1.10", "-0", "-2E+3", "9" * 30]
+    body = ", ".join(f'{{"c": "1.0, \\"", "a": {number} , "b": {{"n": [{number}, "2.50"]}}}}' for number in numbers)
+    records = decoded(spark, land, [response(f"[{body}]")], record_type).first().records
+    assert [(record["a"], record["b"]) for record in records] == [(n, f'{{"n":[{n},"2.50"]}}') for n in numbers]
+
+
+def test_all_readers_agree_on_which_pages_are_good(spark, land):
+    good = ['[{"collision_id": "1", "location": {"a": 1, "a": 2}}, {"collision_id": 2.50}]', "[{}]"]
+    data_dir = land(feed_pages=[response(body, offset=2 * n) for n, body in enumerate([*good, *NOT_PAGES])])
+    assert bag(jobs.feed_completeness_check(spark, data_dir), "n_records", "n_failed", "complete") == {
+        (3, len(NOT_PAGES), False): 1
+    }
+    drift = jobs.feed_schema_drift(spark, data_dir).where("n_filled > 0")
+    assert bag(drift, "field", "n_records", "n_non_string") == {("collision_id", 3, 1): 1, ("location", 3, 1): 1}
+    assert bag(jobs.ingest_crash_feed(spark, data_dir), "collision_id") == {("1",): 1, ("2.50",): 1, (None,): 1}
+    assert list(filter(is_array_of_objects, [*good, *NOT_PAGES])) == good
+
+
 def test_the_last_of_a_repeated_field_counts(spark, land):
     pages = decoded(spark, land, [response('[{"a": 1, "b": 2, "a": 3}]')], MapType(StringType(), StringType()))
     assert pages.selectExpr("records[0] AS record").select(fields_of("record")).first()[0] == [("b", "2"), ("a", "3")]

@@ -2,6 +2,7 @@
 
 import os
 import random
+import re
 from types import SimpleNamespace
 
 import pytest
@@ -9,7 +10,8 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from roadledger.session import temporary_settings
-from roadledger.sources.batches import BatchLog, GroupedTable, KeyedTable
+from roadledger.sources.batches import BatchLog
+from roadledger.sources.buckets import GroupedTable, KeyedTable
 from roadledger.sources.database import Database, TableExistsError
 from roadledger.sources.files import append_csv_log, read_csv, write_csv, write_csv_if_any
 from roadledger.workspace import checkpoint, output_folder, shared_folder, stage, together
@@ -75,7 +77,7 @@ def test_a_batch_is_committed_once_and_only_when_whole(spark, tmp_path):
 
 @pytest.mark.parametrize(("kind", "rows_per_key"), [(KeyedTable, 1), (GroupedTable, 30)])
 def test_batches_replace_their_keys_before_and_after_compaction(tight_spark, tmp_path, kind, rows_per_key):
-    stored = kind(tight_spark, str(tmp_path), PAIR, ["key"], compact_every=3)
+    stored = kind(tight_spark, str(tmp_path), PAIR, ["key"], buckets=1, compact_every=3)
     states, state = [], {}
     for batch, keys in enumerate([["a", "b", None], ["a", "c"], [None, "a"], [], ["b"]]):
         state = state | dict.fromkeys(keys, batch)
@@ -85,6 +87,32 @@ def test_batches_replace_their_keys_before_and_after_compaction(tight_spark, tmp
     assert [bag(stored.read(as_of=batch)) for batch in range(5)] == states
 
 
+def test_a_small_batch_reads_and_rewrites_only_its_bucket(spark, tmp_path):
+    def buckets(paths):
+        return {re.search(r"bucket=\d+", str(path))[0] for path in paths}
+
+    first_load = table(spark, PAIR, [(str(n), 0) for n in range(99)])
+    KeyedTable(spark, str(tmp_path), PAIR, ["key"], buckets=5).commit(0, first_load)
+    stored = KeyedTable(spark, str(tmp_path), PAIR, ["key"], compact_every=3)
+    for batch in (1, 2, 3):
+        stored.commit(batch, table(spark, PAIR, [("7", batch)]))
+    found = stored.read(only=table(spark, "key string", [("7",)]))
+    assert bag(found) == {("7", 3): 1} and bag(stored.read(), "value") == {(0,): 98, (3,): 1}
+    assert stored.snapshots.batches() == [2] and len(found.inputFiles()) == 2
+    assert buckets(found.inputFiles()) == buckets(tmp_path.glob("*/*/batch=[123]/bucket=*"))
+    assert (len(buckets(found.inputFiles())), len(buckets(stored.read().inputFiles()))) == (1, 5)
+
+
+def test_a_batch_that_reached_only_some_buckets_is_not_seen(spark, tmp_path):
+    stored = KeyedTable(spark, str(tmp_path), PAIR, ["key"])
+    stored.commit(0, table(spark, PAIR, [("a", 0)]))
+    ((_, bucket),) = stored.changes.parts([0])
+    table(spark, PAIR, [("a", -1)]).write.parquet(f"{stored.changes.path}/batch=1/bucket={bucket}")
+    assert bag(stored.read()) == {("a", 0): 1}
+    stored.commit(1, table(spark, PAIR, [("a", 1)]))
+    assert bag(stored.read()) == {("a", 1): 1}
+
+
 def test_tables_are_created_listed_filled_and_reopened(spark, tmp_path):
     database = Database(spark, os.path.relpath(tmp_path / "it's here"))
     rows = table(spark, PAIR, [("a", 1), (None, None)])

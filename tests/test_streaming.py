@@ -96,7 +96,7 @@ def test_a_later_backfill_takes_in_new_rows_but_refuses_a_changed_past(spark, la
     job = CrashUpsert(spark, str(tmp_path))
 
     def backfill(*row_nos):
-        job.backfill(read_dataset(spark, land(crashes=map(version, row_nos)), CRASHES), by="row_no", deliveries=1)
+        job.backfill(read_dataset(spark, land(crashes=map(version, row_nos)), CRASHES), by="row_no", min_deliveries=1)
         return bag(job.table.read(), "row_no")
 
     assert backfill(1, 5) == {(5,): 1}
@@ -105,6 +105,31 @@ def test_a_later_backfill_takes_in_new_rows_but_refuses_a_changed_past(spark, la
         backfill(1, 3, 5, 8)
 
 
+def test_deliveries_are_even_and_bounded_despite_an_outlier(spark, land, tmp_path):
+    crashes = [{"collision_id": str(n), "row_no": n} for n in [*range(99), 2**50]]
+    job = CrashUpsert(spark, str(tmp_path))
+    job.backfill(read_dataset(spark, land(crashes=crashes), CRASHES), by="row_no", batch_rows=25)
+    changes = job.table.changes
+    assert [changes.read([batch]).count() for batch in changes.batches()] == [25] * 4
+
+
+def test_state_is_partitioned_as_the_session_says_however_small_the_input(spark, land, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", 11)
+    crashes = read_dataset(session, land(crashes=[version(1)]), CRASHES)
+    DuplicateAudit(session, str(tmp_path)).backfill(crashes, by="page_no")
+    assert len(list(tmp_path.glob("progress/state/0/[0-9]*"))) == 11
+
+
+@pytest.mark.parametrize(("job_type", "datasets"), [(MonthlyCounts, [CRASHES]), (PartyLinking, DATASETS)])
+def test_a_batch_with_one_crash_reads_one_bucket(deliver, buckets_read, job_type, datasets):
+    rows = [{"collision_id": str(n), "unique_id": "v", "vehicle_id": "v"} for n in range(50)]
+    deliver(job_type, datasets, crashes=rows, vehicles=rows, persons=rows)
+    buckets_read.clear()
+    deliver(job_type, datasets, crashes=[version(99)])
+    assert len(buckets_read) == 1
+
+
 def reader_of(*datasets):
     return lambda spark, data_dir: [read_dataset(spark, data_dir, dataset) for dataset in datasets]
 
