@@ -3,6 +3,7 @@
 from roadledger.plans.analysis.causes import contributing_factor_ranking, factor_vehicle_type_association
 from roadledger.plans.analysis.people import (
     approx_age_quantiles,
+    driver_blame_ratios,
     occupant_injury_by_equipment,
     pedestrian_circumstances,
 )
@@ -16,6 +17,7 @@ from roadledger.plans.analysis.trends import (
     casualties_by_borough_month,
     crashes_by_weekday_and_day_part,
     monthly_crash_trend,
+    unusual_crash_days,
 )
 from roadledger.plans.analysis.vehicles import (
     repeat_vehicle_history,
@@ -36,7 +38,10 @@ from roadledger.plans.cleaning.clean import (
     coordinate_usability_summary,
     monthly_crash_counts,
 )
-from roadledger.plans.etl.from_feed import collision_etl_from_feed
+from roadledger.plans.cleaning.from_feed import clean_feed_with_open_schema
+from roadledger.plans.cleaning.recovery import recover_crash_dates
+from roadledger.plans.etl.from_feed import collision_etl_from_feed, download_to_wide_table
+from roadledger.plans.etl.imports import import_collision_export
 from roadledger.plans.etl.refresh import incremental_wide_refresh, upsert_feed_into_crashes
 from roadledger.plans.etl.transforms import (
     transform_crashes,
@@ -113,6 +118,7 @@ __all__ = [
     "casualty_count_check",
     "child_time_mismatches",
     "clean_crashes_for_analysis",
+    "clean_feed_with_open_schema",
     "collision_etl_from_feed",
     "collision_export_profile",
     "column_profile",
@@ -130,6 +136,8 @@ __all__ = [
     "csv_type_inference",
     "dangerous_intersections",
     "double_reported_crashes",
+    "download_to_wide_table",
+    "driver_blame_ratios",
     "etl_row_reconciliation",
     "factor_vehicle_type_association",
     "feed_completeness_check",
@@ -143,6 +151,7 @@ __all__ = [
     "geocoding_requests",
     "hosted_model_geocoding",
     "hotspot_regions",
+    "import_collision_export",
     "incoming_crash_membership",
     "incremental_wide_refresh",
     "ingest_all_feeds",
@@ -168,6 +177,7 @@ __all__ = [
     "pedestrian_circumstances",
     "person_table_with_pedestrians",
     "raw_crash_csv_export",
+    "recover_crash_dates",
     "rejected_feed_responses",
     "repeat_vehicle_history",
     "shared_vehicle_networks",
@@ -185,6 +195,7 @@ __all__ = [
     "transform_vehicles",
     "type_conformance_report",
     "unmatched_children",
+    "unusual_crash_days",
     "upsert_feed_into_crashes",
     "vehicle_duplicate_audit",
     "vehicle_type_pairs",

@@ -78,3 +78,24 @@ def monthly_crash_trend(spark: SparkSession, data_dir: str) -> DataFrame:
         F.when(F.row_number().over(by_month) >= 12, rolling_year).alias("n_last_12"),
         F.lag("n_crashes", 12).over(by_month).alias("n_year_before"),
     ).withColumn("year_ratio", F.try_divide("n_crashes", "n_year_before"))
+
+
+def unusual_crash_days(spark: SparkSession, data_dir: str, *, margin: float = 3) -> DataFrame:
+    """Flag the days with far more or fewer crashes than usual, which point to surges or to gaps in reporting.
+
+    Every day from the first to the last with a crash has a row. What is usual is the median of the same weekday in the
+    eight weeks before, so the first eight weeks are unrated. A day is a surge or a drop if it is off by more than
+    ``margin`` times the square root of that, which is the spread that chance alone would give.
+    """
+    counted = checkpoint(dated(current_crashes(spark, data_dir)).groupBy("day").count())
+    calendar = counted.agg(F.expr("sequence(min(day), max(day)) AS days")).select(F.explode("days").alias("day"))
+    series = union_all([counted, calendar]).groupBy("day").agg(F.zeroifnull(F.sum("count")).alias("n_crashes"))
+
+    weeks_before = Window.partitionBy(F.weekday("day")).orderBy("day").rowsBetween(-8, -1)
+    rated = series.withColumn("history", F.sort_array(F.collect_list("n_crashes").over(weeks_before)))
+    usual = F.when(F.size("history") == 8, F.expr("(history[3] + history[4]) / 2"))
+    excess, allowed = F.col("n_crashes") - usual, margin * F.sqrt(F.greatest(usual, F.lit(1)))
+    kind = F.when(usual.isNull(), "unrated").when(excess > allowed, "surge").when(-excess > allowed, "drop")
+    return rated.select("day", "n_crashes", usual, kind.otherwise("usual")).toDF(
+        "crash_day", "n_crashes", "n_usual", "day_kind"
+    )

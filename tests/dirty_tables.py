@@ -51,6 +51,7 @@ VALUES = {
     "vehicle_occupants": ["1", " 2", "n/a", None],
     "vehicle_model": ["1", "2.5e3", "NA", ""],
     "person_age": NUMBERS,
+    "ped_role": ["Driver", " driver\t", "DRIVER", "Passenger", None],
     "person_type": ["Pedestrian", " pedestrian\t", "Occupant", *MISSING],
 }
 
@@ -65,6 +66,12 @@ def dirty_tables(seed=0):
         for dataset, size in ((CRASHES, 700), (VEHICLES, 900), (PERSONS, 1200))
     }
     pick = random_source.choice
+    # The id "nan" prints like a null one. Its crash needs a vehicle of its own, or the joins would rightly stop.
+    for dataset in (CRASHES, VEHICLES, PERSONS):
+        rows = tables[dataset.name]
+        for own_id in ("1", "2", "its own"):
+            ids = {"collision_id": "nan", "unique_id": own_id, "vehicle_id": own_id}
+            rows.append({**rows[-1], **ids, "row_no": rows[-1]["row_no"] + 1})
     asked_about = random_source.sample(tables["crashes"], 400)
     tables["geocoder_calls"] = [
         {

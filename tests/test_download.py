@@ -2,6 +2,7 @@
 
 import io
 import json
+import re
 import time
 import uuid
 from collections import Counter
@@ -9,13 +10,14 @@ from urllib.error import HTTPError
 from urllib.request import Request
 
 import pytest
-from pyspark.errors import AnalysisException
+from pyspark.errors import PythonException
 
 from roadledger import jobs
+from roadledger.datasets import CRASHES
 from roadledger.plans.feeds.download import download, new_pull
 from roadledger.sources import web
 from roadledger.sources.batches import BatchLog
-from roadledger.sources.landed import RESPONSE_SCHEMA
+from roadledger.sources.landed import RESPONSE_SCHEMA, read_dataset
 from roadledger.sources.transports import FetchPolicy, LiveTransport, WebFeed
 from tests.support import bag, csv_rows
 
@@ -87,8 +89,49 @@ def test_a_download_can_be_landed_and_analysed(spark, transport, tmp_path, monke
     jobs.live_feed_download(spark, "unused", tmp_path, urls=urls, page_size=10, pause_seconds=0)
     jobs.land_feed_records(spark, str(tmp_path), tmp_path)
     assert sorted(bag(jobs.page_duplicate_counts(spark, str(tmp_path)), "n_rows").elements()) == [(3,), (10,), (10,)]
-    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
-        jobs.land_feed_records(spark, str(tmp_path), tmp_path)
+
+    before = bag(read_dataset(spark, str(tmp_path), CRASHES))
+    jobs.live_feed_download(spark, "unused", tmp_path, urls=urls, page_size=30, pause_seconds=0)
+    assert bag(jobs.land_feed_records(spark, str(tmp_path), tmp_path), "row_no") == {(n,): 1 for n in range(46)}
+    assert before < bag(read_dataset(spark, str(tmp_path), CRASHES))
+
+
+def test_tables_from_elsewhere_are_not_appended_to(spark, land):
+    data_dir = land()
+    with pytest.raises(FileExistsError):
+        jobs.land_feed_records(spark, data_dir, data_dir)
+
+
+def test_a_stopped_download_resumes_without_asking_for_a_landed_page(spark, transport, calls, tmp_path):
+    def run(stop_at=None):
+        def send(request):
+            dataset, limit, offset = re.search(r"/(\w+)\?\$limit=(\d+)&\$offset=(\d+)", request.full_url).groups()
+            if len(list(calls.iterdir())) == stop_at:
+                raise web.ConfigurationError("power cut")
+            return transport.fetch(dataset, int(offset), int(limit))
+
+        urls = {dataset: f"https://feed.example/{dataset}" for dataset in LENGTHS}
+        options = {"urls": urls, "send": send, "page_size": 5, "pause_seconds": 0, "connections": 1}
+        return bag(jobs.download_to_wide_table(spark, "unused", tmp_path, **options))
+
+    with pytest.raises(PythonException, match="power cut"):
+        run(stop_at=11)
+    assert len(run()) == 23
+    attempts = Counter(call.stem for call in calls.iterdir())
+    assert {page for page, n in attempts.items() if n > 1} == {"crashes-5", "crashes-15", "vehicles-10"}
+    assert (attempts["crashes-5"], attempts["crashes-15"]) == (3, 2)
+
+
+def test_an_incomplete_feed_is_reported_and_taken_up_at_its_gap(spark, transport, calls, tmp_path):
+    def run():
+        jobs.collision_etl_from_feed(spark, "unused", tmp_path, transport=transport, page_size=10, pause_seconds=0)
+        gaps = [(row["dataset"], row["resume_offset"]) for row in csv_rows(tmp_path / "incomplete_pulls")]
+        return gaps, len(csv_rows(tmp_path / "transformed_vehicles"))
+
+    assert run() == ([("vehicles", "10")], 10)
+    before = Counter(call.stem for call in calls.iterdir())
+    assert run() == ([], 12)
+    assert Counter(call.stem for call in calls.iterdir()) - before == {"vehicles-10": 1}
 
 
 def test_a_rehearsed_download_lands_feeds_that_scan_alike(spark, sample_dir, tmp_path):

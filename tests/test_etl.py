@@ -7,10 +7,13 @@ import pytest
 from roadledger import jobs
 from roadledger.datasets import CRASHES, PERSONS, VEHICLES
 from roadledger.operators.duplicates import RepeatedKeyError
+from roadledger.plans.etl.imports import look_up_imported
+from roadledger.plans.etl.refresh import StoredWideTable, upsert_crashes
 from roadledger.plans.etl.transforms import prepare_vehicles
 from roadledger.plans.etl.wide import WideJoin
+from roadledger.sources.buckets import KeyedTable
 from roadledger.sources.database import TableExistsError
-from roadledger.sources.landed import read_dataset
+from roadledger.sources.landed import read_dataset, read_responses
 from tests.support import bag, csv_rows, response
 
 # Each crash with the ids of its vehicles and the vehicle ids of its persons. Crash 7 itself never arrives.
@@ -154,11 +157,77 @@ def test_a_snapshot_has_a_column_for_every_field_seen(spark, land, tmp_path):
     ]
 
 
-def test_fields_beyond_the_width_of_a_snapshot_share_one_column(spark, land, tmp_path, monkeypatch):
-    monkeypatch.setattr("roadledger.plans.feeds.snapshot.MAX_EXTRA_COLUMNS", 1)
-    jobs.feed_window_snapshot(spark, land(feed_pages=[response([{"a": 1, "b": 2, "c": 3}])]), tmp_path)
+def test_a_thousand_unknown_fields_get_distinct_columns(spark, land, tmp_path):
+    fields = {f"f{n:04}": str(n) for n in range(1000)}
+    clashing = {"pull_id": "a", "pull_id_": "b", "row_index": "c"}
+    jobs.feed_window_snapshot(spark, land(feed_pages=[response([fields | clashing])]), tmp_path)
     (row,) = csv_rows(tmp_path / "feed_snapshot")
-    assert (row["a"], json.loads(row["other_fields"])) == ("1", {"b": "2", "c": "3"})
+    renamed = {"pull_id": "1", "row_index": "0", "pull_id_": "a", "pull_id__": "b", "row_index_": "c"}
+    assert row == dict.fromkeys(CRASHES.columns, "") | fields | renamed
+
+
+def test_cleaning_carries_unknown_fields_and_can_start_from_its_snapshot(spark, land, tmp_path):
+    odd = {"Borough": "x", "a.b": "", "fetch_id": "mine", "Lat_x": "1", "": "nameless", "none": None}
+    placed = {"latitude": "1", "longitude": "2", "crash_date": "03/08/2019"}
+    records = [{"collision_id": "", **placed, **odd}, placed, {"collision_id": "", "late": 1}, {"collision_id": "2"}]
+    data_dir, options = land(feed_pages=[response(records)]), {"date_formats": ["MM/dd/yyyy"]}
+    cleaned = sorted(jobs.clean_feed_with_open_schema(spark, data_dir, tmp_path, **options).collect())
+    assert [row.extra_fields for row in cleaned] == [["=nameless", "Borough=x", "Lat_x=1", "a.b=", "fetch_id=mine"], []]
+    assert sizes(tmp_path) == {
+        **{"raw_snapshot": 4, "duplicate_crashes": 2, "monthly_counts": 1},
+        **{"bad_coordinates": 1, "clean_crashes": 2},
+    }
+    assert len(csv_rows(tmp_path / "clean_crashes")[0]) == 26 + len(odd) + 1
+    again = jobs.clean_feed_with_open_schema(spark, "unused", snapshot=f"{tmp_path}/raw_snapshot", **options)
+    assert sorted(again.collect()) == cleaned
+
+
+def test_an_existing_export_is_searched_and_imported_but_not_changed(spark, land, tmp_path):
+    crashes = [*TABLES["crashes"], {"collision_id": "", "borough": "empty"}, {"borough": "null"}]
+    jobs.wide_collision_table(spark, land(**TABLES | {"crashes": crashes}), tmp_path)
+    export = tmp_path / "collisions"
+    files = sorted(export.iterdir())
+
+    assert jobs.find_collision_in_export(spark, "unused", collision_id=1, export=str(export)).count() == 3
+    imported = jobs.import_collision_export(spark, "unused", tmp_path, export=str(export))
+    assert bag(imported, "table_name") == {("crashes",): 8, ("vehicles",): 5, ("persons",): 6}
+    found = {name: rows.count() for name, rows in look_up_imported(spark, str(tmp_path), "1").items()}
+    assert found == {"crashes": 1, "vehicles": 2, "persons": 2} and sorted(export.iterdir()) == files
+    with pytest.raises(ValueError, match="60 columns"):
+        jobs.find_collision_in_export(spark, "unused", export=f"{tmp_path}/crash_vehicles")
+
+
+def test_the_wide_table_shuffles_each_table_no_more_than_it_must(spark, land, tmp_path):
+    session, context = spark.newSession(), spark.sparkContext
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    context.setJobGroup("wide table", "")
+    try:
+        jobs.wide_collision_table(session, land(**TABLES), tmp_path).collect()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    # Each shuffle and each action is a job: five shuffles of rows and one of keys, two samples of two jobs each, and
+    # five actions. One job more means that something is computed twice.
+    assert len(context.statusTracker().getJobIdsForGroup("wide table")) <= 15
+
+
+def test_a_refresh_tells_a_null_id_from_the_id_nan(spark, land):
+    crashes = [{}, {"collision_id": "nan"}]
+    wide = jobs.incremental_wide_refresh(spark, land(crashes=crashes, feed_pages=[response(crashes)]))
+    assert bag(wide, "collision_id") == {(None,): 1, ("nan",): 1}
+
+
+def test_a_feed_with_one_crash_reads_and_writes_one_bucket(spark, land, buckets_read, tmp_path):
+    data_dir = land(**TABLES, feed_pages=[response([{"collision_id": "1", "borough": "new"}])])
+    wide = StoredWideTable(spark, data_dir, str(tmp_path))
+    wide.apply(read_responses(spark, data_dir))
+    assert len(buckets_read) == len(wide.table.changes.parts([1])) == 1 < len(wide.table.changes.parts([0]))
+
+    buckets_read.clear()
+    crashes = read_dataset(spark, data_dir, CRASHES).select(*CRASHES.columns).distinct()
+    stored = KeyedTable(spark, f"{tmp_path}/crashes", CRASHES.schema, ["collision_id"])
+    stored.commit(0, crashes)
+    upsert_crashes(stored, crashes.where("collision_id = '1'").fillna("new"))
+    assert len(buckets_read) == len(stored.changes.parts([1])) == 1 < len(stored.changes.parts([0]))
 
 
 def test_an_upsert_applied_twice_changes_no_value(spark, land, tmp_path):
