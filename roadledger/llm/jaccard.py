@@ -3,6 +3,8 @@
 Exact copies are merged first. :mod:`roadledger.llm.pigeonhole` names the candidates among the distinct texts, and each
 is verified on its shingles. Groups do not need every link: each set is first tried against the most typical set of the
 lists that it reads, and further candidates are only examined if they are not yet known to be connected.
+
+Both sides of every join are stored tables, never fresh aggregates, so Spark can split the rows of a hot key itself.
 """
 
 from functools import cached_property, reduce
@@ -45,7 +47,8 @@ class JaccardJoin:
     def groups(self) -> DataFrame:
         """Each row's ``doc_id``, ``n_shingles`` and ``component_id``: the smallest id in its group."""
         component_id = F.when(F.col("size") > 0, F.col("first.doc_id")).otherwise(F.col("doc_id"))
-        members = self._shingles.members.join(self._texts.select("digest", "size", "first"), "digest")
+        texts = self._texts.select("digest", "size", "first")
+        members = salted_join(self._shingles.members, texts, ["digest"], spread_by=["doc_id"])
         return members.select("doc_id", F.col("size").alias("n_shingles"), component_id.alias("component_id"))
 
     def keep_one_per_group(self) -> DataFrame:
@@ -132,7 +135,8 @@ class JaccardJoin:
         paired = a.join(
             b,
             F.expr("a.list_id = b.list_id AND a.chunk = b.chunk AND a.probing <> b.probing")
-            & F.expr("a.component <> b.component")
+            # Two outsiders meet from both sides, and count from that of the one that reads the list.
+            & F.expr("a.component <> b.component AND (a.probing OR b.component = b.largest)")
             & F.when(F.col("a.probing"), a_is_larger).otherwise(~a_is_larger)
             & self._may_be_similar(),
         )

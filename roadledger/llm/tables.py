@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadledger.llm.expressions import unit_hash
-from roadledger.operators.skew import on_all_cores
 from roadledger.session import temporary_settings
 from roadledger.sources.landed import table_path
 from roadledger.workspace import stage
@@ -26,8 +25,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The documents, spread over the cores if they lie in too few files to keep them busy."""
-    return on_all_cores(read_table(spark, data_dir, "documents"), ["doc_id"])
+    """The documents, spread over the cores if they lie in too few pieces to keep half of them busy."""
+    documents, cores = read_table(spark, data_dir, "documents"), spark.sparkContext.defaultParallelism
+    if 2 * len(documents.inputFiles()) >= cores:
+        return documents
+    n_pieces = documents.select(F.spark_partition_id()).distinct().count()
+    return documents if 2 * n_pieces >= cores else documents.repartition(cores, "doc_id")
 
 
 def settle(rows: DataFrame) -> DataFrame:
