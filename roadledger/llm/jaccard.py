@@ -19,7 +19,7 @@ from roadledger.llm.tables import settle, unused_name
 from roadledger.operators.columns import with_computed
 from roadledger.operators.components import connected_components
 from roadledger.operators.duplicates import first_per_key
-from roadledger.operators.skew import broadcast_if_small
+from roadledger.operators.skew import broadcast_if_small, salted_join
 
 # An index list is compared in chunks of about this many entries, each of which can go to another task.
 _CHUNK_ENTRIES = 256
