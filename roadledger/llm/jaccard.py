@@ -23,7 +23,6 @@ from roadledger.operators.skew import broadcast_if_small, salted_join
 
 # An index list is compared in chunks of about this many entries, each of which can go to another task.
 _CHUNK_ENTRIES = 256
-_CANDIDATE = ("a", "b", "component_a", "component_b")
 
 
 class JaccardJoin:
@@ -45,11 +44,18 @@ class JaccardJoin:
         self._index = SegmentIndex.build(self._linkable, min_percent)
 
     def groups(self) -> DataFrame:
-        """Each row's ``doc_id``, ``n_shingles`` and ``component_id``: the smallest id in its group."""
-        component_id = F.when(F.col("size") > 0, F.col("first.doc_id")).otherwise(F.col("doc_id"))
-        texts = self._texts.select("digest", "size", "first")
+        """Each row's ``doc_id``, ``n_shingles``, ``component_id`` and ``text_id``.
+
+        The last two are the smallest id in its group, and that among its exact copies, by which :meth:`links` knows it.
+        """
+        texts = self._texts.select("digest", "size", "first", F.col("doc_id").alias("text_id"))
         members = salted_join(self._shingles.members, texts, ["digest"], spread_by=["doc_id"])
-        return members.select("doc_id", F.col("size").alias("n_shingles"), component_id.alias("component_id"))
+        return members.selectExpr(
+            "doc_id",
+            "size AS n_shingles",
+            "if(size > 0, first.doc_id, doc_id) AS component_id",
+            "if(size > 0, text_id, doc_id) AS text_id",
+        )
 
     def keep_one_per_group(self) -> DataFrame:
         """The row with the smallest id of each group, with all its columns. Rows without words all stay."""
@@ -140,7 +146,12 @@ class JaccardJoin:
             & F.when(F.col("a.probing"), a_is_larger).otherwise(~a_is_larger)
             & self._may_be_similar(),
         )
-        return paired.select("a.node", "b.node", "a.component", "b.component").toDF(*_CANDIDATE).distinct()
+        ends = F.struct("a.node", "a.component"), F.struct("b.node", "b.component")
+        return (
+            paired.select(F.greatest(*ends).alias("x"), F.least(*ends).alias("y"))
+            .selectExpr("x.node AS a", "y.node AS b", "x.component AS component_a", "y.component AS component_b")
+            .distinct()
+        )
 
     def _may_be_similar(self) -> Column:
         """A cheap bound: sets differ in their unshared shingles, and in one for each bit in which their sketches do."""

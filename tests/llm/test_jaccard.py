@@ -26,9 +26,12 @@ def corpus():
 def test_links_and_groups_match_comparing_all_pairs(spark, n_words, percent):
     rows = corpus()
     join = JaccardJoin(documents(spark, rows), n_words, percent)
-    assert sorted(map(tuple, join.groups().collect())) == brute_force.near_duplicate_groups(rows, n_words, percent)
-    first_copies = [(doc_id, text) for text, doc_id in {text: doc_id for doc_id, text in rows[::-1]}.items()]
-    expected = brute_force.jaccard_links(first_copies, n_words, percent)
+    groups = sorted(join.groups().collect())
+    assert [row[:3] for row in groups] == brute_force.near_duplicate_groups(rows, n_words, percent)
+
+    text_ids = {text: doc_id for doc_id, text in rows[::-1] if brute_force.words(text)}
+    assert [row.text_id for row in groups] == [text_ids.get(text, doc_id) for doc_id, text in rows]
+    expected = brute_force.jaccard_links(zip(text_ids.values(), text_ids), n_words, percent)
     assert bag(join.links(), "doc_a", "doc_b") == dict.fromkeys(expected, 1)
 
 
@@ -37,7 +40,7 @@ def test_large_groups_of_copies_and_near_copies_keep_their_outsiders_apart(tight
     texts = [*[prose(30, "copied")] * 300, *(edited(base, seed % 5, seed) for seed in range(600))]
     rows = list(enumerate(texts))
     found = JaccardJoin(documents(tight_spark, rows)).groups().collect()
-    assert sorted(map(tuple, found)) == brute_force.near_duplicate_groups(rows)
+    assert sorted(row[:3] for row in found) == brute_force.near_duplicate_groups(rows)
 
 
 def test_one_row_of_each_group_stays(spark):

@@ -69,7 +69,8 @@ def test_benchmark_contamination(results, corpus, sample_dir):
 
 
 def test_near_duplicate_groups(results, corpus):
-    assert list(map(tuple, results(jobs.near_duplicate_groups))) == brute_force.near_duplicate_groups(corpus.items())
+    found = [row[:3] for row in results(jobs.near_duplicate_groups)]
+    assert found == brute_force.near_duplicate_groups(corpus.items())
 
 
 @pytest.mark.parametrize(
