@@ -38,10 +38,10 @@ def number_within(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOr
     ordinary = (rows.where(~hot.include(keys)) if hot else rows).withColumn(position, place)
     if not hot:
         return ordinary
-    numbered = number_rows(rows.where(hot.include(keys)), [*keys, *order], "_place")
-    starts = numbered.groupBy(*keys).agg(F.min("_place").alias("_start"))
+    numbered = number_rows(rows.where(hot.include(keys)), [*keys, *order], position)
+    starts = numbered.groupBy(*keys).agg(F.min(position).alias("_start"))
     placed = join_on(numbered, F.broadcast(starts), keys, nulls_equal=True)
-    return ordinary.unionByName(placed.withColumn(position, F.expr("_place - _start + 1")).drop("_place", "_start"))
+    return ordinary.unionByName(placed.withColumn(position, F.col(position) - F.col("_start") + 1).drop("_start"))
 
 
 def take_page(rows: DataFrame, order: Sequence[ColumnOrName], size: int, position: str, skip: int = 0) -> DataFrame:
@@ -81,8 +81,9 @@ def with_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[str], po
 def exact_medians(rows: DataFrame, keys: Sequence[str], columns: Sequence[str], tie_break: str) -> DataFrame:
     """Each group's ``n_rows`` and the exact median of each column. The columns must not hold nulls.
 
-    Spark's own median keeps all values of a group in memory. Here the middle rows are picked by position: after a sort
-    that can spill for ordinary groups, and after one across tasks, with ties spread by ``tie_break``, for hot ones.
+    Spark's own median keeps all values of a group in memory. Here the middle rows are picked by position after a sort,
+    which can spill. Of a hot group, only the hundredth that a quantile sketch puts around the middle is sorted, across
+    tasks and with equal values spread by ``tie_break``.
     """
     hot = find_hot_keys(rows, keys)
     group = Window.partitionBy(*keys)
@@ -100,14 +101,15 @@ def exact_medians(rows: DataFrame, keys: Sequence[str], columns: Sequence[str],
         return medians
 
     values = rows.where(hot.include(keys)).unpivot([*keys, tie_break], list(columns), "_column", "_value")
-    numbered = number_rows(values, [*keys, "_column", "_value", tie_break], "_place")
-    ends = F.min("_place") + F.max("_place")
-    middles = (
-        numbered.groupBy(*keys, "_column")
-        .agg(
-            F.count("*").alias("n_rows"), F.sequence(F.shiftright(ends, 1), F.shiftright(ends + 1, 1)).alias("_middle")
-        )
-        .select("n_rows", F.explode("_middle").alias("_place"))
-    )
-    picked = numbered.join(F.broadcast(middles), "_place")
+    series = [*keys, "_column"]
+
+    def with_totals(table: DataFrame, totals: DataFrame) -> DataFrame:
+        return join_on(table, F.broadcast(checkpoint(totals)), series, nulls_equal=True)
+
+    bracket = F.percentile_approx("_value", [0.495, 0.505]).alias("_bracket")
+    values = with_totals(values, values.groupBy(*series).agg(F.count("*").alias("n_rows"), bracket))
+    inside = checkpoint(values.where("_value BETWEEN _bracket[0] AND _bracket[1]"))
+    below = values.groupBy(*series).agg(F.expr("count_if(_value < _bracket[0]) AS _n_below"))
+    numbered = with_totals(number_within(inside, series, ["_value", tie_break], "_place"), below)
+    picked = numbered.where("abs(_n_below + _place - (n_rows + 1) / 2) < 1")
     return medians.unionByName(picked.groupBy(*keys, "n_rows").pivot("_column", list(columns)).avg("_value"))

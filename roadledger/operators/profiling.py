@@ -1,6 +1,6 @@
 """Statistics about the columns of a table."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +20,17 @@ def profile_columns(rows: DataFrame, columns: Sequence[str], *measures: Column)
     return _named(_cells(rows, columns).groupBy("column_pos").agg(*counts, *measures), columns)
 
 
+def count_values(rows: DataFrame, columns: Sequence[str], **tests: Callable[[str], Column]) -> DataFrame:
+    """Like :func:`profile_columns`, for measures that count the values passing a test. No row is taken apart."""
+    per_column = (
+        F.struct(F.count(name).alias("n_non_null"), *(F.count_if(test(name)).alias(key) for key, test in tests.items()))
+        for name in columns
+    )
+    totals = rows.agg(F.count("*").alias("n_rows"), F.array(*per_column).alias("counts"))
+    listed = totals.select("n_rows", F.posexplode("counts"))
+    return _named(listed.selectExpr("pos + 1 AS column_pos", "n_rows", "col.*"), columns)
+
+
 def count_invalid(rows: DataFrame, columns: Sequence[str], is_valid: Column, order: str) -> DataFrame:
     """One row per column: its name and position, ``n_non_null``, ``n_invalid`` and the ``first_invalid`` by ``order``.
 

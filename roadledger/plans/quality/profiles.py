@@ -14,6 +14,7 @@ from roadledger.operators.bloom import BloomFilter
 from roadledger.operators.columns import union_all
 from roadledger.operators.profiling import (
     count_invalid,
+    count_values,
     estimate_distinct,
     frequent_values,
     key_uniqueness,
@@ -60,7 +61,7 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile every raw column: its type, how many values it has, and whether any are missing or blank."""
 
     def report(rows: DataFrame, dataset: Dataset) -> DataFrame:
-        profile = profile_columns(rows, dataset.columns, F.count_if(is_blank("value")).alias("n_blank"))
+        profile = count_values(rows, dataset.columns, n_blank=is_blank)
         data_type = _by_position([field.dataType.simpleString() for field in dataset.schema]).alias("data_type")
         return profile.select("column_name", "column_pos", data_type, "n_rows", "n_non_null", "n_blank")
 
