@@ -46,12 +46,12 @@ class WideJoin:
     ) -> tuple[DataFrame, DataFrame]:
         """The table of crashes and vehicles, and the wide table."""
 
-        def survey_persons() -> tuple[DataFrame, HotKeys]:
+        def sample_persons() -> tuple[DataFrame, HotKeys]:
             prepared = prepare_persons(persons)
             return prepared, find_hot_keys(prepared, _PERSON_KEY)
 
         crash_vehicles, (prepared, hot) = together(
-            persons.sparkSession, lambda: self.add_raw_vehicles(crashes, vehicles), survey_persons
+            persons.sparkSession, lambda: self.add_raw_vehicles(crashes, vehicles), sample_persons
         )
         return crash_vehicles, self.add_persons(crash_vehicles, prepared, store, hot)
 
