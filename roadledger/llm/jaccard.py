@@ -121,19 +121,7 @@ class JaccardJoin:
         One of the two lies outside the component that has most of their list. So only those outsiders are compared
         with the list, and the members of a large group are never compared with each other.
         """
-        probes, postings = self._index.probes, self._index.postings.select("list_id", "node")
-        entries = probes.withColumn("probing", F.lit(True)).union(postings.withColumn("probing", F.lit(False)))
-        entries = _with_component(entries, components)
-        parts = entries.groupBy("list_id", "component").agg(F.count("*").alias("n"), F.max("probing").alias("read"))
-        lists = parts.groupBy("list_id").agg(
-            F.max_by("component", "n").alias("largest"),
-            F.ceil(F.sum("n") / _CHUNK_ENTRIES).alias("n_chunks"),
-            (F.max("read") & (F.count("*") > 1)).alias("mixed"),
-        )
-        mixed = settle(lists.where("mixed").drop("mixed"))
-        outlines = self._linkable.select("node", "size", "n_shared", "sketch")
-        entries = settle(entries.join(broadcast_if_small(mixed), "list_id").join(outlines, "node"))
-
+        entries = self._open_entries(components)
         outsiders = entries.where("component <> largest")
         a = outsiders.withColumn("chunk", F.explode(F.sequence(F.lit(0), F.col("n_chunks") - 1))).alias("a")
         b = entries.withColumn("chunk", F.pmod(F.xxhash64("node"), "n_chunks")).alias("b")
@@ -153,6 +141,26 @@ class JaccardJoin:
             .distinct()
         )
 
+    def _open_entries(self, components: DataFrame) -> DataFrame:
+        """The postings and probes of the lists that span several components, with each list's ``largest`` one."""
+        probes, postings = self._index.probes, self._index.postings.select("list_id", "node")
+        entries = probes.withColumn("probing", F.lit(True)).union(postings.withColumn("probing", F.lit(False)))
+        entries = _with_component(entries, components)
+        parts = entries.groupBy("list_id", "component").agg(F.count("*").alias("n"), F.max("probing").alias("read"))
+        lists = parts.groupBy("list_id").agg(
+            F.max_by("component", "n").alias("largest"),
+            F.ceil(F.sum("n") / _CHUNK_ENTRIES).alias("n_chunks"),
+            (F.max("read") & (F.count("*") > 1)).alias("mixed"),
+        )
+        mixed = settle(lists.where("mixed").drop("mixed"))
+        outlines = self._linkable.select("node", "size", "n_shared", "sketch")
+        entries = settle(entries.join(broadcast_if_small(mixed), "list_id").join(outlines, "node"))
+
+        # Texts that have only a template in common fill the same lists, but share too little even for the smallest set.
+        smallest = settle(entries.groupBy("list_id").agg(F.min("size").alias("smallest")))
+        in_reach = self._is_similar(F.col("n_shared"), F.col("size") + F.col("smallest"))
+        return entries.join(broadcast_if_small(smallest), "list_id").where(in_reach)
+
     def _may_be_similar(self) -> Column:
         """A cheap bound: sets differ in their unshared shingles, and in one for each bit in which their sketches do."""
         differing = (F.col(f"a.sketch.{word}").bitwiseXOR(F.col(f"b.sketch.{word}")) for word in SKETCH_WORDS)

@@ -15,13 +15,15 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadledger.llm.arrays import GOLDEN, mix, offsets, owners, ranges, small_batches
 from roadledger.llm.tables import settle
 
-_ENTRIES = "node bigint, band int, spare int, segment int, signature bigint, shortened boolean, indexed boolean"
+_ENTRIES = (
+    "node bigint, size int, band int, spare int, segment int, signature bigint, shortened boolean, indexed boolean"
+)
 _BATCH_ELEMENTS = 100_000
 
 
@@ -30,7 +32,7 @@ class SegmentIndex:
     """Two tables of ``list_id`` and ``node``: the sets in each index list, and the sets that must read each list.
 
     If two sets are similar, the larger one reads a list that holds the other; at equal sizes, each does. ``postings``
-    also has each set's ``agreement``, which is the higher, the more other sets have the same subsets.
+    also has each set's ``agreement``, which is how often other sets have the same subsets, relative to its size.
     """
 
     postings: DataFrame
@@ -59,7 +61,7 @@ def _allocate(entries: DataFrame) -> DataFrame:
     others_whole = F.col("n_whole") - (indexed & ~shortened).cast("int")
     agreement = F.sum(F.when(indexed & ~shortened, others_whole).otherwise(0)).over(Window.partitionBy("node"))
 
-    def use(step: int, list_id, length):
+    def use(step: int, list_id: Column, length: Column) -> Column:
         return F.struct(F.lit(step).alias("step"), list_id.alias("list_id"), length.alias("length"))
 
     # Step 0 is the posting. A subset always gets a row for step 2, since giving up its step 1 gives up both.
@@ -69,7 +71,7 @@ def _allocate(entries: DataFrame) -> DataFrame:
             use(0, whole_list, no_cost), use(1, whole_list, others_whole), use(2, shortened_list, F.col("n_shortened"))
         )
     )
-    rated = entries.withColumn("agreement", agreement)
+    rated = entries.withColumn("agreement", agreement / F.col("size"))
     steps = rated.select("node", "band", "spare", "segment", "indexed", "agreement", F.inline(uses))
     cost = F.sum("length").over(Window.partitionBy("node", "band", "segment").orderBy("step"))
     probing = F.col("step") > 0
@@ -121,6 +123,7 @@ def _subsets(sets: pa.RecordBatch, band: np.ndarray, min_percent: int, indexed:
         return pa.record_batch(
             {
                 "node": sets["node"].to_numpy()[owner],
+                "size": size[owner].astype(np.int32),
                 "band": band[owner].astype(np.int32),
                 "spare": spare[owner].astype(np.int32),
                 "segment": segment[slots].astype(np.int32),

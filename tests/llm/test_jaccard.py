@@ -38,6 +38,8 @@ def test_links_and_groups_match_comparing_all_pairs(spark, n_words, percent):
 def test_large_groups_of_copies_and_near_copies_keep_their_outsiders_apart(tight_spark):
     base = prose(80, "crowd")
     texts = [*[prose(30, "copied")] * 300, *(edited(base, seed % 5, seed) for seed in range(600))]
+    # Texts made from a template are not similar to each other, but may be to the bare template.
+    texts += [f"{prose(84, seed % 2)} {prose(15 + seed % 15, seed)}" for seed in range(2, 200)] + [prose(84, 0)]
     rows = list(enumerate(texts))
     found = JaccardJoin(documents(tight_spark, rows)).groups().collect()
     assert sorted(row[:3] for row in found) == brute_force.near_duplicate_groups(rows)
