@@ -55,7 +55,7 @@ def download_to_wide_table(
 
     ``send`` makes one HTTP request. Pages are landed as they arrive, so a run in the same folder asks only for those
     that are still missing. A feed that reaches no empty page contributes the pages before the gap, and is listed in
-    ``incomplete_pulls`` with the offset at which to resume. Without ``urls``, the recorded responses serve the feeds.
+    ``failed_feeds`` with the offset at which to resume. Without ``urls``, the recorded responses serve the feeds.
     """
     folder = output_folder(spark, output_dir)
     transport = LiveTransport(WebFeed(urls, send=send), connections) if urls else None

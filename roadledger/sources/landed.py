@@ -5,6 +5,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from roadledger.datasets import DATASETS, PAGE_KEY, Dataset
 from roadledger.operators.skew import on_all_cores
+from roadledger.sources.batches import BATCH
 
 RESPONSE_SCHEMA = (
     "fetch_id bigint, pull_id bigint, dataset string, page_offset bigint, page_limit int, "
@@ -28,8 +29,7 @@ def landed_schema(dataset: Dataset) -> StructType:
 
 def read_dataset(spark: SparkSession, data_dir: str, dataset: Dataset) -> DataFrame:
     """Every delivered version of a dataset's records, under its pinned schema."""
-    reader = spark.read.schema(landed_schema(dataset))
-    return reader.parquet(table_path(data_dir, dataset.name), recursiveFileLookup=True)
+    return spark.read.schema(landed_schema(dataset)).parquet(table_path(data_dir, dataset.name)).drop(BATCH)
 
 
 def read_datasets(spark: SparkSession, data_dir: str) -> list[DataFrame]:
