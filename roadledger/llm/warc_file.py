@@ -72,6 +72,9 @@ class ArchiveFile:
         if length <= 0:
             return b""
         if start < self._buffer_start or start + length > self._buffer_start + len(self._buffer):
+            # A look at the supposed end of a false record must not displace the bytes around its neighbours.
+            if length <= len(END_OF_LINES):
+                return self._file.read_at(length, start)
             self._buffer = self._file.read_at(min(max(length, _READ_AHEAD), self._size - start), start)
             self._buffer_start = start
         first = start - self._buffer_start
