@@ -1,7 +1,8 @@
 """From raw documents to a training mix: filter, deduplicate, decontaminate, redact and mix.
 
 Every stage takes a session, the documents that the stage before it kept, and the folder of corpus tables. All but the
-last return the columns that they were given. A null text counts as empty, and an empty table stays empty.
+last return exactly the columns that they were given, extra ones of any name included. Every stage reads whole texts,
+however long. A null text counts as empty, ``lang`` and ``n_chars`` decide nothing, and an empty table stays empty.
 
     spark-submit corpus_pipeline.py <folder of tables> <new output folder>
 """
@@ -22,27 +23,44 @@ from roadledger.workspace import output_folder
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the rows that the quality classifier rejects. It learns from the folder's labelled documents."""
+    """Drop the rows that the quality classifier rejects. It learns from the folder's labelled documents.
+
+    Only the text counts, so ids may be null and repeated rows stay or go together. A score at the threshold stays.
+    """
     return docs.where(quality_model(spark, sf_dir).score() >= MIN_QUALITY)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, that with the smallest id, of each group of exact and near copies. Rows without words all stay."""
+    """Keep one row, that with the smallest id, of each group of exact and near copies.
+
+    Repeated rows are copies, and a null id loses to any other. Between rows with the same id, the content decides. Rows
+    without words all stay.
+    """
     return JaccardJoin(docs, n_words=5, min_percent=75).keep_one_per_group()
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop every row that has ten consecutive words of a benchmark item, or the whole of a shorter item."""
+    """Drop every row that has ten consecutive words of a benchmark item, or the whole of a shorter item.
+
+    Each row is judged on its own text, also if its id is null or repeated. Rows without words stay.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"), window=10)
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace credentials with a placeholder. All rows stay, and ``n_chars`` follows a text that changed."""
+    """Replace credentials with a placeholder.
+
+    All rows stay, repeated ones and those without an id or a text too. ``n_chars`` follows a text that changed.
+    """
     return redact_secrets(docs, SecretModel.train(labelled_samples(docs)))
 
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or thin each source to its target. A document has a row for each ``copy_no`` that the mix takes."""
+    """Repeat or thin each source to its target. A document has a row for each ``copy_no`` that the mix takes.
+
+    Null is a source of its own. Repeated rows each count, and rows with the same id get the same number of copies. The
+    columns ``source_size``, ``target``, ``rate``, ``n_copies`` and ``copy_no`` are added, or replaced if they exist.
+    """
     return mix_sources(docs, production_shares(docs, word_count()))
 
 

@@ -1,18 +1,21 @@
 """Words and word windows of a batch of texts, as flat arrays for use inside a task."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from xxhash import xxh3_64_intdigest
 
+Batch = TypeVar("Batch", pa.RecordBatch, pa.Array)
+
 # The 64-bit golden ratio, and the two multipliers of the SplitMix64 finaliser.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MIX_1, _MIX_2 = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
 
-def small_batches(batches: Iterable[pa.RecordBatch], size_of, limit: int) -> Iterator[pa.RecordBatch]:
+def small_batches(batches: Iterable[Batch], size_of: Callable[[Batch], pa.Array], limit: int) -> Iterator[Batch]:
     """Cut batches to about ``limit`` in the units of ``size_of``, which gives a size per row. Rows stay whole."""
     for batch in batches:
         part = offsets(np.asarray(size_of(batch)) + 1)[:-1] // limit

@@ -52,7 +52,7 @@ def fingerprint(texts: DataFrame, lexicon: DataFrame, keys: Sequence[str] = ("do
     A fingerprint lists signatures, separated by spaces: that of the whole lexicon, then ``subset:signature`` for each
     subset of which the text has terms. A text without lexicon terms is signed by all its terms instead, so such texts
     are not all alike. Null and empty texts have the same fingerprint. Null is a key like any other, rows with the same
-    keys and the same terms give one row, and other columns are ignored.
+    keys and the same terms give one row, an empty table gives none, and other columns are ignored.
     """
     keyed = texts.select(*keys)
     terms, whole, place, term, code = (unused_name(keyed, name) for name in ("terms", "whole", "place", "term", "code"))

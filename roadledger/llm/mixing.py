@@ -14,7 +14,7 @@ from roadledger.operators.skew import broadcast_if_small
 
 
 def source_sizes(documents: DataFrame, size: ColumnOrName) -> DataFrame:
-    """Each ``source`` with its ``source_size``, the sum of its documents' sizes. Null is a source, and no size."""
+    """Each ``source`` with its ``source_size``, the sum of its documents' sizes. Null is a source; a null size is 0."""
     return settle(documents.groupBy("source").agg(F.sum(F.coalesce(size, F.lit(0))).alias("source_size")))
 
 

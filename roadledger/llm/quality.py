@@ -51,8 +51,8 @@ class QualityModel:
     def score(self) -> Column:
         """The chance, from 0 to 1, that a row's whole ``text`` is of good quality.
 
-        Nothing but the text counts, so equal texts score alike. A null text scores like an empty one, whose statistics
-        are all zero.
+        No other column is read, so ids may be null, repeated rows score alike, and an empty table needs no care.
+        A null text scores like an empty one, whose statistics are all zero.
         """
         return per_text(lambda texts: pa.array(self.additive.chances(_feature_rows(texts))), "double")
 

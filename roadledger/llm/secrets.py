@@ -133,7 +133,7 @@ def redact_secrets(documents: DataFrame, model: SecretModel, placeholder: str =
     """Replace each stretch of ``text`` that :func:`secret_spans` covers with the placeholder.
 
     If there is a column ``n_chars``, it gets the new length. All rows and all other columns stay as they are, and so
-    does a row without secrets, whether or not it has a text.
+    does a row without secrets, whether or not it has a text. An empty table stays empty.
     """
 
     def redacted(spans: Column) -> Column:

@@ -59,7 +59,8 @@ class ToxicityModel:
     def score(self) -> Column:
         """The chance, from 0 to 1, that a row's whole ``text`` is toxic.
 
-        Nothing but the text counts, so equal texts score alike. A null or empty text gets the score of the intercept.
+        No other column is read, so ids may be null, repeated rows score alike, and an empty table needs no care.
+        A null or empty text gets the score of the intercept.
         """
 
         def chances(texts: pa.Array) -> pa.Array:
