@@ -198,16 +198,12 @@ def test_an_existing_export_is_searched_and_imported_but_not_changed(spark, land
 
 
 def test_the_wide_table_shuffles_each_table_no_more_than_it_must(spark, land, tmp_path):
-    session, context = spark.newSession(), spark.sparkContext
+    session, new_shuffle_id = spark.newSession(), spark.sparkContext._jsc.sc().newShuffleId
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
-    context.setJobGroup("wide table", "")
-    try:
-        jobs.wide_collision_table(session, land(**TABLES), tmp_path).collect()
-    finally:
-        context.setLocalProperty("spark.jobGroup.id", None)
-    # Each shuffle and each action is a job: five shuffles of rows and one of keys, two samples of two jobs each, and
-    # five actions. One job more means that something is computed twice.
-    assert len(context.statusTracker().getJobIdsForGroup("wide table")) <= 15
+    first_id = new_shuffle_id() + 1
+    jobs.wide_collision_table(session, land(**TABLES), tmp_path).collect()
+    of_rows, of_keys, of_samples = 5, 1, 2
+    assert new_shuffle_id() - first_id == of_rows + of_keys + of_samples
 
 
 def test_a_refresh_tells_a_null_id_from_the_id_nan(spark, land):
