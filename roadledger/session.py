@@ -15,6 +15,10 @@ _DEFAULTS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every column operation dominates the planning time of wide tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One job generates more classes than the hundred that Spark keeps, so its loops would compile them again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Generated code is cached per class loader, and isolation gives every session and stream a loader of its own.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 
