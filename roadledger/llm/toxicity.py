@@ -1,8 +1,9 @@
 """A toxicity classifier: logistic regression on character n-grams scaled by naive Bayes (Wang and Manning, ACL 2012).
 
 Spark counts in how many toxic and clean examples each hashed n-gram occurs, and keeps those that tell the two apart
-best. The value of such a feature is its log-count ratio if a text has it, and 0 otherwise. One insult therefore weighs
-as much in a long text as in a short one.
+best. The value of such a feature is its log-count ratio times its count in the text's distinct words, up to three.
+One insult therefore weighs as much in a long text as in a short one, and a stem that is harmless once can still tell
+when it recurs in several words.
 """
 
 from collections.abc import Iterator
@@ -21,6 +22,8 @@ from roadledger.llm.expressions import text_or_empty
 
 _ORDERS = range(3, 7)
 _HASH_BITS = 22
+# Counts level off here, so that sheer length is no evidence. They fit in two bits.
+_MAX_COUNT = 3
 # The log odds of a model that has seen no examples.
 _CLEAN_BY_DEFAULT = -2.0
 _STEPS, _BATCH_ROWS, _LEARNING_RATE = 1500, 256, 0.02
@@ -47,13 +50,13 @@ class ToxicityModel:
     ) -> "ToxicityModel":
         """Learn from the whole texts of at most ``max_rows`` labelled documents outside the held-out fold.
 
-        The weights are fitted on one bit per example and feature, with an L2 ``penalty``. Null labels are skipped.
+        The weights are fitted on two bits per example and feature, with an L2 ``penalty``. Null labels are skipped.
         Without any examples, the model takes every text to be clean.
         """
         examples = training_examples(documents, labels, label, max_rows)
         features, log_ratios = _telling_features(examples, n_features)
         untrained = cls(features, log_ratios, np.zeros(len(features)), _CLEAN_BY_DEFAULT)
-        bits, targets = collect_matrix(examples, lambda texts: np.packbits(untrained._presence(texts), axis=1))
+        bits, targets = collect_matrix(examples, lambda texts: _pack(untrained._counts(texts)))
         return cls(features, log_ratios, *_fit(bits, targets, log_ratios, penalty))
 
     def score(self) -> Column:
@@ -64,18 +67,19 @@ class ToxicityModel:
         """
 
         def chances(texts: pa.Array) -> pa.Array:
-            text, slot = np.nonzero(self._presence(texts))
-            evidence = np.bincount(text, (self.log_ratios * self.weights)[slot], len(texts))
+            counts = self._counts(texts)
+            text, slot = np.nonzero(counts)
+            evidence = np.bincount(text, counts[text, slot] * (self.log_ratios * self.weights)[slot], len(texts))
             return pa.array(sigmoid(self.intercept + evidence))
 
         return per_text(chances, "double")
 
-    def _presence(self, texts: pa.Array) -> np.ndarray:
-        """Which of the features each text has."""
+    def _counts(self, texts: pa.Array) -> np.ndarray:
+        """How often each text has each of the features, as far as that counts."""
         text, feature = _ngrams(texts, wanted=self._is_feature)
-        present = np.zeros((len(texts), len(self.features)), bool)
-        present[text, np.searchsorted(self.features, feature)] = True
-        return present
+        width = len(self.features)
+        counts = np.bincount(text * width + np.searchsorted(self.features, feature), minlength=len(texts) * width)
+        return np.minimum(counts, _MAX_COUNT).astype(np.uint8).reshape(len(texts), width)
 
     @cached_property
     def _is_feature(self) -> np.ndarray:
@@ -83,7 +87,7 @@ class ToxicityModel:
 
 
 def _ngrams(texts: pa.Array, wanted: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of a text and the hash of one of its n-grams, at least once each.
+    """Pairs of a text and the hash of an n-gram, once for each time that it occurs in the text's distinct words.
 
     N-grams lie within a lower-cased word and the spaces around it, and other signs than letters and digits count as
     spaces. They are computed once for each distinct word of the batch.
@@ -143,6 +147,15 @@ def _telling_features(examples: DataFrame, n_features: int) -> tuple[np.ndarray,
     return chosen[0].to_numpy(), chosen[1].to_numpy()
 
 
+def _pack(counts: np.ndarray) -> np.ndarray:
+    return np.packbits(np.hstack([counts & 1, counts >> 1]), axis=1)
+
+
+def _unpack(bits: np.ndarray, width: int) -> np.ndarray:
+    low, high = np.hsplit(np.unpackbits(bits, axis=1, count=2 * width), 2)
+    return low + 2 * high
+
+
 def _fit(bits: np.ndarray, targets: np.ndarray, log_ratios: np.ndarray, penalty: float) -> tuple[np.ndarray, float]:
     """The weights and the intercept of a logistic regression on the scaled features, by Adam on mini-batches."""
     # The intercept is the last parameter. It has far to go, so its feature is large, and it is not penalised.
@@ -153,10 +166,10 @@ def _fit(bits: np.ndarray, targets: np.ndarray, log_ratios: np.ndarray, penalty:
     draws = np.random.default_rng(0)
     for step in range(1, _STEPS + 1 if len(targets) else 0):
         rows = draws.integers(len(targets), size=_BATCH_ROWS)
-        present = np.ones((_BATCH_ROWS, len(scale)), np.float32)
-        present[:, :-1] = np.unpackbits(bits[rows], axis=1, count=len(log_ratios))
-        errors = sigmoid(present @ (scale * parameters).astype(np.float32)) - targets[rows]
-        gradient = scale * (errors.astype(np.float32) @ present) / _BATCH_ROWS + decay * parameters
+        counts = np.ones((_BATCH_ROWS, len(scale)), np.float32)
+        counts[:, :-1] = _unpack(bits[rows], len(log_ratios))
+        errors = sigmoid(counts @ (scale * parameters).astype(np.float32)) - targets[rows]
+        gradient = scale * (errors.astype(np.float32) @ counts) / _BATCH_ROWS + decay * parameters
         mean += 0.1 * (gradient - mean)
         square += 0.01 * (gradient**2 - square)
         parameters -= _LEARNING_RATE * (1 - step / _STEPS) * mean / (np.sqrt(square) + 1e-8)

@@ -11,7 +11,7 @@ from roadledger.llm.additive_model import AdditiveModel
 from roadledger.llm.classifiers import training_examples
 from roadledger.llm.quality import QualityModel, text_statistics
 from roadledger.llm.toxicity import ToxicityModel
-from tests.llm.corpus import ODD_TEXTS, documents, prose
+from tests.llm.corpus import ODD_TEXTS, VOCABULARY, documents, prose
 from tests.support import bag, table
 
 INSULTS = ["numbskull", "Dunderhead!", "BLOCKHEADS", "schafsköpfig"]
@@ -62,6 +62,21 @@ def test_an_insult_at_the_end_of_a_long_text_counts(spark):
     assert scores[0] < 0.5 < scores[1]
 
 
+def test_a_stem_that_is_harmless_once_tells_when_it_recurs(spark):
+    draw = random.Random(9)
+    n_stems = {doc_id: [4, 1, 0, 0][doc_id % 4] for doc_id in range(1200)}
+    rows = documents(
+        spark,
+        [
+            (doc_id, " ".join([prose(40, doc_id), *(f"quux{ending}" for ending in draw.sample(VOCABULARY, n))]))
+            for doc_id, n in n_stems.items()
+        ],
+    )
+    labels = table(spark, "doc_id bigint, toxic int", [(doc_id, int(n > 1)) for doc_id, n in n_stems.items()])
+    scores = dict(rows.select("doc_id", ToxicityModel.train(rows, labels).score()).collect())
+    assert all((scores[doc_id] >= 0.5) == (n_stems[doc_id] > 1) for doc_id in filter(held_out, n_stems))
+
+
 @pytest.mark.parametrize(("kind", "unlabelled"), [(ToxicityModel, False), (QualityModel, True)])
 def test_no_labels_and_one_sided_labels_give_a_constant_verdict(spark, kind, unlabelled):
     rows = documents(spark, [(doc_id, prose(9, doc_id)) for doc_id in range(20)])
