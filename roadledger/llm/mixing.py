@@ -3,7 +3,7 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadledger.functions import ColumnOrName
@@ -12,6 +12,8 @@ from roadledger.llm.tables import settle, unused_name
 from roadledger.operators.ordering import number_rows
 from roadledger.operators.skew import broadcast_if_small
 
+_SHARE = ("source", "source_size", "target", "rate")
+
 
 def source_sizes(documents: DataFrame, size: ColumnOrName) -> DataFrame:
     """Each ``source`` with its ``source_size``, the sum of its documents' sizes. Null is a source; a null size is 0."""
@@ -50,19 +52,40 @@ def share_budget(sources: DataFrame, budget: float, max_repeats: float = math.in
     return sources.withColumns({"target": target, "rate": F.coalesce(F.try_divide(target, size), F.lit(0.0))})
 
 
+def choose_seeds(documents: DataFrame, shares: DataFrame, size: ColumnOrName, n_seeds: int = 16) -> DataFrame:
+    """The shares of the documents' sources, each with the ``seed`` whose draws come nearest to its target.
+
+    Under one seed for all, a source of few or very unequal documents can miss its target widely. All ``n_seeds`` are
+    tried in one aggregate, and the lowest wins a tie. A document's chance of a further copy stays practically the
+    fraction of its rate, unless it alone is a large part of its source. A null size is 0.
+    """
+    if n_seeds < 1:
+        raise ValueError("There must be a seed to choose.")
+    rated = with_copies(documents.select("doc_id", "source", F.coalesce(size, F.lit(0)).alias("size")), shares)
+
+    def outcome(seed: Column) -> Column:
+        taken = F.sum(F.col("size") * _n_copies(F.col("rate"), seed))
+        return F.struct(F.abs(taken - F.col("target")).alias("miss"), seed.alias("seed"))
+
+    best = F.array_min(F.array(*(outcome(F.lit(seed)) for seed in range(n_seeds))))
+    return rated.groupBy(*_SHARE).agg(best["seed"].alias("seed"))
+
+
 def with_copies(documents: DataFrame, shares: DataFrame, seed: int = 0) -> DataFrame:
     """Add ``source_size``, ``target`` and ``rate`` from :func:`share_budget`, and each document's ``n_copies``.
 
     That is the whole part of the rate, plus one with a probability equal to its fraction. The draw is a hash of the
-    seed and ``doc_id``, so reruns agree, and rows with the same id (null included) draw alike. A document of a source
-    that ``shares`` lacks gets no copies. Columns with the added names are replaced, and all others stay.
+    seed and ``doc_id``, so reruns agree, and rows with the same id (null included) draw alike. Shares from
+    :func:`choose_seeds` bring their own seeds. A document of a source that ``shares`` lacks gets no copies. Columns
+    with the added names are replaced, and all others stay.
     """
     name = unused_name(documents, "share")
     share = F.col(name)
-    shares = settle(shares.select(F.struct("source", "source_size", "target", "rate").alias(name)))
+    seeded = shares if "seed" in shares.columns else shares.withColumn("seed", F.lit(seed))
+    shares = settle(seeded.select(F.struct(*_SHARE, "seed").alias(name)))
     joined = documents.join(broadcast_if_small(shares), F.equal_null("source", share["source"]), "left")
     rate = F.coalesce(share["rate"], F.lit(0.0))
-    n_copies = F.floor(rate) + (unit_hash(F.lit(seed), "doc_id") < rate % 1).cast("bigint")
+    n_copies = _n_copies(rate, share["seed"])
     added = {"source_size": share["source_size"], "target": share["target"], "rate": rate, "n_copies": n_copies}
     return joined.withColumns(added).drop(name)
 
@@ -74,3 +97,7 @@ def mix_sources(documents: DataFrame, shares: DataFrame, seed: int = 0) -> DataF
     """
     taken = with_copies(documents, shares, seed).where("n_copies > 0")
     return taken.withColumn("copy_no", F.explode(F.sequence(F.lit(0), F.col("n_copies") - 1)))
+
+
+def _n_copies(rate: Column, seed: Column) -> Column:
+    return F.floor(rate) + (unit_hash(seed, "doc_id") < rate % 1).cast("bigint")

@@ -84,13 +84,15 @@ def test_held_out_accuracy(results, corpus, sample_dir, job, label, accuracy):
 
 
 def test_source_mix(results, corpus):
-    rows, sizes = results(jobs.source_mix), Counter()
+    rows, sizes, taken = results(jobs.source_mix), Counter(), Counter()
     for row, text in zip(rows, corpus.values(), strict=True):
         assert row.size == len(brute_force.words(text)) and row.taken in (0, row.size, 2 * row.size)
         sizes[row.source] += row.size
+        taken[row.source] += row.taken
     targets = brute_force.targets(sizes, {source: (5, 2, 1)[n % 3] for n, source in enumerate(sorted(sizes))}, 1.5, 2)
     assert all((row.source_size, row.target) == (sizes[row.source], pytest.approx(targets[row.source])) for row in rows)
     assert sum(row.taken for row in rows) == pytest.approx(1.5 * sizes.total(), rel=0.05)
+    assert dict(taken) == pytest.approx(targets, rel=0.05)
 
 
 def test_empty_tables_give_empty_results(spark, tmp_path):

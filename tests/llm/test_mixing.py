@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from roadledger.llm.expressions import word_count
 from roadledger.llm.jobs import production_shares
-from roadledger.llm.mixing import mix_sources, share_budget, weigh_in_turn, with_copies
+from roadledger.llm.mixing import choose_seeds, mix_sources, share_budget, source_sizes, weigh_in_turn, with_copies
 from tests.llm import brute_force
 from tests.llm.corpus import ODD_TEXTS, documents, extras_intact
 from tests.support import bag, table
@@ -50,6 +50,20 @@ def test_copies_are_the_floor_of_the_rate_plus_a_repeatable_draw(any_spark):
     assert mixed != bag(mix_sources(rows, shares, seed=1), "source", "doc_id", "copy_no")
 
 
+def test_each_source_takes_the_seed_that_comes_nearest_to_its_target(spark):
+    rows = spark.range(400).selectExpr("id AS doc_id", "nullif(string(id % 10), '0') AS source", "id * id % 97 AS size")
+    shares = source_sizes(rows, "size").selectExpr("*", "source_size * 1.4D AS target", "1.4D AS rate")
+
+    def misses(shares, seed=0):
+        miss = F.abs(F.sum(F.col("size") * F.col("n_copies")) - F.max("target"))
+        return dict(with_copies(rows, shares, seed).groupBy("source").agg(miss).collect())
+
+    plain = [misses(shares, seed) for seed in range(3)]
+    best = misses(choose_seeds(rows, shares, "size", n_seeds=3))
+    assert best == {source: min(of_seed[source] for of_seed in plain) for source in plain[0]}
+    assert best not in plain
+
+
 def test_odd_rows_are_mixed_with_their_other_columns(spark):
     rows = documents(spark, [*enumerate(ODD_TEXTS), (None, "x"), (4, "one"), (50, "word " * 100_000)])
     rows = rows.withColumn("source", F.when(F.col("doc_id") == 50, "large"))
