@@ -12,9 +12,8 @@ import sys
 from pyspark.sql import DataFrame, SparkSession
 
 from roadledger.llm.decontamination import drop_contaminated
-from roadledger.llm.expressions import word_count
 from roadledger.llm.jaccard import JaccardJoin
-from roadledger.llm.jobs import MIN_QUALITY, production_shares, quality_model
+from roadledger.llm.jobs import MIN_QUALITY, document_sizes, production_shares, quality_model
 from roadledger.llm.mixing import mix_sources
 from roadledger.llm.secrets import SecretModel, labelled_samples, redact_secrets
 from roadledger.llm.tables import read_documents, read_table
@@ -61,7 +60,7 @@ def mix_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     Null is a source of its own. Repeated rows each count, and rows with the same id get the same number of copies. The
     columns ``source_size``, ``target``, ``rate``, ``n_copies`` and ``copy_no`` are added, or replaced if they exist.
     """
-    return mix_sources(docs, production_shares(docs, word_count()))
+    return mix_sources(docs, production_shares(document_sizes(docs), "size"))
 
 
 STAGES = [
