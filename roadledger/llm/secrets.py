@@ -105,18 +105,20 @@ def labelled_samples(documents: DataFrame, max_documents: int = 500, tokens_per_
     return samples.select("token", (F.col("origin") == 2).alias("is_random"))
 
 
-def secret_spans(text: ColumnOrName, model: SecretModel) -> Column:
+def secret_spans(text: ColumnOrName, model: SecretModel, *, whole_matches: bool = False) -> Column:
     """The secrets of a text, as an array of ``kind``, ``start`` and ``end`` (code points from 0, end exclusive).
 
     Each rule reports its leftmost matches that do not overlap, so spans of different kinds may. The model adds spans
     of the kind ``random``, except where a rule reported just the same characters. Spans are ordered by start, then in
     the order of the rules. A null or empty text has none. Each row is judged alone and on its whole text, so ids,
     repeated rows and other columns do not matter.
+
+    The span of an assignment is its value, or with ``whole_matches`` all that the rule matched, from the keyword on.
     """
     kinds = F.lit([rule.kind for rule in (*RULES, RANDOM)])
 
     def all_spans(text: Column) -> Column:
-        by_rule = F.array(*(_find(text, rule, lambda _: F.lit(True)) for rule in RULES))
+        by_rule = F.array(*(_find(text, rule, lambda _: F.lit(True), whole_matches) for rule in RULES))
         judged = _find(text, RANDOM, model.is_random)
         return let(by_rule, lambda found: F.concat(found, F.array(F.array_except(judged, F.flatten(found)))))
 
@@ -147,15 +149,19 @@ def redact_secrets(documents: DataFrame, model: SecretModel, placeholder: str =
     return scanned.withColumns(changes).drop(new_text)
 
 
-def _find(text: Column, rule: Rule, accept) -> Column:
+def _find(text: Column, rule: Rule, accept, whole_matches: bool = False) -> Column:
     """The spans of a rule, each packed in one number. Offsets are sums of the lengths of matches and gaps."""
 
     def locate(wanted: Column) -> Column:
         gaps, found = F.split(text, rule.pattern), matches(text, rule.pattern)
         strides = F.zip_with(gaps, found, lambda gap, match: F.length(gap) + F.length(text_or_empty(match)))
-        spans = F.zip_with(running_totals(strides), wanted, lambda end, length: _span(end - length, end))
+        lengths = F.zip_with(wanted, found, whole_length) if whole_matches and rule.group else wanted
+        spans = F.zip_with(running_totals(strides), lengths, lambda end, length: _span(end - length, end))
         return F.when(F.exists(wanted, F.isnotnull), F.array_compact(spans)).otherwise(F.array())
 
+    def whole_length(length: Column, match: Column) -> Column:
+        return F.when(F.isnotnull(length), F.length(match))
+
     def length_if_secret(value: Column) -> Column:
         return F.when((F.length(value) >= rule.min_length) & accept(value), F.length(value))
 

@@ -37,9 +37,9 @@ def windows(items, length):
     return [tuple(items[start : start + length]) for start in range(len(items) - length + 1)]
 
 
-def rule_spans(text):
+def rule_spans(text, whole_matches=False):
     found = [
-        (match.start(group), rank, kind, match.end(group))
+        (match.start(0 if whole_matches else group), rank, kind, match.end(group))
         for rank, (kind, pattern, group, shortest) in enumerate(SECRET_PATTERNS)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= shortest

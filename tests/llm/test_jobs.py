@@ -40,7 +40,7 @@ def corpus(sample_dir):
 
 def test_secret_scan(results, corpus):
     for row, text in zip(results(jobs.secret_scan), corpus.values(), strict=True):
-        spans = brute_force.rule_spans(text)
+        spans = brute_force.rule_spans(text, whole_matches=True)
         listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
         kinds = Counter(kind for kind, _, _ in spans)
         assert row[1:] == (kinds["assign"], kinds["access"], kinds["hex"], brute_force.sha256(listed), listed, 0)
