@@ -8,11 +8,12 @@ rows are processed, never what the result is.
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadledger.session import BROADCAST_ROWS, HOT_KEY_ROWS, shuffle_partitions
+from roadledger.session import BROADCAST_ROWS, HOT_KEY_ROWS, TASK_ROWS, shuffle_partitions
 
 _SALT = "_salt"
 # A salt carries at most a quarter of an average shuffle partition.
@@ -78,6 +79,17 @@ def on_all_cores(scan: DataFrame, spread_by: Sequence[str]) -> DataFrame:
     return scan.repartition(cores, *spread_by) if 2 * scan.rdd.getNumPartitions() < cores else scan
 
 
+def count_rows(*tables: DataFrame) -> int:
+    """How many rows the tables have together."""
+    return reduce(DataFrame.union, (rows.select() for rows in tables)).count()
+
+
+def tasks_for(*tables: DataFrame) -> int:
+    """Over how many tasks to spread the tables, so that all cores work and no task grows with the input."""
+    spark = tables[0].sparkSession
+    return max(math.ceil(count_rows(*tables) / TASK_ROWS.value(spark)), spark.sparkContext.defaultParallelism)
+
+
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Mark a table of narrow rows for broadcasting if a count shows it to be small. A larger one is shuffled.
 
@@ -108,18 +120,28 @@ def salted_join(
     spread_by: Sequence[str],
     nulls_equal: bool = False,
     hot: HotKeys | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Join ``many``, whose keys may be hot, to ``few``, which has a handful of rows per key at most.
 
     ``how`` is inner, left, right, semi or anti, with ``many`` as the left side. The rows of a hot key are dealt out by
     the hash of ``spread_by``, so a task that is run again deals them the same way. Pass ``hot`` if the hot keys are
     known already, or are cheaper to find in the table that ``many`` derives from.
+
+    With ``tasks``, both sides are sorted in that many tasks and neither is broadcast. Pass it if ``few`` grows with the
+    input: ids compress so well that the planner takes millions of them for a small table.
     """
+
+    def join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+        if tasks:
+            left, right = left.repartition(tasks, *on).hint("merge"), right.repartition(tasks, *on)
+        return join_on(left, right, on, how, nulls_equal=nulls_equal)
+
     if how not in ("inner", "left", "right", "semi", "anti"):
         raise ValueError(f"Unsupported join type: {how}")
     hot = find_hot_keys(many, keys) if hot is None else hot
     if not hot:
-        return join_on(many, few, keys, how, nulls_equal=nulls_equal)
+        return join(many, few, keys)
 
     if many.select(*keys).dtypes != few.select(*keys).dtypes:
         raise ValueError("Both sides need the same key types, or their hashes would not agree.")
@@ -131,7 +153,7 @@ def salted_join(
         few = join_on(few, F.broadcast(in_use), keys, "left", nulls_equal=nulls_equal).fillna({_SALT: 0})
     else:
         few = few.withColumn(_SALT, F.explode(F.sequence(F.lit(0), n_salts - 1)))
-    return join_on(many, few, [*keys, _SALT], how, nulls_equal=nulls_equal).drop(_SALT)
+    return join(many, few, [*keys, _SALT]).drop(_SALT)
 
 
 def with_group_totals(

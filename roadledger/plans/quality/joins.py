@@ -7,7 +7,7 @@ from roadledger.datasets import CRASH_ID, CRASHES, DATASETS, LANDED, PERSONS, VE
 from roadledger.functions.keys import NO_VEHICLE, id_text, link_id, merge_key, record_key
 from roadledger.operators.columns import union_all
 from roadledger.operators.duplicates import RepeatedKeyError
-from roadledger.operators.skew import find_hot_keys, salted_join
+from roadledger.operators.skew import HotKeys, find_hot_keys, salted_join, tasks_for
 from roadledger.plans.entities import first_vehicles
 from roadledger.sources.landed import read_datasets
 from roadledger.workspace import checkpoint, together
@@ -49,22 +49,26 @@ def find_unmatched(crashes: DataFrame, vehicles: DataFrame, persons: DataFrame)
     own_columns = [*LANDED.order, CRASH_ID, "unique_id", "vehicle_id"]
     seat = [CRASH_ID, "link"]
     persons = persons.select(*own_columns, link_id("vehicle_id").alias("link"))
-    known, kept, hot_vehicles, hot_persons, hot_seats = together(
+    known, kept, hot_vehicles, hot_persons, hot_seats, tasks = together(
         crashes.sparkSession,
         lambda: checkpoint(crashes.select(CRASH_ID).dropna().distinct()),
         lambda: checkpoint(first_vehicles(vehicles).select(*own_columns)),
         lambda: find_hot_keys(vehicles, [CRASH_ID]),
         lambda: find_hot_keys(persons, [CRASH_ID]),
         lambda: find_hot_keys(persons, seat),
+        lambda: tasks_for(crashes, vehicles, persons),
     )
 
-    lost_vehicles = salted_join(kept, known, [CRASH_ID], "anti", spread_by=LANDED.order, hot=hot_vehicles)
+    def join(many: DataFrame, few: DataFrame, keys: list[str], how: str, hot: HotKeys) -> DataFrame:
+        return salted_join(many, few, keys, how, spread_by=LANDED.order, hot=hot, tasks=tasks)
+
+    lost_vehicles = join(kept, known, [CRASH_ID], "anti", hot_vehicles)
     # A crash without vehicles offers the seat of people without a vehicle.
-    crash_vehicles = salted_join(kept, known, [CRASH_ID], "right", spread_by=LANDED.order, hot=hot_vehicles)
+    crash_vehicles = join(kept, known, [CRASH_ID], "right", hot_vehicles)
     seats = crash_vehicles.select(CRASH_ID, link_id("unique_id").alias("link"))
-    unseated = salted_join(persons, seats, seat, "anti", spread_by=LANDED.order, hot=hot_seats)
+    unseated = join(persons, seats, seat, "anti", hot_seats)
     marked = known.withColumn("crash_known", F.lit(True))
-    lost_persons = salted_join(unseated, marked, [CRASH_ID], "left", spread_by=LANDED.order, hot=hot_persons)
+    lost_persons = join(unseated, marked, [CRASH_ID], "left", hot_persons)
 
     reason = (
         F.when(F.isnull("crash_known"), "no_crash")

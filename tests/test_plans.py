@@ -5,6 +5,7 @@ import re
 import pytest
 
 from roadledger import jobs
+from tests.support import response
 
 REPORTS = [
     jobs.casualties_by_borough_month,
@@ -54,3 +55,16 @@ def test_streets_are_normalised_once_although_they_are_filtered_on(plan_of):
 def test_a_page_of_the_viewer_is_a_top_k(plan_of):
     plan = plan_of(jobs.browse_crashes_page)
     assert "TakeOrderedAndProject" in plan and "rangepartitioning" not in plan
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        jobs.unmatched_children,
+    ],
+)
+def test_stored_ids_are_not_broadcast_however_small_their_files_are(spark, land, capsys, job):
+    rows = [{"collision_id": "1"}]
+    job(spark, land(crashes=rows, vehicles=rows, persons=rows, feed_pages=[response(rows)])).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "HashJoin" not in plan
