@@ -25,10 +25,11 @@ class BloomFilter:
     n_words: int
 
     @classmethod
-    def of(cls, rows: DataFrame, column: str) -> "BloomFilter":
-        """Summarise the non-null values of a column."""
+    def of(cls, rows: DataFrame, column: str, max_words: int | None = None) -> "BloomFilter":
+        """Summarise the non-null values of a column. A filter held to ``max_words`` lets more other values pass."""
         values = rows.select(column).dropna()
         n_words = values.agg(F.approx_count_distinct(column)).first()[0] // _VALUES_PER_WORD + 1
+        n_words = min(n_words, max_words or n_words)
         words = values.groupBy(_word_no(column, n_words).alias("word_no")).agg(F.bit_or(_mask(column)).alias("bits"))
         return cls(words, n_words)
 
@@ -49,6 +50,13 @@ class BloomFilter:
         all_set = F.equal_null(F.col("bits").bitwiseAND(F.col("mask")), "mask")
         return probes.join(self.words, "word_no", "left").select(column, all_set.alias(flag))
 
+    def mark(self, rows: DataFrame, column: str, flag: str) -> DataFrame:
+        """Add the ``flag`` of :meth:`screen` to every row where it lies. The filter is sent whole to every executor."""
+        words = F.broadcast(self.words.select(F.col("word_no").alias("_word_no"), F.col("bits").alias("_bits")))
+        probed = rows.join(words, _word_no(column, self.n_words) == F.col("_word_no"), "left")
+        none_missing = _mask(column).bitwiseAND(F.bitwise_not(F.zeroifnull("_bits"))) == 0
+        return probed.withColumn(flag, none_missing).drop("_word_no", "_bits")
+
 
 def _word_no(column: str, n_words: int) -> Column:
     return F.pmod(F.xxhash64(column), F.lit(n_words))

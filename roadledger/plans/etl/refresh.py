@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from roadledger.datasets import CRASH_ID, CRASHES, DATASETS, FETCHED, LANDED
-from roadledger.functions.keys import id_text
+from roadledger.functions.keys import crash_family
 from roadledger.operators.columns import pin_schema, union_all
 from roadledger.operators.skew import join_on
 from roadledger.plans.entities import latest_versions
@@ -62,7 +62,7 @@ class StoredWideTable:
     """
 
     # Landed rows have no fetch id, and so come before all fetched records.
-    _JOIN = WideJoin((*FETCHED.order, *LANDED.order), keys_per_crash=True)
+    _ORDER = (*FETCHED.order, *LANDED.order)
 
     def __init__(self, spark: SparkSession, data_dir: str, folder: str) -> None:
         self.spark = spark
@@ -85,7 +85,11 @@ class StoredWideTable:
 
     def _build(self) -> None:
         if not self.table.changes.batches():
-            self.table.commit(0, WideJoin(keys_per_crash=True).from_raw(*read_datasets(self.spark, self.data_dir)))
+            self._join(0, read_datasets(self.spark, self.data_dir), LANDED.order)
+
+    def _join(self, batch: int, datasets: Iterable[DataFrame], order: tuple[str, ...]) -> None:
+        join = WideJoin(order, keys_per_crash=True, buckets=self.table.n_buckets)
+        self.table.commit(batch, join.from_raw(*datasets), gathered=True)
 
     def _keep_landed_records(self) -> None:
         if not self.records.changes.batches():
@@ -94,7 +98,7 @@ class StoredWideTable:
 
     def _log(self, tables: Iterable[DataFrame]) -> None:
         # Ids such as 1 and 1_2, or null and "nan", can give the same vehicle key, so they are rebuilt together.
-        records = union_all(tables).withColumn("family", F.substring_index(id_text(CRASH_ID), "_", 1))
+        records = union_all(tables).withColumn("family", crash_family(CRASH_ID))
         self.records.commit(self.records.changes.next_batch(), pin_schema(records, self.records.changes.schema))
 
     def _catch_up(self) -> None:
@@ -103,10 +107,10 @@ class StoredWideTable:
             self.applied.commit(batch, new.select("fetch_id").distinct())
             touched = stage(self.records.read(batch, only=stage(new.select("family").distinct())))
             datasets = (
-                touched.where(F.col("dataset") == dataset.name).select(*self._JOIN.order, *dataset.columns)
+                touched.where(F.col("dataset") == dataset.name).select(*self._ORDER, *dataset.columns)
                 for dataset in DATASETS
             )
-            self.table.commit(batch, self._JOIN.from_raw(*datasets))
+            self._join(batch, datasets, self._ORDER)
 
 
 def incremental_wide_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -15,17 +15,24 @@ from roadledger.sources.files import write_csv
 from roadledger.sources.landed import read_dataset, table_path
 from roadledger.workspace import checkpoint, output_folder, together
 
+REDUNDANT_IN_CRASHES = ("location", *VEHICLE_TYPE_COLUMNS)
+REDUNDANT_IN_CHILDREN = ("crash_date", "crash_time")
+
 
 def prepare_crashes(
-    crashes: DataFrame, order: Sequence[str] = LANDED.order, date_formats: Sequence[str] = ()
+    crashes: DataFrame,
+    order: Sequence[str] = LANDED.order,
+    date_formats: Sequence[str] = (),
+    within: Sequence[str] = (),
 ) -> DataFrame:
     """Keep the latest version of each crash, parse its date and merge its factors into one text.
 
     The vehicle types go because the vehicles carry them, and ``location`` because it repeats the coordinates.
     """
     moment, factors = parse_timestamp("crash_date", date_formats), join_values(FACTOR_COLUMNS)
-    merged = latest_versions(crashes, order).withColumns({"crash_date": moment, "event_collision_factors": factors})
-    return drop_columns(merged, ["location", *FACTOR_COLUMNS, *VEHICLE_TYPE_COLUMNS]).drop(LANDED.page)
+    latest = latest_versions(crashes, order, within)
+    merged = latest.withColumns({"crash_date": moment, "event_collision_factors": factors})
+    return drop_columns(merged, [*REDUNDANT_IN_CRASHES, *FACTOR_COLUMNS]).drop(LANDED.page)
 
 
 def keyed_vehicles(vehicles: DataFrame) -> DataFrame:
@@ -33,9 +40,9 @@ def keyed_vehicles(vehicles: DataFrame) -> DataFrame:
     return _as_child(with_vehicle_key(vehicles), "vehicle")
 
 
-def prepare_vehicles(vehicles: DataFrame, order: Sequence[str] = LANDED.order) -> DataFrame:
+def prepare_vehicles(vehicles: DataFrame, order: Sequence[str] = LANDED.order, within: Sequence[str] = ()) -> DataFrame:
     """Keep the first copy of each vehicle record, with its ``merge_key_vehicle``."""
-    return _as_child(first_vehicles(vehicles, order), "vehicle")
+    return _as_child(first_vehicles(vehicles, order, within), "vehicle")
 
 
 def prepare_persons(persons: DataFrame) -> DataFrame:
@@ -52,7 +59,7 @@ def repeated_vehicles(vehicles: DataFrame, order: Sequence[str] = LANDED.order)
 def _as_child(rows: DataFrame, prefix: str) -> DataFrame:
     """Drop the copies of the crash's date and time, and say whose contributing factors these are."""
     factors = {name: f"{prefix}_{name}" for name in ("contributing_factor_1", "contributing_factor_2")}
-    return drop_columns(rows, ["crash_date", "crash_time"]).drop(LANDED.page).withColumnsRenamed(factors)
+    return drop_columns(rows, REDUNDANT_IN_CHILDREN).drop(LANDED.page).withColumnsRenamed(factors)
 
 
 def transform_crashes(

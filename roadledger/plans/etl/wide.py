@@ -2,18 +2,26 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from roadledger.datasets import CRASH_ID, DATASETS, LANDED
-from roadledger.functions.keys import merge_key
+from roadledger.functions.keys import crash_family, merge_key
 from roadledger.functions.numeric import parse_integer
-from roadledger.operators.columns import empty_table, suffix_clashes
+from roadledger.operators.columns import empty_table, suffix_clashes, union_all
 from roadledger.operators.duplicates import refuse_repeats, require_unique
-from roadledger.operators.skew import NO_HOT_KEYS, HotKeys, find_hot_keys, salted_join
-from roadledger.plans.etl.transforms import prepare_crashes, prepare_persons, prepare_vehicles
+from roadledger.operators.packing import while_packed
+from roadledger.operators.skew import NO_HOT_KEYS, HotKeys, find_hot_keys, salted_join, tasks_for
+from roadledger.plans.etl.transforms import (
+    REDUNDANT_IN_CHILDREN,
+    REDUNDANT_IN_CRASHES,
+    prepare_crashes,
+    prepare_persons,
+    prepare_vehicles,
+)
 from roadledger.sources.files import csv_header, read_csv, write_csv
 from roadledger.sources.landed import landed_schema, read_datasets
 from roadledger.workspace import checkpoint, output_folder, stage, together
@@ -21,6 +29,7 @@ from roadledger.workspace import checkpoint, output_folder, stage, together
 Store = Callable[[DataFrame], DataFrame]
 
 _PERSON_KEY = (CRASH_ID, "merge_key_person")
+_TASK = "_task"
 
 
 @dataclass(frozen=True)
@@ -29,13 +38,15 @@ class WideJoin:
 
     ``order`` names the columns that give the inputs' order of arrival; they are not part of the result. Rows without a
     crash id never meet, unless ``match_null_ids`` is set. Crashes with ids such as null and "nan" can have the same
-    merge key, which fails the second check unless ``keys_per_crash`` is set.
+    merge key, which fails the second check unless ``keys_per_crash`` is set. If the result will be stored in a
+    number of ``buckets`` by crash id, the tasks are cut along them.
     """
 
     order: tuple[str, ...] = LANDED.order
     match_null_ids: bool = False
     keys_per_crash: bool = False
     date_formats: Sequence[str] = ()
+    buckets: int = 1
 
     def from_raw(self, crashes: DataFrame, vehicles: DataFrame, persons: DataFrame) -> DataFrame:
         """The wide table of three raw datasets."""
@@ -44,16 +55,24 @@ class WideJoin:
     def both_from_raw(
         self, crashes: DataFrame, vehicles: DataFrame, persons: DataFrame, store: Store | None = None
     ) -> tuple[DataFrame, DataFrame]:
-        """The table of crashes and vehicles, and the wide table."""
+        """The table of crashes and vehicles, and the wide table.
 
-        def sample_persons() -> tuple[DataFrame, HotKeys]:
-            prepared = prepare_persons(persons)
-            return prepared, find_hot_keys(prepared, _PERSON_KEY)
-
-        crash_vehicles, (prepared, hot) = together(
-            persons.sparkSession, lambda: self.add_raw_vehicles(crashes, vehicles), sample_persons
-        )
-        return crash_vehicles, self.add_persons(crash_vehicles, prepared, store, hot)
+        Each record is shuffled once, to the task of its crash. Only crashes too large for a task need salted joins.
+        """
+        spark, raw, family = crashes.sparkSession, (crashes, vehicles, persons), crash_family(CRASH_ID)
+        families = union_all(rows.select(family.alias("family")) for rows in raw)
+        needed, hot = together(spark, lambda: tasks_for(*raw), lambda: find_hot_keys(families, ["family"]))
+        tasks = next(n for n in count(needed) if n % self.buckets == 0 or self.buckets % n == 0)
+        if hot:
+            parts = together(
+                spark,
+                lambda: self._both_by_task(tasks, *(rows.where(~hot.include([family])) for rows in raw)),
+                lambda: self._both_salted(*(rows.where(hot.include([family])) for rows in raw)),
+            )
+            crash_vehicles, wide = map(union_all, zip(*parts, strict=True))
+        else:
+            crash_vehicles, wide = self._both_by_task(tasks, *raw)
+        return crash_vehicles, store(wide) if store else wide
 
     def add_raw_vehicles(self, crashes: DataFrame, vehicles: DataFrame) -> DataFrame:
         """Prepare raw crashes and vehicles, and join them."""
@@ -101,15 +120,52 @@ class WideJoin:
         crash_vehicles = self._join_vehicles(prepare_crashes(crashes), prepare_vehicles(vehicles), NO_HOT_KEYS)
         return self._join_persons(crash_vehicles, prepare_persons(persons), NO_HOT_KEYS).schema
 
-    def _join_vehicles(self, crashes: DataFrame, vehicles: DataFrame, hot: HotKeys | None) -> DataFrame:
-        joined = self._left_join(crashes.drop(*self.order), vehicles, [CRASH_ID], hot)
+    def _both_by_task(
+        self, tasks: int, crashes: DataFrame, vehicles: DataFrame, persons: DataFrame
+    ) -> tuple[DataFrame, DataFrame]:
+        """With the task's number as part of every key, Spark drops copies and joins without moving a row again."""
+
+        def deal(rows: DataFrame, *apart: str) -> DataFrame:
+            numbered = rows.drop(LANDED.page).withColumn(_TASK, F.pmod(F.hash(crash_family(CRASH_ID)), F.lit(tasks)))
+            # Columns kept apart are moved only for the steps that read them, and the checks read only keys.
+            return while_packed(numbered, lambda packed: packed.repartitionById(tasks, _TASK), keep=[CRASH_ID, *apart])
+
+        crashes = prepare_crashes(deal(crashes, *REDUNDANT_IN_CRASHES), self.order, self.date_formats, [_TASK])
+        vehicles = prepare_vehicles(deal(vehicles, "unique_id", *REDUNDANT_IN_CHILDREN), self.order, [_TASK])
+        persons = prepare_persons(deal(persons, *REDUNDANT_IN_CHILDREN))
+        crash_vehicles = self._join_vehicles(crashes, vehicles, NO_HOT_KEYS, [_TASK])
+        scope = [_TASK, CRASH_ID] if self.keys_per_crash else [_TASK]
+        together(
+            crashes.sparkSession,
+            lambda: require_unique(crashes, CRASH_ID, within=[_TASK]),
+            lambda: require_unique(crash_vehicles, "merge_key_vehicle", within=scope),
+        )
+        wide = self._join_persons(crash_vehicles, persons, NO_HOT_KEYS, [_TASK])
+        return crash_vehicles.drop(_TASK), wide.drop(_TASK)
+
+    def _both_salted(self, crashes: DataFrame, vehicles: DataFrame, persons: DataFrame) -> tuple[DataFrame, DataFrame]:
+        def sample_persons() -> tuple[DataFrame, HotKeys]:
+            prepared = prepare_persons(persons)
+            return prepared, find_hot_keys(prepared, _PERSON_KEY)
+
+        crash_vehicles, (prepared, hot) = together(
+            persons.sparkSession, lambda: self.add_raw_vehicles(crashes, vehicles), sample_persons
+        )
+        return crash_vehicles, self.add_persons(crash_vehicles, prepared, hot=hot)
+
+    def _join_vehicles(
+        self, crashes: DataFrame, vehicles: DataFrame, hot: HotKeys | None, within: Sequence[str] = ()
+    ) -> DataFrame:
+        joined = self._left_join(crashes.drop(*self.order), vehicles, [*within, CRASH_ID], hot)
         # The key is rebuilt, so that a row without a vehicle id can meet the people without one.
         return joined.withColumn("merge_key_vehicle", merge_key(CRASH_ID, "unique_id"))
 
-    def _join_persons(self, crash_vehicles: DataFrame, persons: DataFrame, hot: HotKeys) -> DataFrame:
+    def _join_persons(
+        self, crash_vehicles: DataFrame, persons: DataFrame, hot: HotKeys, within: Sequence[str] = ()
+    ) -> DataFrame:
         keys = {CRASH_ID: F.col(f"{CRASH_ID}_person"), "merge_key_vehicle": F.col("merge_key_person")}
-        keyed = suffix_clashes(persons, crash_vehicles.columns, "_person").withColumns(keys)
-        return self._left_join(crash_vehicles, keyed, list(keys), hot)
+        keyed = suffix_clashes(persons, crash_vehicles.drop(*within).columns, "_person").withColumns(keys)
+        return self._left_join(crash_vehicles, keyed, [*within, *keys], hot)
 
     def _left_join(self, parents: DataFrame, children: DataFrame, keys: list[str], hot: HotKeys | None) -> DataFrame:
         # The children are the larger side however small their files are, so they are never broadcast.
@@ -144,7 +200,8 @@ def wide_collision_table(
     """Publish the 60-column table with one row per crash, vehicle and person."""
     folder = output_folder(spark, output_dir)
     join = WideJoin(match_null_ids=match_null_ids, date_formats=date_formats)
-    crash_vehicles, wide = join.both_from_raw(*read_datasets(spark, data_dir), checkpoint)
+    raw = read_datasets(spark, data_dir)
+    crash_vehicles, wide = join.both_from_raw(*raw, checkpoint)
     together(
         spark,
         lambda: write_csv(crash_vehicles, f"{folder}/crash_vehicles"),
@@ -163,7 +220,8 @@ def wide_export(spark: SparkSession, data_dir: str, folder: str, existing: str |
         if csv_header(spark, existing) not in ([], schema.names):
             raise ValueError(f"{existing} does not have the {len(schema)} columns of the wide table.")
         return read_csv(spark, existing, schema)
-    wide = WideJoin().from_raw(*read_datasets(spark, data_dir))
+    raw = read_datasets(spark, data_dir)
+    wide = WideJoin().from_raw(*raw)
     write_csv(wide, f"{folder}/collisions")
     return read_csv(spark, f"{folder}/collisions", wide.schema)
 

@@ -8,17 +8,21 @@ that still use them, and as in any :class:`BatchLog`, a batch or a snapshot coun
 import re
 from collections import defaultdict
 from collections.abc import Collection, Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from roadledger.operators.bloom import BloomFilter
 from roadledger.operators.columns import union_all
 from roadledger.operators.duplicates import keep_last
+from roadledger.operators.packing import while_packed
 from roadledger.operators.skew import salted_join
-from roadledger.session import shuffle_partitions
+from roadledger.session import BROADCAST_ROWS, shuffle_partitions
 from roadledger.sources.batches import BATCH, ROW_IN_FILE, BatchLog
 from roadledger.sources.files import matching_paths
+from roadledger.workspace import stage
 
 _BUCKET = "bucket"
 # A folder of one bucket: the log that holds it, its batch and the bucket.
@@ -49,9 +53,12 @@ class BucketedLog:
         self.changes = BatchLog(spark, f"{folder}/changes", schema, split_by=_BUCKET)
         self.snapshots = BatchLog(spark, f"{folder}/snapshots", self.changes.schema, split_by=_BUCKET)
 
-    def commit(self, batch: int, rows: DataFrame) -> None:
-        """Apply a batch, unless it has been applied before."""
-        self.changes.commit(batch, self._in_buckets(rows))
+    def commit(self, batch: int, rows: DataFrame, *, gathered: bool = False) -> None:
+        """Apply a batch, unless it has been applied before.
+
+        Rows that are ``gathered``, so that each task holds those of only a few buckets, are written where they lie.
+        """
+        self.changes.commit(batch, rows.withColumn(_BUCKET, self._bucket()) if gathered else self._in_buckets(rows))
         if batch + 1 >= self.compact_every:
             touched = [bucket for _, bucket in self.changes.parts([batch])]
             due = [pieces for pieces in self._pieces(batch, touched) if len(pieces) >= self.compact_every]
@@ -63,21 +70,38 @@ class BucketedLog:
 
         ``only`` restricts it to the keys of another table, in which they must be distinct, and so to their buckets.
         """
-        wanted = None if only is None else [row[0] for row in only.select(self._bucket()).distinct().collect()]
+        wanted = None if only is None else dict(only.groupBy(self._bucket()).count().collect())
         buckets = self._pieces(as_of, wanted)
 
         def scan(chosen: list[list[_Piece]]) -> DataFrame:
             rows = self._scan(chosen)
             if only is None or not chosen:
                 return rows
-            keys = only.select(*self.keys)
-            return salted_join(rows, keys, self.keys, "semi", spread_by=[ROW_IN_FILE], nulls_equal=True)
+            return self._with_keys(rows, only.select(*self.keys), sum(wanted.values()))
 
         current = scan([pieces for pieces in buckets if len(pieces) == 1])
         if changed := [pieces for pieces in buckets if len(pieces) > 1]:
             current = union_all([current, self._merge(scan(changed))])
         return current.select(*self.changes.schema.names)
 
+    def _with_keys(self, rows: DataFrame, keys: DataFrame, n_keys: int) -> DataFrame:
+        """The rows that have one of the keys. Few of the others are shuffled."""
+
+        def join(many: DataFrame, few: DataFrame) -> DataFrame:
+            return salted_join(many, few, self.keys, "semi", spread_by=[ROW_IN_FILE], nulls_equal=True)
+
+        if n_keys <= BROADCAST_ROWS.value(rows.sparkSession):
+            return join(rows, F.broadcast(keys))
+        likely, _ = self._sift(rows, keys)
+        return while_packed(likely, lambda packed: join(packed.hint("merge"), keys), keep=self.keys)
+
+    def _sift(self, rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows that may have one of the keys and those that surely do not, by a Bloom filter of bounded size."""
+        key_hash = F.xxhash64(*self._typed_keys()).alias("_key_hash")
+        bloom = BloomFilter.of(keys.select(key_hash), "_key_hash", BROADCAST_ROWS.value(rows.sparkSession))
+        marked = replace(bloom, words=stage(bloom.words)).mark(rows.select("*", key_hash), "_key_hash", "_likely")
+        return marked.where("_likely").select(*rows.columns), marked.where("NOT _likely").select(*rows.columns)
+
     def _pieces(self, as_of: int | None, buckets: Collection[int] | None) -> list[list[_Piece]]:
         """For each bucket that has rows, its latest snapshot and the batches that changed it since."""
         batches = [batch for batch in self.changes.batches() if as_of is None or batch <= as_of]
@@ -95,13 +119,16 @@ class BucketedLog:
             parts[log].append((batch, bucket))
         return union_all(log.read_parts(own) for log, own in parts.items())
 
+    def _typed_keys(self) -> list[Column]:
+        return [F.col(key).cast(self.changes.schema[key].dataType) for key in self.keys]
+
     def _bucket(self) -> Column:
-        schema = self.changes.schema
-        return F.pmod(F.hash(*(F.col(key).cast(schema[key].dataType) for key in self.keys)), F.lit(self.n_buckets))
+        return F.pmod(F.hash(*self._typed_keys()), F.lit(self.n_buckets))
 
     def _in_buckets(self, rows: DataFrame) -> DataFrame:
         """Gather each bucket's rows. Spark splits the bucket of a hot key over several tasks."""
-        return rows.withColumn(_BUCKET, self._bucket()).hint("rebalance", _BUCKET)
+        numbered = rows.withColumn(_BUCKET, self._bucket())
+        return while_packed(numbered, lambda packed: packed.hint("rebalance", _BUCKET).sortWithinPartitions(_BUCKET))
 
     def _merge(self, rows: DataFrame) -> DataFrame:
         """The rows that count, of all that were read from several batches."""
@@ -139,7 +166,13 @@ class GroupedTable(BucketedLog):
     """A table in which a key has any number of rows, and a later batch replaces them all."""
 
     def _merge(self, rows: DataFrame) -> DataFrame:
+        def newest(many: DataFrame, few: DataFrame) -> DataFrame:
+            joined = salted_join(many, few, self.keys, "left", spread_by=[ROW_IN_FILE], nulls_equal=True)
+            return joined.where(F.col(BATCH) == F.coalesce("_newest", BATCH)).drop("_newest")
+
         batches = rows.groupBy(*self.keys).agg(F.min(BATCH).alias("_oldest"), F.max(BATCH).alias("_newest"))
-        replaced = batches.where("_oldest < _newest").drop("_oldest")
-        joined = salted_join(rows, replaced, self.keys, "left", spread_by=[ROW_IN_FILE], nulls_equal=True)
-        return joined.where(F.col(BATCH) == F.coalesce("_newest", BATCH))
+        replaced = stage(batches.where("_oldest < _newest").drop("_oldest"))
+        if replaced.count() <= BROADCAST_ROWS.value(rows.sparkSession):
+            return newest(rows, F.broadcast(replaced))
+        likely, untouched = self._sift(rows, replaced)
+        return union_all([untouched, newest(likely.hint("merge"), replaced)])

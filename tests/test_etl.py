@@ -202,8 +202,8 @@ def test_the_wide_table_shuffles_each_table_no_more_than_it_must(spark, land, tm
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     first_id = new_shuffle_id() + 1
     jobs.wide_collision_table(session, land(**TABLES), tmp_path).collect()
-    of_rows, of_keys, of_samples = 5, 1, 2
-    assert new_shuffle_id() - first_id == of_rows + of_keys + of_samples
+    of_rows, of_keys, of_samples, of_counts = 5, 3, 1, 2
+    assert new_shuffle_id() - first_id == of_rows + of_keys + of_samples + of_counts
 
 
 def test_a_refresh_tells_a_null_id_from_the_id_nan(spark, land):
@@ -284,3 +284,14 @@ def test_a_sample_comes_with_all_its_children(spark, land, tmp_path):
         "sample_vehicles": sum(len(PARTIES[row.collision_id][0]) for row in sample),
         "sample_persons": sum(len(PARTIES[row.collision_id][1]) for row in sample),
     }
+
+
+def test_one_shuffle_of_each_dataset_joins_it_and_lays_it_out_in_buckets(spark, land, capsys):
+    data_dir = land(**TABLES | {"crashes": [{"collision_id": str(n)} for n in range(200)]})
+    raw = (read_dataset(spark, data_dir, dataset) for dataset in (CRASHES, VEHICLES, PERSONS))
+    buckets = spark.sparkContext.defaultParallelism + 1
+    wide = WideJoin(buckets=buckets).from_raw(*raw)
+    wide.explain()
+    assert capsys.readouterr().out.count("Exchange") == 3
+    placed = bag(wide.selectExpr("spark_partition_id()", f"pmod(hash(collision_id), {buckets})"))
+    assert len(placed) == len({bucket for _, bucket in placed})
