@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from roadledger.datasets import CRASH_ID, CRASHES, PERSONS, VEHICLES
 from roadledger.operators.columns import empty_table, union_all
 from roadledger.operators.duplicates import keep_first
+from roadledger.operators.packing import while_packed
 from roadledger.plans.etl.wide import WideJoin, wide_export
 from roadledger.sources.files import store_parquet
 from roadledger.workspace import output_folder, stage, together
@@ -23,9 +24,14 @@ def split_export(wide: DataFrame) -> dict[str, DataFrame]:
     crash = [CRASH_ID, F.col("merge_key_vehicle").startswith("_")]
     has_vehicle = F.coalesce(*(name for name in of_vehicle if name != "merge_key_vehicle")).isNotNull()
     persons = wide.where("merge_key_person IS NOT NULL").select(*columns[first_person:])
+    crashes = while_packed(
+        wide.select(*of_crash, "merge_key_vehicle"),
+        lambda rows: keep_first(rows, crash, ["merge_key_vehicle"]),
+        keep=[CRASH_ID, "merge_key_vehicle"],
+    )
     return {
-        CRASHES.name: keep_first(wide, crash, ["merge_key_vehicle"]).select(*of_crash),
-        VEHICLES.name: wide.where(has_vehicle).select(CRASH_ID, *of_vehicle).distinct(),
+        CRASHES.name: crashes.select(*of_crash),
+        VEHICLES.name: while_packed(wide.where(has_vehicle).select(CRASH_ID, *of_vehicle), DataFrame.distinct),
         PERSONS.name: persons.withColumnsRenamed({f"{name}_person": name for name in PERSONS.columns}),
     }
 

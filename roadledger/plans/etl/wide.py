@@ -14,7 +14,7 @@ from roadledger.functions.numeric import parse_integer
 from roadledger.operators.columns import empty_table, suffix_clashes, union_all
 from roadledger.operators.duplicates import refuse_repeats, require_unique
 from roadledger.operators.packing import while_packed
-from roadledger.operators.skew import NO_HOT_KEYS, HotKeys, find_hot_keys, salted_join, tasks_for
+from roadledger.operators.skew import NO_HOT_KEYS, HotKeys, count_rows, find_hot_keys, salted_join, tasks_for
 from roadledger.plans.etl.transforms import (
     REDUNDANT_IN_CHILDREN,
     REDUNDANT_IN_CRASHES,
@@ -22,6 +22,7 @@ from roadledger.plans.etl.transforms import (
     prepare_persons,
     prepare_vehicles,
 )
+from roadledger.session import PLAIN_EXPORT_ROWS
 from roadledger.sources.files import csv_header, read_csv, write_csv
 from roadledger.sources.landed import landed_schema, read_datasets
 from roadledger.workspace import checkpoint, output_folder, stage, together
@@ -210,6 +211,11 @@ def wide_collision_table(
     return wide
 
 
+def _needs_gzip(raw: Sequence[DataFrame]) -> bool:
+    """Whether the export of these datasets is too large for plain text, which repeats a crash in each of its rows."""
+    return count_rows(*raw) > PLAIN_EXPORT_ROWS.value(raw[0].sparkSession)
+
+
 def wide_export(spark: SparkSession, data_dir: str, folder: str, existing: str | None = None) -> DataFrame:
     """The wide table as read from a CSV export, in which empty text has become null.
 
@@ -222,7 +228,7 @@ def wide_export(spark: SparkSession, data_dir: str, folder: str, existing: str |
         return read_csv(spark, existing, schema)
     raw = read_datasets(spark, data_dir)
     wide = WideJoin().from_raw(*raw)
-    write_csv(wide, f"{folder}/collisions")
+    write_csv(wide, f"{folder}/collisions", gzip=_needs_gzip(raw))
     return read_csv(spark, f"{folder}/collisions", wide.schema)
 
 

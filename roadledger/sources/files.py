@@ -36,8 +36,8 @@ def replacing(rows: DataFrame, path: str, split_by: str | None = None) -> DataFr
     return writer.partitionBy(split_by).option("partitionOverwriteMode", "static") if split_by else writer
 
 
-def write_csv(rows: DataFrame, path: str, *, keep_empty_text: bool = False) -> None:
-    """Write CSV with a header, in place of an earlier run's.
+def write_csv(rows: DataFrame, path: str, *, keep_empty_text: bool = False, gzip: bool = False) -> None:
+    """Write CSV with a header, in place of an earlier run's. With ``gzip``, the files end in ``.csv.gz``.
 
     Text survives exactly, except that empty text and null look alike unless ``keep_empty_text`` puts the first in
     quotes. Arrays and structs are written as JSON text.
@@ -45,6 +45,8 @@ def write_csv(rows: DataFrame, path: str, *, keep_empty_text: bool = False) -> N
     nested = {field.name: F.to_json(field.name) for field in rows.schema if not isinstance(field.dataType, AtomicType)}
     flat = rows.withColumns(nested) if nested else rows
     writer = replacing(flat, path).options(**_CSV_DIALECT, maxRecordsPerFile=_CSV_ROWS_PER_FILE)
+    if gzip:
+        writer = writer.option("compression", "gzip")
     empty = '""' if keep_empty_text else ""
     writer.csv(path, emptyValue=empty, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
 

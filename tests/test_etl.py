@@ -1,13 +1,14 @@
 """What the ETL jobs join, write and refuse, and what happens when they run again."""
 
 import json
+import re
 
 import pytest
 
 from roadledger import jobs
 from roadledger.datasets import CRASHES, PERSONS, VEHICLES
 from roadledger.operators.duplicates import RepeatedKeyError
-from roadledger.plans.etl.imports import look_up_imported
+from roadledger.plans.etl.imports import look_up_imported, split_export
 from roadledger.plans.etl.refresh import StoredWideTable, upsert_crashes
 from roadledger.plans.etl.transforms import prepare_vehicles
 from roadledger.plans.etl.wide import WideJoin
@@ -295,3 +296,11 @@ def test_one_shuffle_of_each_dataset_joins_it_and_lays_it_out_in_buckets(spark,
     assert capsys.readouterr().out.count("Exchange") == 3
     placed = bag(wide.selectExpr("spark_partition_id()", f"pmod(hash(collision_id), {buckets})"))
     assert len(placed) == len({bucket for _, bucket in placed})
+
+
+def test_an_import_shuffles_crashes_and_vehicles_packed(spark, land, capsys):
+    tables = split_export(jobs.wide_collision_table(spark, land(**TABLES)))
+    for name in ("crashes", "vehicles"):
+        tables[name].explain("formatted")
+        (width,) = re.findall(r"\) Exchange\nInput \[(\d+)\]", capsys.readouterr().out)
+        assert int(width) <= 5
