@@ -198,15 +198,16 @@ def wide_collision_table(
     match_null_ids: bool = False,
     date_formats: Sequence[str] = (),
 ) -> DataFrame:
-    """Publish the 60-column table with one row per crash, vehicle and person."""
+    """Publish the 60-column table with one row per crash, vehicle and person. Large tables are written as gzip."""
     folder = output_folder(spark, output_dir)
     join = WideJoin(match_null_ids=match_null_ids, date_formats=date_formats)
     raw = read_datasets(spark, data_dir)
-    crash_vehicles, wide = join.both_from_raw(*raw, checkpoint)
+    crash_vehicles, wide = join.both_from_raw(*raw, stage)
+    gzip = _needs_gzip(raw)
     together(
         spark,
-        lambda: write_csv(crash_vehicles, f"{folder}/crash_vehicles"),
-        lambda: write_csv(wide, f"{folder}/collisions"),
+        lambda: write_csv(crash_vehicles, f"{folder}/crash_vehicles", gzip=gzip),
+        lambda: write_csv(wide, f"{folder}/collisions", gzip=gzip),
     )
     return wide
 

@@ -1,7 +1,10 @@
 """What the ETL jobs join, write and refuse, and what happens when they run again."""
 
+import csv
+import gzip
 import json
 import re
+from collections import Counter
 
 import pytest
 
@@ -304,3 +307,23 @@ def test_an_import_shuffles_crashes_and_vehicles_packed(spark, land, capsys):
         tables[name].explain("formatted")
         (width,) = re.findall(r"\) Exchange\nInput \[(\d+)\]", capsys.readouterr().out)
         assert int(width) <= 5
+
+
+@pytest.fixture
+def gzip_spark(spark):
+    """A session in which a few rows already make a large export."""
+    session = spark.newSession()
+    session.conf.set("spark.roadledger.plainExportRows", 5)
+    return session
+
+
+def test_large_exports_are_compressed_and_whole(gzip_spark, land, tmp_path):
+    jobs.wide_collision_table(gzip_spark, land(**TABLES), tmp_path)
+
+    def unzipped(name):
+        texts = (gzip.decompress(part.read_bytes()).decode() for part in (tmp_path / name).glob("part-*"))
+        return [row for text in texts for row in csv.DictReader(text.splitlines())]
+
+    assert len(unzipped("crash_vehicles")) == 7
+    keys = Counter((row["merge_key_vehicle"], row["merge_key_person"] or None) for row in unzipped("collisions"))
+    assert keys == WIDE_KEYS
