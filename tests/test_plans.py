@@ -61,6 +61,7 @@ def test_a_page_of_the_viewer_is_a_top_k(plan_of):
     "job",
     [
         jobs.unmatched_children,
+        jobs.etl_row_reconciliation,
     ],
 )
 def test_stored_ids_are_not_broadcast_however_small_their_files_are(spark, land, capsys, job):
@@ -68,3 +69,10 @@ def test_stored_ids_are_not_broadcast_however_small_their_files_are(spark, land,
     job(spark, land(crashes=rows, vehicles=rows, persons=rows, feed_pages=[response(rows)])).explain()
     plan = capsys.readouterr().out
     assert "SortMergeJoin" in plan and "HashJoin" not in plan
+
+
+def test_more_rows_to_account_for_get_more_tasks(spark, land, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.roadledger.taskRows", 2)
+    jobs.etl_row_reconciliation(session, land(crashes=[{"collision_id": str(n)} for n in range(2002)])).explain()
+    assert re.search(r"hashpartitioning\(collision_id#\d+, link#\d+, 1001\)", capsys.readouterr().out)
