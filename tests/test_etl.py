@@ -327,3 +327,10 @@ def test_large_exports_are_compressed_and_whole(gzip_spark, land, tmp_path):
     assert len(unzipped("crash_vehicles")) == 7
     keys = Counter((row["merge_key_vehicle"], row["merge_key_person"] or None) for row in unzipped("collisions"))
     assert keys == WIDE_KEYS
+
+
+def test_a_compressed_export_has_the_profile_of_a_plain_one(spark, gzip_spark, land, tmp_path):
+    data_dir = land(**TABLES)
+    profile = bag(jobs.collision_export_profile(gzip_spark, data_dir, tmp_path))
+    assert {part.suffix for part in tmp_path.glob("collisions/part-*")} == {".gz"}
+    assert len(profile) == 60 and profile == bag(jobs.collision_export_profile(spark, data_dir))
