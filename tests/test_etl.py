@@ -334,3 +334,12 @@ def test_a_compressed_export_has_the_profile_of_a_plain_one(spark, gzip_spark, l
     profile = bag(jobs.collision_export_profile(gzip_spark, data_dir, tmp_path))
     assert {part.suffix for part in tmp_path.glob("collisions/part-*")} == {".gz"}
     assert len(profile) == 60 and profile == bag(jobs.collision_export_profile(spark, data_dir))
+
+
+def test_a_crash_is_extracted_from_a_compressed_export_with_its_line_breaks(gzip_spark, land, tmp_path):
+    street = 'Caf\N{LATIN SMALL LETTER E WITH ACUTE} "A",\r\nrear \\ yard\n'
+    data_dir = land(**TABLES | {"crashes": [{"collision_id": "1", "on_street_name": street}, {"collision_id": "2"}]})
+    found = jobs.find_collision_in_export(gzip_spark, data_dir, tmp_path, collision_id=1)
+    assert {part.suffix for part in tmp_path.glob("collisions/part-*")} == {".gz"}
+    assert bag(found, "on_street_name") == {(street,): 3}
+    assert [row["on_street_name"] for row in csv_rows(tmp_path / "collision_extract")] == [street] * 3
