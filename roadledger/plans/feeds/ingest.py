@@ -10,7 +10,7 @@ from roadledger.datasets import CRASH_ID, CRASHES, DATASETS, FETCHED, LANDED, Da
 from roadledger.operators.columns import union_all, with_computed
 from roadledger.operators.duplicates import keep_last, page_duplicates
 from roadledger.operators.ordering import number_rows
-from roadledger.operators.skew import salted_join
+from roadledger.operators.skew import salted_join, tasks_for
 from roadledger.sources.batches import BATCH, BatchLog
 from roadledger.sources.files import append_csv_log, matching_paths, store_parquet, write_csv
 from roadledger.sources.landed import landed_schema, read_dataset, read_responses, table_path
@@ -133,6 +133,8 @@ def incoming_crash_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def incoming_crash_membership(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mark each fetched crash record as already stored or new. A null id is never stored."""
     incoming = checkpoint(incoming_crash_ids(spark, data_dir))
-    stored = read_dataset(spark, data_dir, CRASHES).select(CRASH_ID).distinct().withColumn("found", F.lit(True))
-    marked = salted_join(incoming, stored, [CRASH_ID], "left", spread_by=FETCHED.order)
+    crashes = read_dataset(spark, data_dir, CRASHES)
+    stored = crashes.select(CRASH_ID).distinct().withColumn("found", F.lit(True))
+    tasks = tasks_for(incoming, crashes)
+    marked = salted_join(incoming, stored, [CRASH_ID], "left", spread_by=FETCHED.order, tasks=tasks)
     return marked.select(*FETCHED.order, CRASH_ID, F.isnotnull("found").alias("already_stored"))

@@ -62,6 +62,7 @@ def test_a_page_of_the_viewer_is_a_top_k(plan_of):
     [
         jobs.unmatched_children,
         jobs.etl_row_reconciliation,
+        jobs.incoming_crash_membership,
     ],
 )
 def test_stored_ids_are_not_broadcast_however_small_their_files_are(spark, land, capsys, job):
