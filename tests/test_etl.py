@@ -305,8 +305,9 @@ def test_an_import_shuffles_crashes_and_vehicles_packed(spark, land, capsys):
     tables = split_export(jobs.wide_collision_table(spark, land(**TABLES)))
     for name in ("crashes", "vehicles"):
         tables[name].explain("formatted")
-        (width,) = re.findall(r"\) Exchange\nInput \[(\d+)\]", capsys.readouterr().out)
-        assert int(width) <= 5
+        (shuffled,) = re.findall(r"\) Exchange\nInput (.*)", capsys.readouterr().out)
+        texts = {column for column, kind in tables[name].dtypes if kind == "string"}
+        assert set(re.findall(r"(\w+)#", shuffled)) & texts <= {"collision_id"}
 
 
 @pytest.fixture
