@@ -6,7 +6,7 @@ rows are processed, never what the result is.
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -90,6 +90,19 @@ def tasks_for(*tables: DataFrame) -> int:
     return max(math.ceil(count_rows(*tables) / TASK_ROWS.value(spark)), spark.sparkContext.defaultParallelism)
 
 
+def reduce_in_tasks(rows: DataFrame, key: Column, step: Callable[[DataFrame], DataFrame], tasks: int) -> DataFrame:
+    """``step(rows)``, for a step that reduces the rows of each ``key`` on their own, run in that many ``tasks``.
+
+    Left alone, Spark holds the keys of a whole file split in one task, and then a fixed share of all keys. Reducing
+    before the shuffle pays only for hot keys, so all other rows are dealt out first.
+    """
+    hot = find_hot_keys(rows.select(key.alias("key")), ["key"])
+    if not hot:
+        return step(rows.repartition(tasks, key))
+    is_hot = hot.include([key])
+    return step(rows.where(~is_hot).repartition(tasks, key)).union(step(rows.where(is_hot)))
+
+
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Mark a table of narrow rows for broadcasting if a count shows it to be small. A larger one is shuffled.
 

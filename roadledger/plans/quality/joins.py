@@ -7,7 +7,7 @@ from roadledger.datasets import CRASH_ID, CRASHES, DATASETS, LANDED, PERSONS, VE
 from roadledger.functions.keys import NO_VEHICLE, id_text, link_id, merge_key, record_key
 from roadledger.operators.columns import union_all
 from roadledger.operators.duplicates import RepeatedKeyError
-from roadledger.operators.skew import HotKeys, find_hot_keys, salted_join, tasks_for
+from roadledger.operators.skew import HotKeys, find_hot_keys, reduce_in_tasks, salted_join, tasks_for
 from roadledger.plans.entities import first_vehicles
 from roadledger.sources.landed import read_datasets
 from roadledger.workspace import checkpoint, together
@@ -49,14 +49,15 @@ def find_unmatched(crashes: DataFrame, vehicles: DataFrame, persons: DataFrame)
     own_columns = [*LANDED.order, CRASH_ID, "unique_id", "vehicle_id"]
     seat = [CRASH_ID, "link"]
     persons = persons.select(*own_columns, link_id("vehicle_id").alias("link"))
-    known, kept, hot_vehicles, hot_persons, hot_seats, tasks = together(
+    crash_ids, vehicle_key = crashes.select(CRASH_ID).dropna(), record_key(CRASH_ID, "unique_id")
+    tasks = tasks_for(crashes, vehicles, persons)
+    known, kept, hot_vehicles, hot_persons, hot_seats = together(
         crashes.sparkSession,
-        lambda: checkpoint(crashes.select(CRASH_ID).dropna().distinct()),
-        lambda: checkpoint(first_vehicles(vehicles).select(*own_columns)),
+        lambda: checkpoint(reduce_in_tasks(crash_ids, F.col(CRASH_ID), DataFrame.distinct, tasks)),
+        lambda: checkpoint(reduce_in_tasks(vehicles, vehicle_key, first_vehicles, tasks).select(*own_columns)),
         lambda: find_hot_keys(vehicles, [CRASH_ID]),
         lambda: find_hot_keys(persons, [CRASH_ID]),
         lambda: find_hot_keys(persons, seat),
-        lambda: tasks_for(crashes, vehicles, persons),
     )
 
     def join(many: DataFrame, few: DataFrame, keys: list[str], how: str, hot: HotKeys) -> DataFrame:
@@ -91,7 +92,7 @@ def etl_row_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     crashes, vehicles, persons = read_datasets(spark, data_dir)
 
     def deliveries(table_name: str, rows: DataFrame, copy_key: Column) -> DataFrame:
-        copies = rows.groupBy(copy_key).count()
+        copies = reduce_in_tasks(rows, copy_key, lambda part: part.groupBy(copy_key).count(), tasks_for(rows))
         return copies.select(F.lit(table_name), "count", F.col("count") - 1).toDF("table_name", "n_raw", "n_duplicates")
 
     entries = union_all(

@@ -5,7 +5,8 @@ import re
 import pytest
 
 from roadledger import jobs
-from tests.support import response
+from roadledger.workspace import checkpoint
+from tests.support import bag, response
 
 REPORTS = [
     jobs.casualties_by_borough_month,
@@ -77,3 +78,23 @@ def test_more_rows_to_account_for_get_more_tasks(spark, land, capsys):
     session.conf.set("spark.roadledger.taskRows", 2)
     jobs.etl_row_reconciliation(session, land(crashes=[{"collision_id": str(n)} for n in range(2002)])).explain()
     assert re.search(r"hashpartitioning\(collision_id#\d+, link#\d+, 1001\)", capsys.readouterr().out)
+
+
+def test_repeats_are_dropped_and_counted_in_as_many_tasks_as_the_rows_need(spark, land, capsys, monkeypatch):
+    def explained(rows):
+        rows.explain()
+        return checkpoint(rows)
+
+    monkeypatch.setattr("roadledger.plans.quality.joins.checkpoint", explained)
+    session, tasks = spark.newSession(), spark.sparkContext.defaultParallelism + 10
+    session.conf.set("spark.roadledger.taskRows", 2)
+    rows = [{"collision_id": str(n), "unique_id": "1"} for n in range(tasks)] * 2
+    report = jobs.etl_row_reconciliation(session, land(crashes=rows, vehicles=rows))
+    report.explain()
+    widths = re.findall(r"Exchange hashpartitioning\((?!table_name).*, (\d+)\), [A-Z_]+, \[", capsys.readouterr().out)
+    assert min(map(int, widths)) == tasks
+    assert bag(report) == {
+        ("crashes", 2 * tasks, tasks, 0, tasks): 1,
+        ("vehicles", 2 * tasks, tasks, 0, tasks): 1,
+        ("persons", 0, 0, 0, 0): 1,
+    }

@@ -1,7 +1,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from roadledger.operators.skew import HotKeys, find_hot_keys, join_on, salted_join, with_group_totals
+from roadledger.operators.duplicates import keep_first
+from roadledger.operators.skew import HotKeys, find_hot_keys, join_on, reduce_in_tasks, salted_join, with_group_totals
 from tests.support import bag, table
 
 
@@ -64,3 +65,18 @@ def test_keys_of_different_types_are_refused(tight_spark):
 def test_a_full_join_is_refused(spark):
     with pytest.raises(ValueError, match="full"):
         salted_join(spark.range(1), spark.range(1), ["id"], "full", spread_by=["id"])
+
+
+def test_reducing_in_tasks_changes_no_result(any_spark):
+    rows = skewed(any_spark)
+    for step in (lambda part: part.groupBy("key").count(), lambda part: keep_first(part, ["key"], ["n"])):
+        assert bag(reduce_in_tasks(rows, F.col("key"), step, 5)) == bag(step(rows))
+
+
+def test_hot_keys_are_not_gathered_in_one_task_before_they_are_reduced(tight_spark):
+    def count_tasks(part):
+        return part.withColumn("task", F.spark_partition_id()).groupBy("key").agg(F.count_distinct("task").alias("n"))
+
+    rows = tight_spark.range(0, 400, numPartitions=4).selectExpr("nullif(id % 2 * id, 0) AS key")
+    seen = reduce_in_tasks(rows, F.col("key"), count_tasks, 5)
+    assert bag(seen, F.isnull("key"), "n") == {(True, 4): 1, (False, 1): 200}
