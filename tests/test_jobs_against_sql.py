@@ -29,7 +29,8 @@ def results(request, spark, inputs):
         session = small_limits_session(spark) if tables == "dirty" else spark.newSession()
         return getattr(jobs, name)(session, inputs[tables]).toArrow()
 
-    selected = [item.callspec.params for item in request.session.items if "results" in item.fixturenames]
+    own_tests = (item for item in request.session.items if item.path == request.path)
+    selected = [item.callspec.params for item in own_tests if "results" in item.fixturenames]
     pool = ThreadPoolExecutor(6)
     yield {(case["name"], case["tables"]): pool.submit(run, **case) for case in selected}
     pool.shutdown(cancel_futures=True)
